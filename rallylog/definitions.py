@@ -21,15 +21,15 @@ def defined_jobs() -> list[str]:
 
 def statement(job: str) -> str:
     """One self-contained query for ``job``, with the views that it uses in front of it."""
-    views = ",\n".join(f"{name} AS (\n{_text(name)})" for name in _needed_by(job))
-    return f"WITH {views}\nSELECT * FROM (\n{_text(job)})" if views else _text(job)
+    views = ",\n".join(f"{name} AS (\n{sql_text(name)})" for name in views_of(job))
+    return f"WITH {views}\nSELECT * FROM (\n{sql_text(job)})" if views else sql_text(job)
 
 
-def _text(name: str) -> str:
+def sql_text(name: str) -> str:
     return _ALL[name].read_text(encoding="utf-8")
 
 
-def _needed_by(name: str) -> list[str]:
+def views_of(name: str) -> list[str]:
     """The statements that ``name`` reads from, each after those that it reads from in turn."""
-    direct = [used for used in re.findall(r"(?:FROM|JOIN) (\w+)", _text(name)) if used in _ALL]
-    return list(dict.fromkeys(needed for used in direct for needed in (*_needed_by(used), used)))
+    direct = [used for used in re.findall(r"(?:FROM|JOIN) (\w+)", sql_text(name)) if used in _ALL]
+    return list(dict.fromkeys(needed for used in direct for needed in (*views_of(used), used)))

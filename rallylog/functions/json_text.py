@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import getitem, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Where the parser leaves the text of a document that is malformed or has a mistyped field.
 REJECTED = "_rejected"
@@ -23,6 +24,15 @@ def parse(text: Column, schema: StructType) -> Column:
     return F.from_json(text, with_rejected, {**_OPTIONS, "columnNameOfCorruptRecord": REJECTED})
 
 
+def parse_elements(text: Column, path: Sequence[str], schema: StructType) -> Column:
+    """The array at ``path``, with its objects under ``schema`` and other elements as nulls."""
+    as_texts = ArrayType(StringType())
+    for name in reversed(path):
+        as_texts = StructType([StructField(name, as_texts)])
+    elements = reduce(getitem, path, F.from_json(text, as_texts, _OPTIONS))
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, schema)))
+
+
 def parse_variant(text: Column) -> Column:
     """``text`` without a schema; null unless it is one JSON object."""
     return F.when(text.rlike(r"^\s*\{"), F.from_json(text, "variant", _OPTIONS))

@@ -10,10 +10,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rallylog.functions import json_text
-from rallylog.operators.flatten import column_at
+from rallylog.operators.flatten import column_at, quoted, schema_paths
 
 
 def prune_schema(schema: StructType, paths: Collection[str]) -> StructType:
@@ -36,9 +36,12 @@ def inspect_documents(rows: DataFrame, column: str, schema: StructType) -> DataF
     # The parser reports wrong types and broken syntax alike, and can return fields in both
     # cases. Only these few rows need a second look to tell them apart.
     rejected = attempt[json_text.REJECTED].isNotNull()
-    readable = F.when(rejected, json_text.is_readable(text)).otherwise(attempt.isNotNull())
+    fields = attempt.dropFields(json_text.REJECTED)
+    document = F.when(~rejected, fields).when(
+        json_text.is_readable(text), _with_arrays_reread(fields, text, schema)
+    )
     return (
-        attempted.withColumn("document", F.when(readable, attempt.dropFields(json_text.REJECTED)))
+        attempted.withColumn("document", document)
         .withColumn("mistyped", rejected & F.col("document").isNotNull())
         .drop("_attempt")
     )
@@ -84,3 +87,16 @@ def with_parsed(scan: DataFrame, name: str, parser: Column) -> DataFrame:
     # Catalyst copies a projected expression into every filter that uses it, but it does not push
     # filters through a generator. Exploding a one-element array keeps the parser from repeating.
     return scan.withColumn(name, F.explode(F.array(parser)))
+
+
+def _with_arrays_reread(document: Column, text: Column, schema: StructType) -> Column:
+    """Parse each element of an array of objects on its own.
+
+    The parser gives up on a whole array if one element is not an object, where only that element
+    should read as null.
+    """
+    for path, kind in schema_paths(schema):
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+            elements = json_text.parse_elements(text, path, kind.elementType)
+            document = document.withField(quoted(*path), elements)
+    return document

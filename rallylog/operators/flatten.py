@@ -26,9 +26,13 @@ def leaf_paths(schema: StructType) -> list[FieldPath]:
     return [path for path, kind in schema_paths(schema) if not isinstance(kind, StructType)]
 
 
+def quoted(*path: str) -> str:
+    """How Spark refers to the column or nested field at ``path``, whatever its names hold."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in path)
+
+
 def column_at(*path: str) -> Column:
-    """The column or nested field at ``path``, whose names may hold any character."""
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in path))
+    return F.col(quoted(*path))
 
 
 def flatten_struct(

@@ -95,7 +95,7 @@ class Step(ABC):
 
     @abstractmethod
     def complete(self, rows: WindowSpec, carry: Column) -> Column:
-        """The result, from the window over one segment and that segment's carry."""
+        """The result, from the window over one segment and its carry (null if uncut)."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,7 +131,7 @@ class _Overall(Step):
         return self.aggregate(summary).over(segments.rowsBetween(_START, _END))
 
     def complete(self, rows, carry):
-        return carry
+        return F.coalesce(carry, self.over(rows))
 
 
 @dataclass(frozen=True, eq=False)
