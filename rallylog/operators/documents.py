@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rallylog.functions import json_text
 from rallylog.operators.flatten import column_at, quoted, schema_paths
 
+# Stored JSON compresses about tenfold, so this much of it keeps a core busy for half a second.
+_BYTES_WORTH_A_TASK = 1 << 20
+# By default Spark reads no less than 4 MB in a task, so up to here half of the cores get none.
+_THIN_BYTES_PER_CORE = 2 << 20
+
 
 def prune_schema(schema: StructType, paths: Collection[str]) -> StructType:
     """The part of ``schema`` that the dotted ``paths`` name; a struct brings all its fields."""
@@ -28,25 +33,6 @@ def prune_schema(schema: StructType, paths: Collection[str]) -> StructType:
     return StructType(fields)
 
 
-def inspect_documents(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add ``document``, which is null for unreadable text, and ``mistyped``."""
-    text, attempt = F.col(column), F.col("_attempt")
-    attempted = with_parsed(rows, "_attempt", json_text.parse(text, schema))
-
-    # The parser reports wrong types and broken syntax alike, and can return fields in both
-    # cases. Only these few rows need a second look to tell them apart.
-    rejected = attempt[json_text.REJECTED].isNotNull()
-    fields = attempt.dropFields(json_text.REJECTED)
-    document = F.when(~rejected, fields).when(
-        json_text.is_readable(text), _with_arrays_reread(fields, text, schema)
-    )
-    return (
-        attempted.withColumn("document", document)
-        .withColumn("mistyped", rejected & F.col("document").isNotNull())
-        .drop("_attempt")
-    )
-
-
 def parse_documents(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Replace the text in ``column`` by a struct, or by null if it is unreadable.
 
@@ -54,8 +40,19 @@ def parse_documents(rows: DataFrame, column: str, schema: StructType) -> DataFra
     """
     if is_parsed(rows, column):
         return rows
-    kept = [F.col("document").alias(name) if name == column else name for name in rows.columns]
-    return inspect_documents(rows, column, schema).select(*kept)
+    parsed = with_parsed(rows, column, _read_leniently(F.col(column), schema))
+    return parsed.withColumn(column, F.col(column).dropFields(json_text.REJECTED))
+
+
+def inspect_documents(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Beside the text, add ``document``, which is null if it is unreadable, and ``mistyped``."""
+    document = F.col("document")
+    return with_parsed(rows, "document", _read_leniently(F.col(column), schema)).withColumns(
+        {
+            "document": document.dropFields(json_text.REJECTED),
+            "mistyped": document[json_text.REJECTED].isNotNull(),
+        }
+    )
 
 
 def only_readable(rows: DataFrame, column: str) -> DataFrame:
@@ -65,7 +62,10 @@ def only_readable(rows: DataFrame, column: str) -> DataFrame:
 
 
 def mentioning(rows: DataFrame, column: str, *words: str) -> DataFrame:
-    """Skip, before they are parsed, documents in which none of ``words`` can occur."""
+    """Skip, before they are parsed, documents in which none of ``words`` can occur.
+
+    Each word costs a search of the text, so this pays only if most documents are skipped.
+    """
     if is_parsed(rows, column):
         return rows
     return rows.where(json_text.may_mention(F.col(column), *words))
@@ -75,18 +75,40 @@ def is_parsed(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, StructType)
 
 
-def with_parsed(scan: DataFrame, name: str, parser: Column) -> DataFrame:
-    """Add the result of a costly row-wise ``parser``, run once per row and on all cores.
-
-    JSON compresses so well that a file of a few splits can hold far more parsing than reading, so
-    such a scan is dealt out first. A larger one is parsed where it is read.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not scan.isStreaming and scan.rdd.getNumPartitions() * 2 <= cores:
-        scan = scan.repartition(cores, *map(column_at, scan.columns))
+def with_parsed(rows: DataFrame, name: str, parser: Column) -> DataFrame:
+    """Add the result of a costly row-wise ``parser``, run once per row and on all cores."""
     # Catalyst copies a projected expression into every filter that uses it, but it does not push
     # filters through a generator. Exploding a one-element array keeps the parser from repeating.
-    return scan.withColumn(name, F.explode(F.array(parser)))
+    return _on_all_cores(rows).withColumn(name, F.explode(F.array(parser)))
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that has too few splits. A larger one is parsed where it is read."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _BYTES_WORTH_A_TASK < _stored_bytes(rows) <= cores * _THIN_BYTES_PER_CORE:
+        return rows.repartition(cores, *map(column_at, rows.columns))
+    return rows
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the sources of ``rows`` as the optimizer knows it. No job is run."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
+def _read_leniently(text: Column, schema: StructType) -> Column:
+    """What :func:`json_text.parse` gives, but null for every text that is unreadable."""
+
+    # The parser reports wrong types and broken syntax alike, and can return fields in both
+    # cases. Only these few rows need a second look to tell them apart.
+    def reviewed(attempt: Column) -> Column:
+        return F.when(attempt[json_text.REJECTED].isNull(), attempt).when(
+            json_text.is_readable(text), _with_arrays_reread(attempt, text, schema)
+        )
+
+    return F.transform(F.array(json_text.parse(text, schema)), reviewed)[0]
 
 
 def _with_arrays_reread(document: Column, text: Column, schema: StructType) -> Column:
