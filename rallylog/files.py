@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -28,6 +29,20 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def mount_path(self) -> str | None:
+        """The operating system's name for this path, unless it is on HDFS or an object store."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def folders_with(self, name: str) -> list[str]:
+        """The names of the folders directly inside this one that have an entry called ``name``."""
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._location)
+        found = self._system.globStatus(SharedPath(self._spark, f"{literal}/*/{name}")._path)
+        return [entry.getPath().getParent().getName() for entry in found]
+
     def names(self) -> list[str]:
         """The names of the entries directly inside this folder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]

@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rallylog.functions import json_text
-from rallylog.operators.flatten import column_at, quoted, schema_paths
-
-# Stored JSON compresses about tenfold, so this much of it keeps a core busy for half a second.
-_BYTES_WORTH_A_TASK = 1 << 20
-# By default Spark reads no less than 4 MB in a task, so up to here half of the cores get none.
-_THIN_BYTES_PER_CORE = 2 << 20
+from rallylog.operators.flatten import quoted, schema_paths
 
 
 def prune_schema(schema: StructType, paths: Collection[str]) -> StructType:
@@ -76,26 +71,10 @@ def is_parsed(rows: DataFrame, column: str) -> bool:
 
 
 def with_parsed(rows: DataFrame, name: str, parser: Column) -> DataFrame:
-    """Add the result of a costly row-wise ``parser``, run once per row and on all cores."""
+    """Add the result of a costly row-wise ``parser``, run once per row."""
     # Catalyst copies a projected expression into every filter that uses it, but it does not push
     # filters through a generator. Exploding a one-element array keeps the parser from repeating.
-    return _on_all_cores(rows).withColumn(name, F.explode(F.array(parser)))
-
-
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few splits. A larger one is parsed where it is read."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _BYTES_WORTH_A_TASK < _stored_bytes(rows) <= cores * _THIN_BYTES_PER_CORE:
-        return rows.repartition(cores, *map(column_at, rows.columns))
-    return rows
-
-
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of the sources of ``rows`` as the optimizer knows it. No job is run."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return rows.withColumn(name, F.explode(F.array(parser)))
 
 
 def _read_leniently(text: Column, schema: StructType) -> Column:

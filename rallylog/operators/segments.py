@@ -18,14 +18,16 @@ from rallylog.operators.steps import Step
 from rallylog.scratch import stage
 
 SEGMENT_ROWS_SETTING = "spark.rallylog.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
+DEFAULT_SEGMENT_ROWS = 50_000
+# However few the cores, no task is given a sequence longer than this.
+MAX_WHOLE_ROWS = 1_000_000
 
 # Segments grow beyond the configured size rather than exceed this number. That bounds the
 # sample, the list of cuts and the broadcast carries, whatever the size of the input.
 MAX_SEGMENTS = 16_384
-_SAMPLES_PER_SEGMENT = 16
+_SAMPLES_PER_SEGMENT = 32
 
-_SEQUENCE, _SEGMENT, _POSITION = "_sequence", "_segment", "_position"
+_SEQUENCE, _SEGMENT, _POSITION, _CARRY = "_sequence", "_segment", "_position", "_carry"
 
 
 class _Cuts(NamedTuple):
@@ -34,7 +36,7 @@ class _Cuts(NamedTuple):
 
 
 def segment_rows(spark: SparkSession) -> int:
-    """How many rows of one sequence a single task should take."""
+    """How many rows of a long sequence a single task should take."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
@@ -43,6 +45,19 @@ def segment_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_SEGMENTS, math.ceil(rows / segment_rows(spark)))
 
 
+def longest_whole(rows: DataFrame) -> int:
+    """The length above which a sequence among ``rows`` is worth cutting.
+
+    Cutting costs a second pass, which does not pay for a sequence that is within one core's share
+    of the input. A session that sets the size of a segment has everything longer cut.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(SEGMENT_ROWS_SETTING, None) is not None:
+        return segment_rows(spark)
+    share = rows.count() // spark.sparkContext.defaultParallelism
+    return max(DEFAULT_SEGMENT_ROWS, min(share, MAX_WHOLE_ROWS))
+
+
 def scan_whole(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
@@ -56,32 +71,30 @@ def scan_segments(
 ) -> DataFrame:
     """The same result as :func:`scan_whole`, with long sequences spread over many tasks."""
     rows = stage(rows)
-    sequence = F.struct(*key)
-    position = F.struct(sequence.alias(_SEQUENCE), *order)
+    position = F.struct(*key, *order)
     cuts = _sample_cuts(rows, position)
     if cuts is None:
         return scan_whole(rows, key, order, steps)
 
-    rows = rows.withColumns({_SEQUENCE: sequence, _SEGMENT: _cuts_up_to(position, cuts)})
-    segment = Window.partitionBy(*key, _SEGMENT).orderBy(*order)
+    rows = _with_segments(rows.withColumns({_POSITION: position, _SEQUENCE: F.struct(*key)}), cuts)
+    segment = Window.partitionBy(_SEGMENT, *key).orderBy(*order)
 
     # Only a sequence with a cut in it has a carry, so there are at most two carries per cut.
-    cut_sequences = rows.sparkSession.range(1).select(F.inline(cuts.positions)).select(_SEQUENCE)
+    at_cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cuts.positions))
+    cut_sequences = at_cuts.select(F.struct(*key).alias(_SEQUENCE))
     cut_rows = rows.join(F.broadcast(cut_sequences), _SEQUENCE, "left_semi")
-    carries = _carries(cut_rows, order, segment, steps)
+    carries = _carries(cut_rows, segment, steps)
 
-    results = {name: step.complete(segment, F.col("_carry")[name]) for name, step in steps.items()}
+    results = {name: step.complete(segment, F.col(_CARRY)[name]) for name, step in steps.items()}
     return (
-        rows.repartition(*key, _SEGMENT)
+        rows.repartitionById(cuts.size + 1, _SEGMENT)
         .join(F.broadcast(carries), [_SEQUENCE, _SEGMENT], "left")
         .withColumns(results)
-        .drop(_SEQUENCE, _SEGMENT, "_carry")
+        .drop(_SEQUENCE, _SEGMENT, _POSITION, _CARRY)
     )
 
 
-def _carries(
-    rows: DataFrame, order: Sequence[str], segment: WindowSpec, steps: Mapping[str, Step]
-) -> DataFrame:
+def _carries(rows: DataFrame, segment: WindowSpec, steps: Mapping[str, Step]) -> DataFrame:
     """One row per segment, with what each step needs from the rest of the sequence."""
     contributions = [step.contribution(segment).alias(name) for name, step in steps.items()]
     summaries = [
@@ -90,15 +103,15 @@ def _carries(
     segments = Window.partitionBy(_SEQUENCE).orderBy(_SEGMENT)
     carries = [step.carry(F.col(name), segments).alias(name) for name, step in steps.items()]
     return (
-        rows.select(_SEQUENCE, _SEGMENT, F.struct(*order).alias(_POSITION), *contributions)
-        .groupBy(_SEQUENCE, _SEGMENT)
+        rows.select(_SEQUENCE, _SEGMENT, _POSITION, *contributions)
+        .groupBy(_SEGMENT, _SEQUENCE)
         .agg(*summaries)
-        .select(_SEQUENCE, _SEGMENT, F.struct(*carries).alias("_carry"))
+        .select(_SEQUENCE, _SEGMENT, F.struct(*carries).alias(_CARRY))
     )
 
 
 def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
-    """Sorted positions that split ``rows`` evenly, as a constant array; None if one piece will do."""
+    """Sorted positions that split ``rows`` evenly, as a constant array; None if none is needed."""
     total = rows.count()
     segments = segment_count(rows.sparkSession, total)
     if segments < 2:
@@ -111,12 +124,14 @@ def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
     return _Cuts(F.from_json(F.lit(text), cuts.schema["cuts"].dataType), size) if size else None
 
 
-def _cuts_up_to(position: Column, cuts: _Cuts) -> Column:
-    """How many cuts lie at or before ``position``, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        cut = F.try_element_at(cuts.positions, passed + stride)
-        return F.when(cut <= position, passed + stride).otherwise(passed)
+def _with_segments(rows: DataFrame, cuts: _Cuts) -> DataFrame:
+    """Number each row's segment: how many cuts lie at or before it, found by binary search.
 
-    strides = [1 << bit for bit in reversed(range(cuts.size.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Each halving is a projection of its own, because Spark compiles those and interprets lambdas.
+    """
+    rows = rows.withColumn(_SEGMENT, F.lit(0))
+    for bit in reversed(range(cuts.size.bit_length())):
+        further = F.col(_SEGMENT) + (1 << bit)
+        is_passed = F.try_element_at(cuts.positions, further) <= F.col(_POSITION)
+        rows = rows.withColumn(_SEGMENT, F.when(is_passed, further).otherwise(F.col(_SEGMENT)))
+    return rows

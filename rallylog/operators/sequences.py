@@ -131,8 +131,12 @@ def _long_sizes(rows: DataFrame, key: str) -> dict[object, int]:
     of the longest ones would be, so they are handled whole like any short sequence.
     """
     sizes = rows.groupBy(key).count()
-    too_long = sizes.where(F.col("count") > segments.segment_rows(rows.sparkSession))
-    return dict(too_long.orderBy(F.desc("count")).limit(segments.MAX_SEGMENTS).collect())
+    over_a_segment = sizes.where(F.col("count") > segments.segment_rows(rows.sparkSession))
+    longest = over_a_segment.orderBy(F.desc("count")).limit(segments.MAX_SEGMENTS).collect()
+    if not longest:
+        return {}
+    limit = segments.longest_whole(rows)
+    return {value: size for value, size in longest if size > limit}
 
 
 def _set_apart(

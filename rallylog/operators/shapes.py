@@ -1,7 +1,7 @@
 """Reading JSON documents without a declared schema.
 
 A *node* is a row with ``steps``, the names that lead from the document to a value (null stands
-for "an element of this array"), ``value``, a variant, and ``kind``. Other columns ride along.
+for "an element of this array"), and ``value``, a variant. Other columns ride along.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ EMPTY_STRING = "empty string"
 MAX_PATHS = 100_000
 # One query plan opens this many levels; deeper documents are continued from a staged table.
 _LEVELS_PER_PLAN = 6
-_NODE_COLUMNS = ("steps", "value", "kind")
+_NODE_COLUMNS = ("steps", "value")
+_MEMBERS = "array<struct<_name:string,_member:variant>>"
 
 Steps = tuple[str | None, ...]
 Census = Mapping[Steps, Set[str]]
@@ -50,34 +51,32 @@ def root_nodes(rows: DataFrame, column: str) -> DataFrame:
     return (
         with_parsed(rows, "value", parse_variant(F.col(column)))
         .where(F.col("value").isNotNull())
-        .withColumns({"steps": F.array().cast("array<string>"), "kind": F.lit(OBJECT)})
+        .withColumn("steps", F.array().cast("array<string>"))
         .drop(column)
     )
 
 
-def open_nodes(nodes: DataFrame, condition: Column, levels: int) -> DataFrame:
-    """Replace the objects and arrays that meet ``condition`` by their members, ``levels`` times.
+def open_nodes(
+    nodes: DataFrame, levels: int, enter_arrays: bool = False, only: Column | None = None
+) -> DataFrame:
+    """Replace objects by their members ``levels`` times, and add the ``kind`` of what is left.
 
-    Empty objects and arrays stay as they are.
+    Empty objects and arrays stay as they are, and so do those that fail the condition ``only``.
     """
+    value, member = F.col("value"), F.col("_member")
+    members = F.map_entries(value.try_cast("map<string,variant>")).cast(_MEMBERS)
+    if enter_arrays:
+        elements = F.arrays_zip(F.array(), value.try_cast("array<variant>"))
+        members = F.coalesce(members, elements.cast(_MEMBERS))
+    each_member = F.inline_outer(members if only is None else F.when(only, members))
+    steps = F.when(member.isNull(), F.col("steps")).otherwise(F.array_append("steps", F.col("_name")))
+    deeper = [steps.alias("steps"), F.coalesce(member, value).alias("value")]
     carried = [name for name in nodes.columns if name not in _NODE_COLUMNS]
-    members = nodes.sparkSession.tvf.variant_explode_outer(F.col("_container").outer())
-    opened = F.col("_index").isNotNull()
-    deeper = [
-        F.when(opened, F.array_append("steps", F.col("_name"))).otherwise(F.col("steps")),
-        F.when(opened, F.col("_member")).otherwise(F.col("value")),
-        F.when(opened, _kind_of(F.col("_member"))).otherwise(F.col("kind")),
-    ]
     for level in range(levels):
         if level and level % _LEVELS_PER_PLAN == 0:
             nodes = stage(nodes)
-        nodes = (
-            nodes.withColumn("_container", F.when(condition, F.col("value")))
-            .lateralJoin(members.toDF("_index", "_name", "_member"))
-            .select(*carried, *deeper)
-            .toDF(*carried, *_NODE_COLUMNS)
-        )
-    return nodes
+        nodes = nodes.select("*", each_member).select(*carried, *deeper)
+    return with_parsed(nodes, "kind", _kind_of(value))
 
 
 def dotted_path() -> Column:
@@ -89,17 +88,18 @@ def value_if(kinds: tuple[str, ...], data_type: str) -> Column:
     return F.when(F.col("kind").isin(*kinds), F.try_variant_get("value", "$", data_type))
 
 
-def take_census(rows: DataFrame, column: str, enter: tuple[str, ...] = (OBJECT, ARRAY)) -> Census:
+def take_census(rows: DataFrame, column: str, enter_arrays: bool = False) -> Census:
     """The kinds of value at the end of every path in any document, however deep."""
     roots = root_nodes(rows.select(column), column)
     exact_kind = F.when(value_if((STRING,), "string") == "", EMPTY_STRING).otherwise(F.col("kind"))
+    entered = (OBJECT, ARRAY) if enter_arrays else (OBJECT,)
     levels = _LEVELS_PER_PLAN
     while True:
-        ends = open_nodes(roots, F.col("kind").isin(*enter), levels).select("steps", exact_kind)
+        ends = open_nodes(roots, levels, enter_arrays).select("steps", exact_kind)
         found = ends.distinct().orderBy("steps").limit(MAX_PATHS + 1).collect()
         if len(found) > MAX_PATHS:
             raise ValueError(f"the documents in {column} have more than {MAX_PATHS} paths")
-        if not any(len(steps) == levels and kind in enter for steps, kind in found):
+        if not any(len(steps) == levels and kind in entered for steps, kind in found):
             break
         levels *= 2
     census = defaultdict(set)
@@ -114,7 +114,7 @@ def infer_schema(rows: DataFrame, column: str) -> StructType:
     Nulls and empty strings say nothing about a type. Integers widen to doubles; any other mix of
     kinds, or no value at all, makes a string. Names that differ in case are different fields.
     """
-    return _merged_type({(): {OBJECT}, **take_census(rows, column)})
+    return _merged_type({(): {OBJECT}, **take_census(rows, column, enter_arrays=True)})
 
 
 def describe_schema(data_type: DataType, prefix: str | None = None) -> Iterator[tuple[str, str]]:
@@ -137,9 +137,8 @@ def kind_name(data_type: DataType) -> str:
 
 def leaves(rows: DataFrame, column: str, census: Census) -> DataFrame:
     """A node for each value that is not an object, as deep as ``census`` found documents to go."""
-    is_object = F.col("kind") == OBJECT
     depth = max(map(len, census), default=0)
-    return open_nodes(root_nodes(rows, column), is_object, depth).where(~is_object)
+    return open_nodes(root_nodes(rows, column), depth).where(F.col("kind") != OBJECT)
 
 
 def widen(rows: DataFrame, column: str, census: Census) -> DataFrame:
@@ -173,11 +172,11 @@ def _descend(value: Column, steps: Steps, data_type: str) -> Column:
 def _kind_of(value: Column) -> Column:
     # The first letters of the type names that ``schema_of_variant`` gives to JSON values.
     kinds = {
-        "OBJ": OBJECT,
-        "ARR": ARRAY,
         "STR": STRING,
-        "BOO": BOOLEAN,
         "BIG": BIGINT,
+        "ARR": ARRAY,
+        "OBJ": OBJECT,
+        "BOO": BOOLEAN,
         "DEC": DOUBLE,
         "DOU": DOUBLE,
         "VOI": NULL,

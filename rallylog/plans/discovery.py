@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +56,7 @@ def json_schema_from_sample(
     samples = _first_mentions(log, event_types)
     if not samples.where(~readable).isEmpty():
         samples = _first_mentions(log.where(readable), event_types)
-    census = shapes.take_census(samples, "match_element", enter=(OBJECT,))
+    census = shapes.take_census(samples, "match_element")
     return shapes.leaves(samples, "match_element", census).select(
         "event_type",
         shapes.dotted_path().alias("path"),
@@ -74,7 +74,7 @@ def flatten_seen_fields(
     path, is stored as the table ``wide_events``. Arrays are not entered.
     """
     log = read_log(spark, source)
-    census = shapes.take_census(log, "match_element", enter=(OBJECT,))
+    census = shapes.take_census(log, "match_element")
     wide = shapes.widen(log, "match_element", census)
     Table(spark, f"{output_folder(spark, output)}/wide_events").replace(wide)
     leaves = shapes.leaves(log, "match_element", census).where(F.col("kind") != NULL)
@@ -91,23 +91,26 @@ def flatten_seen_fields(
 def schema_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Where live documents have undeclared or mistyped fields, how often and since when."""
     declared = {".".join(path): shapes.kind_name(kind) for path, kind in schema_paths(DOCUMENT)}
-    kinds = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
-    expected = F.when(F.size("steps") == 0, OBJECT).otherwise(kinds[shapes.dotted_path()])
-    found = F.col("kind")
-    issue = F.when(expected.isNull(), "undeclared").when(~expected.isin(found, STRING), "mistyped")
+    path, found = shapes.dotted_path(), F.col("kind")
+
+    def declared_as(kind: str) -> Column:
+        return path.isin([name for name in declared if declared[name] == kind])
 
     feed = read_feed(spark, source).select("record_id", "match_id", "arrived_at", "match_element")
     fields = shapes.open_nodes(
         shapes.root_nodes(feed, "match_element"),
-        (found == OBJECT) & (expected == OBJECT),
-        levels=max(len(path) for path, _ in schema_paths(DOCUMENT)),
+        levels=max(len(steps) for steps, _ in schema_paths(DOCUMENT)),
+        only=(F.size("steps") == 0) | declared_as(OBJECT),
     )
-    issues = fields.where((found != NULL) & issue.isNotNull()).select(
+    fits = (found == NULL) | declared_as(STRING)
+    for kind in (BIGINT, ARRAY, OBJECT):
+        fits |= (found == kind) & declared_as(kind)
+    issues = fields.where(~fits).select(
         "record_id",
         "match_id",
         "arrived_at",
-        shapes.dotted_path().alias("path"),
-        issue.alias("issue"),
+        path.alias("path"),
+        F.when(path.isin(*declared), "mistyped").otherwise("undeclared").alias("issue"),
     )
     once_per_record = issues.distinct()
     return once_per_record.groupBy("path", "issue").agg(

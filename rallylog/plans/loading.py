@@ -13,13 +13,13 @@ from rallylog.operators.documents import inspect_documents
 from rallylog.plans.events import document_schema, field
 from rallylog.schema import MESSAGE_KEY
 from rallylog.scratch import output_folder, stage
+from rallylog.sources.archive import unpack_archive
 from rallylog.sources.exports import (
     FIELDS,
     as_number,
     listed_file_ids,
     read_exports,
     stream_exports,
-    unpack_archive,
 )
 from rallylog.sources.inputs import Source, export_folder, find_archive, read_log
 from rallylog.sources.keyed import MatchTable
@@ -83,36 +83,27 @@ def ingest_new_exports(spark: SparkSession, source: Source, output: str | None =
 
     It has one row per message, with the readable text that was delivered last and the number of
     copies seen. ``source`` is the folder where exports are dropped, or the export archive, whose
-    new files are then unpacked and loaded in two deliveries, the older half first.
+    new files are first unpacked into the folder ``inbox``. The stream's saved progress is the
+    record of loaded files, and batch ids keep the counts exact across a stop.
     """
     folder = output_folder(spark, output)
-    events = MatchTable(spark, f"{folder}/events", _INGESTED, MESSAGE_KEY)
     archive = find_archive(spark, source)
-    if archive is None:
-        _ingest_folder(spark, str(source), events, folder)
-    else:
-        _ingest_archive(spark, archive, events, folder)
-    return events.read().select(*MESSAGE_KEY, "match_element", "file_id", "copies")
-
-
-def _ingest_archive(spark: SparkSession, archive: DataFrame, events: MatchTable, folder: str) -> None:
-    inbox = f"{folder}/inbox"
-    if SharedPath(spark, inbox).exists():
-        archive = archive.join(stage(listed_file_ids(spark, inbox)), "file_id", "left_anti")
-    delivered = F.unix_micros("delivered_at")
-    (midpoint,) = archive.select(F.coalesce(F.percentile_approx(delivered, 0.5), F.lit(0))).first()
-    for delivery in (delivered <= midpoint, delivered > midpoint):
-        unpack_archive(archive.where(delivery), inbox, with_delivery_time=True)
-        _ingest_folder(spark, inbox, events, folder)
-
-
-def _ingest_folder(spark: SparkSession, inbox: str, events: MatchTable, folder: str) -> None:
-    """The stream's saved progress is the record of loaded files; batch ids keep counts exact."""
+    inbox = str(source) if archive is None else _unpack_new_files(archive, f"{folder}/inbox")
     records = stream_exports(spark, inbox).withColumns({name: as_number(name) for name in _IDS})
     copies = records.where(has_ids() & is_readable(F.col("match_element"))).select(
         *MESSAGE_KEY, *_PRECEDENCE, F.lit(1).cast("bigint").alias("copies")
     )
+    events = MatchTable(spark, f"{folder}/events", _INGESTED, MESSAGE_KEY)
     for_each_batch(copies, lambda batch, number: events.merge(batch, _tally, number), folder)
+    return events.read().select(*MESSAGE_KEY, "match_element", "file_id", "copies")
+
+
+def _unpack_new_files(archive: DataFrame, inbox: str) -> str:
+    spark = archive.sparkSession
+    if SharedPath(spark, inbox).exists():
+        archive = archive.join(stage(listed_file_ids(spark, inbox)), "file_id", "left_anti")
+    unpack_archive(archive, inbox)
+    return inbox
 
 
 def _tally(copies: DataFrame) -> DataFrame:

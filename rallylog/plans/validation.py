@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.play import has_ids
-from rallylog.operators.documents import inspect_documents, parse_documents, prune_schema
+from rallylog.operators.documents import (
+    inspect_documents,
+    parse_documents,
+    prune_schema,
+    with_parsed,
+)
 from rallylog.operators.flatten import schema_paths
 from rallylog.operators.steps import after
-from rallylog.plans.events import FIELD_PATHS, by_match, field
+from rallylog.plans.events import FIELD_PATHS, by_match
 from rallylog.schema import DOCUMENT, LOG_IDS, NUMBER, TEXT
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_log, read_rules
 from rallylog.sources.tables import Table
 
 ACCEPTED = "accepted"
+# Up to this many field rules are sent to every task. Any more are joined like a large table.
+_MAX_BROADCAST_RULES = 10_000
 
 
 def enforce_contract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -79,45 +84,42 @@ def field_rule_violations(
     A rule without an event type applies to all documents. Rules for anything but a declared text
     or integer field outside the array are ignored. A mistyped value counts as missing.
     """
-    rule_rows = read_rules(spark, source if rules is None else rules)
     kinds = {".".join(path): kind for path, kind in schema_paths(DOCUMENT)}
-    rule_rows = rule_rows.where(
-        F.col("field_path").isin([path for path in kinds if kinds[path] in (TEXT, NUMBER)])
+    integers = [path for path in kinds if kinds[path] == NUMBER]
+    texts = [path for path in kinds if kinds[path] == TEXT]
+    field_path = F.col("field_path")
+    rule_rows = read_rules(spark, source if rules is None else rules)
+    rule_rows = rule_rows.where(field_path.isin(integers + texts))
+    rules_per_path = dict(rule_rows.groupBy(field_path).count().collect())
+    paths = [FIELD_PATHS["event_type"], *sorted(rules_per_path)]
+    rule_rows = rule_rows.withColumns(
+        {
+            "slot": F.array_position(F.lit(paths), field_path).cast("int"),
+            "is_integer": field_path.isin(integers),
+        }
     )
-    paths = [path for (path,) in rule_rows.select("field_path").distinct().collect()]
+    if sum(rules_per_path.values()) <= _MAX_BROADCAST_RULES:
+        rule_rows = F.broadcast(rule_rows)
 
-    needed = prune_schema(DOCUMENT, [FIELD_PATHS["event_type"], *paths])
+    # Only the fields that some rule names are parsed. A rule finds its own by its slot.
     log = read_log(spark, source).select("row_id", "match_element")
-    documents = parse_documents(log, "match_element", needed).dropna(subset="match_element")
+    documents = parse_documents(log, "match_element", prune_schema(DOCUMENT, paths))
+    values = F.array(*[F.col(f"match_element.{path}").cast("string") for path in paths])
+    listed = with_parsed(documents.dropna(subset="match_element"), "values", values)
     # A document meets the rules of two scopes: those for all types, and those for its own.
-    scopes = F.array_distinct(F.array(F.lit(None).cast("string"), field("event_type")))
-    checks = documents.withColumn("scope", F.explode(scopes)).join(
+    scopes = F.array_distinct(F.array(F.lit(None).cast("string"), F.col("values")[0]))
+    checks = listed.select("row_id", "values", F.explode(scopes).alias("scope")).join(
         rule_rows, F.col("scope").eqNullSafe(F.col("event_type"))
     )
 
-    text, number = F.col("found_value"), F.col("found_number")
-    listed = F.coalesce(F.array_contains("allowed_values", text), F.lit(False))
+    text = F.element_at("values", F.col("slot"))
+    number = F.when(F.col("is_integer"), text).try_cast("bigint")
+    is_allowed = F.array_contains("allowed_values", text).eqNullSafe(True)
     violation = (
         F.when(text.isNull(), F.when(F.col("is_required"), "missing"))
-        .when(F.col("allowed_values").isNotNull() & ~listed, "not_allowed")
+        .when(F.col("allowed_values").isNotNull() & ~is_allowed, "not_allowed")
         .when((number < F.col("min_value")) | (number > F.col("max_value")), "out_of_range")
     )
-    found = {
-        "found_value": _ruled_value(paths, "string"),
-        "found_number": _ruled_value([path for path in paths if kinds[path] == NUMBER], "bigint"),
-    }
-    return (
-        checks.withColumns(found)
-        .select("row_id", "rule_id", "field_path", violation.alias("violation"), "found_value")
-        .dropna(subset="violation")
+    return checks.where(violation.isNotNull()).select(
+        "row_id", "rule_id", field_path, violation.alias("violation"), text.alias("found_value")
     )
-
-
-def _ruled_value(paths: list[str], data_type: str) -> Column:
-    """The document's value at the rule's ``field_path``, if that is one of ``paths``."""
-
-    def or_at(cases: Column, path: str) -> Column:
-        value = F.col(f"match_element.{path}").cast(data_type)
-        return cases.when(F.col("field_path") == path, value)
-
-    return reduce(or_at, paths, F.when(F.lit(False), F.lit(None).cast(data_type)))

@@ -31,9 +31,9 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     Beside :data:`FIELDS`, each record has:
 
     * ``file``, its file's path;
-    * ``file_id``, from a ``file_id=<number>`` folder or else the last number in the file's name;
-    * ``delivered_at``, from a ``delivered=<epoch microseconds>`` folder or else the time when the
-      file was last changed;
+    * ``file_id``, from ``file_id=<number>`` in that path or else the last number in its name;
+    * ``delivered_at``, from ``delivered=<epoch microseconds>`` in that path or else the time when
+      the file was last changed;
     * ``has_four_fields``.
 
     Quoted fields span lines, so a file cannot be split and is read by one task.
@@ -78,20 +78,10 @@ def as_log(records: DataFrame) -> DataFrame:
     )
 
 
-def unpack_archive(archive: DataFrame, folder: str, with_delivery_time: bool = False) -> None:
-    """Write each ``csv_text`` of the export archive as a file of its own below ``folder``."""
-    layout = ["delivered", "file_id"] if with_delivery_time else ["file_id"]
-    files = archive.withColumn("delivered", F.unix_micros("delivered_at"))
-    # Creating a file costs more than filling it, so even a small archive should use every core.
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    files = files.select(*layout, "csv_text").repartition(cores, "file_id")
-    files.write.partitionBy(*layout).mode("append").text(folder)
-
-
 def _records(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     delivered_at = F.coalesce(
-        F.timestamp_micros(_number_in(path, r"/delivered=(-?\d+)/")),
+        F.timestamp_micros(_number_in(path, r"\bdelivered=(-?\d+)")),
         F.col("_metadata.file_modification_time"),
     )
     blank_line = F.col(FIELDS[0]).eqNullSafe("\r") & F.coalesce(*FIELDS[1:]).isNull()
@@ -106,7 +96,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def _file_id(path: Column) -> Column:
     name = F.url_decode(F.substring_index(path, "/", -1))
-    return F.coalesce(_number_in(path, r"/file_id=(-?\d+)/"), _number_in(name, r"(\d+)\D*$"))
+    return F.coalesce(_number_in(path, r"\bfile_id=(-?\d+)"), _number_in(name, r"(\d+)\D*$"))
 
 
 def _without_line_end(field: Column) -> Column:

@@ -14,6 +14,7 @@ from rallylog import schema
 from rallylog.files import SharedPath
 from rallylog.scratch import scratch_folder
 from rallylog.sources import exports
+from rallylog.sources.archive import unpack_archive
 from rallylog.sources.tables import Table
 
 Source = str | DataFrame
@@ -25,6 +26,11 @@ ARCHIVE_TABLE = "export_files.parquet"
 RULES_TABLE = "field_rules.parquet"
 USER_LOG_TABLE = "events.parquet"
 
+# Stored JSON compresses about tenfold, so this much of it keeps a core busy for half a second.
+_BYTES_WORTH_A_TASK = 1 << 20
+# By default Spark reads no less than 4 MB in a task, so up to here half of the cores get none.
+_THIN_BYTES_PER_CORE = 2 << 20
+
 
 def read_log(spark: SparkSession, source: Source) -> DataFrame:
     """The batch log, from a data folder, a ``.parquet`` path, a stored table, or CSV exports.
@@ -35,7 +41,7 @@ def read_log(spark: SparkSession, source: Source) -> DataFrame:
         return source
     path = _locate(spark, source, LOG_TABLE)
     if str(path).endswith(".parquet"):
-        return spark.read.schema(schema.LOG).parquet(str(path))
+        return _on_all_cores(spark.read.schema(schema.LOG).parquet(str(path)), path, "row_id")
     if (stored := Table(spark, str(path))).exists():
         return stored.read()
     log = exports.as_log(exports.read_exports(spark, str(path)))
@@ -44,7 +50,10 @@ def read_log(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The records of the live feed, as a batch."""
-    return _read(spark, source, FEED_TABLE, schema.FEED)
+    if isinstance(source, DataFrame):
+        return source
+    path = _locate(spark, source, FEED_TABLE)
+    return _on_all_cores(spark.read.schema(schema.FEED).parquet(str(path)), path, "record_id")
 
 
 def stream_feed(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +64,8 @@ def stream_feed(spark: SparkSession, source: Source) -> DataFrame:
     folder, separator, name = str(path).rpartition("/")
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     location = f"{folder}{separator}{{{name}}}" if path.is_file() else str(path)
-    return spark.readStream.schema(schema.FEED).option("maxFileAge", "36500d").parquet(location)
+    reader = spark.readStream.schema(schema.FEED).option("maxFileAge", "36500d")
+    return _on_all_cores(reader.parquet(location), path, "record_id")
 
 
 def read_rules(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,7 +93,7 @@ def export_folder(spark: SparkSession, source: Source) -> str:
     if archive is None:
         return str(source)
     folder = scratch_folder(spark)
-    exports.unpack_archive(archive, folder)
+    unpack_archive(archive, folder)
     return folder
 
 
@@ -96,3 +106,11 @@ def _read(spark: SparkSession, source: Source, table: str, columns: StructType)
 def _locate(spark: SparkSession, source: str, table: str) -> SharedPath:
     path = SharedPath(spark, source)
     return path / table if (path / table).exists() else path
+
+
+def _on_all_cores(rows: DataFrame, path: SharedPath, own_id: str) -> DataFrame:
+    """Deal out a lone file that has too few splits. Anything larger is parsed where it is read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if path.is_file() and _BYTES_WORTH_A_TASK < path.size() <= cores * _THIN_BYTES_PER_CORE:
+        return rows.repartition(cores, own_id)
+    return rows

@@ -132,8 +132,7 @@ class Table:
         arranged = rows.hint("rebalance", self._partition_by).withColumn(_COMMIT, F.lit(commit_id))
         writer = arranged.write.partitionBy(self._partition_by, _COMMIT).mode("append")
         writer.parquet(str(self._root))
-        candidates = [f"{name}/{folder}" for name in self._root.names() if "=" in name]
-        return [name for name in candidates if (self._root / name).exists()]
+        return [f"{partition}/{folder}" for partition in self._root.folders_with(folder)]
 
     def _current(self) -> _Commit:
         """The latest commit, found by bisection so that a long history costs little."""
