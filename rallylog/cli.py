@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallylog.jobs import JOBS
 
+# Recording the Python call site of every column takes longer than planning most jobs does.
+_SESSION = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 _HELP = {
     "output": "folder for the job's stored tables and progress (default: scratch space)",
     "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"',
@@ -26,7 +28,7 @@ _HELP = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, save, show = (options.pop(own) for own in ("job", "save", "show"))
-    spark = SparkSession.builder.appName(f"rallylog {name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"rallylog {name}").config(map=_SESSION).getOrCreate()
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.add_argument("source", help="a data folder, or the job's input itself")
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     for parameter in inspect.signature(job).parameters.values():
         default = parameter.default

@@ -15,6 +15,7 @@ from rallylog.plans import (
     loading,
     matches,
     outcomes,
+    physio,
     players,
     points,
     publishing,
@@ -33,6 +34,8 @@ _ALL = (
     serves.second_serve_table,
     serves.score_before_serve,
     serves.enriched_serves,
+    serves.recovered_serve_outcomes,
+    serves.serve_rule_disagreements,
     annotate.flat_events,
     annotate.running_aces,
     annotate.normalize_quotes,
@@ -41,6 +44,7 @@ _ALL = (
     set_scores.set_score_repair,
     set_scores.set_score_overwrite,
     set_scores.set_score_audit,
+    set_scores.set_score_diagnosis,
     set_scores.finished_sets,
     outcomes.event_indicators,
     outcomes.serve_number,
@@ -49,6 +53,7 @@ _ALL = (
     publishing.publish_match_tables,
     loading.read_event_csv,
     loading.read_event_csv_typed,
+    loading.write_event_csv,
     loading.ingest_new_exports,
     loading.land_raw_events,
     discovery.infer_json_schema,
@@ -73,16 +78,19 @@ _ALL = (
     user_log.user_log_sequence,
     points.points_table,
     points.games_table,
+    points.sets_table,
     points.match_serve_stats,
     points.break_points,
     points.point_streaks,
     points.rolling_momentum,
-    points.physio_call_impact,
+    physio.physio_call_impact,
+    physio.physio_stoppages,
     players.time_between_points,
     players.player_history,
     players.ace_leaderboard,
     players.head_to_head,
     players.serve_speed_stats,
+    players.fault_breakdown,
     summaries.approx_serve_durations,
     summaries.approx_active_players,
     summaries.frequent_event_patterns,

@@ -110,10 +110,11 @@ def _count_observations(spark: SparkSession, source: Source) -> DataFrame:
 
 def _learn_surprises(counts: DataFrame) -> DataFrame:
     context = Window.partitionBy("aspect", "context")
-    share = F.col("share")
+    surprise = -F.log("share")
+    usual = F.sum(F.col("share") * surprise).over(context)
     return (
         counts.groupBy(_CELL)
         .agg(F.sum("seen").alias("seen"))
         .withColumn("share", F.col("seen") / F.sum("seen").over(context))
-        .select(*_CELL, (F.sum(share * F.log(share)).over(context) - F.log(share)).alias("surprise"))
+        .select(*_CELL, (surprise - usual).alias("surprise"))
     )

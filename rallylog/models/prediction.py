@@ -162,10 +162,9 @@ def _fit_and_score(examples: DataFrame, label: str, folder: str) -> DataFrame:
     held_out = F.col("match_id") % HOLD_OUT_EVERY == 0
     as_vector = {"features": array_to_vector(F.col("features"))}
     # One blank example of each outcome acts as a prior, so even an empty log gives a model.
+    blank = F.array_repeat(F.lit(0.0), examples.schema["features"].metadata["length"])
     prior = spark.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), examples.schema["features"].metadata["length"]).alias("features"),
-        F.col("id").alias(label),
-        F.lit(1.0).alias("weight"),
+        blank.alias("features"), F.col("id").alias(label), F.lit(1.0).alias("weight")
     )
     training = examples.where(~held_out).select(prior.columns).unionByName(prior)
     regression = LogisticRegression(labelCol=label, weightCol="weight", regParam=_REGULARIZATION)

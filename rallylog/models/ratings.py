@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.times import utc_week
 from rallylog.plans.matches import match_results
-from rallylog.scratch import stage
+from rallylog.scratch import scratch_folder, stage
 from rallylog.sources.inputs import Source
 
 # The rating of a newcomer, the most that one match can move it, and the lead for odds of 10 to 1.
 START_RATING, K_FACTOR, TENFOLD_LEAD = 1500.0, 32.0, 400.0
+# A week is the number of its Monday, in days since 1970.
+_RATINGS = "player_id string, week int, matches bigint, wins bigint, rating double"
 
 
 def elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,17 +22,20 @@ def elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     All results of a week are judged by the ratings at its start, so a week is one join and one
     aggregation. Only the weeks themselves follow one another.
     """
-    results = match_results(spark, source).withColumn("week_start", utc_week("finished_at"))
-    records = stage(meetings(results.dropna(subset="week_start"), "week_start"))
-    weeks = sorted(week for (week,) in records.select("week_start").distinct().collect())
+    week = F.unix_date(utc_week("finished_at"))
+    results = match_results(spark, source).withColumn("week", week).dropna(subset="week")
+    # Sorted, the staged files let each week skip the rows of the others.
+    records = stage(meetings(results, "week").sortWithinPartitions("week"))
 
-    columns = ("player_id", "week_start", "matches", "wins", F.lit(START_RATING).alias("rating"))
-    ratings = records.limit(0).select(*columns)
-    history = [ratings]
-    for week in weeks:
-        ratings = stage(_rate_week(records.where(F.col("week_start") == week), ratings))
-        history.append(ratings)
-    return reduce(DataFrame.unionByName, history).dropna(subset="week_start")
+    history, reader = scratch_folder(spark), spark.read.schema(_RATINGS)
+    ratings = reader.parquet(history)
+    for (monday,) in sorted(records.select("week").distinct().collect()):
+        path = f"{history}/after={monday}"
+        _rate_week(records.where(F.col("week") == monday), ratings).write.parquet(path)
+        ratings = reader.parquet(path)
+    week_start = F.date_from_unix_date("week").alias("week_start")
+    played = reader.parquet(history).dropna(subset="week")
+    return played.select("player_id", week_start, "matches", "wins", "rating")
 
 
 def meetings(results: DataFrame, *by: str) -> DataFrame:
@@ -51,7 +54,7 @@ def meetings(results: DataFrame, *by: str) -> DataFrame:
 
 
 def _rate_week(records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating after one week's ``records``; idle players have no ``week_start``."""
+    """Everyone's rating after one week's ``records``; idle players have no ``week``."""
     ratings = ratings.select("player_id", "rating")
     rated = records.join(ratings, "player_id", "left").join(
         ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"
@@ -63,7 +66,7 @@ def _rate_week(records: DataFrame, ratings: DataFrame) -> DataFrame:
         gains.unionByName(ratings, allowMissingColumns=True)
         .groupBy("player_id")
         .agg(
-            F.max("week_start").alias("week_start"),
+            F.max("week").alias("week"),
             F.sum("matches").alias("matches"),
             F.sum("wins").alias("wins"),
             (F.max("rating") + F.coalesce(F.sum("gain"), F.lit(0.0))).alias("rating"),

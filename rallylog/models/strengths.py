@@ -7,9 +7,8 @@ makes the solution unique, also among groups that never meet.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ def player_strengths(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _regress(records: DataFrame, players: DataFrame, size: int) -> DataFrame:
-    """Skills from a logistic regression with +1 for a player's feature and -1 for the opponent's."""
+    """Skills from a logistic regression with a feature per player: +1 and -1 for the two sides."""
     numbered = scan_table(players, ["player_id"], slot=ordinal())
     numbered = stage(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
     slots = numbered.select("player_id", "slot")
@@ -69,9 +68,10 @@ def _regress(records: DataFrame, players: DataFrame, size: int) -> DataFrame:
         maxIter=1_000,
         tol=0.0,
     )
-    skills = regression.fit(examples).coefficients.toArray().tolist()
-    by_slot = F.from_json(F.lit(json.dumps(skills)), "array<double>")
-    return numbered.withColumn("x", F.get(by_slot, "slot")).drop("slot")
+    # A player's skill is the log of the odds against nobody.
+    alone = _sparse_vector(size, F.array("slot"), F.lit([1.0]))
+    scored = regression.fit(examples).transform(numbered.withColumn("features", alone))
+    return scored.select(*players.columns, vector_to_array(F.col("rawPrediction"))[1].alias("x"))
 
 
 def _descend(records: DataFrame, start: DataFrame) -> DataFrame:

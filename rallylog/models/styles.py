@@ -30,8 +30,9 @@ def player_style_clusters(
     not depend on how the input is partitioned, so a rerun gives the same one.
     """
     players = stage(serving_rates(spark, source).where(F.col("points") >= min_points))
-    spreads = [F.when(F.max(rate) > F.min(rate), F.stddev_pop(rate)) for rate in RATES]
-    scaled = [F.col(r) / spread for r, spread in zip(RATES, players.agg(*spreads).first()) if spread]
+    varying = [F.when(F.max(rate) > F.min(rate), F.stddev_pop(rate)) for rate in RATES]
+    spreads = players.agg(*varying).first()
+    scaled = [F.col(rate) / spread for rate, spread in zip(RATES, spreads) if spread]
     if not scaled:
         return players.withColumn("cluster_id", F.lit(0))
 

@@ -69,8 +69,8 @@ def open_nodes(
         elements = F.arrays_zip(F.array(), value.try_cast("array<variant>"))
         members = F.coalesce(members, elements.cast(_MEMBERS))
     each_member = F.inline_outer(members if only is None else F.when(only, members))
-    steps = F.when(member.isNull(), F.col("steps")).otherwise(F.array_append("steps", F.col("_name")))
-    deeper = [steps.alias("steps"), F.coalesce(member, value).alias("value")]
+    longer = F.when(member.isNotNull(), F.array_append("steps", F.col("_name")))
+    deeper = [F.coalesce(longer, "steps").alias("steps"), F.coalesce(member, value).alias("value")]
     carried = [name for name in nodes.columns if name not in _NODE_COLUMNS]
     for level in range(levels):
         if level and level % _LEVELS_PER_PLAN == 0:
@@ -120,7 +120,8 @@ def infer_schema(rows: DataFrame, column: str) -> StructType:
 def describe_schema(data_type: DataType, prefix: str | None = None) -> Iterator[tuple[str, str]]:
     """Each dotted path below ``data_type`` with its kind; ``[]`` marks an array's elements."""
     if isinstance(data_type, StructType):
-        below = [(f.name if prefix is None else f"{prefix}.{f.name}", f.dataType) for f in data_type]
+        start = "" if prefix is None else f"{prefix}."
+        below = [(start + field.name, field.dataType) for field in data_type]
     elif isinstance(data_type, ArrayType):
         below = [(f"{prefix}[]", data_type.elementType)]
     else:
@@ -147,17 +148,18 @@ def widen(rows: DataFrame, column: str, census: Census) -> DataFrame:
     The census must not have entered arrays. Arrays and leaves of mixed kinds come out as text.
     """
     carried = [name for name in rows.columns if name != column]
-    leaves = {steps: kinds for steps, kinds in census.items() if kinds != {OBJECT}}
+    ends = {steps: kinds for steps, kinds in census.items() if kinds != {OBJECT}}
+    parents = {steps[:length] for steps in census for length in range(len(steps))}
 
     def leaf(steps: Steps, kinds: Set[str]) -> Column:
         data_type = _scalar_type(kinds - {OBJECT, NULL}).simpleString()
         value = _descend(F.col("value"), steps, data_type)
-        if OBJECT in kinds:
+        if OBJECT in kinds or steps in parents:
             return F.when(_kind_of(_descend(F.col("value"), steps, "variant")) != OBJECT, value)
         return value
 
-    names = distinct_names(map(".".join, leaves), taken=carried)
-    columns = [leaf(*entry).alias(name) for name, entry in zip(names, leaves.items())]
+    names = distinct_names(map(".".join, ends), taken=carried)
+    columns = [leaf(*entry).alias(name) for name, entry in zip(names, ends.items())]
     return root_nodes(rows, column).select(*carried, *columns)
 
 

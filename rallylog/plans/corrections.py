@@ -15,7 +15,7 @@ from rallylog.operators.sequences import Sequences
 from rallylog.operators.versions import keep_latest
 from rallylog.plans.events import match_events, messages
 from rallylog.plans.outcomes import number_outcomes
-from rallylog.schema import FEED_ORDER, MESSAGE_KEY
+from rallylog.schema import FEED, FEED_ORDER, MESSAGE_KEY
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_feed, read_log
 from rallylog.sources.keyed import MatchTable
@@ -72,8 +72,7 @@ def _latest_texts(rows: DataFrame, *version: str) -> DataFrame:
 
 
 def _from_the_log(events: DataFrame) -> DataFrame:
-    no_record = {"arrived_at": F.lit(None).cast("timestamp"), "record_id": F.lit(None).cast("bigint")}
-    return events.withColumns(no_record)
+    return events.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in FEED_ORDER})
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -50,12 +50,7 @@ def json_schema_from_sample(
 
     The sample is the first readable document whose text contains the type's name anywhere.
     """
-    log = read_log(spark, source)
-    readable = is_readable(F.col("match_element"))
-    # The first mention is nearly always readable, and then no other text needs to be parsed.
-    samples = _first_mentions(log, event_types)
-    if not samples.where(~readable).isEmpty():
-        samples = _first_mentions(log.where(readable), event_types)
+    samples = _samples(read_log(spark, source), event_types)
     census = shapes.take_census(samples, "match_element")
     return shapes.leaves(samples, "match_element", census).select(
         "event_type",
@@ -65,6 +60,14 @@ def json_schema_from_sample(
     )
 
 
+def sample_schema(log: DataFrame, event_type: str) -> StructType:
+    """The schema of the sample that :func:`json_schema_from_sample` takes for ``event_type``."""
+    sample = _samples(log, [event_type])
+    if sample.isEmpty():
+        raise LookupError(f"no readable document mentions {event_type}")
+    return shapes.infer_schema(sample, "match_element")
+
+
 def flatten_seen_fields(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -121,11 +124,21 @@ def schema_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _samples(log: DataFrame, names: Sequence[str]) -> DataFrame:
+    readable = is_readable(F.col("match_element"))
+    # The first mention is nearly always readable, and then no other text needs to be parsed.
+    samples = _first_mentions(log, names)
+    if samples.where(~readable).isEmpty():
+        return samples
+    return _first_mentions(log.where(readable), names)
+
+
 def _first_mentions(log: DataFrame, names: Sequence[str]) -> DataFrame:
     row = F.struct("row_id", "match_element")
     firsts = [F.min(F.when(F.col("match_element").contains(name), row)) for name in names]
     by_name = F.map_from_arrays(F.lit(list(names)), F.array(*firsts))
-    samples = log.agg(by_name.alias("firsts")).select(F.explode("firsts").alias("event_type", "row"))
+    found = log.agg(by_name.alias("firsts"))
+    samples = found.select(F.explode("firsts").alias("event_type", "row"))
     return stage(samples.dropna().select("event_type", "row.*"))
 
 

@@ -26,6 +26,7 @@ FIELD_PATHS = {
     "next_server": "nextServer.team",
     "scored_by": "details.scoredBy",
     "point_type": "details.pointType",
+    "fault_type": "faultType",
     "score": "score",
     "game": "score.currentGameScore",
     "sets": "score.previousSetsScore",
@@ -35,6 +36,7 @@ FIELD_PATHS = {
     "reason": "reason",
     "state": "matchStatus.matchState.state",
     "challenge_won": "matchStatus.matchState.won",
+    "treatment_location": "matchStatus.matchState.treatmentLocation",
     "umpire_code": "matchStatus.umpireCode",
     "player_a": "matchStatus.teamAPlayer1",
     "player_b": "matchStatus.teamBPlayer1",
@@ -52,7 +54,7 @@ _KNOWN_FIELDS = StructType([*DOCUMENT, StructField("serveSpeedKph", DoubleType()
 
 
 def document_schema(*fields: str) -> StructType:
-    """The part of the document that holds the named :data:`FIELD_PATHS`, or all that is declared."""
+    """The part of the document with the named :data:`FIELD_PATHS`, or all that is declared."""
     if not fields:
         return DOCUMENT
     return prune_schema(_KNOWN_FIELDS, [FIELD_PATHS[name] for name in fields])

@@ -1,4 +1,4 @@
-"""Getting exports and the raw log into stored tables."""
+"""Moving the raw log between CSV exports and stored tables."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from rallylog.sources.exports import (
     listed_file_ids,
     read_exports,
     stream_exports,
+    write_exports,
 )
 from rallylog.sources.inputs import Source, export_folder, find_archive, read_log
 from rallylog.sources.keyed import MatchTable
@@ -65,6 +66,19 @@ def read_event_csv_typed(
     return judged.select("file_id", *FIELDS, "status")
 
 
+def write_event_csv(
+    spark: SparkSession, source: Source, output: str | None = None, rows_per_file: int = 200_000
+) -> DataFrame:
+    """Hand the log on as CSV exports in the new folder ``exports``; return their records.
+
+    An export cannot be split when it is read, so the log is cut into files of a size that suits
+    one task. The format cannot tell empty text from null.
+    """
+    folder = f"{output_folder(spark, output)}/exports"
+    write_exports(read_log(spark, source), folder, rows_per_file)
+    return read_event_csv(spark, folder)
+
+
 def land_raw_events(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the log unaltered in the table ``lake``, one folder per UTC day, and return the lake.
 
@@ -73,7 +87,8 @@ def land_raw_events(spark: SparkSession, source: Source, output: str | None = No
     """
     log = read_log(spark, source)
     timed = inspect_documents(log, "match_element", document_schema("event_time"))
-    dated = timed.select(*log.columns, utc_date(field("event_time", "document")).alias("event_date"))
+    day = utc_date(field("event_time", "document"))
+    dated = timed.select(*log.columns, day.alias("event_date"))
     lake = Table(spark, f"{output_folder(spark, output)}/lake", partition_by="event_date")
     return lake.replace_partitions(dated).read()
 

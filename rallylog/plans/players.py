@@ -20,7 +20,7 @@ from rallylog.operators.steps import (
 )
 from rallylog.plans.events import PLAYER_IDS, last_arrival, last_deciding_type, match_events
 from rallylog.plans.matches import match_results
-from rallylog.schema import POINT_SCORED, POINT_STARTED
+from rallylog.schema import FOOT_FAULT, NET, OUT, POINT_FAULT, POINT_SCORED, POINT_STARTED
 from rallylog.scratch import stage
 from rallylog.sources.inputs import Source
 
@@ -130,6 +130,24 @@ def serve_speed_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def fault_breakdown(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each player's first and second serves fail, and in which way."""
+    events = with_server_ids(spark, source, "fault_type", decided_by=last_deciding_type())
+    kinds = {"in_net": NET, "out": OUT, "foot_faults": FOOT_FAULT}
+    fault = F.when(is_type(POINT_FAULT), F.col("fault_type"))
+    return (
+        events.where(is_type(POINT_STARTED, POINT_FAULT))
+        .rows()
+        .groupBy("player_id", serve_after(F.col("decided_by")).alias("serve_number"))
+        .agg(
+            F.count_if(is_type(POINT_STARTED)).alias("serves"),
+            F.count_if(is_type(POINT_FAULT)).alias("faults"),
+            *[F.count_if(fault == kind).alias(name) for name, kind in kinds.items()],
+        )
+        .withColumn("fault_rate", F.try_divide("faults", "serves"))
+    )
+
+
 def time_between_points(spark: SparkSession, source: Source, limit_ms: int = 25_000) -> DataFrame:
     """How long each player takes to serve after a point within a game, against the serve clock.
 

@@ -1,8 +1,8 @@
-"""The course of play: points, games, break points, streaks and momentum."""
+"""The course of play: points, games, sets, break points, streaks and momentum."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.play import (
@@ -15,22 +15,13 @@ from rallylog.functions.play import (
     server_won,
     stamped,
 )
-from rallylog.functions.scores import is_break_point, is_game_over
+from rallylog.functions.scores import is_break_point, is_game_over, set_winner
 from rallylog.functions.times import millis_between
 from rallylog.operators.indicators import flag
-from rallylog.operators.steps import (
-    after,
-    before,
-    ordinal,
-    overall_count,
-    previous_row,
-    running_count,
-)
+from rallylog.operators.steps import before, ordinal, previous_row, running_count
 from rallylog.plans.events import last_deciding_type, match_events
 from rallylog.schema import (
     DOUBLE_FAULT,
-    MESSAGE_KEY,
-    PHYSIO_CALLED,
     POINT_FAULT,
     POINT_LET,
     POINT_SCORED,
@@ -93,6 +84,46 @@ def games_table(spark: SparkSession, source: Source) -> DataFrame:
     return games.rows().where("finished").drop("finished").withColumn("held", held)
 
 
+def sets_table(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per set that was played to its end, with its result, points, aces and length.
+
+    A set ends on the point that lists more finished sets than the last point with a score did. Its
+    length runs from its first scored point to that one.
+    """
+    sets = F.col("score.previousSetsScore")
+    listed = F.when(F.col("score").isNotNull(), F.coalesce(F.array_size(sets), F.lit(0)))
+    ends_set = listed > F.coalesce("listed_before", F.lit(0))
+    result = F.try_element_at(sets, F.lit(-1)).alias("result")
+    played = (
+        match_events(spark, source, "scored_by", "point_type", "score", "event_time")
+        .where(is_type(POINT_SCORED))
+        .scan(listed_before=before(listed))
+        .scan(sets_so_far=running_count(ends_set))
+        .aggregate(
+            (F.col("sets_so_far") - flag(ends_set) + 1).alias("set_no"),
+            start=F.min(F.struct("message_id", "event_time")),
+            end=F.max(stamped(ends_set, "event_time", result)),
+            points_a=F.count_if(is_point_for(TEAM_A)),
+            points_b=F.count_if(is_point_for(TEAM_B)),
+            aces=F.count_if(is_ace()),
+        )
+    )
+    finished = played.rows().dropna(subset="end")
+    return finished.select(
+        "match_id",
+        "set_no",
+        F.col("start.message_id").alias("first_message_id"),
+        F.col("end.message_id").alias("last_message_id"),
+        F.col("end.result.gamesA").alias("games_a"),
+        F.col("end.result.gamesB").alias("games_b"),
+        set_winner(F.col("end.result")).alias("winner"),
+        "points_a",
+        "points_b",
+        "aces",
+        millis_between("start.event_time", "end.event_time").alias("duration_ms"),
+    )
+
+
 def match_serve_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each side's first and second serve points, aces and double faults in each match."""
     on_first = serve_after(F.col("decided_by")) == 1
@@ -174,38 +205,3 @@ def rolling_momentum(spark: SparkSession, source: Source, span: int = 10) -> Dat
         (2 * won_a - point_no).alias("lead_a"),
         (recent_a / F.least(point_no, F.lit(span))).alias("recent_share_a"),
     )
-
-
-def physio_call_impact(spark: SparkSession, source: Source, span: int = 10) -> DataFrame:
-    """How the side that called the physio fared in the ``span`` points before and after."""
-    is_call = is_type(PHYSIO_CALLED) & F.col("team").isin(*TEAMS)
-    won_a, played = F.col("won_a"), F.col("played")
-    # A stretch's points for A are the difference of A's running total at its two ends.
-    total_before_point = F.when(is_point(), won_a - flag(is_point_for(TEAM_A)))
-    total_after_point = F.when(is_point(), won_a)
-    calls = (
-        match_events(spark, source, "scored_by", "team")
-        .where(is_point() | is_call)
-        .scan(
-            played=running_count(is_point()),
-            won_a=running_count(is_point_for(TEAM_A)),
-            played_in_all=overall_count(is_point()),
-            won_a_in_all=overall_count(is_point_for(TEAM_A)),
-        )
-        .scan(at_start=before(total_before_point, span), at_end=after(total_after_point, span))
-        .where(is_call)
-    )
-
-    def stretch(side: str, available: Column, for_a: Column) -> list[Column]:
-        points = F.least(available, F.lit(span))
-        won = F.when(F.col("team") == TEAM_A, for_a).otherwise(points - for_a)
-        return [points.alias(f"points_{side}"), won.alias(f"won_{side}")]
-
-    a_before = won_a - F.coalesce("at_start", F.lit(0))
-    a_after = F.coalesce("at_end", "won_a_in_all") - won_a
-    return calls.rows().select(
-        *MESSAGE_KEY,
-        "team",
-        *stretch("before", played, a_before),
-        *stretch("after", F.col("played_in_all") - played, a_after),
-    )

@@ -15,8 +15,10 @@ from rallylog.operators.indicators import flag
 from rallylog.operators.sequences import Sequences
 from rallylog.operators.steps import (
     Step,
+    after,
     before,
     next_row,
+    ordinal,
     overall_max,
     previous_row,
     running_count,
@@ -36,6 +38,7 @@ from rallylog.schema import (
     POINT_LET,
     POINT_SCORED,
     POINT_STARTED,
+    SERVE_RESULTS,
     TEAM_A,
     TEAM_B,
 )
@@ -119,6 +122,48 @@ def score_before_serve(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def recovered_serve_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each serve with the first fault, let or scored point that follows it before the next serve.
+
+    The serves tables look at the very next event only, so a challenge or a side note in between
+    costs them the outcome. ``status`` is ``direct`` where they have it, ``recovered`` where only
+    this job does, and ``lost`` where the log has none.
+    """
+    closing = stamped(is_type(POINT_STARTED, *SERVE_RESULTS), "place", "event_type", "scored_by")
+    events = match_events(spark, source, "scored_by").scan(place=ordinal())
+    serves = events.scan(closed_by=after(closing)).where(is_type(POINT_STARTED)).rows()
+    result = F.when(F.col("closed_by.event_type") != POINT_STARTED, F.col("closed_by"))
+    between = result["place"] - F.col("place") - 1
+    status = F.when(between == 0, "direct").when(between > 0, "recovered").otherwise("lost")
+    return serves.select(
+        *MESSAGE_KEY,
+        status.alias("status"),
+        result["message_id"].alias("outcome_message_id"),
+        result["event_type"].alias("outcome"),
+        F.when(result["event_type"] == POINT_SCORED, result["scored_by"]).alias("scored_by"),
+        between.alias("events_between"),
+    )
+
+
+def serve_rule_disagreements(spark: SparkSession, source: Source) -> DataFrame:
+    """Per match, the second serves by each of the two rules, and how often the rules differ.
+
+    ``by_flag`` follows :func:`second_serve_table`: the serve before was directly followed by a
+    fault. ``by_number`` follows :func:`enriched_serves`, where a let keeps the number and a physio
+    call resets it.
+    """
+    events = match_events(spark, source, "scored_by")
+    serves = flag_second_serves(pick_serves(events, decided_by=last_deciding_type()))
+    by_flag, by_number = F.col("SecondServe") == 1, serve_after(F.col("decided_by")) == 2
+    return serves.aggregate(
+        serves=F.count("*"),
+        by_flag=F.count_if(by_flag),
+        by_number=F.count_if(by_number),
+        disagreements=F.count_if(by_flag != by_number),
+        first_message_id=F.min(F.when(by_flag != by_number, F.col("message_id"))),
+    ).rows()
+
+
 def pick_serves(events: Sequences, **more_steps: Step) -> Sequences:
     """The serves among ``events``, with ``serveid``, :data:`SERVE_FLAGS` and any further steps."""
     serves = events.scan(

@@ -28,7 +28,7 @@ def set_score_repair(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_fixed_score(rows: DataFrame, *fields: str) -> DataFrame:
-    """Parsed ``rows`` with ``fixedOverallScore``. Naming ``fields`` narrows the document to them."""
+    """Parsed ``rows`` with ``fixedOverallScore``. Naming ``fields`` narrows the document."""
     parsed = with_documents(rows, *fields)
     return parsed.withColumn("fixedOverallScore", recount_sets(field("sets")))
 
@@ -85,6 +85,39 @@ def set_score_audit(spark: SparkSession, source: Source) -> DataFrame:
     ).rows()
 
 
+def set_score_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
+    """Name the defect of each match's reported set score, so that the console can be fixed.
+
+    A point is ``checked`` if it lists a finished set and reports a score. It counts for every
+    explanation that it fits: the score is ``correct``, ``stuck`` at 0-0, ``swapped`` between the
+    teams, or a set ``behind``. The diagnosis is the one with most points, the earlier on a tie, and
+    ``unexplained`` unless that fits more than half of them.
+    """
+    sets, reported = F.col("sets"), F.col("reported_sets")
+    recount = recount_sets(sets)
+    earlier = recount_sets(F.slice(sets, 1, F.greatest(F.array_size(sets) - 1, F.lit(0))))
+    explanations = {
+        "correct": (recount["setsA"], recount["setsB"]),
+        "stuck": (0, 0),
+        "swapped": (recount["setsB"], recount["setsA"]),
+        "behind": (earlier["setsA"], earlier["setsB"]),
+    }
+    fitting = {
+        name: F.count_if((reported["setsA"] == a) & (reported["setsB"] == b))
+        for name, (a, b) in explanations.items()
+    }
+    is_reported = reported["setsA"].isNotNull() & reported["setsB"].isNotNull()
+    matches = (
+        match_events(spark, source, *SET_FIELDS)
+        .where(is_type(POINT_SCORED) & has_sets(sets) & is_reported)
+        .aggregate(checked=F.count("*"), **fitting)
+    )
+    most = F.greatest(*fitting)
+    best = F.coalesce(*[F.when(F.col(name) == most, name) for name in fitting])
+    diagnosis = F.when(2 * most > F.col("checked"), best).otherwise("unexplained")
+    return matches.rows().withColumn("diagnosis", diagnosis)
+
+
 def finished_sets(spark: SparkSession, source: Source) -> DataFrame:
     """One row per finished set of each match. The tie-break settles a set listed as level."""
     matches = match_events(spark, source, "sets").aggregate(sets=final_sets()).rows()

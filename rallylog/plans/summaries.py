@@ -9,7 +9,7 @@ from rallylog.functions.play import is_point_for, is_type
 from rallylog.functions.times import millis_between, utc_date
 from rallylog.operators.steps import before, next_row
 from rallylog.plans.events import PLAYER_IDS, arrivals, match_events
-from rallylog.schema import POINT_FAULT, POINT_LET, POINT_SCORED, POINT_STARTED, TEAM_A, TEAM_B
+from rallylog.schema import POINT_FAULT, POINT_LET, POINT_STARTED, SERVE_RESULTS, TEAM_A, TEAM_B
 from rallylog.scratch import output_folder
 from rallylog.sources.inputs import Source, read_log
 from rallylog.sources.tables import Table
@@ -27,9 +27,7 @@ def approx_serve_durations(spark: SparkSession, source: Source) -> DataFrame:
     events = match_events(spark, source, "event_time")
     followed = events.scan(next=next_row("event_type", "event_time")).rows()
     outcome, duration = F.col("next.event_type"), millis_between("event_time", "next.event_time")
-    serves = followed.where(
-        is_type(POINT_STARTED) & outcome.isin(POINT_FAULT, POINT_LET, POINT_SCORED) & (duration >= 0)
-    )
+    serves = followed.where(is_type(POINT_STARTED) & outcome.isin(*SERVE_RESULTS) & (duration >= 0))
     percentiles = F.percentile_approx(duration, [pct / 100 for pct in _PERCENTS], _RANK_ACCURACY)
     per_outcome = serves.groupBy(outcome.alias("outcome")).agg(
         F.count("*").alias("serves"),

@@ -122,16 +122,19 @@ UMPIRE_OVERRULE = "UmpireOverrule"
 CODE_VIOLATION = "CodeViolation"
 TIME_ANNOUNCEMENT = "TimeAnnouncement"
 
-OUTCOME_TYPES = (POINT_FAULT, POINT_LET, POINT_SCORED, PHYSIO_CALLED)
+SERVE_RESULTS = (POINT_FAULT, POINT_LET, POINT_SCORED)
+OUTCOME_TYPES = (*SERVE_RESULTS, PHYSIO_CALLED)
 PLAY_TYPES = (POINT_STARTED, *OUTCOME_TYPES, STATUS_UPDATE)
 EVENT_TYPES = (*PLAY_TYPES, MATCH_FINISHED, UMPIRE_OVERRULE, CODE_VIOLATION, TIME_ANNOUNCEMENT)
 
 # States of a status update.
 PLAYERS_ARRIVE = "PlayersArriveOnCourt"
 CHALLENGE_DECIDED = "ChallengeDecided"
+MEDICAL_TREATMENT = "MedicalTreatment"
 
-# Teams, kinds of point, kinds of game, and the points of a standard game in rising order.
+# Teams, kinds of point, of fault and of game, and the points of a standard game in rising order.
 TEAM_A, TEAM_B = TEAMS = ("TeamA", "TeamB")
 ACE, DOUBLE_FAULT = "Ace", "DoubleFault"
+NET, OUT, FOOT_FAULT = "Net", "Out", "FootFault"
 STANDARD_GAME, TIE_BREAK = "StandardGame", "TieBreak"
 GAME_POINTS = ("0", "15", "30", "40", "AD")

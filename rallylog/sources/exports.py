@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,15 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": _MISSHAPEN,
     "recursiveFileLookup": "true",
 }
+_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +59,21 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _records(reader.csv(folder))
 
 
+def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
+    """Write the log into the new ``folder`` as exports of about ``rows_per_file`` records each.
+
+    File ids, and the index within a file, follow ``row_id``, so the order of receipt survives.
+    """
+    files = max(1, math.ceil(log.count() / rows_per_file))
+    ordered = log.repartitionByRange(files, "row_id").sortWithinPartitions("row_id")
+    records = ordered.select(
+        F.spark_partition_id().alias("file_id"),
+        (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias(""),
+        *FIELDS[1:],
+    )
+    records.write.partitionBy("file_id").options(**_WRITE_OPTIONS).csv(folder)
+
+
 def listed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of every export in ``folder``. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

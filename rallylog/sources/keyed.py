@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from rallylog.sources.tables import Table
 
+BUCKETS_SETTING = "spark.rallylog.buckets"
 _BUCKET = "bucket"
 
 # Matches played around the same time have nearby ids, so ranges of ids share a bucket and a batch
 # of live changes touches few of them. A very long match is further striped by message id, so new
 # messages rewrite its tail only. These numbers are part of the stored layout.
-_MATCH_RANGE_BITS, _MATCH_BUCKETS = 8, 4096
-_MESSAGE_RANGE_BITS, _STRIPES = 16, 256
+_MATCH_RANGE_BITS, _MAX_MATCH_BUCKETS = 8, 16_384
+_MESSAGE_RANGE_BITS, _MAX_STRIPES = 16, 64
 
 
 class KeyedTable:
@@ -33,10 +34,11 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         bucket: Column,
+        properties: Mapping[str, object] | None = None,
     ):
         self.key = list(key)
         self._bucket = bucket.cast("int")
-        self._table = Table(spark, path, _BUCKET, schema)
+        self._table = Table(spark, path, _BUCKET, schema, properties)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -108,22 +110,33 @@ class KeyedTable:
 
 
 class MatchTable(KeyedTable):
-    """A keyed table whose key starts with ``match_id``. Whole matches can be looked up too."""
+    """A keyed table whose key starts with ``match_id``. Whole matches can be looked up too.
+
+    The number of buckets is fixed by the first write, like that of a stream's state partitions:
+    to ``spark.rallylog.buckets`` if that is set, and else to ``spark.sql.shuffle.partitions``.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
     ):
+        buckets = Table(spark, path).properties().get("buckets") or _configured_buckets(spark)
+        self._stripes = min(buckets, _MAX_STRIPES)
         match_range = F.shiftright("match_id", _MATCH_RANGE_BITS)
-        self._match_bucket = F.pmod(F.xxhash64(match_range), F.lit(_MATCH_BUCKETS))
-        stripe = F.pmod(F.shiftright("message_id", _MESSAGE_RANGE_BITS), F.lit(_STRIPES))
-        bucket = self._match_bucket * _STRIPES + (stripe if "message_id" in key else 0)
-        super().__init__(spark, path, schema, key, bucket)
+        self._match_bucket = F.pmod(F.xxhash64(match_range), F.lit(buckets))
+        stripe = F.pmod(F.shiftright("message_id", _MESSAGE_RANGE_BITS), F.lit(self._stripes))
+        bucket = self._match_bucket * self._stripes + (stripe if "message_id" in key else 0)
+        super().__init__(spark, path, schema, key, bucket, {"buckets": buckets})
 
     def _among(self, stored: set[str], rows: DataFrame) -> set[str]:
         if "message_id" in rows.columns:
             return super()._among(stored, rows)
         wanted = _distinct(rows, self._match_bucket)
-        return {bucket for bucket in stored if int(bucket) // _STRIPES in wanted}
+        return {bucket for bucket in stored if int(bucket) // self._stripes in wanted}
+
+
+def _configured_buckets(spark: SparkSession) -> int:
+    wanted = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return min(int(wanted), _MAX_MATCH_BUCKETS)
 
 
 def _distinct(rows: DataFrame, bucket: Column) -> set[int]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -34,6 +34,7 @@ class _Commit:
     schema: dict | None = None
     folders: Collection[str] = ()
     batch_id: int | None = None
+    properties: dict | None = None
 
 
 class Table:
@@ -49,15 +50,21 @@ class Table:
         path: str,
         partition_by: str | None = None,
         schema: StructType | str | None = None,
+        properties: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._properties = dict(properties or {})
 
     def exists(self) -> bool:
         return self._commit_file(1).exists()
 
+    def properties(self) -> dict:
+        """The ``properties`` that the table was first written with. They never change."""
+        return self._current().properties or self._properties
+
     def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The current rows, or those of the partitions whose value, as text, passes the test."""
         commit = self._current()
@@ -81,11 +88,16 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, also: Collection[str] = (), batch_id: int | None = None
     ) -> Table:
-        """Replace the partitions in which ``rows`` fall, and empty those in ``also`` that get none."""
+        """Replace the partitions in which ``rows`` fall, and those in ``also`` even by nothing."""
         return self._write(
             rows, batch_id, keep=lambda value, written: value not in written and value not in also
         )
 
+    def compact(self) -> Table:
+        """Rewrite the same rows into few files, after many small appends."""
+        rows = self.read()
+        return self.replace(rows if self._partition_by else rows.hint("rebalance"))
+
     def partitions(self) -> set[str]:
         """The values, as text, of the partitions that hold rows."""
         return {_value(name) for name in self._current().folders}
@@ -105,6 +117,9 @@ class Table:
         self, rows: DataFrame, batch_id: int | None, keep: Callable[[str, set[str]], bool]
     ) -> Table:
         current = self._current()
+        layout = f"{self._partition_by or _COMMIT}="
+        if not all(name.startswith(layout) for name in current.folders):
+            raise ValueError(f"{self._root} is not partitioned by {self._partition_by}")
         if batch_id is not None and current.batch_id is not None:
             if batch_id == current.batch_id:
                 return self
@@ -117,6 +132,7 @@ class Table:
             schema=rows.schema.toNullable().jsonValue(),
             folders=[name for name in current.folders if keep(_value(name), written)] + new,
             batch_id=current.batch_id if batch_id is None else batch_id,
+            properties=current.properties or self._properties,
         )
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         return self

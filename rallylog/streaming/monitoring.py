@@ -48,7 +48,7 @@ def stream_feed_latency(
         "max_delay_ms": F.max("delay_ms"),
     }
     windows = (
-        without_redeliveries(measured, horizon)
+        without_redeliveries(measured, every, horizon)
         .groupBy("shard", F.window("arrived_at", LATENCY_WINDOW))
         .agg(*[column.alias(name) for name, column in measures.items()])
         .select("shard", F.col("window.start").alias("window_start"), *measures)
@@ -72,7 +72,7 @@ def stream_feed_sessions(
     task. So the stream counts fixed slots as long as the gap instead. No slot can hold a break,
     and a match has at most 288 of them a day, from which its sessions are pieced together.
     """
-    records = forget_after(stream_feed(spark, source), horizon).dropna(subset="match_id")
+    records = forget_after(stream_feed(spark, source), every, horizon).dropna(subset="match_id")
     activity = records.groupBy(
         "match_id", F.window("arrived_at", f"{SESSION_GAP_SECONDS} seconds")
     ).agg(
@@ -97,7 +97,8 @@ def stream_feed_sessions(
 
 def _join_slots(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("match_id").orderBy("slot")
-    quiet = F.unix_micros("first_arrived_at") - F.lag(F.unix_micros("last_arrived_at")).over(in_order)
+    last_heard = F.lag("last_arrived_at").over(in_order)
+    quiet = F.unix_micros("first_arrived_at") - F.unix_micros(last_heard)
     return (
         slots.withColumn("after_break", quiet > SESSION_GAP_SECONDS * 1_000_000)
         .withColumn("session", F.count_if("after_break").over(in_order))

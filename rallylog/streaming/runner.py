@@ -15,6 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from rallylog.schema import FEED_ORDER
 from rallylog.scratch import scratch_scope, stage
 
+# How long a job that keeps running holds on to its state, unless it is told otherwise.
+DEFAULT_HORIZON = "3 days"
+
 
 def append_to_files(
     stream: DataFrame, folder: str, table: str, every: str | None, partition_by: str | None = None
@@ -46,18 +49,21 @@ def for_each_batch(
     _run(stream.writeStream.outputMode("update").foreachBatch(apply_staged), folder, every)
 
 
-def without_redeliveries(records: DataFrame, horizon: str | None) -> DataFrame:
-    """Each feed record once. See :func:`forget_after` for ``horizon``."""
-    return forget_after(records, horizon).dropDuplicates(list(FEED_ORDER))
+def without_redeliveries(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
+    """Each feed record once. See :func:`forget_after` for how long records are remembered."""
+    return forget_after(records, every, horizon).dropDuplicates(list(FEED_ORDER))
 
 
-def forget_after(records: DataFrame, horizon: str | None) -> DataFrame:
+def forget_after(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
     """Let state expire once the stream's clock, ``arrived_at``, is ``horizon`` past it.
 
-    A source that delivers in arrival order loses nothing by this, however late an event is. Files
-    can be replayed in any order, so by default nothing expires.
+    A source that delivers in arrival order loses nothing by this, however late an event is, so a
+    job that keeps running always has a horizon. One that only catches up may be replaying files in
+    any order, and forgets nothing unless it is given one.
     """
-    return records if horizon is None else records.withWatermark("arrived_at", horizon)
+    if every is None and horizon is None:
+        return records
+    return records.withWatermark("arrived_at", horizon or DEFAULT_HORIZON)
 
 
 def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:

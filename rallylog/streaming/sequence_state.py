@@ -53,7 +53,7 @@ def stream_sequence_state(
         states.upsert(records.groupBy("match_id").agg(final_state), batch_id)
 
     events = messages(stream_feed(spark, source).drop("shard"), "point_type")
-    for_each_batch(without_redeliveries(events, horizon), apply, folder, every)
+    for_each_batch(without_redeliveries(events, every, horizon), apply, folder, every)
     return numbered.read()
 
 

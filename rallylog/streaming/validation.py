@@ -32,7 +32,7 @@ def stream_enforce_contract(
     The table ``versions`` remembers a digest of every accepted text.
     """
     folder = output_folder(spark, output)
-    checked = check_documents(without_redeliveries(stream_feed(spark, source), horizon))
+    checked = check_documents(without_redeliveries(stream_feed(spark, source), every, horizon))
     passed, rejected = route(checked.withColumnRenamed("fault", "verdict"), *_KEPT)
     accepted = Table(spark, f"{folder}/accepted", schema=passed.schema)
     quarantine = Table(spark, f"{folder}/quarantine", schema=rejected.schema)

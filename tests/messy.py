@@ -15,6 +15,7 @@ from rallylog.schema import INSTANT, NUMBER, TEXT, record
 from tests.support import START, write_parquet
 
 BUSY_MATCH = 9999
+USER_LOG = record(event_id=NUMBER, ts=INSTANT, user_id=NUMBER, event_type=TEXT)
 
 _MATCHES = [*range(1, 22), -5, 0, 2**40, 2**63 - 1]
 _TYPES = [
@@ -24,7 +25,7 @@ _TYPES = [
 ]
 _TEAMS = [*["TeamA", "TeamB"] * 8, "teamb", "TeamA ", ""]
 _POINTS = [*["0", "0", "0", "15", "30", "40", "40", "AD"] * 3, 15, "7"]
-_STATES = [*["PlayersArriveOnCourt", "ChallengeDecided"] * 2, "Warmup", "InProgress"]
+_STATES = [*["PlayersArriveOnCourt", "ChallengeDecided"] * 2, "Warmup", "MedicalTreatment"]
 _TEXTS = ["O'Neil", 'the "Wall"', "back\\slash", "two\nlines", "Zoë 🎾", "zoë", "", "PointLet"]
 _PLAYER_IDS = ["P1", "P2", "P3", "p1", "É", "", 17]
 _WRONG_VALUES = [None, None, "7", "", 1.5, True, [], [1, {"a": 2}], {"x": "y"}]
@@ -39,8 +40,7 @@ def write_data_folder(folder: Path, seed: int) -> None:
     write_parquet(folder / "feed_records.parquet", _feed(random, log), schema.FEED)
     write_parquet(folder / "export_files.parquet", _exports(random), schema.EXPORT_ARCHIVE)
     write_parquet(folder / "field_rules.parquet", _rules(), schema.FIELD_RULES)
-    user_log = record(event_id=NUMBER, ts=INSTANT, user_id=NUMBER, event_type=TEXT)
-    write_parquet(folder / "events.parquet", _user_log(random), user_log)
+    write_parquet(folder / "events.parquet", _user_log(random), USER_LOG)
 
 
 def messages(random: Random, count: int) -> list[tuple]:
@@ -81,6 +81,7 @@ def _document(random: Random, match_id: int, message_id: int) -> dict:
         "team": pick(_TEAMS),
         "won": pick(_TEAMS),
         "reason": pick(_TEXTS),
+        "faultType": pick(["Net", "Out", "FootFault", "net"]),
         "serveSpeedKph": pick([0, -1, 150, 187.25, "190", None]),
     }
     if event_type == "PointScored" or random.random() < 0.1:
@@ -126,7 +127,11 @@ def _score(random: Random) -> dict:
 def _status(random: Random) -> dict:
     pick = random.choice
     status = {
-        "matchState": {"state": pick(_STATES), "won": pick(["Yes", "No", "yes"])},
+        "matchState": {
+            "state": pick(_STATES),
+            "won": pick(["Yes", "No", "yes"]),
+            "treatmentLocation": pick(["OnCourt", "OffCourt", None]),
+        },
         "umpireCode": pick(["U1", "U2", None]),
         "courtNum": random.randrange(20),
     }
@@ -207,7 +212,8 @@ def _csv(random: Random, records: list[tuple]) -> str:
     lines = [",match_id,message_id,match_element"]
     for index, (match_id, message_id, text) in enumerate(records):
         quoted = "" if text is None else '"' + text.replace('"', '""') + '"'
-        fields = ["#7" if index == 7 else str(index), written(match_id), written(message_id), quoted]
+        first = "#7" if index == 7 else str(index)
+        fields = [first, written(match_id), written(message_id), quoted]
         width = random.choice([*[4] * 40, 1, 2, 3, 5])
         lines += [",".join([*fields, "extra"][:width]), *[""] * (random.random() < 0.02)]
     endings = random.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])

@@ -129,6 +129,11 @@ def log_of(spark, matches: dict[int, list[dict]]) -> DataFrame:
     return frame(spark, [(row_id, *row) for row_id, row in enumerate(rows)], schema.LOG)
 
 
+def log_of_texts(spark, texts: list[str | None]) -> DataFrame:
+    """A log of one match whose rows, numbered from 0, hold ``texts`` as they are."""
+    return frame(spark, [(n, 1, n, text) for n, text in enumerate(texts)], schema.LOG)
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[0] for row in rows.orderBy(*order).select(name).collect()]
 
@@ -148,11 +153,11 @@ def sql_result(data_folder: str, name: str, select: str = "SELECT * FROM result"
     for view in definitions.views_of(name):
         database.execute(f"CREATE TABLE IF NOT EXISTS {view} AS {definitions.sql_text(view)}")
     query = f"WITH result AS ({definitions.sql_text(name)}) {select}"
-    return database.execute(query).to_arrow_table()
+    return database.sql(query).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and the same rows, as often but in any order. Doubles may differ a little."""
+    """The same columns and rows, as often but in any order. Doubles may differ a little."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _shape(actual) == _shape(expected)
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

@@ -108,7 +108,8 @@ def test_hold_probability(spark, data):
 
 
 def test_a_deuce_that_never_ends_is_never_held(spark):
-    deuce, advantage = point("TeamB", score=game("40", "40")), point("TeamA", score=game("AD", "40"))
+    deuce = point("TeamB", score=game("40", "40"))
+    advantage = point("TeamA", score=game("AD", "40"))
     chances = hold_probability(spark, log_of(spark, {1: [deuce, advantage, deuce]}))
     assert sorted(chances.collect()) == [("40", "40", 1, 0.0), ("AD", "40", 1, 0.0)]
 
@@ -148,12 +149,14 @@ def test_predictions_do_not_see_what_comes_later(spark, tmp_path, model, unaffec
 
     def match(winner: str, kind: str) -> list[dict]:
         score = game(*(("30", "15") if winner == "TeamA" else ("15", "30")))
-        return [*opening, *[point(winner, kind, score=score)] * 3, event("MatchFinished", won=winner)]
+        ending = [point(winner, kind, score=score)] * 3
+        return [*opening, *ending, event("MatchFinished", won=winner)]
 
     a_wins, b_wins = match("TeamA", "Ace"), match("TeamB", "DoubleFault")
     scored = model(spark, log_of(spark, {1: a_wins, 2: b_wins, 5: a_wins, -10: b_wins}), tmp_path)
     spread = scored.groupBy("message_id").agg(F.count_distinct("probability")).orderBy("message_id")
-    assert [distinct for _, distinct in spread.collect()] == [1] * unaffected + [2] * (5 - unaffected)
+    expected = [1] * unaffected + [2] * (5 - unaffected)
+    assert [distinct for _, distinct in spread.collect()] == expected
     assert load_model(spark, tmp_path).numClasses == 2
 
 
@@ -180,7 +183,8 @@ def test_styles_are_close_to_the_best_grouping_and_repeatable(spark):
 
 
 def test_serving_rates(spark, data):
-    counts = """SELECT match_id, server_team, count(*) FILTER (event_type = 'PointScored') AS points,
+    counts = """SELECT match_id, server_team,
+            count(*) FILTER (event_type = 'PointScored') AS points,
             count(*) FILTER (event_type = 'PointScored' AND point_type = 'Ace') AS aces,
             count(*) FILTER (event_type = 'PointScored' AND point_type = 'DoubleFault') AS doubles,
             count(*) FILTER (event_type = 'PointFault') AS faults

@@ -139,6 +139,16 @@ def test_a_sequence_of_copies_is_spread_over_all_tasks(spark):
     assert max(per_task) < 60_000 / 4
 
 
+def test_by_default_only_a_sequence_beyond_the_share_of_a_core_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(segments, "DEFAULT_SEGMENT_ROWS", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    key = F.when(F.col("id") < 3000, -1).when(F.col("id") < 3900, -2).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
+    assert Sequences.of(rows, "key", ["id"]).long_sizes == {-1: 3000}
+    monkeypatch.setattr(segments, "MAX_WHOLE_ROWS", 500)
+    assert Sequences.of(rows, "key", ["id"]).long_sizes == {-1: 3000, -2: 900}
+
+
 def test_a_whole_table_can_be_one_sequence(spark, short_segments):
     words = spark.range(1000).select(F.concat(F.lit('"é\\'), F.hex(F.hash("id"))).alias("word"))
     ranked = scan_table(words, ["word"], rank=steps.ordinal()).collect()

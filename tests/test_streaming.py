@@ -1,8 +1,11 @@
-"""The live jobs end with the same table however the feed is cut up and wherever they are stopped."""
+"""The live jobs end with the same table however the feed is cut up and wherever they stop."""
 
 from __future__ import annotations
 
+import json
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 from pathlib import Path
 
@@ -13,9 +16,18 @@ from pyspark.errors import StreamingQueryException
 
 from rallylog.jobs import JOBS
 from rallylog.schema import FEED_ORDER
-from tests.support import assert_same_rows, forget_last_batch, sql_result, stop_at_commit
+from rallylog.sources.kafka import feed_from_kafka
+from tests.support import (
+    START,
+    assert_same_rows,
+    forget_last_batch,
+    frame,
+    sql_result,
+    stop_at_commit,
+)
 
 LIVE_JOBS = [name for name in JOBS if name.startswith("stream_")]
+EXPIRING_JOBS = [name for name in LIVE_JOBS if "horizon" in signature(JOBS[name]).parameters]
 # These two go by the order of arrival, so their batches must come in that order.
 ORDERED_JOBS = ["stream_enforce_contract", "stream_sequence_state"]
 # The jobs that store more than one table per batch, with the commit before which they are stopped.
@@ -51,7 +63,9 @@ class LiveFeed:
         return [records[start:end] for start, end in zip([0, *cuts], [*cuts, size])]
 
     def deliver(self, piece: pa.Table) -> None:
-        pq.write_table(piece, self._feed / f"{len(list(self._feed.iterdir()))}.parquet")
+        draft = self._feed / ".draft"
+        pq.write_table(piece, draft)
+        draft.rename(self._feed / f"{len(list(self._feed.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -81,7 +95,7 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(live, job, commit,
     assert_same_rows(live.run(), sql_result(messy_data, job))
 
 
-@pytest.mark.parametrize("job", [j for j in LIVE_JOBS if "horizon" in signature(JOBS[j]).parameters])
+@pytest.mark.parametrize("job", EXPIRING_JOBS)
 def test_expiring_state_loses_nothing_in_arrival_order(live, job, messy_data):
     for piece in live.pieces(2, in_order=True):
         live.deliver(piece)
@@ -89,9 +103,43 @@ def test_expiring_state_loses_nothing_in_arrival_order(live, job, messy_data):
     assert_same_rows(result, sql_result(messy_data, job))
 
 
+@pytest.mark.parametrize("job", ["stream_feed_latency"])
+def test_a_running_job_follows_the_feed_and_bounds_its_state(spark, live, job, messy_data):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.run, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for piece in live.pieces(2, in_order=True):
+                live.deliver(piece)
+                query.processAllAvailable()
+            assert "watermark" in query.lastProgress["eventTime"]
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), sql_result(messy_data, job))
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_an_empty_feed_gives_an_empty_table(live, job, messy_data):
     nothing = sql_result(messy_data, job)[:0]
     assert_same_rows(live.run(), nothing)
     live.deliver(live.records[:0])
     assert_same_rows(live.run(), nothing)
+
+
+def test_messages_of_a_topic_are_a_feed(spark, tmp_path):
+    envelope = json.dumps({"match_id": 7, "message_id": 1, "match_element": "{'seqNum': 1}"})
+    # The damaged value is made up for the test.
+    sent = [(0, 5, envelope.encode()), (1, 5, envelope.encode()), (0, 6, b"\xff"), (1, 6, None)]
+    columns = "topic string, timestamp timestamp, partition int, offset bigint, value binary"
+    topic = str(tmp_path / "topic")
+    frame(spark, [("scores", START, *message) for message in sent], columns).write.parquet(topic)
+    feed = feed_from_kafka(spark.readStream.schema(columns).parquet(topic))
+    verdicts = JOBS["stream_enforce_contract"](spark, feed).orderBy("record_id")
+    assert [row[1:] for row in verdicts.collect()] == [
+        (7, 1, "accepted"),
+        (7, 1, "resent"),
+        (None, None, "unreadable"),
+        (None, None, "unreadable"),
+    ]

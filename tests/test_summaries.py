@@ -60,7 +60,8 @@ def test_many_active_players_are_estimated_closely(spark):
         ids = range(number * 2000, number * 2000 + 6000, 2)
         return [arrival(str(n), str(n + 1), timestamp=instant(number * 86_400)) for n in ids]
 
-    _, second = sorted(approx_active_players(spark, log_of(spark, {0: day(0), 1: day(1)})).collect())
+    log = log_of(spark, {0: day(0), 1: day(1)})
+    _, second = sorted(approx_active_players(spark, log).collect())
     assert second[1:] == pytest.approx((3000, 6000, 8000), rel=0.03)
 
 

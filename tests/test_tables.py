@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rallylog.files import SharedPath
 from rallylog.scratch import scratch_folder, scratch_scope, stage
-from rallylog.sources.keyed import MatchTable
+from rallylog.sources.keyed import BUCKETS_SETTING, MatchTable
 from rallylog.sources.tables import Table
-from tests.support import frame
+from tests.support import frame, setting
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 DATED = "value bigint, day date"
@@ -105,6 +105,36 @@ def test_whole_matches_can_be_looked_up_and_removed(spark, tmp_path):
     assert rows_of(table) == [(-9, 1, "d"), (2, 1, "c")]
 
 
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path):
+    matches = range(0, 10**5, 5000)
+    for buckets, text in ((3, "old"), (50, "new")):
+        with setting(spark, BUCKETS_SETTING, buckets):
+            table = MatchTable(spark, tmp_path, KEYED, ["match_id"])
+        table.upsert(frame(spark, [(match, 1, text) for match in matches], KEYED))
+    assert rows_of(table) == [(match, 1, "new") for match in matches]
+    assert len(Table(spark, tmp_path).partitions()) == 3
+
+
+def test_compaction_keeps_the_rows_and_the_stream_position(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for batch_id in range(3):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(table.compact().read().inputFiles()) == 1
+    assert rows_of(table.append(spark.range(2, 3), 2)) == [(0,), (1,), (2,)]
+
+
+def test_a_write_in_another_layout_is_refused(spark, tmp_path):
+    rows = frame(spark, [(1, MONDAY)], DATED)
+    Table(spark, tmp_path, partition_by="day").replace(rows)
+    with pytest.raises(ValueError, match="not partitioned by"):
+        Table(spark, tmp_path).append(rows)
+
+
+def test_staged_rows_lie_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(shared in path for path in stage(spark.range(2)).inputFiles())
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     kept = stage(spark.range(2))
     with scratch_scope():
