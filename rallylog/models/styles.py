@@ -29,15 +29,17 @@ def player_style_clusters(
     Each rate is scaled to unit variance, and one that never varies is ignored. The grouping does
     not depend on how the input is partitioned, so a rerun gives the same one.
     """
-    players = stage(serving_rates(spark, source).where(F.col("points") >= min_points))
-    varying = [F.when(F.max(rate) > F.min(rate), F.stddev_pop(rate)) for rate in RATES]
-    spreads = players.agg(*varying).first()
-    scaled = [F.col(rate) / spread for rate, spread in zip(RATES, spreads) if spread]
+    return with_styles(serving_rates(spark, source).where(F.col("points") >= min_points), styles)
+
+
+def with_styles(rates: DataFrame, styles: int) -> DataFrame:
+    """Add ``cluster_id`` to a table with a ``player_id`` and :data:`RATES`."""
+    players = stage(rates)
+    scaled = _standardized(players)
     if not scaled:
         return players.withColumn("cluster_id", F.lit(0))
 
-    shuffled = players.orderBy(F.xxhash64("player_id"), "player_id")
-    centres = _best_start(np.array(shuffled.limit(_SEED_PLAYERS).select(*scaled).collect()), styles)
+    centres = _best_start(*_weighted_sample(players, scaled), styles)
     for _ in range(_MAX_PASSES):
         moved = centres.copy()
         means = players.groupBy(_nearest(scaled, centres)).agg(*map(F.avg, scaled))
@@ -65,6 +67,33 @@ def serving_rates(spark: SparkSession, source: Source) -> DataFrame:
     return events.groupBy("player_id").agg(F.count_if(scored).alias("points"), *rates)
 
 
+def _standardized(players: DataFrame) -> list[Column]:
+    """The rates that vary, in standard deviations from their means."""
+
+    def moments(rate: str) -> Column:
+        both = F.struct(F.avg(rate).alias("mean"), F.stddev_pop(rate).alias("spread"))
+        return F.when(F.max(rate) > F.min(rate), both)
+
+    found = zip(RATES, players.agg(*map(moments, RATES)).first())
+    return [(F.col(rate) - usual.mean) / usual.spread for rate, usual in found if usual]
+
+
+def _weighted_sample(players: DataFrame, scaled: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """Some players' rates, and for how many players each stands (priority sampling).
+
+    A few outliers can deserve a style of their own, so the chance of being drawn grows with the
+    squared distance from the mean.
+    """
+    importance = len(scaled) + sum(column**2 for column in scaled)
+    ticket = (F.xxhash64("player_id") / 2.0**64 + 0.5) / importance
+    drawn = players.orderBy(ticket, "player_id").limit(_SEED_PLAYERS + 1)
+    rows = np.array(drawn.select(ticket, importance, *scaled).collect())
+    if len(rows) <= _SEED_PLAYERS:
+        return rows[:, 2:], np.ones(len(rows))
+    first_losing_ticket, kept = rows[-1, 0], rows[:-1]
+    return kept[:, 2:], 1 / np.minimum(1, first_losing_ticket * kept[:, 1])
+
+
 def _nearest(scaled: list[Column], centres: np.ndarray) -> Column:
     def distance(centre: np.ndarray) -> Column:
         return sum((column - float(value)) ** 2 for column, value in zip(scaled, centre))
@@ -73,13 +102,15 @@ def _nearest(scaled: list[Column], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))["id"]
 
 
-def _best_start(sample: np.ndarray, styles: int) -> np.ndarray:
+def _best_start(sample: np.ndarray, weights: np.ndarray, styles: int) -> np.ndarray:
     """The best centres that k-means finds in ``sample``, running all random starts at once."""
-    generator = np.random.default_rng(0)
-    centres = sample[generator.integers(len(sample), size=(_SEED_STARTS, styles))]
+    pull = weights * (1 + (sample**2).mean(axis=1))
+    centres = np.random.default_rng(0).choice(sample, (_SEED_STARTS, styles), p=pull / pull.sum())
     for _ in range(_SEED_PASSES):
         distances = ((centres[:, :, None, :] - sample) ** 2).sum(axis=3)
-        members = distances.argmin(axis=1)[:, None, :] == np.arange(styles)[:, None]
+        members = weights * (distances.argmin(axis=1)[:, None, :] == np.arange(styles)[:, None])
         sizes = members.sum(axis=2, keepdims=True)
         centres = np.where(sizes > 0, members @ sample / np.maximum(sizes, 1), centres)
-    return centres[distances.min(axis=1).sum(axis=1).argmin()]
+    # Starts that found the same grouping differ by rounding only, which must not pick the winner.
+    costs = distances.min(axis=1) @ weights
+    return centres[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]

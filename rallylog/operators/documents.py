@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rallylog.functions import json_text
-from rallylog.operators.flatten import quoted, schema_paths
+from rallylog.operators.flatten import schema_paths
+from rallylog.operators.projections import computed_once, quoted
 
 
 def prune_schema(schema: StructType, paths: Collection[str]) -> StructType:
@@ -35,14 +36,14 @@ def parse_documents(rows: DataFrame, column: str, schema: StructType) -> DataFra
     """
     if is_parsed(rows, column):
         return rows
-    parsed = with_parsed(rows, column, _read_leniently(F.col(column), schema))
+    parsed = computed_once(rows, column, _read_leniently(F.col(column), schema))
     return parsed.withColumn(column, F.col(column).dropFields(json_text.REJECTED))
 
 
 def inspect_documents(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Beside the text, add ``document``, which is null if it is unreadable, and ``mistyped``."""
     document = F.col("document")
-    return with_parsed(rows, "document", _read_leniently(F.col(column), schema)).withColumns(
+    return computed_once(rows, "document", _read_leniently(F.col(column), schema)).withColumns(
         {
             "document": document.dropFields(json_text.REJECTED),
             "mistyped": document[json_text.REJECTED].isNotNull(),
@@ -52,7 +53,7 @@ def inspect_documents(rows: DataFrame, column: str, schema: StructType) -> DataF
 
 def only_readable(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose text is readable, with that text unchanged."""
-    tested = with_parsed(rows, "_readable", json_text.is_readable(F.col(column)))
+    tested = computed_once(rows, "_readable", json_text.is_readable(F.col(column)))
     return tested.where("_readable").drop("_readable")
 
 
@@ -70,13 +71,6 @@ def is_parsed(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, StructType)
 
 
-def with_parsed(rows: DataFrame, name: str, parser: Column) -> DataFrame:
-    """Add the result of a costly row-wise ``parser``, run once per row."""
-    # Catalyst copies a projected expression into every filter that uses it, but it does not push
-    # filters through a generator. Exploding a one-element array keeps the parser from repeating.
-    return rows.withColumn(name, F.explode(F.array(parser)))
-
-
 def _read_leniently(text: Column, schema: StructType) -> Column:
     """What :func:`json_text.parse` gives, but null for every text that is unreadable."""
 

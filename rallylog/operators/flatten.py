@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from rallylog.operators.projections import expand
+
 FieldPath = tuple[str, ...]
 
 
@@ -26,28 +29,20 @@ def leaf_paths(schema: StructType) -> list[FieldPath]:
     return [path for path, kind in schema_paths(schema) if not isinstance(kind, StructType)]
 
 
-def quoted(*path: str) -> str:
-    """How Spark refers to the column or nested field at ``path``, whatever its names hold."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in path)
-
-
-def column_at(*path: str) -> Column:
-    return F.col(quoted(*path))
-
-
 def flatten_struct(
     rows: DataFrame, column: str, separator: str = "_", keep_prefix: bool = True
 ) -> DataFrame:
     """Replace the struct ``column`` by its leaves, named by their paths. Arrays stay nested."""
-    others = [(name, (name,)) for name in rows.columns if name != column]
-    leaves = [
-        (separator.join((column, *path) if keep_prefix else path), (column, *path))
-        for path in leaf_paths(rows.schema[column].dataType)
-    ]
-    uses = Counter(name.lower() for name, _ in others + leaves)
+    paths = leaf_paths(rows.schema[column].dataType)
+    names = [separator.join((column, *path) if keep_prefix else path) for path in paths]
+    uses = Counter(name.lower() for name in (*rows.drop(column).columns, *names))
     if clashes := sorted(name for name, count in uses.items() if count > 1):
         raise ValueError(f"flattening {column} with {separator!r} repeats the names {clashes}")
-    return rows.select(*[column_at(*path).alias(name) for name, path in others + leaves])
+
+    def leaves(value: Column) -> list[Column]:
+        return [reduce(getitem, path, value).alias(name) for name, path in zip(names, paths)]
+
+    return expand(rows, column, leaves)
 
 
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

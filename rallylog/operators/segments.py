@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rallylog.operators.projections import computed_once
 from rallylog.operators.steps import Step
 from rallylog.scratch import stage
 
@@ -30,11 +30,6 @@ _SAMPLES_PER_SEGMENT = 32
 _SEQUENCE, _SEGMENT, _POSITION, _CARRY = "_sequence", "_segment", "_position", "_carry"
 
 
-class _Cuts(NamedTuple):
-    positions: Column
-    size: int
-
-
 def segment_rows(spark: SparkSession) -> int:
     """How many rows of a long sequence a single task should take."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
@@ -71,23 +66,25 @@ def scan_segments(
 ) -> DataFrame:
     """The same result as :func:`scan_whole`, with long sequences spread over many tasks."""
     rows = stage(rows)
-    position = F.struct(*key, *order)
-    cuts = _sample_cuts(rows, position)
-    if cuts is None:
+    total = rows.count()
+    segments = segment_count(rows.sparkSession, total)
+    if segments < 2:
         return scan_whole(rows, key, order, steps)
 
-    rows = _with_segments(rows.withColumns({_POSITION: position, _SEQUENCE: F.struct(*key)}), cuts)
+    sequence, position = F.struct(*key), F.struct(*key, *order)
+    cuts = _sample_cuts(rows, position, total, segments)
+    rows = rows.withColumns({_SEQUENCE: sequence, _POSITION: position})
+    rows = _with_segments(rows, cuts.scalar(), segments)
     segment = Window.partitionBy(_SEGMENT, *key).orderBy(*order)
 
     # Only a sequence with a cut in it has a carry, so there are at most two carries per cut.
-    at_cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cuts.positions))
-    cut_sequences = at_cuts.select(F.struct(*key).alias(_SEQUENCE))
+    cut_sequences = cuts.select(F.inline("cuts")).select(sequence.alias(_SEQUENCE))
     cut_rows = rows.join(F.broadcast(cut_sequences), _SEQUENCE, "left_semi")
     carries = _carries(cut_rows, segment, steps)
 
     results = {name: step.complete(segment, F.col(_CARRY)[name]) for name, step in steps.items()}
     return (
-        rows.repartitionById(cuts.size + 1, _SEGMENT)
+        rows.repartitionById(segments, _SEGMENT)
         .join(F.broadcast(carries), [_SEQUENCE, _SEGMENT], "left")
         .withColumns(results)
         .drop(_SEQUENCE, _SEGMENT, _POSITION, _CARRY)
@@ -110,28 +107,30 @@ def _carries(rows: DataFrame, segment: WindowSpec, steps: Mapping[str, Step]) ->
     )
 
 
-def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts | None:
-    """Sorted positions that split ``rows`` evenly, as a constant array; None if none is needed."""
-    total = rows.count()
-    segments = segment_count(rows.sparkSession, total)
-    if segments < 2:
-        return None
-    spacing = min(_SAMPLES_PER_SEGMENT, total // segments)
-    sampled = F.sort_array(F.collect_list(position))
-    evenly_spaced = F.filter(sampled, lambda _, index: index % spacing == spacing - 1)
-    cuts = rows.sample(spacing * segments / total, seed=0).agg(evenly_spaced.alias("cuts"))
-    text, size = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return _Cuts(F.from_json(F.lit(text), cuts.schema["cuts"].dataType), size) if size else None
+def _sample_cuts(rows: DataFrame, position: Column, total: int, segments: int) -> DataFrame:
+    """One row with ``cuts``, sorted positions that split ``rows`` into about equal ``segments``.
+
+    It is staged, so that every pass over the rows, and every retry, sees the same cuts.
+    """
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SEGMENT * segments / total), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(position)).alias("sample"))
+
+    def quantile(number: Column) -> Column:
+        return F.get("sample", (number / segments * F.size("sample")).cast("int"))
+
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(segments - 1)), quantile)
+    return stage(ordered.select(cuts.alias("cuts")))
 
 
-def _with_segments(rows: DataFrame, cuts: _Cuts) -> DataFrame:
+def _with_segments(rows: DataFrame, cuts: Column, segments: int) -> DataFrame:
     """Number each row's segment: how many cuts lie at or before it, found by binary search.
 
     Each halving is a projection of its own, because Spark compiles those and interprets lambdas.
+    Written out as one expression, they would triple in size with every step.
     """
     rows = rows.withColumn(_SEGMENT, F.lit(0))
-    for bit in reversed(range(cuts.size.bit_length())):
+    for bit in reversed(range((segments - 1).bit_length())):
         further = F.col(_SEGMENT) + (1 << bit)
-        is_passed = F.try_element_at(cuts.positions, further) <= F.col(_POSITION)
+        is_passed = F.try_element_at(cuts, further) <= F.col(_POSITION)
         rows = rows.withColumn(_SEGMENT, F.when(is_passed, further).otherwise(F.col(_SEGMENT)))
-    return rows
+    return computed_once(rows, _SEGMENT, F.col(_SEGMENT))

@@ -25,8 +25,8 @@ from pyspark.sql.types import (
 )
 
 from rallylog.functions.json_text import parse_variant
-from rallylog.operators.documents import with_parsed
 from rallylog.operators.flatten import distinct_names
+from rallylog.operators.projections import computed_once, expand
 from rallylog.scratch import stage
 
 # The kinds of JSON value. A number is a BIGINT if it is written as an integer within 64 bits.
@@ -49,7 +49,7 @@ Census = Mapping[Steps, Set[str]]
 def root_nodes(rows: DataFrame, column: str) -> DataFrame:
     """One node for each readable document, in place of its text."""
     return (
-        with_parsed(rows, "value", parse_variant(F.col(column)))
+        computed_once(rows, "value", parse_variant(F.col(column)))
         .where(F.col("value").isNotNull())
         .withColumn("steps", F.array().cast("array<string>"))
         .drop(column)
@@ -76,7 +76,7 @@ def open_nodes(
         if level and level % _LEVELS_PER_PLAN == 0:
             nodes = stage(nodes)
         nodes = nodes.select("*", each_member).select(*carried, *deeper)
-    return with_parsed(nodes, "kind", _kind_of(value))
+    return computed_once(nodes, "kind", _kind_of(value))
 
 
 def dotted_path() -> Column:
@@ -151,16 +151,17 @@ def widen(rows: DataFrame, column: str, census: Census) -> DataFrame:
     ends = {steps: kinds for steps, kinds in census.items() if kinds != {OBJECT}}
     parents = {steps[:length] for steps in census for length in range(len(steps))}
 
-    def leaf(steps: Steps, kinds: Set[str]) -> Column:
-        data_type = _scalar_type(kinds - {OBJECT, NULL}).simpleString()
-        value = _descend(F.col("value"), steps, data_type)
+    def leaf(document: Column, steps: Steps, kinds: Set[str]) -> Column:
+        value = _descend(document, steps, _scalar_type(kinds - {OBJECT, NULL}).simpleString())
         if OBJECT in kinds or steps in parents:
-            return F.when(_kind_of(_descend(F.col("value"), steps, "variant")) != OBJECT, value)
+            return F.when(_descend(document, steps, "struct<>").isNull(), value)
         return value
 
-    names = distinct_names(map(".".join, ends), taken=carried)
-    columns = [leaf(*entry).alias(name) for name, entry in zip(names, ends.items())]
-    return root_nodes(rows, column).select(*carried, *columns)
+    def all_leaves(document: Column) -> list[Column]:
+        names = distinct_names(map(".".join, ends), taken=carried)
+        return [leaf(document, *end).alias(name) for name, end in zip(names, ends.items())]
+
+    return expand(root_nodes(rows, column).drop("steps"), "value", all_leaves)
 
 
 def _descend(value: Column, steps: Steps, data_type: str) -> Column:

@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.play import has_ids
-from rallylog.operators.documents import (
-    inspect_documents,
-    parse_documents,
-    prune_schema,
-    with_parsed,
-)
+from rallylog.operators.documents import inspect_documents, parse_documents, prune_schema
 from rallylog.operators.flatten import schema_paths
+from rallylog.operators.projections import computed_once
 from rallylog.operators.steps import after
 from rallylog.plans.events import FIELD_PATHS, by_match
 from rallylog.schema import DOCUMENT, LOG_IDS, NUMBER, TEXT
@@ -105,7 +101,7 @@ def field_rule_violations(
     log = read_log(spark, source).select("row_id", "match_element")
     documents = parse_documents(log, "match_element", prune_schema(DOCUMENT, paths))
     values = F.array(*[F.col(f"match_element.{path}").cast("string") for path in paths])
-    listed = with_parsed(documents.dropna(subset="match_element"), "values", values)
+    listed = computed_once(documents.dropna(subset="match_element"), "values", values)
     # A document meets the rules of two scopes: those for all types, and those for its own.
     scopes = F.array_distinct(F.array(F.lit(None).cast("string"), F.col("values")[0]))
     checks = listed.select("row_id", "values", F.explode(scopes).alias("scope")).join(

@@ -13,10 +13,11 @@ FIELDS = ("row_index", "match_id", "message_id", "match_element")
 
 _MISSHAPEN = "_misshapen"
 _SCHEMA = record(**dict.fromkeys((*FIELDS, _MISSHAPEN), TEXT))
+# A quote is escaped by doubling it. No other character is special, not even NUL.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _OPTIONS = {
-    "header": "true",
+    **_DIALECT,
     "multiLine": "true",
-    "escape": '"',
     # Left to itself the parser takes a file's first line ending for all of them. With a fixed
     # one, LF and CRLF can be mixed, at the price of a CR to strip from the last field.
     "lineSep": "\n",
@@ -26,8 +27,7 @@ _OPTIONS = {
     "recursiveFileLookup": "true",
 }
 _WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+    **_DIALECT,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,9 +7,10 @@ either way, and the next run with the same folder carries on from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rallylog.schema import FEED_ORDER
@@ -17,16 +18,17 @@ from rallylog.scratch import scratch_scope, stage
 
 # How long a job that keeps running holds on to its state, unless it is told otherwise.
 DEFAULT_HORIZON = "3 days"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def append_to_files(
     stream: DataFrame, folder: str, table: str, every: str | None, partition_by: str | None = None
 ) -> DataFrame:
     """Append the stream, exactly once, to Parquet files in ``<folder>/<table>``; return them."""
-    path = f"{folder}/{table}"
+    spark, path = stream.sparkSession, f"{folder}/{table}"
     writer = stream.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(partition_by) if partition_by else writer, folder, every)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    _run(spark, writer.partitionBy(partition_by) if partition_by else writer, folder, every)
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def for_each_batch(
@@ -46,7 +48,8 @@ def for_each_batch(
         with scratch_scope():
             apply(stage(batch, stream.sparkSession), batch_id)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(apply_staged), folder, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
+    _run(stream.sparkSession, writer, folder, every)
 
 
 def without_redeliveries(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
@@ -66,10 +69,24 @@ def forget_after(records: DataFrame, every: str | None, horizon: str | None) ->
     return records.withWatermark("arrived_at", horizon or DEFAULT_HORIZON)
 
 
-def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    with _listing_task_per_core(spark):
+        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Left to itself, a stream looks up each new file in a task that costs more than reading it."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(_LISTING_TASKS)

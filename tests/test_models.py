@@ -17,13 +17,14 @@ from rallylog.models.anomalies import suspicious_matches
 from rallylog.models.hold import hold_probability
 from rallylog.models.prediction import load_model, match_winner_model, point_winner_model
 from rallylog.models.ratings import elo_ratings
-from rallylog.models.styles import RATES, player_style_clusters
+from rallylog.models.styles import RATES, player_style_clusters, with_styles
 from rallylog.schema import GAME_POINTS
 from tests.support import (
     FAULT,
     LET,
     arrival,
     assert_same_rows,
+    column,
     event,
     instant,
     log_of,
@@ -182,6 +183,17 @@ def test_styles_are_close_to_the_best_grouping_and_repeatable(spark):
     assert cost(rates[:, 3]) == pytest.approx(best)
 
 
+def test_a_lone_outlier_among_many_players_gets_a_style_of_its_own(spark):
+    rates = spark.range(50_000).selectExpr(
+        "string(id) AS player_id",
+        "id / 1e6 AS ace_rate",
+        "id / 2e6 AS double_fault_rate",
+        "if(id = 20000, 9e0, 3e-1) AS fault_rate",
+    )
+    sizes = column(with_styles(rates, 3).groupBy("cluster_id").count(), "count", "count")
+    assert sizes == pytest.approx([1, 25_000, 25_000], rel=0.05)
+
+
 def test_serving_rates(spark, data):
     counts = """SELECT match_id, server_team,
             count(*) FILTER (event_type = 'PointScored') AS points,

@@ -149,6 +149,15 @@ def test_by_default_only_a_sequence_beyond_the_share_of_a_core_is_cut(spark, mon
     assert Sequences.of(rows, "key", ["id"]).long_sizes == {-1: 3000, -2: 900}
 
 
+def test_the_greatest_number_of_segments_gives_a_small_plan(spark, capsys):
+    rows = spark.range(2 * segments.MAX_SEGMENTS).withColumn("key", F.lit(1))
+    with setting(spark, SEGMENT_ROWS_SETTING, 1):
+        Sequences.of(rows, "key", ["id"]).scan(n=steps.ordinal()).rows().explain()
+    plan = capsys.readouterr().out
+    assert f"), {segments.MAX_SEGMENTS})" in plan
+    assert len(plan) < 100_000
+
+
 def test_a_whole_table_can_be_one_sequence(spark, short_segments):
     words = spark.range(1000).select(F.concat(F.lit('"é\\'), F.hex(F.hash("id"))).alias("word"))
     ranked = scan_table(words, ["word"], rank=steps.ordinal()).collect()
