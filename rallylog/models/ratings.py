@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.times import utc_week
-from rallylog.plans.matches import match_results
+from rallylog.plans.matches import winners_and_losers
 from rallylog.scratch import scratch_folder, stage
 from rallylog.sources.inputs import Source
 
@@ -23,7 +23,7 @@ def elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     aggregation. Only the weeks themselves follow one another.
     """
     week = F.unix_date(utc_week("finished_at"))
-    results = match_results(spark, source).withColumn("week", week).dropna(subset="week")
+    results = winners_and_losers(spark, source).withColumn("week", week).dropna(subset="week")
     # Sorted, the staged files let each week skip the rows of the others.
     records = stage(meetings(results, "week").sortWithinPartitions("week"))
 

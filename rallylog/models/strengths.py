@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rallylog.models.ratings import meetings
 from rallylog.operators.sequences import scan_table
 from rallylog.operators.steps import ordinal
-from rallylog.plans.matches import match_results
+from rallylog.plans.matches import winners_and_losers
 from rallylog.schema import record
 from rallylog.scratch import stage
 from rallylog.sources.inputs import Source
@@ -30,7 +30,7 @@ MAX_PASSES = 5_000
 
 def player_strengths(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's strength, ``exp(x)``: the odds of winning are the ratio of two strengths."""
-    records = stage(meetings(match_results(spark, source)))
+    records = stage(meetings(winners_and_losers(spark, source)))
     players = records.groupBy("player_id").agg(
         F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.play import is_ace, is_type
-from rallylog.plans.players import with_server_ids
+from rallylog.plans.events import match_events
+from rallylog.plans.players import SERVER_FIELDS, with_server_ids
 from rallylog.schema import DOUBLE_FAULT, POINT_FAULT, POINT_SCORED
 from rallylog.scratch import stage
 from rallylog.sources.inputs import Source
@@ -63,7 +64,7 @@ def serving_rates(spark: SparkSession, source: Source) -> DataFrame:
         F.try_divide(F.count_if(condition), F.count_if(scored)).alias(name)
         for name, condition in zip(RATES, counted)
     ]
-    events = with_server_ids(spark, source, "point_type").rows()
+    events = with_server_ids(match_events(spark, source, *SERVER_FIELDS, "point_type")).rows()
     return events.groupBy("player_id").agg(F.count_if(scored).alias("points"), *rates)
 
 

@@ -5,6 +5,11 @@ A job names the fields that it needs. Only those are parsed, and only those are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -14,7 +19,9 @@ from rallylog.functions.times import parse_instant
 from rallylog.operators.documents import mentioning, parse_documents, prune_schema
 from rallylog.operators.sequences import Sequences
 from rallylog.operators.steps import Step, before, overall_max
-from rallylog.schema import DOCUMENT, PLAYERS_ARRIVE
+from rallylog.operators.versions import keep_latest
+from rallylog.schema import DOCUMENT, LOG_IDS, MESSAGE_KEY, PLAYERS_ARRIVE
+from rallylog.scratch import stage
 from rallylog.sources.inputs import Source, read_log
 
 # Short column names for the fields of the event document.
@@ -51,6 +58,7 @@ PLAYER_IDS = ("player_a_id", "player_b_id")
 
 # Newer consoles send a serve speed that the declared schema does not have yet.
 _KNOWN_FIELDS = StructType([*DOCUMENT, StructField("serveSpeedKph", DoubleType())])
+_MAX_BROADCAST_IDS = 5_000_000
 
 
 def document_schema(*fields: str) -> StructType:
@@ -102,6 +110,24 @@ def match_events(spark: SparkSession, source: Source, *fields: str) -> Sequences
     return versions.ordered_by("message_id").latest("row_id")
 
 
+def rare_events(
+    spark: SparkSession, source: Source, *fields: str, **wanted: Sequence[str]
+) -> Sequences:
+    """Those :func:`match_events` in which some field of ``wanted`` has one of its listed values.
+
+    They are found by searching the text. Of all other rows only the later versions of their
+    messages are parsed, to see whether they replace them. That reads the log twice, and is several
+    times cheaper than parsing it once as long as few events are wanted.
+    """
+    log = read_log(spark, source).where(has_ids())
+    mentions = mentioning(log, "match_element", *chain(*wanted.values()))
+    is_wanted = reduce(or_, [F.col(name).isin(*values) for name, values in wanted.items()])
+    versions = messages(mentions, *wanted, *fields).where(is_wanted)
+    found = stage(keep_latest(versions, MESSAGE_KEY, ["row_id"]))
+    events = found.join(_replaced_messages(found, log), list(MESSAGE_KEY), "left_anti")
+    return Sequences.of(events.drop("row_id"), "match_id", order=["message_id"])
+
+
 def arrivals(rows: DataFrame, *fields: str) -> DataFrame:
     """The rows that announce the players. They are rare, so most text is never parsed."""
     candidates = mentioning(rows, "match_element", PLAYERS_ARRIVE)
@@ -116,3 +142,16 @@ def last_arrival(*fields: str) -> Step:
 def last_deciding_type() -> Step:
     """What :func:`rallylog.functions.play.serve_after` turns into a serve number."""
     return before(deciding_type())
+
+
+def _replaced_messages(versions: DataFrame, log: DataFrame) -> DataFrame:
+    """The keys of those ``versions`` that have a later readable row in the log."""
+    known = versions.select(*MESSAGE_KEY, F.col("row_id").alias("known_row"))
+    copies = log.select(*LOG_IDS).join(known, list(MESSAGE_KEY))
+    later = stage(copies.where(F.col("row_id") > F.col("known_row")).select("row_id"))
+    if later.count() <= _MAX_BROADCAST_IDS:
+        readable = messages(log.join(F.broadcast(later), "row_id"))
+    else:
+        # Parsing every document where it lies is cheaper than shuffling them all.
+        readable = messages(log).join(later, "row_id")
+    return stage(readable.select(*MESSAGE_KEY).distinct())

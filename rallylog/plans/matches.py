@@ -10,11 +10,12 @@ from rallylog.functions.scores import recount_sets, scoreline
 from rallylog.functions.times import millis_between, utc_date
 from rallylog.operators.sequences import scan_table
 from rallylog.operators.steps import before, next_row, overall_count, running_count, running_sum
-from rallylog.plans.events import PLAYER_IDS, PLAYER_NAMES, match_events
+from rallylog.plans.events import PLAYER_IDS, PLAYER_NAMES, match_events, rare_events
 from rallylog.plans.set_scores import final_sets
 from rallylog.schema import (
     CHALLENGE_DECIDED,
     MATCH_FINISHED,
+    PLAYERS_ARRIVE,
     POINT_SCORED,
     STATUS_UPDATE,
     TEAM_A,
@@ -24,6 +25,8 @@ from rallylog.schema import (
 )
 from rallylog.sources.inputs import Source
 
+_RESULT_FIELDS = ("state", *PLAYER_IDS, "won", "scored_by", "event_time")
+
 
 def match_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One line per match: players, winner, recounted set score, scoreline and times."""
@@ -57,27 +60,15 @@ def match_results(spark: SparkSession, source: Source) -> DataFrame:
 
     Retirements and walkovers count. Ratings and head-to-head records are built on this table.
     """
-    fields = ("state", *PLAYER_IDS, "won", "scored_by", "event_time")
-    matches = match_events(spark, source, *fields).aggregate(
-        players=F.max(stamped(is_arrival(), *PLAYER_IDS)),
-        finish=F.max(stamped(is_type(MATCH_FINISHED), "won", "event_time")),
-        points_a=F.count_if(is_point_for(TEAM_A)),
-        points_b=F.count_if(is_point_for(TEAM_B)),
-    )
-    a, b, won = F.col("players.player_a_id"), F.col("players.player_b_id"), F.col("finish.won")
+    return match_events(spark, source, *_RESULT_FIELDS).transform(_results).rows()
 
-    def if_a_won(value: Column, otherwise: Column) -> Column:
-        return F.when(won == TEAM_A, value).otherwise(otherwise)
 
-    decided = matches.rows().where((a != b) & won.isin(*TEAMS))
-    return decided.select(
-        "match_id",
-        if_a_won(a, b).alias("winner_id"),
-        if_a_won(b, a).alias("loser_id"),
-        if_a_won(F.col("points_a"), F.col("points_b")).alias("winner_points"),
-        if_a_won(F.col("points_b"), F.col("points_a")).alias("loser_points"),
-        F.col("finish.event_time").alias("finished_at"),
+def winners_and_losers(spark: SparkSession, source: Source) -> DataFrame:
+    """:func:`match_results` without the points, which spares parsing nearly all of the log."""
+    events = rare_events(
+        spark, source, *_RESULT_FIELDS, state=[PLAYERS_ARRIVE], event_type=[MATCH_FINISHED]
     )
+    return events.transform(_results).rows().drop("winner_points", "loser_points")
 
 
 def match_state_spans(spark: SparkSession, source: Source) -> DataFrame:
@@ -144,7 +135,9 @@ def umpire_challenges(spark: SparkSession, source: Source) -> DataFrame:
         "challenges_won": F.count_if(is_challenge & (F.col("challenge_won") == "Yes")),
         "overrules": F.count_if(is_type(UMPIRE_OVERRULE)),
     }
-    matches = match_events(spark, source, "state", "challenge_won", "umpire_code").aggregate(
+    fields = ("state", "challenge_won", "umpire_code")
+    events = rare_events(spark, source, *fields, event_type=[STATUS_UPDATE, UMPIRE_OVERRULE])
+    matches = events.aggregate(
         umpire_code=F.max(stamped(names_umpire, "umpire_code"))["umpire_code"], **counts
     )
     return (
@@ -154,3 +147,26 @@ def umpire_challenges(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("matches"), *[F.sum(name).alias(name) for name in counts])
         .withColumn("success_rate", F.try_divide("challenges_won", "challenges"))
     )
+
+
+def _results(events: DataFrame) -> DataFrame:
+    matches = events.groupBy("match_id").agg(
+        F.max(stamped(is_arrival(), *PLAYER_IDS)).alias("players"),
+        F.max(stamped(is_type(MATCH_FINISHED), "won", "event_time")).alias("finish"),
+        F.count_if(is_point_for(TEAM_A)).alias("points_a"),
+        F.count_if(is_point_for(TEAM_B)).alias("points_b"),
+    )
+    a, b, won = F.col("players.player_a_id"), F.col("players.player_b_id"), F.col("finish.won")
+
+    def if_a_won(value: Column, otherwise: Column) -> Column:
+        return F.when(won == TEAM_A, value).otherwise(otherwise)
+
+    decided = matches.where((a != b) & won.isin(*TEAMS))
+    return decided.select(
+        "match_id",
+        if_a_won(a, b).alias("winner_id"),
+        if_a_won(b, a).alias("loser_id"),
+        if_a_won(F.col("points_a"), F.col("points_b")).alias("winner_points"),
+        if_a_won(F.col("points_b"), F.col("points_a")).alias("loser_points"),
+        F.col("finish.event_time").alias("finished_at"),
+    )

@@ -18,20 +18,33 @@ from rallylog.operators.steps import (
     previous_row,
     running_sum,
 )
-from rallylog.plans.events import PLAYER_IDS, last_arrival, last_deciding_type, match_events
+from rallylog.plans.events import (
+    PLAYER_IDS,
+    last_arrival,
+    last_deciding_type,
+    match_events,
+    rare_events,
+)
 from rallylog.plans.matches import match_results
-from rallylog.schema import FOOT_FAULT, NET, OUT, POINT_FAULT, POINT_SCORED, POINT_STARTED
+from rallylog.schema import (
+    ACE,
+    FOOT_FAULT,
+    NET,
+    OUT,
+    PLAYERS_ARRIVE,
+    POINT_FAULT,
+    POINT_SCORED,
+    POINT_STARTED,
+)
 from rallylog.scratch import stage
 from rallylog.sources.inputs import Source
 
+SERVER_FIELDS = ("server_team", "state", *PLAYER_IDS)
 _APPEARANCE = "struct<side:string,player_id:string,player_name:string,country:string>"
 
 
-def with_server_ids(
-    spark: SparkSession, source: Source, *fields: str, **more_steps: Step
-) -> Sequences:
-    """The events whose serving player is known, with ``player_id`` and any further steps."""
-    events = match_events(spark, source, "server_team", "state", *PLAYER_IDS, *fields)
+def with_server_ids(events: Sequences, **more_steps: Step) -> Sequences:
+    """The events whose server is known, with ``player_id``; they need :data:`SERVER_FIELDS`."""
     scanned = events.scan(players=last_arrival(*PLAYER_IDS), **more_steps)
     attributed = scanned.with_columns(player_id=server_id(F.col("players")))
     return attributed.where(F.col("player_id").isNotNull())
@@ -41,7 +54,7 @@ def player_history(spark: SparkSession, source: Source) -> DataFrame:
     """A player table with one version per stretch of appearances under one name and country."""
     sides = {s: (f"player_{s}_id", f"player_{s}", f"player_{s}_country") for s in ("a", "b")}
     fields = ("event_time", *sides["a"], *sides["b"])
-    matches = match_events(spark, source, "state", *fields).aggregate(
+    matches = rare_events(spark, source, *fields, state=[PLAYERS_ARRIVE]).aggregate(
         arrival=F.max(stamped(is_arrival(), *fields))
     )
     both_sides = F.array(
@@ -73,7 +86,10 @@ def player_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def ace_leaderboard(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The players with the most aces in each week. Ties share a place and all stay."""
-    aces = with_server_ids(spark, source, "point_type", "event_time").where(
+    events = rare_events(
+        spark, source, *SERVER_FIELDS, "event_time", point_type=[ACE], state=[PLAYERS_ARRIVE]
+    )
+    aces = with_server_ids(events).where(
         is_type(POINT_SCORED) & is_ace() & F.col("event_time").isNotNull()
     )
     week = utc_week("event_time").alias("week_start")
@@ -115,10 +131,11 @@ def serve_speed_stats(spark: SparkSession, source: Source) -> DataFrame:
     Only newer consoles send a speed, and they send 0 when the radar missed the ball. The field is
     undeclared, so this job needs the raw log rather than a typed table.
     """
-    events = with_server_ids(spark, source, "serve_speed", decided_by=last_deciding_type())
+    events = match_events(spark, source, *SERVER_FIELDS, "serve_speed")
     speed = F.when(F.col("serve_speed") > 0, F.col("serve_speed"))
     return (
-        events.where(is_type(POINT_STARTED))
+        with_server_ids(events, decided_by=last_deciding_type())
+        .where(is_type(POINT_STARTED))
         .rows()
         .groupBy("player_id", serve_after(F.col("decided_by")).alias("serve_number"))
         .agg(
@@ -132,11 +149,12 @@ def serve_speed_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 def fault_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """How often each player's first and second serves fail, and in which way."""
-    events = with_server_ids(spark, source, "fault_type", decided_by=last_deciding_type())
+    events = match_events(spark, source, *SERVER_FIELDS, "fault_type")
     kinds = {"in_net": NET, "out": OUT, "foot_faults": FOOT_FAULT}
     fault = F.when(is_type(POINT_FAULT), F.col("fault_type"))
     return (
-        events.where(is_type(POINT_STARTED, POINT_FAULT))
+        with_server_ids(events, decided_by=last_deciding_type())
+        .where(is_type(POINT_STARTED, POINT_FAULT))
         .rows()
         .groupBy("player_id", serve_after(F.col("decided_by")).alias("serve_number"))
         .agg(
@@ -154,18 +172,12 @@ def time_between_points(spark: SparkSession, source: Source, limit_ms: int = 25_
     The median and 90th percentile are exact. They come from a running count over each player's
     histogram of lengths, so a player's pauses are never gathered in one place.
     """
-    events = with_server_ids(
-        spark,
-        source,
-        "game",
-        "event_time",
-        previous=previous_row(
-            "event_time", (is_type(POINT_SCORED) & ~is_game_over(F.col("game"))).alias("in_game")
-        ),
-    )
+    events = match_events(spark, source, *SERVER_FIELDS, "game", "event_time")
+    in_game = (is_type(POINT_SCORED) & ~is_game_over(F.col("game"))).alias("in_game")
     length, pauses = F.col("length"), F.col("pauses")
     histogram = (
-        events.where(is_type(POINT_STARTED) & F.col("previous.in_game"))
+        with_server_ids(events, previous=previous_row("event_time", in_game))
+        .where(is_type(POINT_STARTED) & F.col("previous.in_game"))
         .with_columns(length=millis_between("previous.event_time", "event_time"))
         .where(length >= 0)
         .rows()
