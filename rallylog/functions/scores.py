@@ -7,13 +7,14 @@ document declares them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rallylog.schema import GAME_POINTS, STANDARD_GAME, TEAM_A, TEAM_B
 
-_FORTY, _ADVANTAGE = GAME_POINTS.index("40"), GAME_POINTS.index("AD")
+_BELOW_FORTY = GAME_POINTS[: GAME_POINTS.index("40")]
 
 
 def recount_sets(sets: Column, level_goes_to_b: bool = False) -> Column:
@@ -98,22 +99,27 @@ def point_rank(points: Column) -> Column:
 def is_break_point(game: Column, server: Column) -> Column:
     """Whether the receiver is one point from the game. Deuce never counts."""
     serving, receiving = seen_by(server, game)
-    ahead_on_forty = (receiving == "40") & serving.isin(*GAME_POINTS[:_FORTY])
+    ahead_on_forty = (receiving == "40") & serving.isin(*_BELOW_FORTY)
     return (game["gameType"] == STANDARD_GAME) & ((receiving == "AD") | ahead_on_forty)
 
 
 def can_follow(earlier: Column, later: Column, scorer: Column) -> Column:
-    """Whether one point for ``scorer`` can turn the standard game ``earlier`` into ``later``.
-
-    At deuce both advantage and game are allowed, as some matches are played without advantage.
-    """
-    own, other = map(point_rank, seen_by(scorer, earlier))
-    new_own, new_other = map(point_rank, seen_by(scorer, later))
-    stepped_up = new_own.eqNullSafe(own + 1) & new_other.eqNullSafe(other)
-    back_to_deuce = new_own.eqNullSafe(_FORTY) & new_other.eqNullSafe(_FORTY)
-    return (
-        F.when(own < _FORTY, stepped_up)
-        .when((own == _FORTY) & (other == _ADVANTAGE), back_to_deuce)
-        .when((own == _FORTY) & (other == _FORTY), stepped_up | is_game_over(later))
-        .otherwise(is_game_over(later))
-    )
+    """Whether one point for ``scorer`` can turn the standard game ``earlier`` into ``later``."""
+    legal = [
+        "-".join((*score, *result))
+        for score in product(GAME_POINTS, repeat=2)
+        for result in _after_scoring(*score)
+    ]
+    move = F.array(*seen_by(scorer, earlier), *seen_by(scorer, later))
+    return F.array_join(move, "-", null_replacement="?").isin(legal)
+
+
+def _after_scoring(own: str, other: str) -> list[tuple[str, str]]:
+    """At deuce both advantage and game can follow, as some matches are played without advantage."""
+    if own in _BELOW_FORTY:
+        return [(GAME_POINTS[GAME_POINTS.index(own) + 1], other)]
+    if (own, other) == ("40", "AD"):
+        return [("40", "40")]
+    if (own, other) == ("40", "40"):
+        return [("AD", "40"), ("0", "0")]
+    return [("0", "0")]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rallylog import schema
 from rallylog.files import SharedPath
-from rallylog.scratch import scratch_folder
+from rallylog.scratch import scratch_folder, stage
 from rallylog.sources import exports
 from rallylog.sources.archive import unpack_archive
 from rallylog.sources.tables import Table
@@ -45,7 +45,11 @@ def read_log(spark: SparkSession, source: Source) -> DataFrame:
     if (stored := Table(spark, str(path))).exists():
         return stored.read()
     log = exports.as_log(exports.read_exports(spark, str(path)))
-    return log.withColumn("row_id", F.col("row_id.row_index")) if path.is_file() else log
+    if path.is_file():
+        indexed = log.withColumn("row_id", F.col("row_id.row_index"))
+        log = indexed.repartition(spark.sparkContext.defaultParallelism, "row_id")
+    # A CSV file can be neither split nor read by column, so it is read only once.
+    return stage(log)
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:

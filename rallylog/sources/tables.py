@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylog.files import SharedPath
+from rallylog.operators.projections import quoted
 
 _COMMIT = "commit"
 
@@ -69,7 +70,8 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.parquet(*[f"{self._root}/{name}" for name in folders]).to(schema)
+        stored = reader.parquet(*[f"{self._root}/{name}" for name in folders])
+        return stored.select(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""

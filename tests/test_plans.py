@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from rallylog.jobs import JOBS
@@ -28,12 +30,12 @@ PER_MATCH = [
 
 @pytest.fixture
 def plan(spark, data_root, capsys):
-    def explained(job: str) -> str:
+    def explained(job: str, source: Path = data_root / "sf0.01") -> str:
         with (
             setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
             setting(spark, "spark.sql.maxMetadataStringLength", 1000),
         ):
-            JOBS[job](spark, str(data_root / "sf0.01")).explain()
+            JOBS[job](spark, str(source)).explain()
         return capsys.readouterr().out
 
     return explained
@@ -72,6 +74,14 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "StringContains(match_element,PointScored)" in plan("set_score_overwrite")
 
 
+def test_only_the_leaves_in_use_are_read_from_a_typed_table(spark, plan, data_root, tmp_path):
+    JOBS["enforce_contract"](spark, str(data_root / "sf0.001"), str(tmp_path))
+    text = plan("break_points", tmp_path / "accepted")
+    assert "details:struct<scoredBy:string>" in text
+    assert "from_json" not in text
+    assert "matchStatus" not in text
+
+
 def test_a_long_match_is_kept_out_of_the_shuffle_by_match(spark, plan):
     with setting(spark, SEGMENT_ROWS_SETTING, 1500):
         text = plan("running_aces")
