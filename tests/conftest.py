@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from rallylog.operators.segments import SEGMENT_ROWS_SETTING
 from tests import messy
-from tests.support import setting
+from tests.support import SHORT_SEGMENT_ROWS, setting
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +53,6 @@ def data(request, data_root, messy_data) -> str:
 
 @pytest.fixture
 def short_segments(spark):
-    """Treat any sequence of more than 150 rows as too long for one task."""
-    with setting(spark, SEGMENT_ROWS_SETTING, 150):
+    """Treat the longer sequences of a small input as too long for one task."""
+    with setting(spark, SEGMENT_ROWS_SETTING, SHORT_SEGMENT_ROWS):
         yield

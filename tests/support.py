@@ -6,6 +6,8 @@ import csv
 import json
 import os
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -25,6 +27,7 @@ from rallylog import definitions, schema
 from rallylog.files import SharedPath
 
 START = datetime(2025, 1, 6, 12, tzinfo=UTC)
+SHORT_SEGMENT_ROWS = 150
 
 
 @contextmanager
@@ -36,6 +39,17 @@ def setting(spark, name: str, value: object):
         spark.conf.unset(name)
 
 
+def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do ``work`` for the ``job`` of each selected test that uses the requesting fixture.
+
+    Small jobs spend their time in planning, so several at once finish much sooner.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    jobs = sorted({test.callspec.params["job"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(work, job) for job in jobs}
+
+
 @contextmanager
 def stop_at_commit(nth: int):
     """Make a job fail just before the ``nth`` table change that it would publish from now on."""
@@ -178,6 +192,8 @@ def _rows(table: pa.Table) -> list[tuple]:
     def comparable(values: pa.ChunkedArray) -> list:
         if pa.types.is_timestamp(values.type):
             return values.cast(pa.int64()).to_pylist()
+        if pa.types.is_date(values.type):
+            return values.cast(pa.int32()).to_pylist()
         plain = values.to_pylist()
         return list(map(repr, plain)) if pa.types.is_nested(values.type) else plain
 

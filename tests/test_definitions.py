@@ -6,17 +6,28 @@ import pytest
 
 from rallylog.definitions import defined_jobs
 from rallylog.jobs import JOBS
-from tests.support import assert_same_rows, sql_result
+from rallylog.operators.segments import SEGMENT_ROWS_SETTING
+from tests.support import SHORT_SEGMENT_ROWS, assert_same_rows, setting, side_by_side, sql_result
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, data_root):
+    return side_by_side(request, lambda job: JOBS[job](spark, str(data_root / "sf0.01")).toArrow())
+
+
+@pytest.fixture(scope="module")
+def messy_results(request, spark, messy_data):
+    with setting(spark, SEGMENT_ROWS_SETTING, SHORT_SEGMENT_ROWS):
+        return side_by_side(request, lambda job: JOBS[job](spark, messy_data).toArrow())
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_realistic_data(spark, data_root, job):
-    folder = str(data_root / "sf0.01")
-    assert_same_rows(JOBS[job](spark, folder), sql_result(folder, job))
+def test_on_realistic_data(realistic_results, data_root, job):
+    assert_same_rows(realistic_results[job].result(), sql_result(data_root / "sf0.01", job))
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_messy_data_with_long_sequences_cut(spark, messy_data, short_segments, job):
+def test_on_messy_data_with_long_sequences_cut(messy_results, messy_data, job):
     expected = sql_result(messy_data, job)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, messy_data), expected)
+    assert_same_rows(messy_results[job].result(), expected)

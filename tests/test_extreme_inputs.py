@@ -9,9 +9,22 @@ from itertools import cycle, product
 import pytest
 
 from rallylog import schema
+from rallylog.definitions import defined_jobs
 from rallylog.jobs import JOBS
 from tests.messy import USER_LOG
-from tests.support import FAULT, PHYSIO, START, arrival, event, point, serve, write_parquet
+from tests.support import (
+    FAULT,
+    PHYSIO,
+    START,
+    arrival,
+    assert_same_rows,
+    event,
+    point,
+    serve,
+    side_by_side,
+    sql_result,
+    write_parquet,
+)
 
 LEAST, MOST = -(2**63), 2**63 - 1
 
@@ -66,9 +79,19 @@ def extreme_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("extreme"), messages, arrivals)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_data, extreme_data):
+    folders = (empty_data, extreme_data)
+    return side_by_side(request, lambda job: [JOBS[job](spark, data).toArrow() for data in folders])
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_no_rows_and_extreme_ones_no_error(spark, empty_data, extreme_data, job):
-    nothing, extreme = (JOBS[job](spark, folder) for folder in (empty_data, extreme_data))
-    assert nothing.collect() == []
-    assert nothing.dtypes == extreme.dtypes
-    extreme.write.format("noop").mode("append").save()
+def test_empty_tables_give_no_rows_and_extreme_ones_no_error(results, job):
+    nothing, extreme = results[job].result()
+    assert_same_rows(nothing, extreme[:0])
+
+
+@pytest.mark.parametrize("job", defined_jobs())
+def test_extreme_values_give_the_defined_result(results, extreme_data, job):
+    _, extreme = results[job].result()
+    assert_same_rows(extreme, sql_result(extreme_data, job))
