@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rallylog.schema import FEED_ORDER
@@ -54,7 +55,11 @@ def for_each_batch(
 
 def without_redeliveries(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
     """Each feed record once. See :func:`forget_after` for how long records are remembered."""
-    return forget_after(records, every, horizon).dropDuplicates(list(FEED_ORDER))
+    # A stream's ``dropDuplicates`` does not pre-aggregate. Salted with the task that read them, the
+    # copies of a record that is redelivered without end are thinned out in many places first.
+    salted = forget_after(records, every, horizon).withColumn("_salt", F.spark_partition_id())
+    thinned = salted.dropDuplicates([*FEED_ORDER, "_salt"]).drop("_salt")
+    return thinned.dropDuplicates(list(FEED_ORDER))
 
 
 def forget_after(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:

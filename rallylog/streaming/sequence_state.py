@@ -19,26 +19,24 @@ from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, stream_feed
 from rallylog.sources.keyed import MatchTable
 from rallylog.sources.tables import Table
-from rallylog.streaming.runner import for_each_batch, without_redeliveries
+from rallylog.streaming.runner import for_each_batch
 
-_EVENT = "struct<message_id:bigint,event_type:string>"
-_STATES = f"""match_id bigint,
-    state struct<taken:bigint,dropped:bigint,aces:bigint,last:{_EVENT},decided_by:string>"""
+_STATES = """match_id bigint, state struct<
+    taken:bigint, dropped:bigint, aces:bigint, last:struct<message_id:bigint,event_type:string>,
+    decided_by:string, reached:struct<arrived_at:timestamp,record_id:bigint>>"""
 _NUMBERED = """match_id bigint, message_id bigint, ordinal bigint, event_type string,
     previous_type string, serve_number int, TotalMatchAces bigint, dropped_before bigint"""
 
 
 def stream_sequence_state(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each in-order event to ``numbered`` with its ordinal, serve number and aces so far.
 
     Rows are never revised. A record whose message id is not above all earlier ones of its match
     (late, resent or corrected) is dropped, and counted in ``dropped_before`` of the rows after it.
+    A redelivery is not counted: it lies at or before the place in the feed that its match has
+    reached, so no single record has to be remembered.
     """
     folder = output_folder(spark, output)
     numbered = Table(spark, f"{folder}/numbered", schema=_NUMBERED)
@@ -53,7 +51,7 @@ def stream_sequence_state(
         states.upsert(records.groupBy("match_id").agg(final_state), batch_id)
 
     events = messages(stream_feed(spark, source).drop("shard"), "point_type")
-    for_each_batch(without_redeliveries(events, every, horizon), apply, folder, every)
+    for_each_batch(events, apply, folder, every)
     return numbered.read()
 
 
@@ -62,14 +60,17 @@ def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
     carried, is_taken = F.col("state"), F.col("is_taken")
     highest = F.greatest("highest_in_batch", carried["last"]["message_id"])
     as_last, as_decider = stamped(is_taken, "event_type"), F.when(is_taken, deciding_type())
+    place = F.struct(*FEED_ORDER)
+    is_new = carried.isNull() | (place > carried["reached"])
     records = (
         Sequences.of(batch, "match_id", FEED_ORDER)
+        .latest()
         .scan(highest_in_batch=max_before("message_id"))
         .join(states, how="left")
         .with_columns(is_taken=highest.isNull() | (F.col("message_id") > highest))
         .scan(
             taken=running_count(is_taken),
-            dropped=running_count(~is_taken),
+            dropped=running_count(is_new & ~is_taken),
             aces=running_count(is_taken & is_ace()),
             last=before(as_last),
             decided_by=before(as_decider),
@@ -87,6 +88,7 @@ def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
         *map(total, ("taken", "dropped", "aces")),
         F.coalesce(as_last, "last").alias("last"),
         F.coalesce(as_decider, "decided_by").alias("decided_by"),
+        F.greatest(place, carried["reached"]).alias("reached"),
     )
     kept = (*MESSAGE_KEY, *FEED_ORDER, "event_type", "is_taken", "last", "decided_by")
     return records.rows().select(*kept, state.alias("state"))

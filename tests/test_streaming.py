@@ -84,6 +84,16 @@ def test_batches_restarts_and_replays_do_not_matter(live, job, messy_data):
     assert_same_rows(live.run(), sql_result(messy_data, job))
 
 
+@pytest.mark.parametrize("job", [*ORDERED_JOBS, "stream_feed_latency"])
+def test_a_flood_of_redeliveries_changes_nothing(live, job, messy_data):
+    first, second = live.pieces(2, in_order=True)
+    live.deliver(first)
+    live.run()
+    for piece in (first, second, second.take([7] * 2000), second):
+        live.deliver(piece)
+    assert_same_rows(live.run(), sql_result(messy_data, job))
+
+
 @pytest.mark.parametrize("job, commit", STOPS)
 def test_a_stop_between_two_tables_loses_and_doubles_nothing(live, job, commit, messy_data):
     first, second = live.pieces(2, in_order=True)
