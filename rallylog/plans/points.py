@@ -87,15 +87,14 @@ def games_table(spark: SparkSession, source: Source) -> DataFrame:
 def sets_table(spark: SparkSession, source: Source) -> DataFrame:
     """One row per set that was played to its end, with its result, points, aces and length.
 
-    A set ends on the point that lists more finished sets than the last point with a score did. Its
-    length runs from its first scored point to that one.
+    A set ends where the list of finished sets changes its length, unless it becomes empty; points
+    without the list decide nothing. Its length runs from its first scored point to its last.
     """
-    sets = F.col("score.previousSetsScore")
-    listed = F.when(F.col("score").isNotNull(), F.coalesce(F.array_size(sets), F.lit(0)))
-    ends_set = listed > F.coalesce("listed_before", F.lit(0))
-    result = F.try_element_at(sets, F.lit(-1)).alias("result")
+    listed = F.array_size("sets")
+    ends_set = (listed > 0) & ~listed.eqNullSafe(F.col("listed_before"))
+    result = F.try_element_at("sets", F.lit(-1)).alias("result")
     played = (
-        match_events(spark, source, "scored_by", "point_type", "score", "event_time")
+        match_events(spark, source, "scored_by", "point_type", "sets", "event_time")
         .where(is_type(POINT_SCORED))
         .scan(listed_before=before(listed))
         .scan(sets_so_far=running_count(ends_set))

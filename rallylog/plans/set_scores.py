@@ -12,7 +12,7 @@ from rallylog.functions.play import is_type, stamped
 from rallylog.functions.scores import has_sets, overwritten_sets, recount_sets, set_winner
 from rallylog.operators.documents import mentioning
 from rallylog.plans.events import field, match_events, with_documents, with_fields
-from rallylog.schema import LOG_IDS, POINT_SCORED
+from rallylog.schema import LOG_IDS, POINT_SCORED, TEAMS
 from rallylog.sources.inputs import Source, read_log
 
 SET_FIELDS = ("sets", "reported_sets")
@@ -88,19 +88,21 @@ def set_score_audit(spark: SparkSession, source: Source) -> DataFrame:
 def set_score_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """Name the defect of each match's reported set score, so that the console can be fixed.
 
-    A point is ``checked`` if it lists a finished set and reports a score. It counts for every
-    explanation that it fits: the score is ``correct``, ``stuck`` at 0-0, ``swapped`` between the
-    teams, or a set ``behind``. The diagnosis is the one with most points, the earlier on a tie, and
-    ``unexplained`` unless that fits more than half of them.
+    A point is ``checked`` if it reports a score and lists finished sets that all have a winner, by
+    games or by tie-break. It counts for every explanation that it fits: the score is ``correct``,
+    ``stuck`` at 0-0, ``swapped`` between the teams, or a set ``behind``. The diagnosis is the one
+    with most points, the earlier on a tie, and ``unexplained`` unless that fits over half of them.
     """
-    sets, reported = F.col("sets"), F.col("reported_sets")
-    recount = recount_sets(sets)
-    earlier = recount_sets(F.slice(sets, 1, F.greatest(F.array_size(sets) - 1, F.lit(0))))
+    winners, reported = F.col("winners"), F.col("reported_sets")
+
+    def tally(won: Column) -> list[Column]:
+        return [F.array_size(won) - F.array_size(F.array_remove(won, team)) for team in TEAMS]
+
     explanations = {
-        "correct": (recount["setsA"], recount["setsB"]),
-        "stuck": (0, 0),
-        "swapped": (recount["setsB"], recount["setsA"]),
-        "behind": (earlier["setsA"], earlier["setsB"]),
+        "correct": tally(winners),
+        "stuck": [0, 0],
+        "swapped": tally(winners)[::-1],
+        "behind": tally(F.slice(winners, 1, F.array_size(winners) - 1)),
     }
     fitting = {
         name: F.count_if((reported["setsA"] == a) & (reported["setsB"] == b))
@@ -109,7 +111,9 @@ def set_score_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     is_reported = reported["setsA"].isNotNull() & reported["setsB"].isNotNull()
     matches = (
         match_events(spark, source, *SET_FIELDS)
-        .where(is_type(POINT_SCORED) & has_sets(sets) & is_reported)
+        .where(is_type(POINT_SCORED) & has_sets(F.col("sets")) & is_reported)
+        .with_columns(winners=F.transform("sets", set_winner))
+        .where(F.forall(winners, F.isnotnull))
         .aggregate(checked=F.count("*"), **fitting)
     )
     most = F.greatest(*fitting)

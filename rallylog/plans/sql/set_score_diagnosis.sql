@@ -1,10 +1,18 @@
-WITH reports AS (
-    SELECT match_id, [reported_setsA, reported_setsB] AS reported, sets_a, sets_b,
-        sets_a - if(listed_sets[-1].gamesA > listed_sets[-1].gamesB, 1, 0) AS earlier_a,
-        sets_b - if(listed_sets[-1].gamesA < listed_sets[-1].gamesB, 1, 0) AS earlier_b
+WITH decided AS (
+    SELECT match_id, [reported_setsA, reported_setsB] AS reported,
+        list_transform(listed_sets, lambda s: CASE
+            WHEN s.gamesA <> s.gamesB THEN s.gamesA > s.gamesB
+            WHEN s.gamesA = s.gamesB AND s.tieBreakScore.pointsA <> s.tieBreakScore.pointsB
+                THEN s.tieBreakScore.pointsA > s.tieBreakScore.pointsB
+        END::INT) AS for_a
     FROM log_events
     WHERE event_type = 'PointScored' AND len(listed_sets) > 0
         AND reported_setsA IS NOT NULL AND reported_setsB IS NOT NULL
+), reports AS (
+    SELECT match_id, reported, list_sum(for_a) AS sets_a, len(for_a) - sets_a AS sets_b,
+        sets_a - for_a[-1] AS earlier_a, sets_b - (1 - for_a[-1]) AS earlier_b
+    FROM decided
+    WHERE list_count(for_a) = len(for_a)
 ), counted AS (
     SELECT match_id, count(*) AS checked,
         count(*) FILTER (reported = [sets_a, sets_b]) AS correct,

@@ -2,10 +2,11 @@ WITH scored AS (
     SELECT * FROM log_events WHERE event_type = 'PointScored'
 ), endings AS (
     SELECT match_id, message_id, event_time, listed_sets[-1] AS result,
-        coalesce(len(listed_sets), 0) AS listed
+        len(listed_sets) AS listed
     FROM scored
-    WHERE has_score
-    QUALIFY listed > lag(listed, 1, 0) OVER (PARTITION BY match_id ORDER BY message_id)
+    WHERE listed_sets IS NOT NULL
+    QUALIFY listed > 0
+        AND listed <> lag(listed, 1, 0) OVER (PARTITION BY match_id ORDER BY message_id)
 )
 SELECT e.match_id, row_number() OVER (PARTITION BY e.match_id ORDER BY e.message_id) AS set_no,
     min(p.message_id) AS first_message_id, e.message_id AS last_message_id,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rallylog.plans.outcomes import serve_number
 from rallylog.plans.physio import physio_stoppages
+from rallylog.plans.points import sets_table
 from rallylog.plans.serves import (
     SERVE_FLAGS,
     enriched_serves,
@@ -56,6 +57,14 @@ def test_a_tie_break_settles_a_level_set(spark):
     assert column(finished_sets(spark, log), "winner", "set_no") == ["TeamA", None, None]
 
 
+def test_a_point_without_the_list_of_sets_ends_no_set(spark):
+    one, two = [(6, 1)], [(6, 1), (4, 6)]
+    lists = [None, one, None, one, two, [], [(0, 6)], [(0, 6)]]
+    sets = sets_table(spark, log_of(spark, {1: list(map(point_after, lists))}))
+    bounds = sets.orderBy("set_no").select("first_message_id", "last_message_id", "winner")
+    assert bounds.collect() == [(1, 2, "TeamA"), (3, 5, "TeamB"), (6, 7, "TeamB")]
+
+
 def test_each_defect_of_the_reported_score_is_named(spark):
     reports = {
         "correct": (2, 0),
