@@ -54,33 +54,33 @@ def longest_whole(rows: DataFrame) -> int:
 
 
 def scan_whole(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
+    rows: DataFrame, key: str, order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
     """Add one column per step, each sequence being handled by one task."""
-    window = Window.partitionBy(*key).orderBy(*order)
+    window = Window.partitionBy(key).orderBy(*order)
     return rows.withColumns({name: step.over(window) for name, step in steps.items()})
 
 
 def scan_segments(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]
+    rows: DataFrame, key: str, order: Sequence[str], steps: Mapping[str, Step]
 ) -> DataFrame:
-    """The same result as :func:`scan_whole`, with long sequences spread over many tasks."""
+    """The same result as :func:`scan_whole`, with long sequences spread over many tasks.
+
+    There may be up to ``MAX_SEGMENTS`` sequences, which makes at most twice as many carries.
+    """
     rows = stage(rows)
     total = rows.count()
     segments = segment_count(rows.sparkSession, total)
     if segments < 2:
         return scan_whole(rows, key, order, steps)
 
-    sequence, position = F.struct(*key), F.struct(*key, *order)
+    position = F.struct(key, *order)
     cuts = _sample_cuts(rows, position, total, segments)
-    rows = rows.withColumns({_SEQUENCE: sequence, _POSITION: position})
+    # Inside a struct, a null key joins like any other.
+    rows = rows.withColumns({_SEQUENCE: F.struct(key), _POSITION: position})
     rows = _with_segments(rows, cuts.scalar(), segments)
-    segment = Window.partitionBy(_SEGMENT, *key).orderBy(*order)
-
-    # Only a sequence with a cut in it has a carry, so there are at most two carries per cut.
-    cut_sequences = cuts.select(F.inline("cuts")).select(sequence.alias(_SEQUENCE))
-    cut_rows = rows.join(F.broadcast(cut_sequences), _SEQUENCE, "left_semi")
-    carries = _carries(cut_rows, segment, steps)
+    segment = Window.partitionBy(_SEGMENT, key).orderBy(*order)
+    carries = _carries(rows, segment, steps)
 
     results = {name: step.complete(segment, F.col(_CARRY)[name]) for name, step in steps.items()}
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rallylog.operators import segments
 from rallylog.operators.steps import Step
 from rallylog.operators.versions import keep_latest
+from rallylog.scratch import stage
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,7 +28,7 @@ class Sequences:
     ``order`` may be taken in any order, so end ``order`` with a column that breaks ties.
     """
 
-    key: tuple[str, ...]
+    key: str
     order: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None
@@ -42,8 +43,8 @@ class Sequences:
         """
         sizes = _long_sizes(rows, key)
         if not sizes:
-            return cls((key,), tuple(order), rows, None, sizes)
-        return cls((key,), tuple(order), *_set_apart(rows, key, sizes), sizes)
+            return cls(key, tuple(order), rows, None, sizes)
+        return cls(key, tuple(order), *_set_apart(rows, key, sizes), sizes)
 
     def rows(self) -> DataFrame:
         return self.short if self.long is None else self.short.unionByName(self.long)
@@ -52,10 +53,6 @@ class Sequences:
         """The same sequences in another order."""
         return replace(self, order=order)
 
-    def within(self, *columns: str) -> Sequences:
-        """Subdivide the original sequences by ``columns``; with none, undo a subdivision."""
-        return replace(self, key=(self.key[0], *columns))
-
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Apply a function that keeps the key and never combines rows of different keys."""
         return self._apply(function, function)
@@ -65,7 +62,7 @@ class Sequences:
 
     def select(self, *columns: Column | str) -> Sequences:
         """Keep the key, the order and ``columns``."""
-        return self.transform(lambda rows: rows.select(*self.key, *self.order, *columns))
+        return self.transform(lambda rows: rows.select(self.key, *self.order, *columns))
 
     def with_columns(self, **columns: Column) -> Sequences:
         return self.transform(lambda rows: rows.withColumns(columns))
@@ -73,7 +70,7 @@ class Sequences:
     def aggregate(self, *by: Column | str, **aggregates: Column) -> Sequences:
         """One row per sequence, or per value of ``by`` in each sequence."""
         columns = [column.alias(name) for name, column in aggregates.items()]
-        return self.transform(lambda rows: rows.groupBy(*self.key, *by).agg(*columns))
+        return self.transform(lambda rows: rows.groupBy(self.key, *by).agg(*columns))
 
     def scan(self, **steps: Step) -> Sequences:
         """Add a column for each step (see :mod:`rallylog.operators.steps`)."""
@@ -86,19 +83,37 @@ class Sequences:
         """Among rows equal in key and order keep the greatest ``version``, and drop its columns."""
 
         def in_place(rows: DataFrame) -> DataFrame:
-            window = Window.partitionBy(*self.key).orderBy(*self.order, *version)
+            window = Window.partitionBy(self.key).orderBy(*self.order, *version)
             place = F.struct(*self.order)
             superseded = F.lead(place).over(window).eqNullSafe(place)
             return rows.withColumn("_old", superseded).where(~F.col("_old")).drop("_old", *version)
 
         def pre_aggregated(rows: DataFrame) -> DataFrame:
-            return keep_latest(rows, (*self.key, *self.order), version).drop(*version)
+            return keep_latest(rows, (self.key, *self.order), version).drop(*version)
+
+        return self._apply(in_place, pre_aggregated)
+
+    def share_greatest(self, by: str, *columns: str) -> Sequences:
+        """Give the rows of a sequence that are equal in ``by`` their greatest of each column."""
+
+        def in_place(rows: DataFrame) -> DataFrame:
+            window = Window.partitionBy(self.key, by)
+            return rows.withColumns({name: F.max(name).over(window) for name in columns})
+
+        def pre_aggregated(rows: DataFrame) -> DataFrame:
+            rows = stage(rows).withColumn("_group", F.struct(self.key, by))
+            greatest = F.struct(*[F.max(name).alias(name) for name in columns]).alias("_greatest")
+            groups = rows.groupBy("_group").agg(greatest, F.count("*").alias("_size"))
+            # Repeats are few, so Spark broadcasts these; otherwise it splits a skewed join itself.
+            repeated = stage(groups.where(F.col("_size") > 1).drop("_size"))
+            shared = {name: F.coalesce(F.col("_greatest")[name], name) for name in columns}
+            return rows.join(repeated, "_group", "left").withColumns(shared).drop(*repeated.columns)
 
         return self._apply(in_place, pre_aggregated)
 
     def join(self, other: DataFrame, how: Literal["inner", "left"] = "inner") -> Sequences:
-        """Join on the original key. Long sequences are salted to spread them over tasks."""
-        key = self.key[0]
+        """Join on the key. Long sequences are salted to spread them over tasks."""
+        key = self.key
         if self.long is None:
             return replace(self, short=self.short.join(other, key, how))
         salts = segments.segment_count(other.sparkSession, max(self.long_sizes.values()))
@@ -121,7 +136,7 @@ class Sequences:
 def scan_table(rows: DataFrame, order: Sequence[str], **steps: Step) -> DataFrame:
     """Scan a whole table as a single sequence, without bringing it into one task."""
     rows = rows.withColumn("_table", F.lit(0))
-    return segments.scan_segments(rows, ["_table"], order, steps).drop("_table")
+    return segments.scan_segments(rows, "_table", order, steps).drop("_table")
 
 
 def _long_sizes(rows: DataFrame, key: str) -> dict[object, int]:

@@ -19,7 +19,6 @@ from rallylog.operators.steps import (
     before,
     next_row,
     ordinal,
-    overall_max,
     previous_row,
     running_count,
 )
@@ -191,9 +190,8 @@ def logged_serves(log: DataFrame) -> Sequences:
     """
     rows = match_rows(log.where(F.col("match_id").isNotNull()), "seq_num", *SERVE_FIELDS)
     serves = pick_serves(rows.ordered_by("seq_num", "message_id", "row_id"))
-    copies = serves.where(F.col("message_id").isNotNull()).within("message_id")
-    shared = copies.ordered_by("serveid").scan(**{name: overall_max(name) for name in SERVE_FLAGS})
-    return shared.within()
+    identified = serves.where(F.col("message_id").isNotNull())
+    return identified.share_greatest("message_id", *SERVE_FLAGS).ordered_by("serveid")
 
 
 def flag_second_serves(serves: Sequences) -> Sequences:

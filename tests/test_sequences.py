@@ -88,12 +88,12 @@ def test_steps_match_brute_force(spark, count, segment_rows):
     assert {row[0]: row[1:] for row in found} == brute_force(rows)
 
 
-def test_subdivided_sequences_are_scanned_apart(spark, short_segments):
+def test_equal_rows_share_their_greatest_values(spark, short_segments):
     rows = frame(spark, random_rows(2000), COLUMNS)
-    groups = Sequences.of(rows, "key", ["id"]).within("place")
-    sizes = groups.scan(count=steps.overall_count(F.lit(True))).rows()
-    expected = rows.groupBy("key", "place").count()
-    assert set(sizes.select(expected.columns).collect()) == set(expected.collect())
+    shared = Sequences.of(rows, "key", ["id"]).share_greatest("place", "value", "rare").rows()
+    found = shared.groupBy("key", "place", "value", "rare").count()
+    expected = rows.groupBy("key", "place").agg(F.max("value"), F.max("rare"), F.count("*"))
+    assert set(found.collect()) == set(expected.collect())
 
 
 def test_latest_keeps_one_row_per_place_in_long_and_short_sequences(spark, short_segments):
