@@ -32,6 +32,10 @@ class SharedPath:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def uri(self) -> str:
+        """The full name of this path, which means the same to readers other than Hadoop's."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def mount_path(self) -> str | None:
         """The operating system's name for this path, unless it is on HDFS or an object store."""
         uri = self._system.makeQualified(self._path).toUri()
@@ -55,11 +59,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
