@@ -18,7 +18,7 @@ _SESSION = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.en
 _HELP = {
     "output": "folder for the job's stored tables and progress (default: scratch space)",
     "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"',
-    "horizon": 'let state expire this long after arrival, such as "1 hour"',
+    "files_per_batch": "work off a backlog in saved steps of this many files",
     "feed": "the live feed, if it is not in the source folder",
     "log": "the batch log, if it is not in the source folder",
     "rules": "the field rules, if they are not in the source folder",
@@ -59,8 +59,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         default = parameter.default
         if default is parameter.empty:
             continue
+        option = f"--{parameter.name.replace('_', '-')}"
+        if isinstance(default, bool):
+            command.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
+            continue
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             default=default,
             type=type(default) if isinstance(default, int | float) else str,
             nargs="+" if isinstance(default, tuple) else None,

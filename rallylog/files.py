@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,7 @@ class SharedPath:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self.spark = spark
         self._location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,7 +20,15 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        return SharedPath(self.spark, f"{self._location}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._system.makeQualified(self._path).getParent().toString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -30,7 +37,8 @@ class SharedPath:
         return self._system.isFile(self._path)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def uri(self) -> str:
         """The full name of this path, which means the same to readers other than Hadoop's."""
@@ -41,11 +49,10 @@ class SharedPath:
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
-    def folders_with(self, name: str) -> list[str]:
-        """The names of the folders directly inside this one that have an entry called ``name``."""
-        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._location)
-        found = self._system.globStatus(SharedPath(self._spark, f"{literal}/*/{name}")._path)
-        return [entry.getPath().getParent().getName() for entry in found]
+    def holds(self, pattern: str) -> bool:
+        """Whether an entry directly inside this folder matches a glob pattern."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self.exists() and len(self._system.listStatus(self._path, matching)) > 0
 
     def names(self) -> list[str]:
         """The names of the entries directly inside this folder."""
@@ -72,15 +79,31 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._location)
 
+    def publish_folder(self, draft: SharedPath) -> None:
+        """Create this folder from a finished draft. It must not exist yet."""
+        draft.move_to(self)
+
+    def move_to(self, target: SharedPath) -> None:
+        self._system.mkdirs(target.parent._path)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def remove(self) -> None:
+        """Delete this folder. Only for those that the caller has made itself."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
 
 class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder that is removed when the application ends, or earlier."""
+    """A new, uniquely named folder, removed when the application or a ``with`` block ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/rallylog-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "rallylog"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylog.operators.flatten import distinct_names
-
-# Every row carries every indicator, so more than this is a mistake, not a wider table.
-MAX_INDICATORS = 10_000
+from rallylog.operators.projections import quoted
 
 
 def flag(condition: Column) -> Column:
@@ -21,23 +20,28 @@ def flag(condition: Column) -> Column:
 def seen_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The distinct non-null values of each text column, by code point, found in one pass."""
     pairs = rows.unpivot([], list(columns), "column", "value").dropna().distinct()
-    found = pairs.orderBy("value").limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{list(columns)} hold more than {MAX_INDICATORS} different values")
+    found = sorted(pairs.collect())
     return {name: [value for column, value in found if column == name] for name in columns}
 
 
 def indicator_array(column: str, values: Sequence[str]) -> Column:
     """One flag per value, as an array."""
-    return F.array(*[flag(F.col(column) == value) for value in values]).cast("array<int>")
+    place, zero = _place(column, values), F.lit(0)
+    own = F.array_repeat(F.lit(1), F.least(place, F.lit(1)))
+    return F.concat(F.array_repeat(zero, place - 1), own, F.array_repeat(zero, len(values) - place))
 
 
 def one_hot(rows: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a column ``<column>_<value>`` for each listed value of each column."""
-    pairs = [(column, value) for column, listed in values.items() for value in listed]
-    names = distinct_names([f"{column}_{value}" for column, value in pairs], taken=rows.columns)
-    flags = [flag(F.col(column) == value) for column, value in pairs]
-    return rows.select("*", *[column.alias(name) for name, column in zip(names, flags)])
+    wanted = [f"{column}_{value}" for column, listed in values.items() for value in listed]
+    names = map(quoted, distinct_names(wanted, taken=rows.columns))
+    places = {f"_place_{at}": _place(*item) for at, item in enumerate(values.items())}
+    flags = [
+        f"if({place} = {number}, 1, 0) AS {next(names)}"
+        for place, listed in zip(places, values.values())
+        for number in range(1, len(listed) + 1)
+    ]
+    return rows.withColumns(places).selectExpr(*map(quoted, rows.columns), *flags)
 
 
 def indicator_pivot(
@@ -46,3 +50,9 @@ def indicator_pivot(
     """One row per key and one column per value: 1 if any of the key's rows has it, else 0."""
     flags = [F.max(flag(F.col(column) == value)).alias(value) for value in values]
     return rows.groupBy(*key).agg(*flags)
+
+
+def _place(column: str, values: Sequence[str]) -> Column:
+    """Where the column's value is listed, from 1; or 0. The list goes to Spark as one constant."""
+    listed = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return F.coalesce(F.array_position(listed, F.col(column)), F.lit(0)).cast("int")

@@ -8,21 +8,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Set
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from rallylog.functions.json_text import parse_variant
 from rallylog.operators.flatten import distinct_names
@@ -35,24 +26,26 @@ STRING, NULL = "string", "null"
 # Only a census tells empty strings from other strings.
 EMPTY_STRING = "empty string"
 
-# Documents with more different paths than this use names as data and have no useful schema.
-MAX_PATHS = 100_000
-# One query plan opens this many levels; deeper documents are continued from a staged table.
+# One query plan opens this many levels. Only containers below that are staged for the next.
 _LEVELS_PER_PLAN = 6
 _NODE_COLUMNS = ("steps", "value")
 _MEMBERS = "array<struct<_name:string,_member:variant>>"
 
 Steps = tuple[str | None, ...]
-Census = Mapping[Steps, Set[str]]
+
+
+def as_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The readable documents as variants. Staged, they spare what follows any further parsing."""
+    return root_nodes(rows, column).withColumn(column, F.col("value")).drop(*_NODE_COLUMNS)
 
 
 def root_nodes(rows: DataFrame, column: str) -> DataFrame:
-    """One node for each readable document, in place of its text."""
+    """One node for each readable document, given as text or as a variant."""
+    is_parsed = rows.schema[column].dataType == VariantType()
     return (
-        computed_once(rows, "value", parse_variant(F.col(column)))
+        computed_once(rows, "value", F.col(column) if is_parsed else parse_variant(F.col(column)))
         .where(F.col("value").isNotNull())
         .withColumn("steps", F.array().cast("array<string>"))
-        .drop(column)
     )
 
 
@@ -72,9 +65,7 @@ def open_nodes(
     longer = F.when(member.isNotNull(), F.array_append("steps", F.col("_name")))
     deeper = [F.coalesce(longer, "steps").alias("steps"), F.coalesce(member, value).alias("value")]
     carried = [name for name in nodes.columns if name not in _NODE_COLUMNS]
-    for level in range(levels):
-        if level and level % _LEVELS_PER_PLAN == 0:
-            nodes = stage(nodes)
+    for _ in range(levels):
         nodes = nodes.select("*", each_member).select(*carried, *deeper)
     return computed_once(nodes, "kind", _kind_of(value))
 
@@ -88,47 +79,65 @@ def value_if(kinds: tuple[str, ...], data_type: str) -> Column:
     return F.when(F.col("kind").isin(*kinds), F.try_variant_get("value", "$", data_type))
 
 
-def take_census(rows: DataFrame, column: str, enter_arrays: bool = False) -> Census:
-    """The kinds of value at the end of every path in any document, however deep."""
-    roots = root_nodes(rows.select(column), column)
-    exact_kind = F.when(value_if((STRING,), "string") == "", EMPTY_STRING).otherwise(F.col("kind"))
-    entered = (OBJECT, ARRAY) if enter_arrays else (OBJECT,)
-    levels = _LEVELS_PER_PLAN
-    while True:
-        ends = open_nodes(roots, levels, enter_arrays).select("steps", exact_kind)
-        found = ends.distinct().orderBy("steps").limit(MAX_PATHS + 1).collect()
-        if len(found) > MAX_PATHS:
-            raise ValueError(f"the documents in {column} have more than {MAX_PATHS} paths")
-        if not any(len(steps) == levels and kind in entered for steps, kind in found):
-            break
-        levels *= 2
-    census = defaultdict(set)
-    for steps, kind in found:
-        census[tuple(steps)].add(kind)
-    return dict(census)
+def take_census(rows: DataFrame, column: str, enter_arrays: bool = False) -> DataFrame:
+    """Each ``kind`` of value found at the end of each path of ``steps``, however deep.
 
+    The documents are parsed once. The few that are too deep for one plan are set aside in that same
+    pass, and they alone are read again.
+    """
+    kind = F.when(value_if((STRING,), "string") == "", EMPTY_STRING).otherwise(F.col("kind"))
+    ends = open_nodes(root_nodes(rows.select(column), column), _LEVELS_PER_PLAN, enter_arrays)
+    if_deep = F.when(_goes_on(_LEVELS_PER_PLAN, enter_arrays), F.col(column).cast("string"))
+    found = stage(ends.select("steps", kind.alias("kind"), if_deep.alias(column)).distinct())
+    census, deep = found.where(F.col(column).isNull()).drop(column), found.select(column).dropna()
+    if deep.isEmpty():
+        return census
+    deep_ends = _deep_ends(root_nodes(deep.distinct(), column), enter_arrays)
+    return stage(census.union(deep_ends.select("steps", kind)).distinct())
 
-def infer_schema(rows: DataFrame, column: str) -> StructType:
-    """The schema of all readable documents, ready for ``parse_documents``.
+
+def infer_paths(rows: DataFrame, column: str) -> DataFrame:
+    """The schema of all readable documents as a table: each path's ``steps`` and ``data_type``.
 
     Nulls and empty strings say nothing about a type. Integers widen to doubles; any other mix of
-    kinds, or no value at all, makes a string. Names that differ in case are different fields.
+    kinds, or no value at all, makes a string, which has no paths below it. Names that differ in
+    case are different fields.
     """
-    return _merged_type({(): {OBJECT}, **take_census(rows, column, enter_arrays=True)})
+    census, kind, length = take_census(rows, column, True), F.col("kind"), F.col("length")
+    elements = census.where(kind == ARRAY).select(F.array_append("steps", None), F.lit(NULL))
+    prefix = F.slice("steps", 1, length)
+    container = F.when(F.get("steps", length).isNull(), ARRAY).otherwise(OBJECT)
+    telling = F.when(length < F.size("steps"), container).when(~kind.isin(NULL, EMPTY_STRING), kind)
+    least, greatest = F.min(telling), F.max(telling)
+    merged = F.when(least == greatest, least).when(F.every(telling.isin(BIGINT, DOUBLE)), DOUBLE)
+    typed = _with_prefixes(census.union(elements)).groupBy(prefix).agg(merged.otherwise(STRING))
+    typed = stage(typed.toDF("steps", "data_type"))
+    strings = typed.where(F.col("data_type") == STRING).select(F.col("steps").alias("string"))
+    parents = _with_prefixes(typed).where(length < F.size("steps"))
+    hidden = parents.join(strings, prefix == F.col("string")).select("steps")
+    return typed.join(hidden, "steps", "left_anti")
+
+
+def infer_schema(rows: DataFrame, column: str) -> StructType:
+    """:func:`infer_paths` as a schema, ready for ``parse_documents``."""
+    return schema_of_paths(infer_paths(rows, column))
 
 
-def describe_schema(data_type: DataType, prefix: str | None = None) -> Iterator[tuple[str, str]]:
-    """Each dotted path below ``data_type`` with its kind; ``[]`` marks an array's elements."""
-    if isinstance(data_type, StructType):
-        start = "" if prefix is None else f"{prefix}."
-        below = [(start + field.name, field.dataType) for field in data_type]
-    elif isinstance(data_type, ArrayType):
-        below = [(f"{prefix}[]", data_type.elementType)]
-    else:
-        below = []
-    for path, member in below:
-        yield path, kind_name(member)
-        yield from describe_schema(member, path)
+def schema_of_paths(paths: DataFrame) -> StructType:
+    members: dict[Steps, dict[str | None, str]] = defaultdict(dict)
+    for steps, kind in paths.select("steps", "data_type").collect():
+        members[tuple(steps[:-1])][steps[-1]] = kind
+    scalars = {kind: DataType.fromDDL(kind) for kind in (BOOLEAN, BIGINT, DOUBLE, STRING)}
+
+    def type_at(steps: Steps, kind: str) -> DataType:
+        if kind in scalars:
+            return scalars[kind]
+        below = {name: type_at((*steps, name), own) for name, own in members[steps].items()}
+        if kind == ARRAY:
+            return ArrayType(below[None])
+        return StructType([StructField(name, below[name]) for name in sorted(below)])
+
+    return type_at((), OBJECT)
 
 
 def kind_name(data_type: DataType) -> str:
@@ -136,23 +145,27 @@ def kind_name(data_type: DataType) -> str:
     return data_type.simpleString().partition("<")[0]
 
 
-def leaves(rows: DataFrame, column: str, census: Census) -> DataFrame:
+def leaves(rows: DataFrame, column: str, census: DataFrame) -> DataFrame:
     """A node for each value that is not an object, as deep as ``census`` found documents to go."""
-    depth = max(map(len, census), default=0)
-    return open_nodes(root_nodes(rows, column), depth).where(F.col("kind") != OBJECT)
+    roots = root_nodes(rows, column).drop(column)
+    ends = open_nodes(roots, _LEVELS_PER_PLAN)
+    if not census.where(F.size("steps") > _LEVELS_PER_PLAN).isEmpty():
+        ends = ends.unionByName(_deep_ends(roots, enter_arrays=False))
+    return ends.where(F.col("kind") != OBJECT)
 
 
-def widen(rows: DataFrame, column: str, census: Census) -> DataFrame:
+def widen(rows: DataFrame, column: str, census: DataFrame) -> DataFrame:
     """Replace readable documents by one column per leaf of ``census``, named by its dotted path.
 
     The census must not have entered arrays. Arrays and leaves of mixed kinds come out as text.
     """
     carried = [name for name in rows.columns if name != column]
-    ends = {steps: kinds for steps, kinds in census.items() if kinds != {OBJECT}}
-    parents = {steps[:length] for steps in census for length in range(len(steps))}
+    found = sorted(census.groupBy("steps").agg(F.collect_set("kind")).collect())
+    ends = {tuple(steps): set(kinds) for steps, kinds in found if kinds != [OBJECT]}
+    parents = {tuple(steps[:length]) for steps, _ in found for length in range(len(steps))}
 
     def leaf(document: Column, steps: Steps, kinds: Set[str]) -> Column:
-        value = _descend(document, steps, _scalar_type(kinds - {OBJECT, NULL}).simpleString())
+        value = _descend(document, steps, _scalar_type(kinds - {OBJECT, NULL}))
         if OBJECT in kinds or steps in parents:
             return F.when(_descend(document, steps, "struct<>").isNull(), value)
         return value
@@ -161,7 +174,31 @@ def widen(rows: DataFrame, column: str, census: Census) -> DataFrame:
         names = distinct_names(map(".".join, ends), taken=carried)
         return [leaf(document, *end).alias(name) for name, end in zip(names, ends.items())]
 
-    return expand(root_nodes(rows, column).drop("steps"), "value", all_leaves)
+    return expand(as_variants(rows, column), column, all_leaves)
+
+
+def _goes_on(depth: int, enter_arrays: bool) -> Column:
+    """Whether a node that has been opened to ``depth`` may have more inside."""
+    containers = (OBJECT, ARRAY) if enter_arrays else (OBJECT,)
+    return (F.size("steps") == depth) & F.col("kind").isin(*containers)
+
+
+def _deep_ends(roots: DataFrame, enter_arrays: bool) -> DataFrame:
+    """The ends that one plan does not reach. Each round stages only what was still unopened."""
+    depth, finished = _LEVELS_PER_PLAN, []
+    nodes = open_nodes(roots, depth, enter_arrays).where(_goes_on(depth, enter_arrays))
+    while not finished or not nodes.isEmpty():
+        opened = stage(open_nodes(nodes.drop("kind"), _LEVELS_PER_PLAN, enter_arrays))
+        depth += _LEVELS_PER_PLAN
+        nodes = opened.where(_goes_on(depth, enter_arrays))
+        finished.append(opened.where(~_goes_on(depth, enter_arrays)))
+    return reduce(DataFrame.union, finished)
+
+
+def _with_prefixes(paths: DataFrame) -> DataFrame:
+    """Each path once for every ``length`` from 1 to its own."""
+    lengths = F.explode(F.sequence(F.lit(0), F.size("steps")))
+    return paths.withColumn("length", lengths).where(F.col("length") > 0)
 
 
 def _descend(value: Column, steps: Steps, data_type: str) -> Column:
@@ -188,26 +225,7 @@ def _kind_of(value: Column) -> Column:
     return lookup[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def _merged_type(census: Census) -> DataType:
-    """The type of the value at which all paths of ``census`` start."""
-    members: dict[str | None, dict] = defaultdict(dict)
-    for steps, kinds in census.items():
-        if steps:
-            members[steps[0]][steps[1:]] = kinds
-    containers = {ARRAY if name is None else OBJECT for name in members}
-    kinds = containers | (census.get((), set()) - {NULL, EMPTY_STRING})
-    if kinds == {OBJECT}:
-        return StructType([StructField(n, _merged_type(members[n])) for n in sorted(members)])
-    if kinds == {ARRAY}:
-        return ArrayType(_merged_type(members[None]))
-    return _scalar_type(kinds)
-
-
-def _scalar_type(kinds: Set[str]) -> DataType:
-    if kinds == {BOOLEAN}:
-        return BooleanType()
-    if kinds == {BIGINT}:
-        return LongType()
-    if kinds - {BIGINT} == {DOUBLE}:
-        return DoubleType()
-    return StringType()
+def _scalar_type(kinds: Set[str]) -> str:
+    if kinds in ({BOOLEAN}, {BIGINT}):
+        return min(kinds)
+    return DOUBLE if kinds - {BIGINT} == {DOUBLE} else STRING

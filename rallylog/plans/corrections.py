@@ -18,7 +18,7 @@ from rallylog.plans.outcomes import number_outcomes
 from rallylog.schema import FEED, FEED_ORDER, MESSAGE_KEY
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_feed, read_log
-from rallylog.sources.keyed import MatchTable
+from rallylog.sources.keyed import KeyedTable
 
 _VERSIONED = "match_id bigint, message_id bigint, arrived_at timestamp, record_id bigint"
 _TEXTS = f"{_VERSIONED}, match_element string, outcome string"
@@ -35,12 +35,12 @@ def merge_feed_into_log(
     Damaged text never replaces good text, and nothing is deleted. ``outcome`` tells what the feed
     did to each message: ``kept`` (nothing), ``inserted``, ``unchanged`` or ``updated``.
     """
-    events = MatchTable(spark, f"{output_folder(spark, output)}/events", _TEXTS, MESSAGE_KEY)
+    events = KeyedTable(spark, f"{output_folder(spark, output)}/events", _TEXTS, MESSAGE_KEY)
     if not events.exists():
         logged = _latest_texts(read_log(spark, source), "row_id").drop("row_id")
-        events.replace(_from_the_log(logged).withColumn("outcome", F.lit("kept")))
+        events.upsert(_from_the_log(logged).withColumn("outcome", F.lit("kept")))
     changes = stage(_latest_texts(read_feed(spark, source if feed is None else feed), *FEED_ORDER))
-    events.rewrite(changes, lambda stored: _apply_changes(stored, changes))
+    events.upsert(_news(events.lookup(changes), changes))
     return events.read().select(*MESSAGE_KEY, "match_element", "outcome")
 
 
@@ -53,16 +53,17 @@ def refresh_serve_numbers(
     message, so a refresh never parses the log again and needs only the new part of the feed.
     """
     folder = output_folder(spark, output)
-    events = MatchTable(spark, f"{folder}/event_types", _TYPES, MESSAGE_KEY)
-    numbers = MatchTable(spark, f"{folder}/serve_numbers", _SERVE_NUMBERS, MESSAGE_KEY)
+    events = KeyedTable(spark, f"{folder}/event_types", _TYPES, MESSAGE_KEY)
+    numbers = KeyedTable(spark, f"{folder}/serve_numbers", _SERVE_NUMBERS, MESSAGE_KEY)
     if not numbers.exists():
-        events.replace(_from_the_log(match_events(spark, source).rows()))
-        numbers.replace(_serve_numbers(events.read(), refreshed=False))
+        events.upsert(_from_the_log(match_events(spark, source).rows()))
+        numbers.upsert(_serve_numbers(events.read(), refreshed=False))
 
     changes = stage(messages(read_feed(spark, source if feed is None else feed).drop("shard")))
     events.merge(changes, lambda rows: keep_latest(rows, MESSAGE_KEY, FEED_ORDER))
     touched = stage(changes.select("match_id").distinct())
-    numbers.replace_matching(touched, _serve_numbers(events.lookup(touched), refreshed=True))
+    redone = stage(_serve_numbers(stage(events.since(touched)), refreshed=True))
+    numbers.upsert(redone, outdated=numbers.since(touched))
     return numbers.read()
 
 
@@ -75,10 +76,12 @@ def _from_the_log(events: DataFrame) -> DataFrame:
     return events.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in FEED_ORDER})
 
 
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    def packed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+def _news(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that are later than what is stored, each with its ``outcome``."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
         version = F.struct(*FEED_ORDER).alias("version")
-        return rows.select(*MESSAGE_KEY, F.struct(version, "match_element", *columns).alias(name))
+        return rows.select(*MESSAGE_KEY, F.struct(version, "match_element").alias(name))
 
     old, new = F.col("old"), F.col("new")
     outcome = (
@@ -86,13 +89,11 @@ def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .when(old["match_element"] == new["match_element"], "unchanged")
         .otherwise("updated")
     )
-    is_news = old.isNull() | (new["version"] > old["version"])
-    winner = F.when(is_news, new.withField("outcome", outcome)).otherwise(old).alias("winner")
     return (
-        packed(stored, "old", "outcome")
-        .join(packed(changes, "new"), list(MESSAGE_KEY), "full")
-        .select(*MESSAGE_KEY, winner)
-        .select(*MESSAGE_KEY, "winner.version.*", "winner.match_element", "winner.outcome")
+        packed(changes, "new")
+        .join(packed(stored, "old"), list(MESSAGE_KEY), "left")
+        .where(old.isNull() | (new["version"] > old["version"]))
+        .select(*MESSAGE_KEY, "new.version.*", "new.match_element", outcome.alias("outcome"))
     )
 
 

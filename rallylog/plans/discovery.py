@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +15,7 @@ from rallylog.operators.shapes import ARRAY, BIGINT, BOOLEAN, DOUBLE, NULL, OBJE
 from rallylog.schema import DOCUMENT, LOG_IDS, PLAY_TYPES
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_feed, read_log
-from rallylog.sources.tables import Table
-
-_PATH_LIST = "array<struct<path:string,data_type:string>>"
+from rallylog.sources.tables import replace_table
 
 
 def infer_json_schema(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -27,20 +24,16 @@ def infer_json_schema(spark: SparkSession, source: Source, output: str | None =
     The schema is also stored, as the table ``document_schema``; :func:`load_inferred_schema`
     turns that into what ``parse_documents`` takes.
     """
-    schema = shapes.infer_schema(read_log(spark, source), "match_element")
-    paths = [{"path": path, "data_type": kind} for path, kind in shapes.describe_schema(schema)]
-    description = spark.range(1, numPartitions=1).select(
-        F.lit(schema.json()).alias("schema_json"),
-        F.from_json(F.lit(json.dumps(paths)), _PATH_LIST).alias("paths"),
-    )
-    stored = _schema_table(spark, output_folder(spark, output)).replace(description)
-    return stored.read().select(F.inline("paths"))
+    parts = F.transform("steps", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
+    paths = shapes.infer_paths(read_log(spark, source), "match_element")
+    named = paths.withColumn("path", F.substr(F.array_join(parts, ""), F.lit(2)))
+    stored = replace_table(named, f"{output_folder(spark, output)}/document_schema")
+    return stored.select("path", "data_type")
 
 
 def load_inferred_schema(spark: SparkSession, output: str) -> StructType:
     """The schema that :func:`infer_json_schema` last stored in ``output``."""
-    stored = _schema_table(spark, output).read().first()
-    return StructType.fromJson(json.loads(stored["schema_json"]))
+    return shapes.schema_of_paths(spark.read.parquet(f"{output}/document_schema"))
 
 
 def json_schema_from_sample(
@@ -76,10 +69,10 @@ def flatten_seen_fields(
     Returns one row per document and non-null leaf. The wide form, with one column per dotted
     path, is stored as the table ``wide_events``. Arrays are not entered.
     """
-    log = read_log(spark, source)
+    log = stage(shapes.as_variants(read_log(spark, source), "match_element"))
     census = shapes.take_census(log, "match_element")
     wide = shapes.widen(log, "match_element", census)
-    Table(spark, f"{output_folder(spark, output)}/wide_events").replace(wide)
+    replace_table(wide, f"{output_folder(spark, output)}/wide_events")
     leaves = shapes.leaves(log, "match_element", census).where(F.col("kind") != NULL)
     return leaves.select(
         *LOG_IDS,
@@ -105,7 +98,7 @@ def schema_drift_report(spark: SparkSession, source: Source) -> DataFrame:
         levels=max(len(steps) for steps, _ in schema_paths(DOCUMENT)),
         only=(F.size("steps") == 0) | declared_as(OBJECT),
     )
-    fits = (found == NULL) | declared_as(STRING)
+    fits = (F.size("steps") == 0) | (found == NULL) | declared_as(STRING)
     for kind in (BIGINT, ARRAY, OBJECT):
         fits |= (found == kind) & declared_as(kind)
     issues = fields.where(~fits).select(
@@ -140,7 +133,3 @@ def _first_mentions(log: DataFrame, names: Sequence[str]) -> DataFrame:
     found = log.agg(by_name.alias("firsts"))
     samples = found.select(F.explode("firsts").alias("event_type", "row"))
     return stage(samples.dropna().select("event_type", "row.*"))
-
-
-def _schema_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/document_schema")

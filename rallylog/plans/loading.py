@@ -23,8 +23,8 @@ from rallylog.sources.exports import (
     write_exports,
 )
 from rallylog.sources.inputs import Source, export_folder, find_archive, read_log
-from rallylog.sources.keyed import MatchTable
-from rallylog.sources.tables import Table
+from rallylog.sources.keyed import KeyedTable
+from rallylog.sources.tables import replace_partitions, replace_table
 from rallylog.streaming.runner import for_each_batch
 
 _IDS = FIELDS[:3]
@@ -34,9 +34,14 @@ _INGESTED = """match_id bigint, message_id bigint, delivered_at timestamp, file_
     row_index bigint, match_element string, copies bigint"""
 
 
-def read_event_csv(spark: SparkSession, source: Source) -> DataFrame:
-    """The records of a folder of CSV exports, every value as text, each traced to its file."""
-    return read_exports(spark, export_folder(spark, source)).select("file_id", *FIELDS)
+def read_event_csv(spark: SparkSession, source: Source, with_path: bool = False) -> DataFrame:
+    """The records of a folder of CSV exports, every value as text, each traced to its file.
+
+    ``file_id`` is the last number in the file's name. Where names share that number or have none,
+    ``with_path`` adds the column ``file``.
+    """
+    records = read_exports(spark, export_folder(spark, source))
+    return records.select("file_id", *FIELDS, *(["file"] if with_path else []))
 
 
 def read_event_csv_typed(
@@ -61,8 +66,8 @@ def read_event_csv_typed(
         .drop("has_four_fields", "delivered_at")
     )
     folder, is_ok = output_folder(spark, output), F.col("status") == "ok"
-    Table(spark, f"{folder}/records").replace(judged.where(is_ok).select("file_id", *FIELDS))
-    Table(spark, f"{folder}/rejected").replace(judged.where(~is_ok))
+    replace_table(judged.where(is_ok).select("file_id", *FIELDS), f"{folder}/records")
+    replace_table(judged.where(~is_ok), f"{folder}/rejected")
     return judged.select("file_id", *FIELDS, "status")
 
 
@@ -89,11 +94,15 @@ def land_raw_events(spark: SparkSession, source: Source, output: str | None = No
     timed = inspect_documents(log, "match_element", document_schema("event_time"))
     day = utc_date(field("event_time", "document"))
     dated = timed.select(*log.columns, day.alias("event_date"))
-    lake = Table(spark, f"{output_folder(spark, output)}/lake", partition_by="event_date")
-    return lake.replace_partitions(dated).read()
+    return replace_partitions(dated, f"{output_folder(spark, output)}/lake", "event_date")
 
 
-def ingest_new_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def ingest_new_exports(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Load the exports not loaded before into the table ``events``, and return that table.
 
     It has one row per message, with the readable text that was delivered last and the number of
@@ -104,11 +113,12 @@ def ingest_new_exports(spark: SparkSession, source: Source, output: str | None =
     folder = output_folder(spark, output)
     archive = find_archive(spark, source)
     inbox = str(source) if archive is None else _unpack_new_files(archive, f"{folder}/inbox")
-    records = stream_exports(spark, inbox).withColumns({name: as_number(name) for name in _IDS})
+    records = stream_exports(spark, inbox, files_per_batch)
+    records = records.withColumns({name: as_number(name) for name in _IDS})
     copies = records.where(has_ids() & is_readable(F.col("match_element"))).select(
         *MESSAGE_KEY, *_PRECEDENCE, F.lit(1).cast("bigint").alias("copies")
     )
-    events = MatchTable(spark, f"{folder}/events", _INGESTED, MESSAGE_KEY)
+    events = KeyedTable(spark, f"{folder}/events", _INGESTED, MESSAGE_KEY)
     for_each_batch(copies, lambda batch, number: events.merge(batch, _tally, number), folder)
     return events.read().select(*MESSAGE_KEY, "match_element", "file_id", "copies")
 

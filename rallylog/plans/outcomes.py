@@ -14,7 +14,7 @@ from rallylog.plans.events import by_match, last_deciding_type, with_fields
 from rallylog.schema import MESSAGE_KEY, OUTCOME_TYPES, TEAMS
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_log
-from rallylog.sources.tables import Table
+from rallylog.sources.tables import replace_table
 
 # Indicator columns are named after the document's fields.
 _ENCODED = {"event_type": "eventElementType", "scored_by": "details_scoredBy"}
@@ -57,7 +57,7 @@ def one_hot_seen_values(
     rows = _outcome_rows(read_log(spark, source), "scored_by")
     outcomes = stage(rows.select("row_id", *_ENCODED).withColumnsRenamed(_ENCODED))
     values = seen_values(outcomes, list(_ENCODED.values()))
-    Table(spark, f"{output_folder(spark, output)}/indicators").replace(one_hot(outcomes, values))
+    replace_table(one_hot(outcomes, values), f"{output_folder(spark, output)}/indicators")
     arrays = [indicator_array(column, listed) for column, listed in values.items()]
     return outcomes.select("row_id", *arrays).toDF("row_id", "type_flags", "scored_by_flags")
 

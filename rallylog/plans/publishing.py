@@ -1,6 +1,6 @@
 """Whole batch runs: from a folder of CSV exports to stored analytic tables.
 
-The exports are read and parsed once per run. Every table is replaced atomically, so a run can be
+The exports are read and parsed once per run. Every table is replaced as a whole, so a run can be
 repeated, also after a stop, without leaving doubled rows or half a table.
 """
 
@@ -21,7 +21,7 @@ from rallylog.schema import MESSAGE_KEY, PHYSIO_CALLED, POINT_FAULT, POINT_LET,
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.exports import as_log, read_exports
 from rallylog.sources.inputs import Source, export_folder
-from rallylog.sources.tables import Table
+from rallylog.sources.tables import replace_table
 
 
 def run_all(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -93,7 +93,4 @@ def _parsed_exports(spark: SparkSession, source: Source, *fields: str) -> DataFr
 
 
 def _publish(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    return {
-        name: Table(rows.sparkSession, f"{folder}/{name}").replace(rows).read()
-        for name, rows in tables.items()
-    }
+    return {name: replace_table(rows, f"{folder}/{name}") for name, rows in tables.items()}

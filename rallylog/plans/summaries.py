@@ -12,7 +12,7 @@ from rallylog.plans.events import PLAYER_IDS, arrivals, match_events
 from rallylog.schema import POINT_FAULT, POINT_LET, POINT_STARTED, SERVE_RESULTS, TEAM_A, TEAM_B
 from rallylog.scratch import output_folder
 from rallylog.sources.inputs import Source, read_log
-from rallylog.sources.tables import Table
+from rallylog.sources.tables import replace_table
 
 _PERCENTS = (50, 90, 99)
 # A percentile's rank is off by at most one part in this many.
@@ -102,9 +102,9 @@ def sample_whole_matches(
     ticket = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "match_id"), F.lit(resolution))
     drawn = ticket < int(fraction * resolution)
     log = read_log(spark, source).dropna(subset="match_id")
-    sample = Table(spark, f"{output_folder(spark, output)}/sample").replace(log.where(drawn))
+    sample = replace_table(log.where(drawn), f"{output_folder(spark, output)}/sample")
     totals = log.groupBy("match_id").agg(F.count("*").alias("total_rows"))
-    stored = sample.read().groupBy("match_id").count()
+    stored = sample.groupBy("match_id").count()
     return totals.join(stored, "match_id", "left").select(
         "match_id",
         "total_rows",

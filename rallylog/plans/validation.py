@@ -14,11 +14,9 @@ from rallylog.plans.events import FIELD_PATHS, by_match
 from rallylog.schema import DOCUMENT, LOG_IDS, NUMBER, TEXT
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_log, read_rules
-from rallylog.sources.tables import Table
+from rallylog.sources.tables import replace_table
 
 ACCEPTED = "accepted"
-# Up to this many field rules are sent to every task. Any more are joined like a large table.
-_MAX_BROADCAST_RULES = 10_000
 
 
 def enforce_contract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -42,8 +40,8 @@ def enforce_contract(spark: SparkSession, source: Source, output: str | None = N
     )
     folder = output_folder(spark, output)
     passed, rejected = route(judged, *LOG_IDS)
-    accepted = Table(spark, f"{folder}/accepted").replace(passed)
-    quarantine = Table(spark, f"{folder}/quarantine").replace(rejected)
+    accepted = replace_table(passed, f"{folder}/accepted")
+    quarantine = replace_table(rejected, f"{folder}/quarantine")
     return verdicts(accepted, quarantine, *LOG_IDS)
 
 
@@ -67,9 +65,9 @@ def route(judged: DataFrame, *kept: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def verdicts(accepted: Table, quarantine: Table, *ids: str) -> DataFrame:
-    passed = accepted.read().select(*ids, F.lit(ACCEPTED).alias("verdict"))
-    return passed.unionByName(quarantine.read().select(*ids, "verdict"))
+def verdicts(accepted: DataFrame, quarantine: DataFrame, *ids: str) -> DataFrame:
+    passed = accepted.select(*ids, F.lit(ACCEPTED).alias("verdict"))
+    return passed.unionByName(quarantine.select(*ids, "verdict"))
 
 
 def field_rule_violations(
@@ -78,7 +76,8 @@ def field_rule_violations(
     """Check every readable document against the table of field rules and list each breach.
 
     A rule without an event type applies to all documents. Rules for anything but a declared text
-    or integer field outside the array are ignored. A mistyped value counts as missing.
+    or integer field outside the array are ignored. A mistyped value counts as missing. The rules
+    are configuration, which does not grow with the log, so every task gets all of them.
     """
     kinds = {".".join(path): kind for path, kind in schema_paths(DOCUMENT)}
     integers = [path for path in kinds if kinds[path] == NUMBER]
@@ -86,16 +85,14 @@ def field_rule_violations(
     field_path = F.col("field_path")
     rule_rows = read_rules(spark, source if rules is None else rules)
     rule_rows = rule_rows.where(field_path.isin(integers + texts))
-    rules_per_path = dict(rule_rows.groupBy(field_path).count().collect())
-    paths = [FIELD_PATHS["event_type"], *sorted(rules_per_path)]
+    named = [path for (path,) in rule_rows.select(field_path).distinct().collect()]
+    paths = [FIELD_PATHS["event_type"], *sorted(named)]
     rule_rows = rule_rows.withColumns(
         {
             "slot": F.array_position(F.lit(paths), field_path).cast("int"),
             "is_integer": field_path.isin(integers),
         }
     )
-    if sum(rules_per_path.values()) <= _MAX_BROADCAST_RULES:
-        rule_rows = F.broadcast(rule_rows)
 
     # Only the fields that some rule names are parsed. A rule finds its own by its slot.
     log = read_log(spark, source).select("row_id", "match_element")
@@ -105,7 +102,7 @@ def field_rule_violations(
     # A document meets the rules of two scopes: those for all types, and those for its own.
     scopes = F.array_distinct(F.array(F.lit(None).cast("string"), F.col("values")[0]))
     checks = listed.select("row_id", "values", F.explode(scopes).alias("scope")).join(
-        rule_rows, F.col("scope").eqNullSafe(F.col("event_type"))
+        F.broadcast(rule_rows), F.col("scope").eqNullSafe(F.col("event_type"))
     )
 
     text = F.element_at("values", F.col("slot"))

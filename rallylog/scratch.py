@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylog.files import TemporaryFolder
+from rallylog.files import SharedPath, TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -35,9 +35,22 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back without lineage, in ``spark`` if one is given."""
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_in(scratch_folder(spark), rows, spark)
+
+
+class Passes:
+    """Stages the state of a loop, keeping only that of the latest pass."""
+
+    def __init__(self) -> None:
+        self._latest: SharedPath | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        spark, previous = rows.sparkSession, self._latest
+        self._latest = SharedPath(spark, scratch_folder(spark))
+        staged = _stage_in(str(self._latest), rows, spark)
+        if previous is not None:
+            previous.remove()
+        return staged
 
 
 @contextmanager
@@ -53,6 +66,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _stage_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rallylog.files import SharedPath
+from rallylog.files import SharedPath, TemporaryFolder
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -24,14 +24,20 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
 
 def _write_side_by_side(files: DataFrame, folder: Path) -> None:
-    """One flat folder, which is many times cheaper to fill and to list than a folder per file."""
-
-    def write(exports: Iterable[Row]) -> None:
-        for delivered, file_id, text in exports:
-            # Readers skip the hidden draft, and a task that is run again writes the same file.
-            draft = folder / f".{uuid4().hex}"
-            draft.write_bytes(text.encode())
-            draft.replace(folder / f"delivered={delivered}.file_id={file_id}.csv")
+    """One flat folder, which is many times cheaper to fill and to list than a folder per file.
 
+    Tasks write through a hidden folder that is made here. One whose machine does not share the
+    mount cannot find it and fails, instead of leaving files where nobody reads them.
+    """
     folder.mkdir(parents=True, exist_ok=True)
-    files.foreachPartition(write)
+    with TemporaryFolder(files.sparkSession, f"file://{folder}", prefix="_draft") as made:
+        drafts = folder / made.name
+
+        def write(exports: Iterable[Row]) -> None:
+            for delivered, file_id, text in exports:
+                draft = drafts / uuid4().hex
+                draft.write_bytes(text.encode())
+                # A task that is run again writes the same file.
+                draft.replace(folder / f"delivered={delivered}.file_id={file_id}.csv")
+
+        files.foreachPartition(write)

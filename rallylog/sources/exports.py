@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rallylog.schema import TEXT, record
 
@@ -52,13 +53,21 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return _records(spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(path))
 
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
+def stream_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """:func:`read_exports` as a stream of the files that appear in ``folder``."""
-    # Exports can be delivered with an old modification time, which must not hide them.
-    reader = spark.readStream.schema(_SCHEMA).options(**_OPTIONS, maxFileAge="36500d")
+    reader = file_stream(spark, files_per_batch).schema(_SCHEMA).options(**_OPTIONS)
     return _records(reader.csv(folder))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files. With ``files_per_batch``, a backlog is worked off in saved steps."""
+    # Files can be delivered with an old modification time, which must not hide them.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
     """Write the log into the new ``folder`` as exports of about ``rows_per_file`` records each.
 
@@ -88,13 +97,15 @@ def as_number(field: str) -> Column:
 def as_log(records: DataFrame) -> DataFrame:
     """Records of several exports in the shape of the log, with invalid ids as nulls.
 
-    ``row_id`` is a struct that sorts by file, then index. Its last field, a hash of the text,
-    keeps reruns stable when a file repeats an index.
+    ``row_id`` is a struct that sorts by ``file_id``, path and index. It ends with the record's
+    position, so it is unique even if files share a number or repeat an index. Stage the result
+    before it is used twice.
     """
     row_id = F.struct(
         "file_id",
+        "file",
         as_number("row_index").alias("row_index"),
-        F.xxhash64("match_element").alias("text_hash"),
+        F.monotonically_increasing_id().alias("position"),
     )
     return records.select(
         row_id.alias("row_id"),
@@ -104,6 +115,15 @@ def as_log(records: DataFrame) -> DataFrame:
     )
 
 
+def single_log(log: DataFrame) -> DataFrame:
+    """:func:`as_log` of one export with a plain ``row_id``: the index, or else the position.
+
+    The index is used if every record has a valid one of its own.
+    """
+    (is_sound,) = log.select(F.count_distinct("row_id.row_index") == F.count("*")).first()
+    return log.withColumn("row_id", F.col("row_id")["row_index" if is_sound else "position"])
+
+
 def _records(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     delivered_at = F.coalesce(

@@ -7,7 +7,6 @@ usual names, or the input itself, as a path or a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylog import schema
@@ -15,7 +14,6 @@ from rallylog.files import SharedPath
 from rallylog.scratch import scratch_folder, stage
 from rallylog.sources import exports
 from rallylog.sources.archive import unpack_archive
-from rallylog.sources.tables import Table
 
 Source = str | DataFrame
 
@@ -26,41 +24,32 @@ ARCHIVE_TABLE = "export_files.parquet"
 RULES_TABLE = "field_rules.parquet"
 USER_LOG_TABLE = "events.parquet"
 
-# Stored JSON compresses about tenfold, so this much of it keeps a core busy for half a second.
-_BYTES_WORTH_A_TASK = 1 << 20
-# By default Spark reads no less than 4 MB in a task, so up to here half of the cores get none.
-_THIN_BYTES_PER_CORE = 2 << 20
-
 
 def read_log(spark: SparkSession, source: Source) -> DataFrame:
     """The batch log, from a data folder, a ``.parquet`` path, a stored table, or CSV exports.
 
-    The ``row_id`` of a single export is its index; for a folder see :func:`exports.as_log`.
+    For the ``row_id`` of CSV records see :func:`exports.as_log` and :func:`exports.single_log`.
     """
     if isinstance(source, DataFrame):
         return source
     path = _locate(spark, source, LOG_TABLE)
     if str(path).endswith(".parquet"):
-        return _on_all_cores(spark.read.schema(schema.LOG).parquet(str(path)), path, "row_id")
-    if (stored := Table(spark, str(path))).exists():
-        return stored.read()
-    log = exports.as_log(exports.read_exports(spark, str(path)))
-    if path.is_file():
-        indexed = log.withColumn("row_id", F.col("row_id.row_index"))
-        log = indexed.repartition(spark.sparkContext.defaultParallelism, "row_id")
+        return spark.read.schema(schema.LOG).parquet(str(path))
+    if path.holds("*.parquet"):
+        return spark.read.parquet(str(path))
     # A CSV file can be neither split nor read by column, so it is read only once.
-    return stage(log)
+    log = stage(exports.as_log(exports.read_exports(spark, str(path))))
+    return exports.single_log(log) if path.is_file() else log
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The records of the live feed, as a batch."""
-    if isinstance(source, DataFrame):
-        return source
-    path = _locate(spark, source, FEED_TABLE)
-    return _on_all_cores(spark.read.schema(schema.FEED).parquet(str(path)), path, "record_id")
+    return _read(spark, source, FEED_TABLE, schema.FEED)
 
 
-def stream_feed(spark: SparkSession, source: Source) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, source: Source, files_per_batch: int | None = None
+) -> DataFrame:
     """The live feed as a stream of Parquet files, or any stream that has the feed's columns."""
     if isinstance(source, DataFrame):
         return source
@@ -68,8 +57,7 @@ def stream_feed(spark: SparkSession, source: Source) -> DataFrame:
     folder, separator, name = str(path).rpartition("/")
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     location = f"{folder}{separator}{{{name}}}" if path.is_file() else str(path)
-    reader = spark.readStream.schema(schema.FEED).option("maxFileAge", "36500d")
-    return _on_all_cores(reader.parquet(location), path, "record_id")
+    return exports.file_stream(spark, files_per_batch).schema(schema.FEED).parquet(location)
 
 
 def read_rules(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,11 +98,3 @@ def _read(spark: SparkSession, source: Source, table: str, columns: StructType)
 def _locate(spark: SparkSession, source: str, table: str) -> SharedPath:
     path = SharedPath(spark, source)
     return path / table if (path / table).exists() else path
-
-
-def _on_all_cores(rows: DataFrame, path: SharedPath, own_id: str) -> DataFrame:
-    """Deal out a lone file that has too few splits. Anything larger is parsed where it is read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if path.is_file() and _BYTES_WORTH_A_TASK < path.size() <= cores * _THIN_BYTES_PER_CORE:
-        return rows.repartition(cores, own_id)
-    return rows

@@ -1,78 +1,121 @@
-"""Stored tables with a key, where a change rewrites only the buckets that it touches."""
+"""Stored tables with a key, where an upsert writes only the rows that it changes.
+
+Each write adds a Parquet folder, sorted by key, and then publishes a short list of the current
+folders. Reading takes the latest version of each key. A folder is merged with all newer ones once
+those are four times its size, so the list, and the number of times that a row is rewritten, grow
+only with the logarithm of the table. A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import and_, or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
+
+from rallylog.files import SharedPath
+from rallylog.operators.sequences import Sequences
+from rallylog.operators.versions import keep_latest
 
-from rallylog.sources.tables import Table
+_VERSION, _REMOVED = "_version", "_removed"
+_MERGE_FACTOR = 4
+_KEY_RANGES = 32
 
-_BUCKET = "bucket"
 
-# Matches played around the same time have nearby ids, so ranges of ids share a bucket and a batch
-# of live changes touches few of them. A very long match is further striped by message id, so new
-# messages rewrite its tail only. These numbers are part of the stored layout.
-_MATCH_RANGE_BITS, _MATCH_BUCKETS = 8, 4096
-_MESSAGE_RANGE_BITS, _STRIPES = 16, 256
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    batch_id: int | None = None
+    # The bytes in each current folder, oldest first.
+    parts: dict[str, int] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table with one row per ``key``, partitioned by ``bucket``.
+    """A table with one row per ``key``, whose columns are never null.
 
-    ``bucket`` is an integer expression of the key with a bounded number of values. The frames
-    passed to the methods are evaluated more than once, so stage them first.
+    The frames passed to the methods are evaluated more than once, so stage them first.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        bucket: Column,
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
     ):
         self.key = list(key)
-        self._bucket = bucket.cast("int")
-        self._table = Table(spark, path, _BUCKET, schema)
+        self._spark, self._root = spark, SharedPath(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._made: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table that a job has stored at ``path``."""
+        layout = json.loads(_commit_file(SharedPath(spark, path), 1).read_text())["layout"]
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["key"])
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return _commit_file(self._root, 1).exists()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_BUCKET)
+        return self._current_rows(lambda versions: versions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``wanted`` in all of its columns."""
-        return self.near(wanted).join(wanted, wanted.columns, "left_semi")
-
-    def near(self, wanted: DataFrame) -> DataFrame:
-        """All rows of the buckets in which the keys of ``wanted`` fall."""
-        return self._read(self._buckets_of(wanted))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._table.replace(rows.withColumn(_BUCKET, self._bucket))
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows whose keys are known to be new; nothing stored is rewritten."""
-        self._table.append(rows.withColumn(_BUCKET, self._bucket), batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows`` in place of the stored rows with the same keys."""
-        self.replace_matching(rows.select(self.key), rows, batch_id)
-
-    def replace_matching(
-        self, outdated: DataFrame, rows: DataFrame, batch_id: int | None = None
+        """The stored rows with the key of a row of ``wanted``."""
+        keys = wanted.select(self.key).distinct()
+        return self._current_rows(
+            lambda versions: versions.where(in_key_ranges(keys)).join(keys, self.key, "left_semi")
+        )
+
+    def since(self, starts: DataFrame) -> DataFrame:
+        """The ends of some sequences, such as matches, in a table with a key of two columns.
+
+        ``starts`` has a row per sequence. Its second key column, if it has that, says from where.
+        """
+        sequence, place = self.key
+        if place not in starts.columns:
+            starts = starts.withColumn(place, F.lit(None))
+        starts = starts.select(sequence, F.coalesce(place, F.lit(-(2**63))).alias(place))
+
+        def ends(versions: DataFrame) -> DataFrame:
+            near = versions.where(in_key_ranges(starts, open_ended=place))
+            joined = Sequences.of(near, sequence, [place]).join(starts.toDF(sequence, "_start"))
+            return joined.rows().where(F.col(place) >= F.col("_start"))
+
+        return self._current_rows(ends)
+
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, outdated: DataFrame | None = None
     ) -> None:
-        """Exchange what ``lookup(outdated)`` returns for ``rows``, which must match it too."""
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(outdated, outdated.columns, "left_anti"))
-
-        self.rewrite(outdated, exchange, batch_id)
+        """Store ``rows`` under their keys, and remove the other keys of ``outdated``.
+
+        A micro-batch that the table holds already is skipped, so a replay after a stop is harmless.
+        """
+        current = self._current()
+        if batch_id is None:
+            batch_id = current.batch_id
+        elif current.batch_id is not None and batch_id <= current.batch_id:
+            if batch_id < current.batch_id:
+                raise ValueError(f"{self._root} is ahead of the stream; was its progress lost?")
+            return
+        changes = rows.select(self._schema.names).withColumn(_REMOVED, F.lit(False))
+        if outdated is not None and current.parts:
+            gone = outdated.select(self.key).join(rows, self.key, "left_anti")
+            changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), True)
+        version = current.version + 1
+        added = self._write(changes.withColumn(_VERSION, F.lit(version)))
+        parts = self._merged(current.parts | added)
+        layout = {"schema": self._schema.jsonValue(), "key": self.key}
+        content = {"layout": layout, "commit": asdict(_Commit(version, batch_id, parts))}
+        _commit_file(self._root, version).publish_text(json.dumps(content))
+        if len(parts) <= len(current.parts):
+            # What an earlier merge of this run replaced has had time to lose its readers.
+            for name in self._made - parts.keys() - current.parts.keys():
+                (self._root / name).remove()
+                self._made.remove(name)
 
     def merge(
         self,
@@ -80,51 +123,71 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Add ``changes`` to the stored rows and let ``combine`` reduce them to one per key."""
-        self.rewrite(changes, lambda stored: combine(stored.unionByName(changes)), batch_id)
-
-    def rewrite(
-        self,
-        changes: DataFrame,
-        revise: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Pass the rows of the buckets that ``changes`` touches through ``revise``."""
-        buckets = self._buckets_of(changes)
-        revised = revise(self._read(buckets)).withColumn(_BUCKET, self._bucket)
-        self._table.replace_partitions(revised, buckets, batch_id)
-
-    def _read(self, buckets: set[str]) -> DataFrame:
-        return self._table.read(buckets.__contains__).drop(_BUCKET)
-
-    def _buckets_of(self, rows: DataFrame) -> set[str]:
-        """The stored buckets that can hold a key of ``rows``."""
-        stored = self._table.partitions()
-        return stored and self._among(stored, rows)
-
-    def _among(self, stored: set[str], rows: DataFrame) -> set[str]:
-        wanted = _distinct(rows, self._bucket)
-        return {bucket for bucket in stored if int(bucket) in wanted}
-
-
-class MatchTable(KeyedTable):
-    """A keyed table whose key starts with ``match_id``. Whole matches can be looked up too."""
+        """Let ``combine`` reduce ``changes`` and the stored rows with their keys to one per key."""
+        self.upsert(combine(self.lookup(changes).unionByName(changes)), batch_id)
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove. Ask while no job is writing."""
+        names = {name for name in self._root.names() if name.startswith("changes-")}
+        return sorted(f"{self._root}/{name}" for name in names - self._current().parts.keys())
+
+    def _current_rows(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = list(self._current().parts)
+        versions = choose(self._versions(parts)) if parts else self._versions([]).limit(0)
+        latest = keep_latest(versions, self.key, [_VERSION]) if len(parts) > 1 else versions
+        return latest.where(~F.col(_REMOVED)).select(self._schema.names)
+
+    def _versions(self, parts: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(_REMOVED, "boolean").add(_VERSION, "integer")
+        return self._spark.read.schema(schema).parquet(*[f"{self._root}/{name}" for name in parts])
+
+    def _write(self, versions: DataFrame) -> dict[str, int]:
+        folder = self._root / f"changes-{uuid4().hex}"
+        arranged = versions.repartitionByRange(*self.key).sortWithinPartitions(self.key)
+        arranged.write.parquet(str(folder))
+        self._made.add(folder.name)
+        return {folder.name: folder.size()}
+
+    def _merged(self, parts: dict[str, int]) -> dict[str, int]:
+        names, sizes = list(parts), list(parts.values())
+        for first, size in enumerate(sizes[:-1]):
+            if _MERGE_FACTOR * size <= sum(sizes[first + 1 :]):
+                latest = keep_latest(self._versions(names[first:]), self.key, [_VERSION])
+                merged = self._write(latest if first else latest.where(~F.col(_REMOVED)))
+                return {name: parts[name] for name in names[:first]} | merged
+        return parts
+
+    def _current(self) -> _Commit:
+        """The latest commit, found by bisection so that a long history costs little."""
+
+        def missing(version: int) -> bool:
+            return not _commit_file(self._root, version).exists()
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        if version == 0:
+            return _Commit()
+        return _Commit(**json.loads(_commit_file(self._root, version).read_text())["commit"])
+
+
+def in_key_ranges(keys: DataFrame, open_ended: str | None = None) -> Column:
+    """A filter that all ``keys`` pass and that lets a scan of sorted Parquet skip most else.
+
+    It is a few dozen ranges of the integer columns. Keys are grouped by their orders of magnitude,
+    which keeps today's matches apart from a standing id, and a long match's end from its start.
+    """
+    names = [column.name for column in keys.schema if isinstance(column.dataType, IntegralType)]
+    magnitudes = F.hash(*[F.length(F.bin(name)) for name in names])
+    bounds = [F.array(F.min(name), F.max(name)) for name in names]
+    boxes = keys.groupBy(F.pmod(magnitudes, F.lit(_KEY_RANGES))).agg(*bounds).collect()
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
-    ):
-        match_range = F.shiftright("match_id", _MATCH_RANGE_BITS)
-        self._match_bucket = F.pmod(F.xxhash64(match_range), F.lit(_MATCH_BUCKETS))
-        stripe = F.pmod(F.shiftright("message_id", _MESSAGE_RANGE_BITS), F.lit(_STRIPES))
-        bucket = self._match_bucket * _STRIPES + (stripe if "message_id" in key else 0)
-        super().__init__(spark, path, schema, key, bucket)
+    def within(name: str, ends: list[int]) -> Column:
+        return F.col(name) >= ends[0] if name == open_ended else F.col(name).between(*ends)
 
-    def _among(self, stored: set[str], rows: DataFrame) -> set[str]:
-        if "message_id" in rows.columns:
-            return super()._among(stored, rows)
-        wanted = _distinct(rows, self._match_bucket)
-        return {bucket for bucket in stored if int(bucket) // _STRIPES in wanted}
+    return reduce(or_, [reduce(and_, map(within, names, box[1:])) for box in boxes], F.lit(False))
 
 
-def _distinct(rows: DataFrame, bucket: Column) -> set[int]:
-    return {value for (value,) in rows.select(bucket).distinct().collect()}
+def _commit_file(root: SharedPath, version: int) -> SharedPath:
+    return root / f"_commits/{version:010d}.json"

@@ -1,167 +1,72 @@
-"""Parquet tables that change atomically.
+"""Stored tables as plain Parquet folders, which any tool can read.
 
-Plain Parquet cannot be updated while it is read, and a job that stops in the middle of an
-overwrite leaves half a table. Here every write goes to new folders and then publishes a small
-file that lists the folders making up the table::
-
-    <table>/<partition column>=<value>/commit=<id>/part-....parquet
-    <table>/_commits/0000000003.json
-
-Readers see the table as it was before a write or after it. Nothing is ever deleted:
-:meth:`Table.superseded` tells a retention job what it may remove. A table has one writer at a time.
+New rows are written to a hidden draft and then renamed into place, so a job that stops never leaves
+half a table or half a day. The library does not delete what an earlier run stored: whatever is
+replaced is kept in the folder ``_replaced`` beside the table, for a retention job to clear.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rallylog.files import SharedPath
+from rallylog.files import SharedPath, TemporaryFolder
 from rallylog.operators.projections import quoted
 
-_COMMIT = "commit"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    folders: Collection[str] = ()
-    batch_id: int | None = None
-
-
-class Table:
-    """The table in the folder ``path``. Give ``schema`` to read it as empty before its first write.
-
-    The writing methods take the id of a streaming micro-batch. A batch that the table holds
-    already is skipped, which makes a replay after a stop harmless.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        schema: StructType | str | None = None,
-    ):
-        self.spark = spark
-        self._root = SharedPath(spark, path)
-        self._partition_by = partition_by
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def exists(self) -> bool:
-        return self._commit_file(1).exists()
-
-    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
-        """The current rows, or those of the partitions whose value, as text, passes the test."""
-        commit = self._current()
-        if commit.schema is None and self._schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._root}")
-        schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
-        folders = [name for name in commit.folders if not partitions or partitions(_value(name))]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", str(self._root))
-        stored = reader.parquet(*[f"{self._root}/{name}" for name in folders])
-        return stored.select(*map(quoted, schema.names))
-
-    def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, None, keep=lambda value, written: False)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
-        return self._write(rows, batch_id, keep=lambda value, written: True)
-
-    def replace_partitions(
-        self, rows: DataFrame, also: Collection[str] = (), batch_id: int | None = None
-    ) -> Table:
-        """Replace the partitions in which ``rows`` fall, and those in ``also`` even by nothing."""
-        return self._write(
-            rows, batch_id, keep=lambda value, written: value not in written and value not in also
-        )
-
-    def compact(self) -> Table:
-        """Rewrite the same rows into few files, after many small appends."""
-        rows = self.read()
-        return self.replace(rows if self._partition_by else rows.hint("rebalance"))
-
-    def partitions(self) -> set[str]:
-        """The values, as text, of the partitions that hold rows."""
-        return {_value(name) for name in self._current().folders}
-
-    def superseded(self) -> list[str]:
-        """The folders left by earlier versions and failed writes. Ask while no job is writing."""
-        folders = []
-        for name in self._root.names():
-            if name.startswith(f"{_COMMIT}="):
-                folders.append(name)
-            elif "=" in name:
-                folders += [f"{name}/{commit}" for commit in (self._root / name).names()]
-        unused = set(folders) - set(self._current().folders)
-        return sorted(f"{self._root}/{name}" for name in unused)
-
-    def _write(
-        self, rows: DataFrame, batch_id: int | None, keep: Callable[[str, set[str]], bool]
-    ) -> Table:
-        current = self._current()
-        layout = f"{self._partition_by or _COMMIT}="
-        if not all(name.startswith(layout) for name in current.folders):
-            raise ValueError(f"{self._root} is not partitioned by {self._partition_by}")
-        if batch_id is not None and current.batch_id is not None:
-            if batch_id == current.batch_id:
-                return self
-            if batch_id < current.batch_id:
-                raise ValueError(f"{self._root} is ahead of the stream; was its progress lost?")
-        new = self._write_files(rows)
-        written = {_value(name) for name in new}
-        commit = _Commit(
-            version=current.version + 1,
-            schema=rows.schema.toNullable().jsonValue(),
-            folders=[name for name in current.folders if keep(_value(name), written)] + new,
-            batch_id=current.batch_id if batch_id is None else batch_id,
-        )
-        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
-        return self
-
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to folders that no reader knows yet, and return those."""
-        commit_id = f"c{uuid4().hex}"
-        folder = f"{_COMMIT}={commit_id}"
-        if self._partition_by is None:
-            rows.write.parquet(f"{self._root}/{folder}")
-            return [folder]
+REPLACED = "_replaced"
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the table at ``path``, and return them as read from there."""
+    table = SharedPath(rows.sparkSession, path)
+    with _drafts(table) as drafts:
+        rows.write.parquet(str(drafts / "rows"))
+        _exchange(table, drafts / "rows", _shelf(table))
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace, one by one, the partitions in which ``rows`` fall, and return the whole table."""
+    table = SharedPath(rows.sparkSession, path)
+    with _drafts(table) as drafts:
+        draft, shelf = drafts / "rows", _shelf(table)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", self._partition_by).withColumn(_COMMIT, F.lit(commit_id))
-        writer = arranged.write.partitionBy(self._partition_by, _COMMIT).mode("append")
-        writer.parquet(str(self._root))
-        return [f"{partition}/{folder}" for partition in self._root.folders_with(folder)]
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(str(draft))
+        for name in draft.names():
+            if name.startswith(f"{column}="):
+                _exchange(table / name, draft / name, shelf / name)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch as a folder of its own. One that is replayed after a stop is skipped."""
+    table = SharedPath(rows.sparkSession, path)
+    if (table / f"batch={batch_id + 1}").exists():
+        raise ValueError(f"{table} is ahead of the stream; was its progress lost?")
+    if not (folder := table / f"batch={batch_id}").exists():
+        with _drafts(table) as drafts:
+            rows.write.parquet(str(drafts / "rows"))
+            folder.publish_folder(drafts / "rows")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns ``schema`` of a table, which is empty before its first write."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    paths = [str(path)] if SharedPath(spark, path).exists() else []
+    return spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
-    def _current(self) -> _Commit:
-        """The latest commit, found by bisection so that a long history costs little."""
 
-        def missing(version: int) -> bool:
-            return not self._commit_file(version).exists()
+def _drafts(table: SharedPath) -> TemporaryFolder:
+    return TemporaryFolder(table.spark, str(table.parent), prefix="_draft")
 
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-        if version == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def _commit_file(self, version: int) -> SharedPath:
-        return self._root / f"_commits/{version:010d}.json"
+def _shelf(table: SharedPath) -> SharedPath:
+    return table.parent / f"{REPLACED}/{table.name}-{uuid4().hex}"
 
 
-def _value(folder: str) -> str:
-    """The partition value in a folder's name; empty if the table has no partitions."""
-    return folder.rpartition("/")[0].partition("=")[2]
+def _exchange(folder: SharedPath, draft: SharedPath, shelf: SharedPath) -> None:
+    if folder.exists():
+        folder.move_to(shelf)
+    folder.publish_folder(draft)

@@ -14,25 +14,40 @@ from rallylog.streaming.runner import append_to_files
 
 
 def stream_land_raw(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land every delivered record unaltered in ``lake``, one folder per UTC day of arrival."""
-    dated = stream_feed(spark, source).withColumn("arrival_date", utc_date("arrived_at"))
+    feed = stream_feed(spark, source, files_per_batch)
+    dated = feed.withColumn("arrival_date", utc_date("arrived_at"))
     return append_to_files(dated, output_folder(spark, output), "lake", every, "arrival_date")
 
 
 def stream_flat_events(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flatten live documents into the columns of ``flat_events`` as they come in."""
-    records = stream_feed(spark, source).select("record_id", *MESSAGE_KEY, "match_element")
+    feed = stream_feed(spark, source, files_per_batch)
+    records = feed.select("record_id", *MESSAGE_KEY, "match_element")
     flat = flatten_documents(records)
     return append_to_files(flat, output_folder(spark, output), "flat_events", every)
 
 
 def stream_set_score_repair(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store each live record's reported and recounted set score in ``set_scores``."""
-    scores = compare_set_scores(stream_feed(spark, source), "record_id", *MESSAGE_KEY)
+    feed = stream_feed(spark, source, files_per_batch)
+    scores = compare_set_scores(feed, "record_id", *MESSAGE_KEY)
     return append_to_files(scores, output_folder(spark, output), "set_scores", every)

@@ -1,23 +1,29 @@
-"""Watching the feed itself: its delay per shard, and its breaks per match."""
+"""Watching the feed itself: its delay per shard, and its breaks per match.
+
+Each batch is merged into the stored table, so no record is too late and nothing stays in memory.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rallylog.functions.times import utc_date
 from rallylog.plans.events import field, with_documents
-from rallylog.scratch import output_folder
+from rallylog.schema import FEED_ORDER
+from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, stream_feed
-from rallylog.sources.keyed import KeyedTable, MatchTable
-from rallylog.streaming.runner import for_each_batch, forget_after, without_redeliveries
+from rallylog.sources.keyed import KeyedTable
+from rallylog.streaming.runner import for_each_batch, for_each_new_batch
 
-LATENCY_WINDOW = "5 minutes"
+LATENCY_WINDOW_SECONDS = 300
 LATE_AFTER_MS = 60_000
 SESSION_GAP_SECONDS = 300
 
-_SESSIONS = """match_id bigint, first_arrived_at timestamp, last_arrived_at timestamp,
-    deliveries bigint, last_message_id bigint"""
+_GAP_MICROS = SESSION_GAP_SECONDS * 1_000_000
+_LATENCY = """start_micros bigint, shard string, window_start timestamp, records bigint,
+    unreadable bigint, late bigint, mean_delay_ms double, max_delay_ms double, timed bigint"""
+_SESSIONS = """match_id bigint, end_micros bigint, first_arrived_at timestamp,
+    last_arrived_at timestamp, deliveries bigint, last_message_id bigint"""
 
 
 def stream_feed_latency(
@@ -25,38 +31,41 @@ def stream_feed_latency(
     source: Source,
     output: str | None = None,
     every: str | None = None,
-    horizon: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep volume, unreadable records and delay per shard and five minutes in ``latency``.
 
     A record's delay runs from its event time to its arrival, and is negative if a clock is ahead.
     """
-    parsed = with_documents(stream_feed(spark, source), "event_time")
+    parsed = with_documents(stream_feed(spark, source, files_per_batch), "event_time")
     delay_ms = (F.unix_micros("arrived_at") - F.unix_micros(field("event_time"))) / 1000
     measured = parsed.select(
-        "record_id",
-        "arrived_at",
+        *FEED_ORDER,
+        _slot_start(LATENCY_WINDOW_SECONDS * 1_000_000).alias("start_micros"),
         "shard",
-        F.col("match_element").isNull().alias("unreadable"),
-        delay_ms.alias("delay_ms"),
-    )
-    measures = {
-        "records": F.count("*"),
-        "unreadable": F.count_if("unreadable"),
-        "late": F.count_if(F.col("delay_ms") > LATE_AFTER_MS),
-        "mean_delay_ms": F.avg("delay_ms"),
-        "max_delay_ms": F.max("delay_ms"),
-    }
-    windows = (
-        without_redeliveries(measured, every, horizon)
-        .groupBy("shard", F.window("arrived_at", LATENCY_WINDOW))
-        .agg(*[column.alias(name) for name, column in measures.items()])
-        .select("shard", F.col("window.start").alias("window_start"), *measures)
+        F.lit(1).alias("records"),
+        F.col("match_element").isNull().cast("int").alias("unreadable"),
+        (delay_ms > LATE_AFTER_MS).eqNullSafe(True).cast("int").alias("late"),
+        delay_ms.alias("mean_delay_ms"),
+        delay_ms.alias("max_delay_ms"),
+        delay_ms.isNotNull().cast("int").alias("timed"),
     )
-    folder, day = output_folder(spark, output), F.unix_date(utc_date("window_start"))
-    latency = KeyedTable(spark, f"{folder}/latency", windows.schema, ["shard", "window_start"], day)
-    for_each_batch(windows, latency.upsert, folder, every)
-    return latency.read()
+    folder = output_folder(spark, output)
+    latency = KeyedTable(spark, f"{folder}/latency", _LATENCY, ["start_micros", "shard"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parts = latency.lookup(batch).unionByName(batch, allowMissingColumns=True)
+        total_delay = F.sum(F.col("mean_delay_ms") * F.col("timed"))
+        windows = parts.groupBy(latency.key).agg(
+            F.timestamp_micros("start_micros").alias("window_start"),
+            *[F.sum(name).alias(name) for name in ("records", "unreadable", "late", "timed")],
+            F.try_divide(total_delay, F.sum("timed")).alias("mean_delay_ms"),
+            F.max("max_delay_ms").alias("max_delay_ms"),
+        )
+        latency.upsert(windows, batch_id)
+
+    for_each_new_batch(measured, apply, folder, every)
+    return latency.read().drop("start_micros", "timed")
 
 
 def stream_feed_sessions(
@@ -64,50 +73,56 @@ def stream_feed_sessions(
     source: Source,
     output: str | None = None,
     every: str | None = None,
-    horizon: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each match's stretches of activity in ``sessions``; over five quiet minutes end one.
 
     Spark's session windows show a session only once it has closed, and hold a whole match in one
-    task. So the stream counts fixed slots as long as the gap instead. No slot can hold a break,
-    and a match has at most 288 of them a day, from which its sessions are pieced together.
+    task. So a batch is first counted in fixed slots as long as the gap. No slot can hold a break,
+    and a match has at most 288 a day. These are joined up with the stored sessions within reach.
     """
-    records = forget_after(stream_feed(spark, source), every, horizon).dropna(subset="match_id")
-    activity = records.groupBy(
-        "match_id", F.window("arrived_at", f"{SESSION_GAP_SECONDS} seconds")
-    ).agg(
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.max("arrived_at").alias("last_arrived_at"),
-        F.count("*").alias("deliveries"),
-        F.max("message_id").alias("last_message_id"),
+    records = stream_feed(spark, source, files_per_batch).dropna(subset="match_id")
+    moments = records.select(
+        "match_id",
+        _slot_start(_GAP_MICROS).alias("slot"),
+        F.col("arrived_at").alias("first_arrived_at"),
+        F.col("arrived_at").alias("last_arrived_at"),
+        F.lit(1).alias("deliveries"),
+        F.col("message_id").alias("last_message_id"),
     )
-    activity = activity.withColumn("slot", F.col("window.start")).drop("window")
     folder = output_folder(spark, output)
-    slots = MatchTable(spark, f"{folder}/slots", activity.schema, ["match_id", "slot"])
-    sessions = MatchTable(spark, f"{folder}/sessions", _SESSIONS, ["match_id", "first_arrived_at"])
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        slots.upsert(changed, batch_id)
-        touched = changed.select("match_id").distinct()
-        sessions.replace_matching(touched, _join_slots(slots.lookup(touched)), batch_id)
-
-    for_each_batch(activity, apply, folder, every)
-    return sessions.read()
-
-
-def _join_slots(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("match_id").orderBy("slot")
-    last_heard = F.lag("last_arrived_at").over(in_order)
-    quiet = F.unix_micros("first_arrived_at") - F.unix_micros(last_heard)
-    return (
-        slots.withColumn("after_break", quiet > SESSION_GAP_SECONDS * 1_000_000)
-        .withColumn("session", F.count_if("after_break").over(in_order))
-        .groupBy("match_id", "session")
-        .agg(
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            F.max("last_arrived_at").alias("last_arrived_at"),
-            F.sum("deliveries").alias("deliveries"),
-            F.max("last_message_id").alias("last_message_id"),
-        )
-        .drop("session")
+    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, ["match_id", "end_micros"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        slots = stage(_stretches(batch, "slot"))
+        reach = F.unix_micros(F.min("first_arrived_at")) - _GAP_MICROS
+        touched = sessions.since(slots.groupBy("match_id").agg(reach.alias("end_micros")))
+        sessions.upsert(_joined_up(touched.unionByName(slots)), batch_id, outdated=touched)
+
+    for_each_batch(moments, apply, folder, every)
+    return sessions.read().drop("end_micros")
+
+
+def _slot_start(micros: int) -> Column:
+    arrival = F.unix_micros("arrived_at")
+    return arrival - F.pmod(arrival, F.lit(micros))
+
+
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("match_id").orderBy("first_arrived_at")
+    last_heard = F.max("end_micros").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    quiet = F.unix_micros("first_arrived_at") - last_heard
+    marked = stretches.withColumn("after_break", quiet > _GAP_MICROS)
+    numbered = marked.withColumn("session", F.count_if("after_break").over(in_order))
+    return _stretches(numbered, "session")
+
+
+def _stretches(parts: DataFrame, by: str) -> DataFrame:
+    whole = parts.groupBy("match_id", by).agg(
+        F.unix_micros(F.max("last_arrived_at")).alias("end_micros"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+        F.sum("deliveries").alias("deliveries"),
+        F.max("last_message_id").alias("last_message_id"),
     )
+    return whole.drop(by)

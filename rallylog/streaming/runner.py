@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rallylog.schema import FEED_ORDER
 from rallylog.scratch import scratch_scope, stage
+from rallylog.sources.keyed import KeyedTable
 
-# How long a job that keeps running holds on to its state, unless it is told otherwise.
-DEFAULT_HORIZON = "3 days"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -38,40 +36,41 @@ def for_each_batch(
     folder: str,
     every: str | None = None,
 ) -> None:
-    """Call ``apply`` with the new or changed rows of each micro-batch, and the batch's id.
+    """Call ``apply`` with the rows of each micro-batch, and the batch's id.
 
     After a stop the last batch may come again with the same id and rows. Each batch is staged
-    first: ``apply`` can then use it many times without rerunning the stream's stateful operators,
-    and gets adaptive execution, which a stateful stream turns off in its own session.
+    first: ``apply`` can then use it many times without reading and parsing it again.
     """
 
     def apply_staged(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             apply(stage(batch, stream.sparkSession), batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
+    writer = stream.writeStream.foreachBatch(apply_staged)
     _run(stream.sparkSession, writer, folder, every)
 
 
-def without_redeliveries(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
-    """Each feed record once. See :func:`forget_after` for how long records are remembered."""
-    # A stream's ``dropDuplicates`` does not pre-aggregate. Salted with the task that read them, the
-    # copies of a record that is redelivered without end are thinned out in many places first.
-    salted = forget_after(records, every, horizon).withColumn("_salt", F.spark_partition_id())
-    thinned = salted.dropDuplicates([*FEED_ORDER, "_salt"]).drop("_salt")
-    return thinned.dropDuplicates(list(FEED_ORDER))
-
-
-def forget_after(records: DataFrame, every: str | None, horizon: str | None) -> DataFrame:
-    """Let state expire once the stream's clock, ``arrived_at``, is ``horizon`` past it.
+def for_each_new_batch(
+    records: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None
+) -> None:
+    """:func:`for_each_batch` with each feed record once, whenever it is delivered again.
 
-    A source that delivers in arrival order loses nothing by this, however late an event is, so a
-    job that keeps running always has a horizon. One that only catches up may be replaying files in
-    any order, and forgets nothing unless it is given one.
+    The table ``seen`` has two numbers for every record. It is sorted by time of arrival, so a batch
+    reads only the stretch that it covers itself.
     """
-    if every is None and horizon is None:
-        return records
-    return records.withWatermark("arrived_at", horizon or DEFAULT_HORIZON)
+    key = ["arrival_micros", "record_id"]
+    columns = "arrival_micros bigint, record_id bigint"
+    seen = KeyedTable(records.sparkSession, f"{folder}/seen", columns, key)
+
+    def apply_new(batch: DataFrame, batch_id: int) -> None:
+        known = seen.lookup(batch).select("record_id")
+        new = stage(batch.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti"))
+        apply(new.drop("arrival_micros"), batch_id)
+        # Stored last, so that a batch which is replayed has the same new records.
+        seen.upsert(new, batch_id)
+
+    timed = records.withColumn("arrival_micros", F.unix_micros("arrived_at"))
+    for_each_batch(timed, apply_new, folder, every)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:

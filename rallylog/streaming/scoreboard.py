@@ -21,7 +21,7 @@ from rallylog.schema import (
 )
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, read_log, stream_feed
-from rallylog.sources.keyed import MatchTable
+from rallylog.sources.keyed import KeyedTable, in_key_ranges
 from rallylog.streaming.runner import for_each_batch
 
 _SCOREBOARD = """match_id bigint, message_id bigint, player_a string, player_b string,
@@ -35,6 +35,7 @@ def stream_live_scoreboard(
     output: str | None = None,
     every: str | None = None,
     log: Source | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each live match's players and current, recounted score in ``scoreboard``.
 
@@ -42,34 +43,42 @@ def stream_live_scoreboard(
     began before the feed did get their players from the batch log.
     """
     has_score = is_type(POINT_SCORED) & F.col("score").isNotNull()
-    events = messages(stream_feed(spark, source), "score", "next_server", "state", *PLAYER_NAMES)
-    latest = (
-        events.where(has_score | is_arrival())
-        .groupBy("match_id")
-        .agg(
-            F.max(stamped(has_score, *FEED_ORDER, "score", "next_server")).alias("point"),
-            F.max(stamped(is_arrival(), *FEED_ORDER, *PLAYER_NAMES)).alias("live_players"),
-        )
+    feed = stream_feed(spark, source, files_per_batch)
+    events = messages(feed, "score", "next_server", "state", *PLAYER_NAMES)
+    news = events.where(has_score | is_arrival()).select(
+        "match_id",
+        stamped(has_score, *FEED_ORDER, "score", "next_server").alias("point"),
+        stamped(is_arrival(), *FEED_ORDER, *PLAYER_NAMES).alias("live_players"),
     )
     logged = read_log(spark, source if log is None else log).where(has_ids())
     logged_players = stage(
         arrivals(logged, *PLAYER_NAMES)
         .groupBy("match_id")
         .agg(F.max(F.struct("message_id", "row_id", *PLAYER_NAMES)).alias("logged_players"))
+        .orderBy("match_id")
     )
     folder = output_folder(spark, output)
-    scoreboard = MatchTable(spark, f"{folder}/scoreboard", _SCOREBOARD, ["match_id"])
+    scoreboard = KeyedTable(spark, f"{folder}/scoreboard", _SCOREBOARD, ["match_id"])
+    latest = KeyedTable(spark, f"{folder}/latest", news.schema, ["match_id"])
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        scored = changed.dropna(subset="point").join(logged_players, "match_id", "left")
-        scoreboard.upsert(_scoreboard_rows(scored), batch_id)
-
-    for_each_batch(latest, apply, folder, every)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        greatest = [F.max(name).alias(name) for name in ("point", "live_players")]
+        changed = stage(latest.lookup(batch).unionByName(batch).groupBy("match_id").agg(*greatest))
+        scored = changed.dropna(subset="point")
+        players = logged_players.where(in_key_ranges(scored.select("match_id")))
+        scoreboard.upsert(_scoreboard_rows(scored.join(players, "match_id", "left")), batch_id)
+        latest.upsert(changed, batch_id)
+
+    for_each_batch(news, apply, folder, every)
     return scoreboard.read()
 
 
 def stream_match_totals(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each match's events, aces, faults, lets and points in ``totals``.
 
@@ -85,24 +94,25 @@ def stream_match_totals(
         "points_a": is_point_for(TEAM_A),
         "points_b": is_point_for(TEAM_B),
     }
-    versions = messages(stream_feed(spark, source), "point_type", "scored_by").select(
+    feed = stream_feed(spark, source, files_per_batch)
+    versions = messages(feed, "point_type", "scored_by").select(
         *MESSAGE_KEY,
         *FEED_ORDER,
         *[flag(condition).cast("bigint").alias(name) for name, condition in counted.items()],
     )
     folder = output_folder(spark, output)
-    shares = MatchTable(spark, f"{folder}/shares", versions.schema, MESSAGE_KEY)
+    shares = KeyedTable(spark, f"{folder}/shares", versions.schema, MESSAGE_KEY)
     totals_schema = versions.select("match_id", *counted).schema
-    totals = MatchTable(spark, f"{folder}/totals", totals_schema, ["match_id"])
+    totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["match_id"])
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("match_id").agg(*[F.sum(name).alias(name) for name in counted])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        old = shares.lookup(batch.select(*MESSAGE_KEY).distinct())
+        old = shares.lookup(batch)
         new = stage(keep_latest(batch.unionByName(old), MESSAGE_KEY, FEED_ORDER))
         withdrawn = old.withColumns({name: -F.col(name) for name in counted})
-        totals.merge(add_up(new.unionByName(withdrawn)), add_up, batch_id)
+        totals.merge(stage(add_up(new.unionByName(withdrawn))), add_up, batch_id)
         # Stored last, so that a batch which is replayed finds the same difference.
         shares.upsert(new, batch_id)
 

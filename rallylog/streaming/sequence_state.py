@@ -17,13 +17,13 @@ from rallylog.plans.events import messages
 from rallylog.schema import FEED_ORDER, MESSAGE_KEY, OUTCOME_TYPES
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, stream_feed
-from rallylog.sources.keyed import MatchTable
-from rallylog.sources.tables import Table
-from rallylog.streaming.runner import for_each_batch
+from rallylog.sources.keyed import KeyedTable
+from rallylog.sources.tables import append_batch, read_table
+from rallylog.streaming.runner import for_each_new_batch
 
 _STATES = """match_id bigint, state struct<
     taken:bigint, dropped:bigint, aces:bigint, last:struct<message_id:bigint,event_type:string>,
-    decided_by:string, reached:struct<arrived_at:timestamp,record_id:bigint>>"""
+    decided_by:string>"""
 _NUMBERED = """match_id bigint, message_id bigint, ordinal bigint, event_type string,
     previous_type string, serve_number int, TotalMatchAces bigint, dropped_before bigint"""
 
@@ -35,24 +35,22 @@ def stream_sequence_state(
 
     Rows are never revised. A record whose message id is not above all earlier ones of its match
     (late, resent or corrected) is dropped, and counted in ``dropped_before`` of the rows after it.
-    A redelivery is not counted: it lies at or before the place in the feed that its match has
-    reached, so no single record has to be remembered.
+    A redelivery is not counted.
     """
     folder = output_folder(spark, output)
-    numbered = Table(spark, f"{folder}/numbered", schema=_NUMBERED)
-    states = MatchTable(spark, f"{folder}/states", _STATES, ["match_id"])
+    numbered = f"{folder}/numbered"
+    states = KeyedTable(spark, f"{folder}/states", _STATES, ["match_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = states.lookup(batch.select("match_id").distinct())
-        records = stage(_advance(batch, known))
-        numbered.append(_numbered_rows(records), batch_id)
+        records = stage(_advance(batch, states.lookup(batch)))
+        append_batch(_numbered_rows(records), numbered, batch_id)
         # Stored last, so that a batch which is replayed starts from the same state.
         final_state = F.max_by("state", F.struct(*FEED_ORDER)).alias("state")
         states.upsert(records.groupBy("match_id").agg(final_state), batch_id)
 
     events = messages(stream_feed(spark, source).drop("shard"), "point_type")
-    for_each_batch(events, apply, folder, every)
-    return numbered.read()
+    for_each_new_batch(events, apply, folder, every)
+    return read_table(spark, numbered, _NUMBERED)
 
 
 def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
@@ -60,17 +58,14 @@ def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
     carried, is_taken = F.col("state"), F.col("is_taken")
     highest = F.greatest("highest_in_batch", carried["last"]["message_id"])
     as_last, as_decider = stamped(is_taken, "event_type"), F.when(is_taken, deciding_type())
-    place = F.struct(*FEED_ORDER)
-    is_new = carried.isNull() | (place > carried["reached"])
     records = (
         Sequences.of(batch, "match_id", FEED_ORDER)
-        .latest()
         .scan(highest_in_batch=max_before("message_id"))
         .join(states, how="left")
         .with_columns(is_taken=highest.isNull() | (F.col("message_id") > highest))
         .scan(
             taken=running_count(is_taken),
-            dropped=running_count(is_new & ~is_taken),
+            dropped=running_count(~is_taken),
             aces=running_count(is_taken & is_ace()),
             last=before(as_last),
             decided_by=before(as_decider),
@@ -88,7 +83,6 @@ def _advance(batch: DataFrame, states: DataFrame) -> DataFrame:
         *map(total, ("taken", "dropped", "aces")),
         F.coalesce(as_last, "last").alias("last"),
         F.coalesce(as_decider, "decided_by").alias("decided_by"),
-        F.greatest(place, carried["reached"]).alias("reached"),
     )
     kept = (*MESSAGE_KEY, *FEED_ORDER, "event_type", "is_taken", "last", "decided_by")
     return records.rows().select(*kept, state.alias("state"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylog.functions.play import is_arrival, server_name
+from rallylog.functions.play import is_arrival, server_name, stamped
 from rallylog.operators.sequences import Sequences
 from rallylog.operators.versions import keep_latest
 from rallylog.plans.events import PLAYER_NAMES, messages
@@ -13,64 +13,91 @@ from rallylog.plans.serves import SERVE_FIELDS, SERVE_FLAGS, pick_serves
 from rallylog.schema import FEED_ORDER, MESSAGE_KEY
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, stream_feed
-from rallylog.sources.keyed import MatchTable
+from rallylog.sources.keyed import KeyedTable
 from rallylog.streaming.runner import for_each_batch
 
 _SERVES = """match_id bigint, message_id bigint, serveid bigint, server string, PhysioCalled int,
-    PointFault int, PointLet int, TeamA_scored int, TeamB_scored int,
-    players struct<player_a:string,player_b:string>"""
+    PointFault int, PointLet int, TeamA_scored int, TeamB_scored int"""
+_MATCHES = """match_id bigint, players struct<message_id:bigint,player_a:string,player_b:string>,
+    last_serve struct<message_id:bigint,serveid:bigint,PhysioCalled:int>"""
 
 
 def stream_serves_table(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one row per serve in ``serves``: it appears at once and gets its outcome later.
 
-    The table ``events`` holds the current version of every message. A batch redoes each match
-    that it touches from the last serve before its earliest change, which in normal play is the
-    last serve so far. Only a change of players redoes a whole match.
+    The table ``events`` holds the current version of every message, and ``matches`` each match's
+    players and last serve. A batch redoes a match from the last serve before its earliest change,
+    which in normal play is that one. Only a change of players redoes a whole match.
     """
-    fields = (*SERVE_FIELDS, "state", *PLAYER_NAMES)
-    versions = messages(stream_feed(spark, source).drop("shard"), *fields)
+    feed = stream_feed(spark, source, files_per_batch).drop("shard")
+    versions = messages(feed, *SERVE_FIELDS, "state", *PLAYER_NAMES)
     folder = output_folder(spark, output)
-    events = MatchTable(spark, f"{folder}/events", versions.schema, MESSAGE_KEY)
-    serves = MatchTable(spark, f"{folder}/serves", _SERVES, MESSAGE_KEY)
+    events = KeyedTable(spark, f"{folder}/events", versions.schema, MESSAGE_KEY)
+    serves = KeyedTable(spark, f"{folder}/serves", _SERVES, MESSAGE_KEY)
+    matches = KeyedTable(spark, f"{folder}/matches", _MATCHES, ["match_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        events.merge(batch, lambda rows: keep_latest(rows, MESSAGE_KEY, FEED_ORDER), batch_id)
-        changes = batch.groupBy("match_id").agg(F.min("message_id").alias("first_change"))
-        history = events.near(changes)
-        restarts = stage(_restarts(changes, history, serves.near(changes)))
-        is_redone = F.col("anchor").isNull() | (F.col("message_id") >= F.col("anchor.message_id"))
-        tails = stage(history.join(restarts, "match_id").where(is_redone))
-        serves.replace_matching(tails.select(*MESSAGE_KEY), _redo(tails), batch_id)
+        both = events.lookup(batch).unionByName(batch)
+        changed = stage(keep_latest(both, MESSAGE_KEY, FEED_ORDER))
+        events.upsert(changed, batch_id)
+        restarts = stage(_restarts(changed, matches.lookup(changed), serves))
+        tails = stage(events.since(restarts.select("match_id", "anchor.message_id")))
+        restarts = stage(_with_last_players(restarts, tails))
+        redone = stage(_redo(tails, restarts))
+        serves.upsert(redone, batch_id, outdated=serves.lookup(changed))
+        # Stored last, so that a batch which is replayed starts from the same place.
+        matches.upsert(restarts.join(_last_serves(redone), "match_id", "left"), batch_id)
 
     for_each_batch(versions, apply, folder, every)
-    return serves.read().drop("players")
-
-
-def _restarts(changes: DataFrame, events: DataFrame, serves: DataFrame) -> DataFrame:
-    """Per changed match its ``players`` and the ``anchor``, the stored serve to carry on from."""
-    names = F.max_by(F.struct(*PLAYER_NAMES), "message_id").alias("players")
-    players = events.where(is_arrival()).groupBy("match_id").agg(names)
-    last_serve = F.max(F.struct("message_id", "serveid", "PhysioCalled", "players"))
-    anchors = (
-        serves.join(changes, "match_id")
-        .where(F.col("message_id") < F.col("first_change"))
-        .groupBy("match_id")
-        .agg(last_serve.alias("anchor"))
+    return serves.read()
+
+
+def _restarts(changed: DataFrame, known: DataFrame, serves: KeyedTable) -> DataFrame:
+    """Per changed match the ``anchor``, a stored serve to carry on from, and known ``players``."""
+    changes = changed.groupBy("match_id").agg(
+        F.min("message_id").alias("first_change"),
+        F.max(stamped(is_arrival(), *PLAYER_NAMES)).alias("announced"),
     )
-    same_players = F.col("anchor.players").eqNullSafe(F.col("players"))
-    return (
-        changes.join(players, "match_id", "left")
-        .join(anchors, "match_id", "left")
-        .select("match_id", "players", F.when(same_players, F.col("anchor")).alias("anchor"))
+    old, new = F.col("players"), F.col("announced")
+    same_names = new.dropFields("message_id").eqNullSafe(old.dropFields("message_id"))
+    untouched = old.isNull() | (old["message_id"] < F.col("first_change"))
+    changes = stage(
+        changes.join(known, "match_id", "left")
+        .withColumn("resumes", untouched & (new.isNull() | same_names))
+        .withColumnRenamed("last_serve", "latest")
     )
+    is_late = F.col("latest.message_id") >= F.col("first_change")
+    late = changes.where(F.col("resumes") & is_late).select("match_id", "first_change")
+    stored = Sequences.of(serves.since(late), "match_id", ["message_id"]).join(late).rows()
+    earlier = _last_serves(stored.where(F.col("message_id") < F.col("first_change")))
+    anchor = F.when(is_late, F.col("last_serve")).otherwise(F.col("latest"))
+    return changes.join(earlier, "match_id", "left").select(
+        "match_id",
+        F.when(F.col("resumes"), old).alias("players"),
+        F.when(F.col("resumes"), anchor).alias("anchor"),
+    )
+
+
+def _with_last_players(restarts: DataFrame, tails: DataFrame) -> DataFrame:
+    last = F.max(stamped(is_arrival(), *PLAYER_NAMES)).alias("announced")
+    joined = restarts.join(tails.groupBy("match_id").agg(last), "match_id", "left")
+    return joined.select("match_id", "anchor", F.coalesce("announced", "players").alias("players"))
+
+
+def _last_serves(serves: DataFrame) -> DataFrame:
+    last = F.max(F.struct("message_id", "serveid", "PhysioCalled"))
+    return serves.groupBy("match_id").agg(last.alias("last_serve"))
 
 
-def _redo(tails: DataFrame) -> DataFrame:
+def _redo(tails: DataFrame, restarts: DataFrame) -> DataFrame:
     """The serves of each tail. An anchor keeps what it got from the events before the tail."""
-    serves = pick_serves(Sequences.of(tails, "match_id", ["message_id"])).rows()
+    serves = pick_serves(Sequences.of(tails, "match_id", ["message_id"])).join(restarts).rows()
     is_anchor = F.col("message_id") == F.col("anchor.message_id")
     continued = serves.withColumns(
         {
@@ -81,4 +108,4 @@ def _redo(tails: DataFrame) -> DataFrame:
             ),
         }
     )
-    return continued.select(*MESSAGE_KEY, "serveid", "server", *SERVE_FLAGS, "players")
+    return continued.select(*MESSAGE_KEY, "serveid", "server", *SERVE_FLAGS)

@@ -9,9 +9,9 @@ from rallylog.plans.validation import ACCEPTED, check_documents, route, verdicts
 from rallylog.schema import FEED_ORDER, MESSAGE_KEY
 from rallylog.scratch import output_folder, stage
 from rallylog.sources.inputs import Source, stream_feed
-from rallylog.sources.keyed import MatchTable
-from rallylog.sources.tables import Table
-from rallylog.streaming.runner import for_each_batch, without_redeliveries
+from rallylog.sources.keyed import KeyedTable
+from rallylog.sources.tables import append_batch, read_table
+from rallylog.streaming.runner import for_each_new_batch
 
 _KEPT = ("record_id", "shard", "arrived_at", *MESSAGE_KEY)
 _VERSION_KEY = [*MESSAGE_KEY, "digest"]
@@ -19,11 +19,7 @@ _VERSIONS = "match_id bigint, message_id bigint, digest binary"
 
 
 def stream_enforce_contract(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Drop redeliveries, route each record to ``accepted`` or ``quarantine``; return the verdicts.
 
@@ -32,32 +28,31 @@ def stream_enforce_contract(
     The table ``versions`` remembers a digest of every accepted text.
     """
     folder = output_folder(spark, output)
-    checked = check_documents(without_redeliveries(stream_feed(spark, source), every, horizon))
-    passed, rejected = route(checked.withColumnRenamed("fault", "verdict"), *_KEPT)
-    accepted = Table(spark, f"{folder}/accepted", schema=passed.schema)
-    quarantine = Table(spark, f"{folder}/quarantine", schema=rejected.schema)
-    versions = MatchTable(spark, f"{folder}/versions", _VERSIONS, _VERSION_KEY)
+    feed, tables = stream_feed(spark, source), (f"{folder}/accepted", f"{folder}/quarantine")
+    versions = KeyedTable(spark, f"{folder}/versions", _VERSIONS, _VERSION_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = stage(check_documents(batch))
         firsts = _first_sightings(batch, versions)
         is_first = firsts.select("record_id", F.lit(ACCEPTED).alias("if_first"))
         judged = batch.join(is_first, "record_id", "left").withColumn(
             "verdict", F.coalesce("fault", "if_first", F.lit("resent"))
         )
-        for table, rows in zip((accepted, quarantine), route(judged, *_KEPT)):
-            table.append(rows, batch_id)
+        for table, rows in zip(tables, route(judged, *_KEPT)):
+            append_batch(rows, table, batch_id)
         # Stored last, so that a batch which is replayed is judged as it was the first time.
-        versions.append(firsts.select(_VERSION_KEY), batch_id)
+        versions.upsert(firsts, batch_id)
 
-    for_each_batch(checked, apply, folder, every)
+    for_each_new_batch(feed, apply, folder, every)
+    layouts = route(check_documents(feed).withColumnRenamed("fault", "verdict"), *_KEPT)
+    accepted, quarantine = (read_table(spark, at, rows.schema) for at, rows in zip(tables, layouts))
     return verdicts(accepted, quarantine, "record_id", *MESSAGE_KEY)
 
 
-def _first_sightings(batch: DataFrame, versions: MatchTable) -> DataFrame:
+def _first_sightings(batch: DataFrame, versions: KeyedTable) -> DataFrame:
     """The earliest faultless record of each text that its message has not had before."""
     digest = F.unhex(F.sha2("match_element", 256)).alias("digest")
     earliest = F.min_by("record_id", F.struct(*FEED_ORDER)).alias("record_id")
     faultless = batch.where(F.col("fault").isNull())
-    in_batch = faultless.groupBy(*MESSAGE_KEY, digest).agg(earliest)
-    known = versions.lookup(faultless.select(*MESSAGE_KEY).distinct())
-    return stage(in_batch.join(known, _VERSION_KEY, "left_anti"))
+    in_batch = stage(faultless.groupBy(*MESSAGE_KEY, digest).agg(earliest))
+    return stage(in_batch.join(versions.lookup(in_batch), _VERSION_KEY, "left_anti"))

@@ -53,14 +53,19 @@ def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
 @contextmanager
 def stop_at_commit(nth: int):
     """Make a job fail just before the ``nth`` table change that it would publish from now on."""
-    publish, commits = SharedPath.publish_text, count(1)
+    commits = count(1)
 
-    def publish_or_stop(path: SharedPath, text: str) -> None:
-        if next(commits) == nth:
-            raise InterruptedError
-        publish(path, text)
+    def stopping(method: str):
+        publish = getattr(SharedPath, method)
 
-    with patch.object(SharedPath, "publish_text", publish_or_stop):
+        def publish_or_stop(path: SharedPath, content: object) -> None:
+            if next(commits) == nth:
+                raise InterruptedError
+            publish(path, content)
+
+        return patch.object(SharedPath, method, publish_or_stop)
+
+    with stopping("publish_text"), stopping("publish_folder"):
         yield
 
 

@@ -4,7 +4,6 @@ import pytest
 
 from rallylog.cli import main
 from rallylog.jobs import JOBS
-from rallylog.sources.tables import Table
 from tests.support import FAULT, column, point, write_export
 
 
@@ -25,4 +24,4 @@ def test_a_batch_run_stores_its_tables_and_shows_the_result(spark, tmp_path, cap
     write_export(tmp_path / "in" / "1.csv", [(1, 1, FAULT), (1, 2, point("TeamA"))])
     main(["run_all", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
     assert "PointScored" in capsys.readouterr().out
-    assert Table(spark, tmp_path / "out" / "serves").read().count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/serves").count() == 2

@@ -7,17 +7,19 @@ from functools import reduce
 
 import pytest
 
+from rallylog import schema
 from rallylog.operators import shapes
 from rallylog.operators.documents import parse_documents
+from rallylog.operators.indicators import indicator_array, one_hot, seen_values
 from rallylog.plans.discovery import (
     flatten_seen_fields,
     infer_json_schema,
     json_schema_from_sample,
     load_inferred_schema,
     sample_schema,
+    schema_drift_report,
 )
-from rallylog.sources.tables import Table
-from tests.support import log_of_texts
+from tests.support import START, frame, log_of_texts
 
 
 def log_of_documents(spark, *documents: dict):
@@ -53,10 +55,43 @@ def test_the_stored_schema_parses_documents_of_any_depth(spark, tmp_path):
     assert parsed.first().match_element.asDict(recursive=True) == deep
 
 
-def test_names_used_as_data_are_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(shapes, "MAX_PATHS", 2)
-    with pytest.raises(ValueError, match="more than 2 paths"):
-        infer_json_schema(spark, log_of_documents(spark, {"a": 1, "b": 1, "c": 1}))
+def test_any_number_of_paths_is_merged_and_listed(spark):
+    text = """printf('{"x": {"%d": 1}, "y": {"%d": true}}', id, id) AS match_element"""
+    many = spark.range(101_000).selectExpr(
+        "id AS row_id", "id AS match_id", "id AS message_id", text
+    )
+    paths = infer_json_schema(spark, many.union(log_of_documents(spark, {"x": 5})))
+    counts = dict(paths.groupBy("data_type").count().collect())
+    assert counts == {"string": 1, "struct": 1, "boolean": 101_000}
+
+
+def test_a_deep_document_stages_only_its_own_nodes(spark, monkeypatch):
+    staged, stage = [], shapes.stage
+    monkeypatch.setattr(shapes, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    deep = reduce(lambda inner, _: {"down": inner, "here": 1}, range(25), {"end": 2.0})
+    log = log_of_documents(spark, deep, *({"plain": {"n": n}} for n in range(1000)))
+    assert dict(infer_json_schema(spark, log).collect())["down." * 25 + "end"] == "double"
+    assert flatten_seen_fields(spark, log).count() == 1000 + 26
+    assert max(table.count() for table in staged) < 60
+
+
+def test_an_empty_document_has_not_drifted(spark):
+    texts = enumerate(["{}", '{"new": {}}'])
+    feed = frame(spark, [(n, "s", START, 1, n, text) for n, text in texts], schema.FEED)
+    assert [
+        row[:3] for row in schema_drift_report(spark, feed).collect()
+    ] == [("new", "undeclared", 1)]
+
+
+def test_any_number_of_values_gets_an_indicator(spark):
+    rows = spark.range(10_001).selectExpr("format_string('%05d', id) AS scorer")
+    values = seen_values(rows, ["scorer"])
+    few = frame(spark, [("00007",), (None,)], "scorer string")
+    expected = [[int(n == 7) for n in range(10_001)], [0] * 10_001]
+    assert [
+        row[0] for row in few.select(indicator_array("scorer", *values.values())).collect()
+    ] == expected
+    assert [list(row[1:]) for row in one_hot(few, values).collect()] == expected
 
 
 def test_the_sample_is_the_first_readable_mention_anywhere_in_the_text(spark):
@@ -81,7 +116,7 @@ def test_the_wide_form_has_a_column_for_every_path_seen(spark, tmp_path):
         {"server": "TeamB", "kph": 150.5, "KPH": "fast"},
     )
     flatten_seen_fields(spark, log, tmp_path)
-    wide = Table(spark, tmp_path / "wide_events").read().orderBy("row_id")
+    wide = spark.read.parquet(f"{tmp_path}/wide_events").orderBy("row_id")
     assert wide.drop("row_id").toArrow().to_pydict() == {
         "match_id": [1, 1],
         "message_id": [0, 1],

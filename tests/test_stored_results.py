@@ -17,7 +17,6 @@ from rallylog.plans.points import points_table
 from rallylog.plans.publishing import run_all
 from rallylog.plans.validation import enforce_contract
 from rallylog.sources.inputs import find_archive, read_feed, read_log
-from rallylog.sources.tables import Table
 from tests.support import (
     FAULT,
     LET,
@@ -55,6 +54,36 @@ def test_a_stop_and_two_reruns_give_the_result_of_one_run(spark, messy_data, tmp
         assert_same_rows(JOBS[job](spark, messy_data, tmp_path), sql_result(messy_data, job))
 
 
+@pytest.mark.parametrize("job", ["land_raw_events", "run_all", "publish_match_tables"])
+def test_any_parquet_reader_sees_the_same_rows_after_a_rerun(spark, messy_data, tmp_path, job):
+    JOBS[job](spark, messy_data, tmp_path)
+    tables = {path: spark.read.parquet(str(path)).toArrow() for path in tmp_path.iterdir()}
+    JOBS[job](spark, messy_data, tmp_path)
+    for path, first in tables.items():
+        # A row of an unpacked archive is named after a file in scratch space.
+        compared = [name for name in first.column_names if name != "row_id"]
+        assert_same_rows(spark.read.parquet(str(path)).select(compared), first.select(compared))
+    assert len(list(tmp_path.glob("_replaced/*"))) == len(tables) > 0
+
+
+def test_a_file_delivered_three_times_is_accepted_once(spark, tmp_path):
+    for month in (1, 2, 3):
+        write_export(tmp_path / f"in/export-2025-0{month}-06.csv", [(7, 1, FAULT), (7, 2, LET)])
+    verdicts = enforce_contract(spark, tmp_path / "in").collect()
+    assert len({row.row_id for row in verdicts}) == len(verdicts) == 6
+    accepted = [(row.message_id, row.row_id.file[-9:]) for row in verdicts if row[-1] == "accepted"]
+    assert sorted(accepted) == [(1, "03-06.csv"), (2, "03-06.csv")]
+    traced = JOBS["read_event_csv"](spark, tmp_path / "in", with_path=True)
+    assert traced.select("file").distinct().count() == 3
+
+
+@pytest.mark.parametrize("source", ["", "match.csv"])
+def test_repeated_and_invalid_indexes_lose_and_double_no_record(spark, tmp_path, source):
+    (tmp_path / "match.csv").write_text(",a,b,c\n" + "0,7,1,{}\n" * 2 + "x,7,2,{}\n" * 2)
+    verdicts = column(enforce_contract(spark, tmp_path / source), "verdict", "message_id", "row_id")
+    assert verdicts == ["duplicate_key", "accepted"] * 2
+
+
 def test_landing_a_day_again_replaces_that_day_only(spark, tmp_path):
     monday, tuesday = serve(timestamp=instant(0)), serve(timestamp="2025-01-06T23:30:00.000-05:00")
     land_raw_events(spark, log_of(spark, {1: [monday, tuesday, serve()]}), tmp_path)
@@ -78,7 +107,7 @@ def test_the_feed_can_come_in_parts_and_in_any_order(spark, messy_data, tmp_path
 def test_a_refresh_leaves_other_matches_alone(spark, tmp_path):
     log = log_of(spark, {1: [FAULT, LET, point("TeamA")], 5000: [FAULT]})
     refresh_serve_numbers(spark, log, tmp_path, feed=frame(spark, [], schema.FEED))
-    before = set(Table(spark, tmp_path / "serve_numbers").read().inputFiles())
+    before = set(tmp_path.glob("serve_numbers/changes-*"))
     correction = frame(spark, [(1, "s", START, 1, 1, json.dumps(serve()))], schema.FEED)
     numbers = refresh_serve_numbers(spark, log, tmp_path, feed=correction)
     assert sorted(numbers.collect()) == [
@@ -86,7 +115,8 @@ def test_a_refresh_leaves_other_matches_alone(spark, tmp_path):
         (1, 3, "PointScored", 2, 1, True),
         (5000, 1, "PointFault", 1, 1, False),
     ]
-    assert len(before & set(numbers.inputFiles())) == 1
+    (written,) = set(tmp_path.glob("serve_numbers/changes-*")) - before
+    assert {row.match_id for row in spark.read.parquet(str(written)).collect()} == {1}
 
 
 def test_each_dropped_export_is_loaded_once(spark, tmp_path):
@@ -114,8 +144,8 @@ def test_a_growing_archive_is_loaded_once_in_any_order(spark, messy_data, tmp_pa
 def test_rejected_records_keep_their_ids_as_sent(spark, tmp_path):
     write_export(tmp_path / "in" / "3.csv", [("0017", 1, LET), ("17.0", "n/a", LET)])
     read_event_csv_typed(spark, tmp_path / "in", tmp_path)
-    assert Table(spark, tmp_path / "records").read().collect() == [(3, 0, 17, 1, json.dumps(LET))]
-    (rejected,) = Table(spark, tmp_path / "rejected").read().collect()
+    assert spark.read.parquet(f"{tmp_path}/records").collect() == [(3, 0, 17, 1, json.dumps(LET))]
+    (rejected,) = spark.read.parquet(f"{tmp_path}/rejected").collect()
     assert (rejected.sent_match_id, rejected.sent_message_id) == ("17.0", "n/a")
     assert rejected.status == "bad_match_id"
     assert rejected.file.endswith("/3.csv")
@@ -126,10 +156,10 @@ def test_the_batch_run_stores_two_tables_from_a_folder(spark, tmp_path):
     write_export(tmp_path / "in" / "10.csv", [(1, 5, point("TeamA", score=sets))])
     write_export(tmp_path / "in" / "9.csv", [(1, 5, FAULT)])
     run_all(spark, tmp_path / "in", tmp_path)
-    serves = Table(spark, tmp_path / "serves").read()
+    serves = spark.read.parquet(f"{tmp_path}/serves")
     assert serves.columns == list(SERVE_NUMBER_COLUMNS)
     assert column(serves, "serve_number", "serve_id") == [1, 2]
-    assert Table(spark, tmp_path / "scores").read().collect() == [(1, 5, 2, [(6, 6, None)], 0, 1)]
+    assert spark.read.parquet(f"{tmp_path}/scores").collect() == [(1, 5, 2, [(6, 6, None)], 0, 1)]
 
 
 def test_accepted_rows_are_a_source_and_quarantined_ones_keep_their_text(
@@ -137,7 +167,7 @@ def test_accepted_rows_are_a_source_and_quarantined_ones_keep_their_text(
 ):
     verdicts = enforce_contract(spark, messy_data, tmp_path).select("row_id", "verdict")
     judged, passed = read_log(spark, messy_data).join(verdicts, "row_id"), "verdict = 'accepted'"
-    quarantine = Table(spark, tmp_path / "quarantine").read()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_same_rows(quarantine, judged.where(f"NOT {passed}").select(quarantine.columns))
     from_text = points_table(spark, judged.where(passed).drop("verdict"))
     assert_same_rows(points_table(spark, tmp_path / "accepted"), from_text)
@@ -146,7 +176,7 @@ def test_accepted_rows_are_a_source_and_quarantined_ones_keep_their_text(
 def test_indicators_are_also_stored_as_named_columns(spark, tmp_path):
     log = log_of(spark, {1: [point("TeamB"), point("teamb"), point("a.b"), LET]})
     one_hot_seen_values(spark, log, tmp_path)
-    second = Table(spark, tmp_path / "indicators").read().where("row_id = 1").first().asDict()
+    second = spark.read.parquet(f"{tmp_path}/indicators").where("row_id = 1").first().asDict()
     assert list(second.items())[3:] == [
         ("eventElementType_PointLet", 0),
         ("eventElementType_PointScored", 1),

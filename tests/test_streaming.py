@@ -6,7 +6,7 @@ import json
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from inspect import signature
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,29 +15,40 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rallylog.jobs import JOBS
-from rallylog.schema import FEED_ORDER
+from rallylog.schema import FEED, FEED_ORDER
 from rallylog.sources.kafka import feed_from_kafka
+from rallylog.sources.keyed import KeyedTable
 from tests.support import (
+    FAULT,
+    LET,
     START,
+    arrival,
+    arrow_table,
     assert_same_rows,
+    column,
     forget_last_batch,
     frame,
+    serve,
     sql_result,
     stop_at_commit,
 )
 
 LIVE_JOBS = [name for name in JOBS if name.startswith("stream_")]
-EXPIRING_JOBS = [name for name in LIVE_JOBS if "horizon" in signature(JOBS[name]).parameters]
 # These two go by the order of arrival, so their batches must come in that order.
 ORDERED_JOBS = ["stream_enforce_contract", "stream_sequence_state"]
-# The jobs that store more than one table per batch, with the commit before which they are stopped.
+# Jobs with the commit of a batch before which they are stopped.
 STOPS = [
     ("stream_enforce_contract", 2),
     ("stream_enforce_contract", 3),
-    ("stream_feed_sessions", 2),
+    ("stream_enforce_contract", 4),
+    ("stream_feed_latency", 2),
+    ("stream_feed_sessions", 1),
+    ("stream_live_scoreboard", 2),
     ("stream_match_totals", 2),
     ("stream_sequence_state", 2),
+    ("stream_sequence_state", 3),
     ("stream_serves_table", 2),
+    ("stream_serves_table", 3),
 ]
 
 
@@ -68,6 +79,13 @@ class LiveFeed:
         draft.rename(self._feed / f"{len(list(self._feed.iterdir()))}.parquet")
 
 
+def lets(*records: tuple[int, int, int]) -> pa.Table:
+    """Records of one match, each given by its id, its day of arrival and its message id."""
+    text = json.dumps(LET)
+    rows = [(n, "s", START + timedelta(days=day), 1, message, text) for n, day, message in records]
+    return arrow_table(rows, FEED)
+
+
 @pytest.fixture
 def live(spark, job, messy_data, tmp_path) -> LiveFeed:
     return LiveFeed(spark, job, messy_data, tmp_path)
@@ -105,29 +123,57 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(live, job, commit,
     assert_same_rows(live.run(), sql_result(messy_data, job))
 
 
-@pytest.mark.parametrize("job", EXPIRING_JOBS)
-def test_expiring_state_loses_nothing_in_arrival_order(live, job, messy_data):
-    for piece in live.pieces(2, in_order=True):
+@pytest.mark.parametrize("job", ["stream_feed_sessions", "stream_match_totals"])
+def test_a_backlog_can_be_worked_off_in_steps(live, job, messy_data):
+    for piece in live.pieces(6, in_order=False):
+        live.deliver(piece)
+    assert_same_rows(live.run(files_per_batch=1), sql_result(messy_data, job))
+    assert len(list(live.output.glob("progress/commits/[0-9]*"))) == 6
+
+
+@pytest.mark.parametrize("job", ["stream_sequence_state"])
+def test_a_record_out_of_arrival_order_is_counted_as_dropped(live):
+    for piece in (lets((1, 2, 5)), lets((2, 1, 4)), lets((2, 1, 4), (3, 3, 6))):
         live.deliver(piece)
-        result = live.run(horizon="1 minute")
-    assert_same_rows(result, sql_result(messy_data, job))
+        numbered = live.run()
+    assert column(numbered, "dropped_before", "ordinal") == [0, 1]
 
 
-@pytest.mark.parametrize("job", ["stream_feed_latency"])
-def test_a_running_job_follows_the_feed_and_bounds_its_state(spark, live, job, messy_data):
+@pytest.mark.parametrize("job", ["stream_serves_table"])
+def test_adding_to_a_long_match_reads_only_its_end(live, monkeypatch):
+    documents = [arrival(), *[serve(), FAULT] * 500]
+    records = [(n, "s", START, 1, n, json.dumps(document)) for n, document in enumerate(documents)]
+    live.deliver(arrow_table(records[:-3], FEED))
+    live.run()
+    fetched, since = [], KeyedTable.since
+
+    def counting(table, starts):
+        fetched.append(since(table, starts).count())
+        return since(table, starts)
+
+    monkeypatch.setattr(KeyedTable, "since", counting)
+    live.deliver(arrow_table(records[-3:], FEED))
+    assert column(live.run().where("PointFault = 1"), "serveid", "serveid") == list(range(1, 501))
+    assert sum(fetched) == 4
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_feed_latency", "stream_feed_sessions", "stream_enforce_contract"]
+)
+def test_a_running_job_keeps_a_record_that_is_five_days_behind(spark, live):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(live.run, every="100 milliseconds")
         while not (spark.streams.active or running.done()):
             time.sleep(0.05)
         (query,) = spark.streams.active
         try:
-            for piece in live.pieces(2, in_order=True):
+            for piece in (lets((1, 5, 1)), lets((2, 6, 2)), lets((3, 0, 3), (1, 5, 1))):
                 live.deliver(piece)
                 query.processAllAvailable()
-            assert "watermark" in query.lastProgress["eventTime"]
+            assert not query.lastProgress["stateOperators"]
         finally:
             query.stop()
-    assert_same_rows(running.result(), sql_result(messy_data, job))
+    assert running.result().count() == 3
 
 
 @pytest.mark.parametrize("job", LIVE_JOBS)

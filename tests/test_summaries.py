@@ -14,7 +14,6 @@ from rallylog.plans.summaries import (
     sample_whole_matches,
 )
 from rallylog.sources.inputs import read_log
-from rallylog.sources.tables import Table
 from tests.support import arrival, assert_same_rows, instant, log_of, sql_result
 
 SERVE_DURATIONS = """SELECT lead(event_type) OVER w AS outcome,
@@ -72,7 +71,7 @@ def test_the_sample_holds_whole_matches_unchanged(spark, data, tmp_path):
     assert_same_rows(report.select(sizes.columns), sizes)
     assert all(row.sampled_rows == row.total_rows * row.in_sample for row in report.collect())
     drawn = log.join(report.where("in_sample"), "match_id", "left_semi").select(log.columns)
-    assert_same_rows(Table(spark, tmp_path / "sample").read(), drawn)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/sample"), drawn)
 
 
 def test_a_tenth_is_drawn_and_stays_drawn_as_the_log_grows(spark):

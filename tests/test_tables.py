@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rallylog.files import SharedPath
-from rallylog.scratch import scratch_folder, scratch_scope, stage
-from rallylog.sources.keyed import MatchTable
-from rallylog.sources.tables import Table
-from tests.support import frame
+from rallylog.scratch import Passes, scratch_folder, scratch_scope, stage
+from rallylog.sources.keyed import KeyedTable, in_key_ranges
+from rallylog.sources.tables import append_batch, read_table, replace_partitions, replace_table
+from tests.support import frame, stop_at_commit
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 DATED = "value bigint, day date"
@@ -21,60 +22,46 @@ KEYED = "match_id bigint, message_id bigint, text string"
 
 
 def rows_of(table) -> list[tuple]:
-    return sorted(map(tuple, table.read().collect()))
+    return sorted(map(tuple, table.collect()))
 
 
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+def keyed(spark, folder: Path) -> KeyedTable:
+    return KeyedTable(spark, folder, KEYED, ["match_id", "message_id"])
 
 
 def test_only_the_partitions_written_are_replaced(spark, tmp_path):
-    table = Table(spark, tmp_path, partition_by="day")
-    table.replace(frame(spark, [(1, MONDAY), (2, TUESDAY), (3, None)], DATED))
-    table.replace_partitions(frame(spark, [(4, TUESDAY), (5, None)], DATED))
-    assert rows_of(table) == [(1, MONDAY), (4, TUESDAY), (5, None)]
-    assert len(list(tmp_path.glob("day=*"))) == 3
-    assert len(table.superseded()) == 2
+    path = f"{tmp_path}/table"
+    replace_partitions(frame(spark, [(1, MONDAY), (2, TUESDAY), (3, None)], DATED), path, "day")
+    replace_partitions(frame(spark, [(4, TUESDAY), (5, None)], DATED), path, "day")
+    assert rows_of(spark.read.parquet(path)) == [(1, MONDAY), (4, TUESDAY), (5, None)]
+    (replaced,) = tmp_path.glob("_replaced/*")
+    assert rows_of(spark.read.parquet(str(replaced))) == [(2, TUESDAY), (3, None)]
 
 
-def test_a_reader_keeps_its_version_while_the_table_changes(spark, tmp_path):
-    table = Table(spark, tmp_path).replace(spark.range(3))
-    earlier = table.read()
-    for _ in range(5):
-        table.replace(table.read().withColumn("id", F.col("id") + 10))
-    assert sorted(earlier.collect()) == [(0,), (1,), (2,)]
-    assert rows_of(Table(spark, tmp_path)) == [(50,), (51,), (52,)]
-
-
-def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
-    def stop(self, text):
-        raise InterruptedError
-
-    table = Table(spark, tmp_path, partition_by="day").replace(frame(spark, [(1, MONDAY)], DATED))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SharedPath, "publish_text", stop)
-        table.append(frame(spark, [(2, MONDAY)], DATED))
-    assert rows_of(table) == [(1, MONDAY)]
-    assert rows_of(table.append(frame(spark, [(2, MONDAY)], DATED))) == [(1, MONDAY), (2, MONDAY)]
-    assert len(table.superseded()) == 1
+def test_a_table_can_be_made_from_itself_and_survives_a_failed_write(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    table = replace_table(replace_table(spark.range(2), path).selectExpr("id + 10 AS id"), path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(table.select(F.raise_error("stopped").cast("long").alias("id")), path)
+    assert rows_of(spark.read.parquet(path)) == [(10,), (11,)]
+    assert {entry.name for entry in tmp_path.iterdir()} == {"table", "_replaced"}
 
 
 def test_a_replayed_batch_is_skipped_and_lost_progress_is_refused(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    for batch_id in (0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert rows_of(table) == [(0,), (1,)]
-    with pytest.raises(ValueError, match="ahead of the stream"):
-        table.append(spark.range(1), 0)
+    table, appended = keyed(spark, tmp_path / "keyed"), f"{tmp_path}/appended"
+    for write in (table.upsert, lambda rows, batch_id: append_batch(rows, appended, batch_id)):
+        for number, batch_id in enumerate((0, 1, 1)):
+            write(frame(spark, [(1, number, "")], KEYED), batch_id)
+        with pytest.raises(ValueError, match="ahead of the stream"):
+            write(frame(spark, [], KEYED), 0)
+    expected = [(1, 0, ""), (1, 1, "")]
+    assert rows_of(table.read()) == rows_of(read_table(spark, appended, KEYED)) == expected
 
 
 def test_empty_and_missing_tables(spark, tmp_path):
-    assert Table(spark, tmp_path / "new", schema=DATED).read().collect() == []
-    with pytest.raises(FileNotFoundError):
-        Table(spark, tmp_path / "new").read()
-    emptied = Table(spark, tmp_path / "empty", partition_by="day").replace(frame(spark, [], DATED))
-    assert emptied.read().columns == ["value", "day"]
-    assert rows_of(emptied) == []
+    emptied = replace_partitions(frame(spark, [], DATED), f"{tmp_path}/empty", "day")
+    assert emptied.columns == ["value", "day"]
+    assert rows_of(emptied) == rows_of(keyed(spark, tmp_path / "new").read()) == []
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
@@ -85,39 +72,63 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert note.read_text() == "é"
 
 
-def test_an_upsert_rewrites_only_the_tail_of_a_long_match(spark, tmp_path):
-    table = MatchTable(spark, tmp_path, KEYED, ["match_id", "message_id"])
-    start, tail, other = (1, 1, "start"), (1, 10**6, "tail"), (5000, 1, "other")
-    table.replace(frame(spark, [start, tail, (1, 10**6 + 1, "old"), other], KEYED))
-    before = data_files(tmp_path)
-    table.upsert(frame(spark, [(1, 10**6 + 1, "new")], KEYED))
-    assert rows_of(table) == [start, tail, (1, 10**6 + 1, "new"), other]
-    (rewritten,) = data_files(tmp_path) - before
-    assert spark.read.parquet(str(rewritten)).count() == 2
-
-
-def test_whole_matches_can_be_looked_up_and_removed(spark, tmp_path):
-    table = MatchTable(spark, tmp_path, KEYED, ["match_id", "message_id"])
-    table.replace(frame(spark, [(1, -4, "a"), (1, 2**40, "b"), (2, 1, "c"), (-9, 1, "d")], KEYED))
-    match = frame(spark, [(1,)], "match_id bigint")
-    assert sorted(row.text for row in table.lookup(match).collect()) == ["a", "b"]
-    table.replace_matching(match, frame(spark, [], KEYED))
-    assert rows_of(table) == [(-9, 1, "d"), (2, 1, "c")]
-
-
-def test_compaction_keeps_the_rows_and_the_stream_position(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    for batch_id in range(3):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert len(table.compact().read().inputFiles()) == 1
-    assert rows_of(table.append(spark.range(2, 3), 2)) == [(0,), (1,), (2,)]
+def test_an_upsert_that_stops_before_its_commit_changes_nothing(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(frame(spark, [(1, 1, "old")], KEYED))
+    earlier = table.read()
+    with stop_at_commit(1), pytest.raises(InterruptedError):
+        table.upsert(frame(spark, [(1, 1, "lost")], KEYED))
+    assert rows_of(table.read()) == [(1, 1, "old")]
+    table.upsert(frame(spark, [(1, 1, "new")], KEYED))
+    assert rows_of(KeyedTable.open(spark, tmp_path).read()) == [(1, 1, "new")]
+    assert rows_of(earlier) == [(1, 1, "old")]
+    assert len(table.superseded()) == 1
 
 
-def test_a_write_in_another_layout_is_refused(spark, tmp_path):
-    rows = frame(spark, [(1, MONDAY)], DATED)
-    Table(spark, tmp_path, partition_by="day").replace(rows)
-    with pytest.raises(ValueError, match="not partitioned by"):
-        Table(spark, tmp_path).append(rows)
+def test_the_cost_of_an_upsert_stays_flat_as_history_grows(spark, tmp_path):
+    random, table = Random(0), keyed(spark, tmp_path)
+    expected = {(1000 * number, 1): str(random.random()) for number in range(20_000)}
+    table.upsert(frame(spark, [(*key, text) for key, text in expected.items()], KEYED))
+    (history,) = sizes = {
+        path: SharedPath(spark, path).size() for path in tmp_path.glob("changes-*")
+    }
+    for _ in range(24):
+        *changed, gone = [(500 * number, 1) for number in random.sample(range(30), 4)]
+        rows = [(*key, str(random.random())) for key in changed]
+        table.upsert(
+            frame(spark, rows, KEYED), outdated=frame(spark, [(*gone, ""), rows[0]], KEYED)
+        )
+        expected |= {row[:2]: row[2] for row in rows}
+        expected.pop(gone, None)
+        folders = list(tmp_path.glob("changes-*"))
+        written = {path: SharedPath(spark, path).size() for path in folders if path not in sizes}
+        sizes |= written
+        assert sum(written.values()) < sizes[history] / 20
+        assert len(folders) <= 16
+    assert history.exists()
+    assert {row[:2]: row[2] for row in table.read().collect()} == expected
+
+
+def test_keys_and_the_ends_of_matches_can_be_looked_up(spark, tmp_path):
+    table, rows = keyed(spark, tmp_path), [(-9, 1, "a"), (1, -4, "b"), (1, 2**40, "c"), (2, 1, "d")]
+    table.upsert(frame(spark, rows, KEYED))
+    wanted = frame(spark, [(1, 0, ""), (2, 1, "")], KEYED)
+    assert rows_of(table.lookup(wanted)) == rows[3:]
+    assert rows_of(table.since(wanted)) == rows[2:]
+    assert rows_of(table.since(wanted.select("match_id"))) == rows[1:]
+
+
+def test_a_lookup_skips_old_matches_and_the_start_of_a_long_one(spark):
+    wanted = frame(spark, [(9999, 70_000, ""), (500_000, 3, ""), (500_010, 2, "")], KEYED)
+    others = frame(spark, [(9999, 3, ""), (400_000, 2, "")], KEYED)
+    assert rows_of(wanted.union(others).where(in_key_ranges(wanted))) == rows_of(wanted)
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(2))
+    assert passes.stage(first.union(first)).count() == 4
+    assert not SharedPath(spark, first.inputFiles()[0]).exists()
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
