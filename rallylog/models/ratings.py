@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.functions.times import utc_week
-from rallylog.plans.matches import winners_and_losers
+from rallylog.plans.matches import match_results
 from rallylog.scratch import scratch_folder, stage
 from rallylog.sources.inputs import Source
 
@@ -23,19 +23,16 @@ def elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     aggregation. Only the weeks themselves follow one another.
     """
     week = F.unix_date(utc_week("finished_at"))
-    results = winners_and_losers(spark, source).withColumn("week", week).dropna(subset="week")
+    results = match_results(spark, source).withColumn("week", week).dropna(subset="week")
     # Sorted, the staged files let each week skip the rows of the others.
     records = stage(meetings(results, "week").sortWithinPartitions("week"))
 
     history, reader = scratch_folder(spark), spark.read.schema(_RATINGS)
-    ratings = reader.parquet(history)
     for (monday,) in sorted(records.select("week").distinct().collect()):
-        path = f"{history}/after={monday}"
-        _rate_week(records.where(F.col("week") == monday), ratings).write.parquet(path)
-        ratings = reader.parquet(path)
+        rated = _rate_week(records.where(F.col("week") == monday), reader.parquet(history))
+        rated.write.mode("append").parquet(history)
     week_start = F.date_from_unix_date("week").alias("week_start")
-    played = reader.parquet(history).dropna(subset="week")
-    return played.select("player_id", week_start, "matches", "wins", "rating")
+    return reader.parquet(history).select("player_id", week_start, "matches", "wins", "rating")
 
 
 def meetings(results: DataFrame, *by: str) -> DataFrame:
@@ -53,22 +50,17 @@ def meetings(results: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _rate_week(records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating after one week's ``records``; idle players have no ``week``."""
-    ratings = ratings.select("player_id", "rating")
+def _rate_week(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The ratings, after one week's ``records``, of those who played in it."""
+    own_history = history.join(records, "player_id", "left_semi")
+    ratings = own_history.groupBy("player_id").agg(F.max_by("rating", "week").alias("rating"))
     rated = records.join(ratings, "player_id", "left").join(
         ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"
     )
     own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("rating", "opponent_rating"))
     expected_wins = F.col("matches") / (1 + F.pow(F.lit(10.0), (other - own) / TENFOLD_LEAD))
-    gains = rated.withColumns({"rating": own, "gain": K_FACTOR * (F.col("wins") - expected_wins)})
-    return (
-        gains.unionByName(ratings, allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(
-            F.max("week").alias("week"),
-            F.sum("matches").alias("matches"),
-            F.sum("wins").alias("wins"),
-            (F.max("rating") + F.coalesce(F.sum("gain"), F.lit(0.0))).alias("rating"),
-        )
+    return rated.groupBy("player_id", "week").agg(
+        F.sum("matches").alias("matches"),
+        F.sum("wins").alias("wins"),
+        (F.max(own) + K_FACTOR * F.sum(F.col("wins") - expected_wins)).alias("rating"),
     )

@@ -7,110 +7,63 @@ makes the solution unique, also among groups that never meet.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.models.ratings import meetings
-from rallylog.operators.sequences import scan_table
-from rallylog.operators.steps import ordinal
-from rallylog.plans.matches import winners_and_losers
-from rallylog.schema import record
-from rallylog.scratch import stage
+from rallylog.plans.matches import match_results
+from rallylog.scratch import Passes, stage
 from rallylog.sources.inputs import Source
 
-# MLlib sends all coefficients to every executor, so it is used up to this many players only.
-MAX_PLAYERS_FOR_MLLIB = 2_000_000
 # No skill is further from the optimum than the steepest slope that remains.
 TOLERANCE = 1e-7
-MAX_PASSES = 5_000
+_ROUNDING_PER_MATCH = 1e-14
 
 
 def player_strengths(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's strength, ``exp(x)``: the odds of winning are the ratio of two strengths."""
-    records = stage(meetings(winners_and_losers(spark, source)))
+    records = stage(meetings(match_results(spark, source)))
     players = records.groupBy("player_id").agg(
         F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
     )
-    size = players.count()
-    if 0 < size <= MAX_PLAYERS_FOR_MLLIB:
-        start = _regress(records, players, size)
-    else:
-        start = players.withColumn("x", F.lit(0.0))
-    fitted = _descend(records, start)
+    fitted = _descend(records, players.withColumn("x", F.lit(0.0)))
     return fitted.select("player_id", "matches", "wins", F.exp("x").alias("strength"))
 
 
-def _regress(records: DataFrame, players: DataFrame, size: int) -> DataFrame:
-    """Skills from a logistic regression with a feature per player: +1 and -1 for the two sides."""
-    numbered = scan_table(players, ["player_id"], slot=ordinal())
-    numbered = stage(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
-    slots = numbered.select("player_id", "slot")
-    pairs = (
-        records.join(slots, "player_id")
-        .join(slots.toDF("opponent_id", "opponent_slot"), "opponent_id")
-        .where(F.col("wins") > 0)
-    )
-    lower, upper = F.least("slot", "opponent_slot"), F.greatest("slot", "opponent_slot")
-    examples = pairs.select(
-        _sparse_vector(size, F.array(lower, upper), F.lit([1.0, -1.0])).alias("features"),
-        (F.col("slot") == lower).cast("double").alias("label"),
-        "wins",
-    )
-    (results,) = records.select(F.sum("wins")).first()
-    regression = LogisticRegression(
-        weightCol="wins",
-        regParam=1 / results,
-        fitIntercept=False,
-        standardization=False,
-        maxIter=1_000,
-        tol=0.0,
-    )
-    # A player's skill is the log of the odds against nobody.
-    alone = _sparse_vector(size, F.array("slot"), F.lit([1.0]))
-    scored = regression.fit(examples).transform(numbered.withColumn("features", alone))
-    return scored.select(*players.columns, vector_to_array(F.col("rawPrediction"))[1].alias("x"))
-
-
 def _descend(records: DataFrame, start: DataFrame) -> DataFrame:
     """Move the skills in ``start`` to the optimum by joins alone, for any number of players.
 
     This is Nesterov's accelerated descent, restarted whenever the momentum points uphill. A
-    player's step is the slope over ``1 + matches / 2``, which bounds the curvature.
+    player's step is the slope over ``1 + matches / 2``, which bounds the curvature. The best skills
+    sum to 0, and keeping to that removes the direction in which descent would be slowest.
     """
-    players, since_restart = start.withColumn("settled", F.col("x")), 0
-    for _ in range(MAX_PASSES):
-        players = stage(_with_slopes(records, players))
-        stepped = F.col("x") - F.col("slope") / (1 + F.col("matches") / 2)
-        movement = stepped - F.col("settled")
-        steepest, climb = players.select(
-            F.max(F.abs("slope")), F.sum(F.col("slope") * movement)
+    players, since_restart, passes = start.withColumn("settled", F.col("x")), 0, Passes()
+    x, slope, pace = F.col("x"), F.col("slope"), 1 / (1 + F.col("matches") / 2)
+    while True:
+        players = passes.stage(_with_slopes(records, players))
+        steepest, common, climb = players.select(
+            F.max(F.abs(slope) - _ROUNDING_PER_MATCH * F.col("matches")),
+            F.sum(pace * slope) / F.sum(pace),
+            F.sum(slope * (x - pace * slope - F.col("settled"))),
         ).first()
         if steepest is None or steepest <= TOLERANCE:
             return players
         since_restart = 0 if climb > 0 else since_restart + 1
-        momentum = max(since_restart - 1, 0) / (since_restart + 2)
-        players = players.withColumns({"x": stepped + momentum * movement, "settled": stepped})
-    raise RuntimeError(f"the strengths did not converge in {MAX_PASSES} passes")
+        stepped = x - pace * (slope - common)
+        ahead = max(since_restart - 1, 0) / (since_restart + 2) * (stepped - F.col("settled"))
+        players = players.withColumns({"x": stepped + ahead, "settled": stepped})
 
 
 def _with_slopes(records: DataFrame, players: DataFrame) -> DataFrame:
-    skills = players.select("player_id", "x")
+    skills = players.select("player_id", "x", "settled")
     expected_wins = F.col("matches") / (1 + F.exp(F.col("opponent_x") - F.col("x")))
-    surplus = (
-        records.join(skills.toDF("opponent_id", "opponent_x"), "opponent_id")
+    return (
+        records.join(skills.drop("settled").toDF("opponent_id", "opponent_x"), "opponent_id")
         .join(skills, "player_id")
-        .groupBy("player_id")
-        .agg(F.sum(expected_wins - F.col("wins")).alias("surplus"))
+        .groupBy(skills.columns)
+        .agg(
+            F.sum("matches").alias("matches"),
+            F.sum("wins").alias("wins"),
+            (F.col("x") + F.sum(expected_wins - F.col("wins"))).alias("slope"),
+        )
     )
-    sloped = players.join(surplus, "player_id").withColumn("slope", F.col("x") + F.col("surplus"))
-    return sloped.drop("surplus")
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds one, but its JSON reader can, without leaving the JVM."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*[column.alias(name) for name, column in parts.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))["vector"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,10 @@ from rallylog.sources.inputs import Source
 
 RATES = ("ace_rate", "double_fault_rate", "fault_rate")
 
-# K-means is only as good as its start, so many starts are tried on a sample of fixed size.
-_SEED_PLAYERS, _SEED_STARTS, _SEED_PASSES = 1_000, 64, 25
-_MAX_PASSES = 50
-# The passes over all players end when no centre moves by more standard deviations than this.
-_SETTLED = 0.01
+# K-means is only as good as its start, so this many run side by side over all players.
+_STARTS = 48
+# A start has converged when a pass lowers its cost by less than this share.
+_SETTLED = 1e-6
 
 
 def player_style_clusters(
@@ -40,16 +41,12 @@ def with_styles(rates: DataFrame, styles: int) -> DataFrame:
     if not scaled:
         return players.withColumn("cluster_id", F.lit(0))
 
-    centres = _best_start(*_weighted_sample(players, scaled), styles)
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        means = players.groupBy(_nearest(scaled, centres)).agg(*map(F.avg, scaled))
-        for cluster, *mean in means.collect():
-            moved[cluster] = mean
-        centres, shift = moved, np.abs(moved - centres).max()
-        if shift <= _SETTLED:
-            break
-    return players.withColumn("cluster_id", _nearest(scaled, centres))
+    points = players.select("player_id", F.array(*scaled).alias("point"))
+    centres, costs = _converged(points, _seeded_starts(points, styles))
+    # Starts that found the same grouping differ by rounding only, which must not pick the winner.
+    best = centres[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
+    distances = _distances(F.array(*scaled), _constant(best), best.shape)
+    return players.withColumn("cluster_id", _nearest(distances))
 
 
 def serving_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,39 +76,51 @@ def _standardized(players: DataFrame) -> list[Column]:
     return [(F.col(rate) - usual.mean) / usual.spread for rate, usual in found if usual]
 
 
-def _weighted_sample(players: DataFrame, scaled: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """Some players' rates, and for how many players each stands (priority sampling).
+def _seeded_starts(points: DataFrame, styles: int) -> np.ndarray:
+    """Centres by start, style and rate, each a player drawn from all by a hash of the id.
 
     A few outliers can deserve a style of their own, so the chance of being drawn grows with the
     squared distance from the mean.
     """
-    importance = len(scaled) + sum(column**2 for column in scaled)
-    ticket = (F.xxhash64("player_id") / 2.0**64 + 0.5) / importance
-    drawn = players.orderBy(ticket, "player_id").limit(_SEED_PLAYERS + 1)
-    rows = np.array(drawn.select(ticket, importance, *scaled).collect())
-    if len(rows) <= _SEED_PLAYERS:
-        return rows[:, 2:], np.ones(len(rows))
-    first_losing_ticket, kept = rows[-1, 0], rows[:-1]
-    return kept[:, 2:], 1 / np.minimum(1, first_losing_ticket * kept[:, 1])
-
-
-def _nearest(scaled: list[Column], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum((column - float(value)) ** 2 for column, value in zip(scaled, centre))
-
-    options = [F.struct(distance(c), F.lit(number).alias("id")) for number, c in enumerate(centres)]
-    return F.array_min(F.array(*options))["id"]
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, styles: int) -> np.ndarray:
-    """The best centres that k-means finds in ``sample``, running all random starts at once."""
-    pull = weights * (1 + (sample**2).mean(axis=1))
-    centres = np.random.default_rng(0).choice(sample, (_SEED_STARTS, styles), p=pull / pull.sum())
-    for _ in range(_SEED_PASSES):
-        distances = ((centres[:, :, None, :] - sample) ** 2).sum(axis=3)
-        members = weights * (distances.argmin(axis=1)[:, None, :] == np.arange(styles)[:, None])
-        sizes = members.sum(axis=2, keepdims=True)
-        centres = np.where(sizes > 0, members @ sample / np.maximum(sizes, 1), centres)
-    # Starts that found the same grouping differ by rounding only, which must not pick the winner.
-    costs = distances.min(axis=1) @ weights
-    return centres[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
+    importance = F.aggregate("point", F.lit(1.0), lambda total, rate: total + rate**2)
+    ticket = -F.log(F.xxhash64("player_id", "draw") / 2.0**64 + 0.5) / F.col("importance")
+    draws = points.withColumn("importance", importance).withColumn(
+        "draw", F.explode(F.sequence(F.lit(1), F.lit(_STARTS * styles)))
+    )
+    drawn = sorted(draws.groupBy("draw").agg(F.min_by("point", ticket)).collect())
+    return np.array([point for _, point in drawn]).reshape(_STARTS, styles, -1)
+
+
+def _converged(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run k-means from every start until it settles; one job makes a pass for all that have not."""
+    costs, moving = np.full(len(centres), np.inf), np.arange(len(centres))
+    point, distances = F.col("point"), F.col("distances")
+    means = F.array(*[F.avg(point[rate]) for rate in range(centres.shape[2])])
+    total_cost = F.sum(F.array_min(distances))
+    while len(moving):
+        tried = points.select(point, F.posexplode(_constant(centres[moving])).alias("start", "own"))
+        measured = tried.withColumn("distances", _distances(point, F.col("own"), centres.shape[1:]))
+        groups = measured.groupBy("start", _nearest(distances)).agg(means, total_cost)
+        before, costs[moving] = costs[moving], 0
+        for start, cluster, mean, cost in groups.collect():
+            centres[moving[start], cluster] = mean
+            costs[moving[start]] += cost
+        moving = moving[costs[moving] < before * (1 - _SETTLED)]
+    return centres, costs
+
+
+def _distances(point: Column, centres: Column, shape: tuple[int, int]) -> Column:
+    def squared(centre: Column) -> Column:
+        return sum((point[rate] - centre[rate]) ** 2 for rate in range(shape[1]))
+
+    return F.array(*[squared(centres[style]) for style in range(shape[0])])
+
+
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _constant(values: np.ndarray) -> Column:
+    """Nested arrays as one constant, so that every pass can reuse the compiled code."""
+    nested = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), nested)

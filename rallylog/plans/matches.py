@@ -10,12 +10,11 @@ from rallylog.functions.scores import recount_sets, scoreline
 from rallylog.functions.times import millis_between, utc_date
 from rallylog.operators.sequences import scan_table
 from rallylog.operators.steps import before, next_row, overall_count, running_count, running_sum
-from rallylog.plans.events import PLAYER_IDS, PLAYER_NAMES, match_events, rare_events
+from rallylog.plans.events import PLAYER_IDS, PLAYER_NAMES, match_events
 from rallylog.plans.set_scores import final_sets
 from rallylog.schema import (
     CHALLENGE_DECIDED,
     MATCH_FINISHED,
-    PLAYERS_ARRIVE,
     POINT_SCORED,
     STATUS_UPDATE,
     TEAM_A,
@@ -63,14 +62,6 @@ def match_results(spark: SparkSession, source: Source) -> DataFrame:
     return match_events(spark, source, *_RESULT_FIELDS).transform(_results).rows()
 
 
-def winners_and_losers(spark: SparkSession, source: Source) -> DataFrame:
-    """:func:`match_results` without the points, which spares parsing nearly all of the log."""
-    events = rare_events(
-        spark, source, *_RESULT_FIELDS, state=[PLAYERS_ARRIVE], event_type=[MATCH_FINISHED]
-    )
-    return events.transform(_results).rows().drop("winner_points", "loser_points")
-
-
 def match_state_spans(spark: SparkSession, source: Source) -> DataFrame:
     """The periods of warm-up, play, treatment, challenge and suspension, with the points inside.
 
@@ -135,8 +126,7 @@ def umpire_challenges(spark: SparkSession, source: Source) -> DataFrame:
         "challenges_won": F.count_if(is_challenge & (F.col("challenge_won") == "Yes")),
         "overrules": F.count_if(is_type(UMPIRE_OVERRULE)),
     }
-    fields = ("state", "challenge_won", "umpire_code")
-    events = rare_events(spark, source, *fields, event_type=[STATUS_UPDATE, UMPIRE_OVERRULE])
+    events = match_events(spark, source, "state", "challenge_won", "umpire_code")
     matches = events.aggregate(
         umpire_code=F.max(stamped(names_umpire, "umpire_code"))["umpire_code"], **counts
     )

@@ -11,6 +11,7 @@ from rallylog.functions.times import millis_between, utc_week
 from rallylog.operators.sequences import Sequences
 from rallylog.operators.steps import (
     Step,
+    before,
     next_row,
     ordinal,
     overall_count,
@@ -18,23 +19,17 @@ from rallylog.operators.steps import (
     previous_row,
     running_sum,
 )
-from rallylog.plans.events import (
-    PLAYER_IDS,
-    last_arrival,
-    last_deciding_type,
-    match_events,
-    rare_events,
-)
+from rallylog.plans.events import PLAYER_IDS, last_arrival, last_deciding_type, match_events
 from rallylog.plans.matches import match_results
 from rallylog.schema import (
-    ACE,
+    DOUBLE_FAULT,
     FOOT_FAULT,
     NET,
     OUT,
-    PLAYERS_ARRIVE,
     POINT_FAULT,
     POINT_SCORED,
     POINT_STARTED,
+    SERVE_RESULTS,
 )
 from rallylog.scratch import stage
 from rallylog.sources.inputs import Source
@@ -54,9 +49,8 @@ def player_history(spark: SparkSession, source: Source) -> DataFrame:
     """A player table with one version per stretch of appearances under one name and country."""
     sides = {s: (f"player_{s}_id", f"player_{s}", f"player_{s}_country") for s in ("a", "b")}
     fields = ("event_time", *sides["a"], *sides["b"])
-    matches = rare_events(spark, source, *fields, state=[PLAYERS_ARRIVE]).aggregate(
-        arrival=F.max(stamped(is_arrival(), *fields))
-    )
+    arrivals = match_events(spark, source, "state", *fields).where(is_arrival())
+    matches = arrivals.aggregate(arrival=F.max(F.struct("message_id", *fields)))
     both_sides = F.array(
         *[F.struct(F.lit(side), *columns).cast(_APPEARANCE) for side, columns in sides.items()]
     )
@@ -86,9 +80,7 @@ def player_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def ace_leaderboard(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The players with the most aces in each week. Ties share a place and all stay."""
-    events = rare_events(
-        spark, source, *SERVER_FIELDS, "event_time", point_type=[ACE], state=[PLAYERS_ARRIVE]
-    )
+    events = match_events(spark, source, *SERVER_FIELDS, "event_time", "point_type")
     aces = with_server_ids(events).where(
         is_type(POINT_SCORED) & is_ace() & F.col("event_time").isNotNull()
     )
@@ -148,20 +140,28 @@ def serve_speed_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fault_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each player's first and second serves fail, and in which way."""
-    events = match_events(spark, source, *SERVER_FIELDS, "fault_type")
+    """How often each player's first and second serves fail, and in which way.
+
+    Only some consoles send a fault before they score a double fault. Where the serve got none, the
+    point stands for it. Such faults, and those of no known kind, count as ``unspecified``.
+    """
+    events = match_events(spark, source, *SERVER_FIELDS, "fault_type", "point_type")
+    last_play = before(F.when(is_type(POINT_STARTED, *SERVE_RESULTS), F.col("event_type")))
+    is_double = is_type(POINT_SCORED) & (F.col("point_type") == DOUBLE_FAULT)
+    failed = is_type(POINT_FAULT) | (is_double & ~F.col("last_play").eqNullSafe(POINT_FAULT))
+    kind = F.when(is_type(POINT_FAULT), F.col("fault_type"))
     kinds = {"in_net": NET, "out": OUT, "foot_faults": FOOT_FAULT}
-    fault = F.when(is_type(POINT_FAULT), F.col("fault_type"))
     return (
-        with_server_ids(events, decided_by=last_deciding_type())
-        .where(is_type(POINT_STARTED, POINT_FAULT))
+        with_server_ids(events, decided_by=last_deciding_type(), last_play=last_play)
+        .where(is_type(POINT_STARTED) | failed)
         .rows()
         .groupBy("player_id", serve_after(F.col("decided_by")).alias("serve_number"))
         .agg(
             F.count_if(is_type(POINT_STARTED)).alias("serves"),
-            F.count_if(is_type(POINT_FAULT)).alias("faults"),
-            *[F.count_if(fault == kind).alias(name) for name, kind in kinds.items()],
+            F.count_if(failed).alias("faults"),
+            *[F.count_if(kind == value).alias(name) for name, value in kinds.items()],
         )
+        .withColumn("unspecified", F.col("faults") - sum(map(F.col, kinds)))
         .withColumn("fault_rate", F.try_divide("faults", "serves"))
     )
 

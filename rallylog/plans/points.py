@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from rallylog.functions.play import (
 from rallylog.functions.scores import is_break_point, is_game_over, set_winner
 from rallylog.functions.times import millis_between
 from rallylog.operators.indicators import flag
-from rallylog.operators.steps import before, ordinal, previous_row, running_count
+from rallylog.operators.steps import after, before, max_before, ordinal, previous_row, running_count
 from rallylog.plans.events import last_deciding_type, match_events
 from rallylog.schema import (
     DOUBLE_FAULT,
@@ -87,21 +90,32 @@ def games_table(spark: SparkSession, source: Source) -> DataFrame:
 def sets_table(spark: SparkSession, source: Source) -> DataFrame:
     """One row per set that was played to its end, with its result, points, aces and length.
 
-    A set ends where the list of finished sets changes its length, unless it becomes empty; points
-    without the list decide nothing. Its length runs from its first scored point to its last.
+    A set ends at the point whose list of finished sets is longer than any before, and ``set_no`` is
+    that length. Sets that the first logged point lists already were not seen and get no row. A list
+    that shrinks is a slip, unless the next two stay short as well: then the score was started anew,
+    as in practice sessions, which ``restarts`` counts. Points without a score decide nothing. A
+    set's length runs from its first scored point to its last.
     """
-    listed = F.array_size("sets")
-    ends_set = (listed > 0) & ~listed.eqNullSafe(F.col("listed_before"))
+    has_score = F.col("game").isNotNull() | F.col("reported_sets").isNotNull()
+    listed = F.coalesce(F.array_size("sets"), F.when(has_score, 0))
+    stays_short = [size < F.col("last") for size in (listed, F.col("next"), F.col("next_but_one"))]
+    progress = F.when(listed.isNotNull(), F.struct("restarts", listed.alias("listed")))
+    is_longer = (F.col("best.restarts") == F.col("restarts")) & (listed > F.col("best.listed"))
+    ends_set = is_longer.eqNullSafe(True)
     result = F.try_element_at("sets", F.lit(-1)).alias("result")
+    fields = ("scored_by", "point_type", "sets", "game", "reported_sets", "event_time")
     played = (
-        match_events(spark, source, "scored_by", "point_type", "sets", "event_time")
+        match_events(spark, source, *fields)
         .where(is_type(POINT_SCORED))
-        .scan(listed_before=before(listed))
+        .scan(last=before(listed), next=after(listed), next_but_one=after(listed, 2))
+        .scan(restarts=running_count(reduce(and_, stays_short)))
+        .scan(best=max_before(progress))
         .scan(sets_so_far=running_count(ends_set))
         .aggregate(
-            (F.col("sets_so_far") - flag(ends_set) + 1).alias("set_no"),
+            "restarts",
+            (F.col("sets_so_far") - flag(ends_set)).alias("sets_before"),
             start=F.min(F.struct("message_id", "event_time")),
-            end=F.max(stamped(ends_set, "event_time", result)),
+            end=F.max(stamped(ends_set, "event_time", result, listed.alias("set_no"))),
             points_a=F.count_if(is_point_for(TEAM_A)),
             points_b=F.count_if(is_point_for(TEAM_B)),
             aces=F.count_if(is_ace()),
@@ -110,7 +124,8 @@ def sets_table(spark: SparkSession, source: Source) -> DataFrame:
     finished = played.rows().dropna(subset="end")
     return finished.select(
         "match_id",
-        "set_no",
+        "restarts",
+        "end.set_no",
         F.col("start.message_id").alias("first_message_id"),
         F.col("end.message_id").alias("last_message_id"),
         F.col("end.result.gamesA").alias("games_a"),

@@ -91,7 +91,8 @@ def set_score_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     A point is ``checked`` if it reports a score and lists finished sets that all have a winner, by
     games or by tie-break. It counts for every explanation that it fits: the score is ``correct``,
     ``stuck`` at 0-0, ``swapped`` between the teams, or a set ``behind``. The diagnosis is the one
-    with most points, the earlier on a tie, and ``unexplained`` unless that fits over half of them.
+    with most points. It is ``unexplained`` unless that fits over half of them, and ``ambiguous`` if
+    several fit equally well, as stuck and behind do until a second set has ended.
     """
     winners, reported = F.col("winners"), F.col("reported_sets")
 
@@ -117,7 +118,8 @@ def set_score_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
         .aggregate(checked=F.count("*"), **fitting)
     )
     most = F.greatest(*fitting)
-    best = F.coalesce(*[F.when(F.col(name) == most, name) for name in fitting])
+    leaders = F.array_compact(F.array(*[F.when(F.col(name) == most, name) for name in fitting]))
+    best = F.when(F.size(leaders) == 1, leaders[0]).otherwise("ambiguous")
     diagnosis = F.when(2 * most > F.col("checked"), best).otherwise("unexplained")
     return matches.rows().withColumn("diagnosis", diagnosis)
 

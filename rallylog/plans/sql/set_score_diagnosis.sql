@@ -24,9 +24,10 @@ WITH decided AS (
 )
 SELECT *, CASE
     WHEN greatest(correct, stuck, swapped, behind) <= checked / 2 THEN 'unexplained'
-    WHEN correct >= greatest(stuck, swapped, behind) THEN 'correct'
-    WHEN stuck >= greatest(swapped, behind) THEN 'stuck'
-    WHEN swapped >= behind THEN 'swapped'
-    ELSE 'behind'
+    WHEN correct > greatest(stuck, swapped, behind) THEN 'correct'
+    WHEN stuck > greatest(correct, swapped, behind) THEN 'stuck'
+    WHEN swapped > greatest(correct, stuck, behind) THEN 'swapped'
+    WHEN behind > greatest(correct, stuck, swapped) THEN 'behind'
+    ELSE 'ambiguous'
 END AS diagnosis
 FROM counted

@@ -8,7 +8,7 @@ import pytest
 
 from rallylog import schema
 from rallylog.functions.play import is_type
-from rallylog.plans.events import match_events, rare_events, with_documents
+from rallylog.plans.events import match_events, with_documents
 from tests.support import FAULT, LET, frame
 
 A_LET, A_FAULT = json.dumps(LET), json.dumps(FAULT)
@@ -25,14 +25,10 @@ VERSIONS = {
 }
 
 
-@pytest.mark.parametrize("is_typed, may_broadcast", [(False, True), (False, False), (True, True)])
-def test_the_last_readable_version_counts(spark, monkeypatch, is_typed, may_broadcast):
-    if not may_broadcast:
-        monkeypatch.setattr("rallylog.plans.events._MAX_BROADCAST_IDS", 0)
+@pytest.mark.parametrize("is_typed", [False, True])
+def test_the_last_readable_version_counts(spark, is_typed):
     sent = [(1, message_id, text) for message_id, texts in VERSIONS.items() for text in texts]
     log = frame(spark, [(row_id, *row) for row_id, row in enumerate(sent)], schema.LOG)
     source = with_documents(log) if is_typed else log
-    among_all = match_events(spark, source).where(is_type("PointLet"))
-    searched = rare_events(spark, source, event_type=["PointLet"])
-    for lets in (among_all, searched):
-        assert sorted(lets.rows().collect()) == [(1, n, "PointLet") for n in (1, 3, 4, 7)]
+    lets = match_events(spark, source).where(is_type("PointLet"))
+    assert sorted(lets.rows().collect()) == [(1, n, "PointLet") for n in (1, 3, 4, 7)]

@@ -83,8 +83,7 @@ def test_player_strengths(spark, data):
     assert {row[:3]: row.strength for row in found} == pytest.approx(expected, rel=2e-7)
 
 
-def test_player_strengths_by_joins_alone(spark, monkeypatch):
-    monkeypatch.setattr(strengths, "MAX_PLAYERS_FOR_MLLIB", 0)
+def test_strengths_of_unbeaten_players_and_of_groups_that_never_meet(spark):
     results = [("unbeaten", "b"), ("unbeaten", "b"), ("b", "c"), ("c", "b"), ("far", "away")]
     finish = event("MatchFinished", won="TeamA")
     log = log_of(spark, {n: [arrival(*players), finish] for n, players in enumerate(results)})

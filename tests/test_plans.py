@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -62,6 +63,28 @@ def test_the_join_with_the_arrivals_does_not_shuffle_the_serves_again(plan, job)
     assert scans_and_shuffles(plan(job)) == (2, 2)
 
 
+@pytest.mark.parametrize(
+    "job, shuffles", [("match_results", 1), ("umpire_challenges", 2), ("ace_leaderboard", 3)]
+)
+def test_rare_events_take_one_scan_and_one_shuffle_by_match(plan, job, shuffles):
+    assert scans_and_shuffles(plan(job)) == (1, shuffles)
+
+
+@pytest.mark.parametrize("job", ["player_history", "elo_ratings", "player_strengths"])
+def test_a_job_with_passes_starts_from_one_scan_of_the_log(spark, data_root, capsys, job):
+    def explain_and_stop(rows):
+        rows.explain()
+        raise InterruptedError
+
+    with patch(f"{JOBS[job].__module__}.stage", explain_and_stop), pytest.raises(InterruptedError):
+        JOBS[job](spark, str(data_root / "sf0.01"))
+    assert scans_and_shuffles(capsys.readouterr().out) in [(1, 1), (1, 2)]
+
+
+def test_the_plan_does_not_depend_on_the_size_of_the_file(plan, data_root):
+    assert scans_and_shuffles(plan("flat_events", data_root / "sf0.1")) == (1, 0)
+
+
 def test_only_the_fields_in_use_are_parsed(plan):
     assert "StructField(pointType" in plan("running_aces")
     assert "scoredBy" not in plan("running_aces")

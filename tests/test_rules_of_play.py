@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rallylog.plans.outcomes import serve_number
 from rallylog.plans.physio import physio_stoppages
 from rallylog.plans.points import sets_table
@@ -57,12 +59,34 @@ def test_a_tie_break_settles_a_level_set(spark):
     assert column(finished_sets(spark, log), "winner", "set_no") == ["TeamA", None, None]
 
 
-def test_a_point_without_the_list_of_sets_ends_no_set(spark):
-    one, two = [(6, 1)], [(6, 1), (4, 6)]
-    lists = [None, one, None, one, two, [], [(0, 6)], [(0, 6)]]
-    sets = sets_table(spark, log_of(spark, {1: list(map(point_after, lists))}))
-    bounds = sets.orderBy("set_no").select("first_message_id", "last_message_id", "winner")
-    assert bounds.collect() == [(1, 2, "TeamA"), (3, 5, "TeamB"), (6, 7, "TeamB")]
+ONE, TWO, THREE = [(6, 1)], [(6, 1), (4, 6)], [(6, 1), (4, 6), (0, 6)]
+# The list of sets at each point; then each set's restarts, number, first and last message.
+SET_LISTS = {
+    "absent once": ([None, ONE, None, ONE, TWO], [(0, 1, 1, 2), (0, 2, 3, 5)]),
+    "empty in mid-match": ([[], ONE, ONE, [], [], ONE, TWO], [(0, 1, 1, 2), (0, 2, 3, 7)]),
+    "shorter once": ([ONE, TWO, ONE, TWO, TWO, THREE], [(0, 2, 1, 2), (0, 3, 3, 6)]),
+    "starts in the third set": ([TWO, TWO, THREE], [(0, 3, 1, 3)]),
+    "starts anew": ([[], ONE, ONE, None, [], [], ONE], [(0, 1, 1, 2), (1, 1, 4, 7)]),
+}
+
+
+@pytest.mark.parametrize("case", SET_LISTS)
+def test_a_set_ends_where_the_list_outgrows_all_before(spark, case):
+    lists, expected = SET_LISTS[case]
+    sets = sets_table(spark, log_of(spark, {1: list(map(point_after, lists))})).collect()
+    assert sorted(row[1:5] for row in sets) == expected
+    assert all((row.games_a, row.games_b) == THREE[row.set_no - 1] for row in sets)
+
+
+def test_ordinary_matches_have_each_finished_set_once(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    sets = sets_table(spark, folder).where("match_id != 9999").select("match_id", "set_no")
+    assert sets.exceptAll(finished_sets(spark, folder).select(sets.columns)).collect() == []
+
+
+def test_after_one_set_stuck_and_behind_cannot_be_told_apart(spark):
+    log = log_of(spark, {1: [point_after(ONE, (0, 0))]})
+    assert set_score_diagnosis(spark, log).first().diagnosis == "ambiguous"
 
 
 def test_each_defect_of_the_reported_score_is_named(spark):
