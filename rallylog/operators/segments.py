@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ _SAMPLES_PER_SEGMENT = 32
 _SEQUENCE, _SEGMENT, _POSITION, _CARRY = "_sequence", "_segment", "_position", "_carry"
 
 
+class Cuts(NamedTuple):
+    positions: DataFrame
+    segments: int
+
+
 def segment_rows(spark: SparkSession) -> int:
     """How many rows of a long sequence a single task should take."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
@@ -40,16 +46,15 @@ def segment_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_SEGMENTS, math.ceil(rows / segment_rows(spark)))
 
 
-def longest_whole(rows: DataFrame) -> int:
-    """The length above which a sequence among ``rows`` is worth cutting.
+def longest_whole(spark: SparkSession, rows: int) -> int:
+    """The length above which a sequence among that many rows is worth cutting.
 
     Cutting costs a second pass, which does not pay for a sequence that is within one core's share
     of the input. A session that sets the size of a segment has everything longer cut.
     """
-    spark = rows.sparkSession
     if spark.conf.get(SEGMENT_ROWS_SETTING, None) is not None:
         return segment_rows(spark)
-    share = rows.count() // spark.sparkContext.defaultParallelism
+    share = rows // spark.sparkContext.defaultParallelism
     return max(DEFAULT_SEGMENT_ROWS, min(share, MAX_WHOLE_ROWS))
 
 
@@ -62,20 +67,26 @@ def scan_whole(
 
 
 def scan_segments(
-    rows: DataFrame, key: str, order: Sequence[str], steps: Mapping[str, Step]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    steps: Mapping[str, Step],
+    known_cuts: dict[str, Cuts],
 ) -> DataFrame:
     """The same result as :func:`scan_whole`, with long sequences spread over many tasks.
 
     There may be up to ``MAX_SEGMENTS`` sequences, which makes at most twice as many carries.
+    The cuts are noted in ``known_cuts``, for later scans of these rows in the same order.
     """
-    rows = stage(rows)
-    total = rows.count()
-    segments = segment_count(rows.sparkSession, total)
-    if segments < 2:
-        return scan_whole(rows, key, order, steps)
-
-    position = F.struct(key, *order)
-    cuts = _sample_cuts(rows, position, total, segments)
+    rows, position = stage(rows), F.struct(key, *order)
+    layout = rows.select(key, *order).schema.simpleString()
+    if layout not in known_cuts:
+        total = rows.count()
+        if (segments := segment_count(rows.sparkSession, total)) < 2:
+            return scan_whole(rows, key, order, steps)
+        known_cuts[layout] = Cuts(_sample_cuts(rows, position, total, segments), segments)
+    cuts, segments = known_cuts[layout]
+
     # Inside a struct, a null key joins like any other.
     rows = rows.withColumns({_SEQUENCE: F.struct(key), _POSITION: position})
     rows = _with_segments(rows, cuts.scalar(), segments)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +33,7 @@ class Sequences:
     short: DataFrame
     long: DataFrame | None
     long_sizes: Mapping[object, int]
+    cuts: dict[str, segments.Cuts] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Sequences:
@@ -76,7 +77,7 @@ class Sequences:
         """Add a column for each step (see :mod:`rallylog.operators.steps`)."""
         return self._apply(
             lambda rows: segments.scan_whole(rows, self.key, self.order, steps),
-            lambda rows: segments.scan_segments(rows, self.key, self.order, steps),
+            lambda rows: segments.scan_segments(rows, self.key, self.order, steps, self.cuts),
         )
 
     def latest(self, *version: str) -> Sequences:
@@ -101,13 +102,13 @@ class Sequences:
             return rows.withColumns({name: F.max(name).over(window) for name in columns})
 
         def pre_aggregated(rows: DataFrame) -> DataFrame:
-            rows = stage(rows).withColumn("_group", F.struct(self.key, by))
+            rows = stage(rows).withColumn("_group", F.to_json(F.struct(self.key, by)))
             greatest = F.struct(*[F.max(name).alias(name) for name in columns]).alias("_greatest")
             groups = rows.groupBy("_group").agg(greatest, F.count("*").alias("_size"))
-            # Repeats are few, so Spark broadcasts these; otherwise it splits a skewed join itself.
             repeated = stage(groups.where(F.col("_size") > 1).drop("_size"))
             shared = {name: F.coalesce(F.col("_greatest")[name], name) for name in columns}
-            return rows.join(repeated, "_group", "left").withColumns(shared).drop(*repeated.columns)
+            salted = Sequences.of(rows, "_group", self.order).join(repeated, "left")
+            return salted.rows().withColumns(shared).drop(*repeated.columns)
 
         return self._apply(in_place, pre_aggregated)
 
@@ -136,7 +137,7 @@ class Sequences:
 def scan_table(rows: DataFrame, order: Sequence[str], **steps: Step) -> DataFrame:
     """Scan a whole table as a single sequence, without bringing it into one task."""
     rows = rows.withColumn("_table", F.lit(0))
-    return segments.scan_segments(rows, "_table", order, steps).drop("_table")
+    return segments.scan_segments(rows, "_table", order, steps, {}).drop("_table")
 
 
 def _long_sizes(rows: DataFrame, key: str) -> dict[object, int]:
@@ -145,13 +146,14 @@ def _long_sizes(rows: DataFrame, key: str) -> dict[object, int]:
     Should there be more than ``MAX_SEGMENTS`` of them, the rest are each no larger than a segment
     of the longest ones would be, so they are handled whole like any short sequence.
     """
-    sizes = rows.groupBy(key).count()
-    over_a_segment = sizes.where(F.col("count") > segments.segment_rows(rows.sparkSession))
-    longest = over_a_segment.orderBy(F.desc("count")).limit(segments.MAX_SEGMENTS).collect()
+    sizes = rows.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+    over_a_segment = sizes.where(F.col("size") > segments.segment_rows(rows.sparkSession))
+    ranked = over_a_segment.orderBy(F.desc("size"), F.desc("is_total"))
+    longest = ranked.limit(segments.MAX_SEGMENTS + 1).collect()
     if not longest:
         return {}
-    limit = segments.longest_whole(rows)
-    return {value: size for value, size in longest if size > limit}
+    limit = segments.longest_whole(rows.sparkSession, longest.pop(0)["size"])
+    return {value: size for value, size, _ in longest if size > limit}
 
 
 def _set_apart(
