@@ -153,7 +153,7 @@ def word_hashes(texts: pa.Array) -> Ragged:
 
 
 def window_hashes(words: Ragged, width: int) -> Ragged:
-    """A hash for every ``width`` words in a row. A shorter row is one window, unless it is empty."""
+    """A hash for every ``width`` words in a row. A shorter row, unless empty, is one window."""
     lengths = words.lengths
     offsets = offsets_of(np.maximum(lengths, width))
     padded = np.zeros(offsets[-1] + width, np.uint64)

@@ -91,7 +91,8 @@ class Blocks:
         returns = StructType(kept + added.fields).toNullable()
 
         def extend(block: Block, received: pa.Table) -> Columns:
-            return {field.name: block.rows[field.name] for field in kept} | function(block, received)
+            own = {field.name: block.rows[field.name] for field in kept}
+            return own | function(block, received)
 
         return self._map(self._rows, extend, returns, messages).select(
             *(F.col(replaced.get(inner, inner)).alias(name) for inner, name in self._names.items()),
@@ -100,7 +101,8 @@ class Blocks:
 
     def select(self, rows: DataFrame, address: str) -> DataFrame:
         """The documents at the :attr:`Block.addresses` that ``rows`` lists."""
-        wanted = rows.select(F.shiftright(address, 32).cast("int"), address).toDF("block", "address")
+        number = F.shiftright(address, 32).cast("int")
+        wanted = rows.select(number, address).toDF("block", "address")
         names = list(self._names)
 
         def pick(block: Block, received: pa.Table) -> Columns:

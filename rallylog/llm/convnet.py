@@ -30,7 +30,7 @@ _WEIGHT_DECAY = 0.02
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network: ``filters`` of each of ``widths``, over windows of ``window`` bytes."""
+    """A network has ``filters`` of each of ``widths``, and reads ``window`` bytes at a time."""
 
     widths: tuple[int, ...]
     filters: int
@@ -73,10 +73,12 @@ class ByteConvNet:
 
     def to_json(self) -> str:
         weights = {name: values.tolist() for name, values in self.weights.items()}
-        return json.dumps({"shape": asdict(self.shape), "classes": self.classes, "weights": weights})
+        return json.dumps(
+            {"shape": asdict(self.shape), "classes": self.classes, "weights": weights}
+        )
 
     def fit(self, sample: DataFrame, max_rows: int, max_windows: int, steps: int) -> ByteConvNet:
-        """Train with Adam on ``text`` and ``label`` of the ``max_rows`` rows with the least ``draw``.
+        """Train with Adam on ``text`` and ``label`` of the ``max_rows`` rows of least ``draw``.
 
         Executors cut at most ``max_windows`` windows from each, and only those are collected.
         """

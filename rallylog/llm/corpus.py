@@ -35,5 +35,5 @@ def held_out_for_language() -> Column:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Folds go by a checksum of the id, so they stay put as the corpus grows. Null for a null id."""
+    """Folds go by a checksum of the id, so they stay put as the corpus grows. Null has none."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -44,7 +44,8 @@ class PrefixHashes:
         first, combined = self._starts + starts, 0
         for sums, (prime, base) in zip(self._sums, HASHES, strict=True):
             shift_back = _powers(pow(base, -1, prime), prime, self._size)[first]
-            combined = combined << 31 | (sums[first + lengths] - sums[first]) % prime * shift_back % prime
+            in_place = (sums[first + lengths] - sums[first]) % prime
+            combined = combined << 31 | in_place * shift_back % prime
         return combined
 
     def short_forms(self) -> list[str]:
@@ -52,7 +53,11 @@ class PrefixHashes:
         return [f"{length:08x}{value:016x}" for length, value in pairs]
 
     def extension(
-        self, places: np.ndarray, other: PrefixHashes, other_places: np.ndarray, backward: bool = False
+        self,
+        places: np.ndarray,
+        other: PrefixHashes,
+        other_places: np.ndarray,
+        backward: bool = False,
     ) -> np.ndarray:
         """For how many code points the texts agree after the given places, or before them."""
         if backward:
@@ -96,7 +101,8 @@ def compare_fingerprints(text: Column | str, **versions: Column | str) -> Column
         own = PrefixHashes(texts)
         fields = {"fingerprint": own.short_forms()}
         for name, other in zip(names, map(PrefixHashes, others), strict=True):
-            fields |= {f"{name}_fingerprint": other.short_forms(), f"near_{name}": own.likeness(other)}
+            fields[f"{name}_fingerprint"] = other.short_forms()
+            fields[f"near_{name}"] = own.likeness(other)
         return fields
 
     names = list(versions)
@@ -116,7 +122,9 @@ def common_extension(
 
     def extend(texts: pa.Array, others: pa.Array, *places: pa.Array) -> pa.Array:
         ours, theirs = PrefixHashes(texts), PrefixHashes(others)
-        return pa.array(ours.extension(_within(ours, places[0]), theirs, _within(theirs, places[1])))
+        return pa.array(
+            ours.extension(_within(ours, places[0]), theirs, _within(theirs, places[1]))
+        )
 
     return map_columns(extend, "long", text, other, place, other_place, slice_bytes=_SLICE_BYTES)
 

@@ -115,7 +115,7 @@ class LineIndex:
             self._commit(_held(self._read("references")).withColumn("held", F.lit(True)), [])
 
     def repeated_lines(self) -> DataFrame:
-        """Each repeated key (``high``, ``low``) with its ``n_docs`` and their largest id, ``keeper``."""
+        """Each repeated key (``high``, ``low``), its ``n_docs`` and the last one, ``keeper``."""
         return self._repeated(self._read("counts"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
@@ -134,13 +134,14 @@ class LineIndex:
         """Where the input is large for the index, several tasks each get a copy of a filter."""
         shards = self._shards or 1
         copies = blocks // (_BLOCKS_PER_PROBE * shards) + 1
-        probes = probes.withColumn("copy", group_of(shards, *_KEY) * copies + F.col("block") % copies)
+        own_copy = group_of(shards, *_KEY) * copies + F.col("block") % copies
+        probes = probes.withColumn("copy", own_copy)
         numbers = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
         filters = self._filters(self._parts).withColumn("copy", F.explode(numbers))
         return map_groups(_possible, _PROBES, probes, filters, key="copy", groups=shards * copies)
 
     def _commit(self, references: DataFrame, earlier: list[str]) -> None:
-        """Store changed references, recount their keys, and update the filters that this touches."""
+        """Store changed references, recount their keys, and update the filters concerned."""
         part, version = uuid4().hex, self._version + 1
 
         def store(table: str, rows: DataFrame) -> DataFrame:
@@ -156,7 +157,8 @@ class LineIndex:
         moves = counts.where("entered != 0").withColumn("shard", group_of(self._shards, *_KEY))
         returns = _TABLES["filters"].removesuffix(", version int")
         filters = self._filters(earlier)
-        store("filters", map_groups(_updated, returns, moves, filters, key="shard", groups=self._shards))
+        updated = map_groups(_updated, returns, moves, filters, key="shard", groups=self._shards)
+        store("filters", updated)
         state = {"rule": asdict(self.rule), "shards": self._shards, "parts": [*earlier, part]}
         (self._folder / f"commits/{version}").publish_text(json.dumps(state))
         self._version, self._parts = version, state["parts"]
@@ -178,7 +180,8 @@ class LineIndex:
         )
 
     def _repeated(self, counts: DataFrame) -> DataFrame:
-        return _latest(counts, _KEY, "n_docs", "keeper").where(F.col("n_docs") >= self.rule.min_docs)
+        latest = _latest(counts, _KEY, "n_docs", "keeper")
+        return latest.where(F.col("n_docs") >= self.rule.min_docs)
 
     def _filters(self, parts: list[str]) -> DataFrame:
         return _latest(self._read("filters", parts), ["shard"], "buckets", "fingerprints")
@@ -192,7 +195,7 @@ class LineIndex:
 
 
 class _Lines(NamedTuple):
-    """All lines of some texts, and a row (``line``, ``row``, ``high``, ``low``) for each long one."""
+    """All lines of some texts, and the ``line``, ``row``, ``high`` and ``low`` of the long ones."""
 
     lines: pa.ListArray
     keyed: pa.Table
@@ -242,7 +245,9 @@ def _updated(shard: int, moves: pa.Table, stored: pa.Table) -> Columns | None:
     members = _stored_filter(stored) if stored.num_rows else CuckooFilter.with_room_for(len(keys))
     members.remove(keys[~entering])
     members.add(np.sort(keys[entering]))
-    return {"shard": shard, "buckets": len(members.table), "fingerprints": [members.table.tobytes()]}
+    return {
+        "shard": shard, "buckets": len(members.table), "fingerprints": [members.table.tobytes()]
+    }
 
 
 def _possible(_: int, probes: pa.Table, stored: pa.Table) -> Columns | None:

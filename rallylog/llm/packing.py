@@ -98,7 +98,7 @@ class VectorBestFit:
         rows = stage_and_free(rows.withColumn("content", F.xxhash64(*plain)))
         count, longest = rows.select(F.count("*"), F.greatest(F.max("length"), F.lit(0))).first()
         if longest > self.max_tokens or longest**2 > self.capacities[2]:
-            raise ValueError(f"a piece of {longest} tokens exceeds the capacities {self.capacities}")
+            raise ValueError(f"a piece of {longest} tokens exceeds {self.capacities}")
         pools = max(ceil(count / self.pool_pieces), 1)
 
         def pack_pool(pool: int, members: pa.Table) -> Columns:
@@ -109,7 +109,8 @@ class VectorBestFit:
                 "offset": pa.array(offsets, mask=sequences < 0),
             }
 
-        returns = rows.select(*names).schema.toNullable().add("sequence_id", "long").add("offset", "long")
+        carried = rows.select(*names).schema.toNullable()
+        returns = carried.add("sequence_id", "long").add("offset", "long")
         dealt = rows.withColumn("pool", group_of(pools, "content"))
         packed = map_groups(pack_pool, returns, dealt, key="pool", groups=pools)
         return packed.toDF(*pieces.columns, "sequence_id", "offset")
@@ -135,7 +136,7 @@ class VectorBestFit:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` in order."""
+    """One row per sequence: its ``ids`` end to end, with ``doc_ids`` and ``lengths`` in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces.alias("of"))
     return sequences.select(

@@ -76,7 +76,7 @@ class QualityRules:
         )
 
     def _boilerplate(self, rows: DataFrame) -> DataFrame:
-        """For each document that has any: the ``numbers`` of its boilerplate lines and their ``words``."""
+        """The ``numbers`` and ``words`` of the boilerplate lines of each document that has any."""
         document = ["doc_id", "content"]
         hashed = map_columns(_hashed_lines, _LINES, "text").alias("lines")
         documents = stage_and_free(rows.select(*document, "host", hashed).dropDuplicates(document))

@@ -11,7 +11,8 @@ WITH RECURSIVE words AS (
     range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
   FROM words WHERE len(w) > 0
 ), sizes AS (
-  SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1
+  SELECT doc_id, count(shingle) AS n_shingles
+  FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), pairs AS (
   SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
   FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
@@ -22,7 +23,8 @@ WITH RECURSIVE words AS (
   SELECT doc_id, doc_id AS other FROM sizes
   UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
 REPEATED_LINES = r"""
@@ -39,7 +41,8 @@ WITH lines AS (
   FROM keyed WINDOW same AS (PARTITION BY line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-  sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
+  sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+    AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
@@ -62,7 +65,8 @@ WITH texts AS (
     'abcdefghijklmnopqrstuvwxyz000000000'), '[^\x20\x09-\x0D]+') AS normal
   FROM (SELECT doc_id, source, peers, unnest(parts) AS line FROM texts)
 ), by_line AS (
-  SELECT doc_id, count(*) - count(DISTINCT line) AS repeated, count(*) FILTER (frequent) AS lost_lines,
+  SELECT doc_id, count(*) - count(DISTINCT line) AS repeated,
+    count(*) FILTER (frequent) AS lost_lines,
     sum(len(normal)) FILTER (frequent) AS lost_words
   FROM (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal)
@@ -76,6 +80,7 @@ SELECT doc_id, len(w) AS n_words,
   coalesce(repeated, 0) AS n_dup_lines, coalesce(words, 0) AS n_repeat_words,
   n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
   NOT base_failed AND n_words - coalesce(lost_words, 0) >= greatest(10, n_words * 0.3) AS kept,
-  coalesce(lost_lines, 0) AS n_boilerplate_lines, coalesce(lost_words, 0)::BIGINT AS n_boilerplate_words
+  coalesce(lost_lines, 0) AS n_boilerplate_lines,
+  coalesce(lost_words, 0)::BIGINT AS n_boilerplate_words
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)
 """

@@ -25,7 +25,9 @@ from rallylog.llm.tasks import map_columns
 from rallylog.llm.tokens import WordCache, share_tokenizer, splits_into_words
 
 # The pieces within which byte-level BPE merges, for text whose characters are reduced to ASCII.
-_PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII)
+_PIECE = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII
+)
 # A piece is certain to have ended once so many characters follow it.
 _PIECE_LOOKAHEAD = 2
 _NO_MERGE = 1 << 62
@@ -69,8 +71,12 @@ def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """
     reach: dict[str, int] = {}
     for left, right in merges:
-        if left + right in reach or any(len(part) > 1 and part not in reach for part in (left, right)):
-            raise ValueError("every token must come from one merge, listed before those that use it")
+        if left + right in reach or any(
+            len(part) > 1 and part not in reach for part in (left, right)
+        ):
+            raise ValueError(
+                "every token must come from one merge, listed before those that use it"
+            )
         reach[left] = reach[left + right] = max(reach.get(left, 0), reach.get(right, 0) + len(left))
     return max(reach.values(), default=0)
 
@@ -236,7 +242,7 @@ def _chunks(sequence: Sequence) -> Iterator[Sequence]:
 
 @cache
 def _byte_symbols() -> list[str]:
-    """The character that stands for each byte in a vocabulary: itself if visible, else from 256 on."""
+    """Each byte's character in a vocabulary: itself if visible, else from 256 on."""
     spare = iter(range(256, 512))
     visible = [chr(byte).isprintable() and not chr(byte).isspace() for byte in range(256)]
     return [chr(byte if visible[byte] else next(spare)) for byte in range(256)]

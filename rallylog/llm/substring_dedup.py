@@ -88,7 +88,9 @@ class SubstringDedup:
         A character goes whole if any of its bytes does, so the text stays valid. Null stays null.
         """
         blocks = Blocks(docs, self.block_bytes)
-        return blocks.annotate(_shortened, "text string, n_removed long", self._repeated_spans(blocks))
+        return blocks.annotate(
+            _shortened, "text string, n_removed long", self._repeated_spans(blocks)
+        )
 
     def _repeated_spans(self, blocks: Blocks) -> DataFrame:
         census = Census(blocks.count)
@@ -143,7 +145,9 @@ class SubstringDedup:
         run = places.owners()
         starts = places.values + (firsts - windows.starts[owners[firsts]])[run]
         blocks = rows["block"].to_numpy()[owners[firsts]][run]
-        return parcels("block", blocks, starts=starts, ends=starts + sizes[run] + self.min_bytes - 1)
+        return parcels(
+            "block", blocks, starts=starts, ends=starts + sizes[run] + self.min_bytes - 1
+        )
 
 
 class _Passages(NamedTuple):

@@ -86,7 +86,9 @@ def write_tokens(
 
     parts = group_count(spark, count, keys_per_part)
     dealt = _with_part(places.drop("file"), parts)
-    index = map_groups(partial(_write_part, base), "part int, file string", dealt, key="part", groups=parts)
+    index = map_groups(
+        partial(_write_part, base), "part int, file string", dealt, key="part", groups=parts
+    )
     shards = sorted(places.groupBy("shard", "file").agg(F.sum("n_tokens")).collect())
     starts = offsets_of([tokens for _, _, tokens in shards]).tolist()
     manifest = {
@@ -139,7 +141,7 @@ class TokenStore:
         self._base = f"{uri}/{self.manifest['run']}"
 
     def get(self, doc_id: int | None, occurrence: int = 0) -> np.ndarray | None:
-        """A document's ids, or None. Once a part's hash function is loaded, this takes two reads."""
+        """A document's ids, or None. With its hash function loaded, this takes two reads."""
         key = _key_numbers(pa.array([doc_id], pa.int64()), pa.array([occurrence]))
         _, slots = self.find(_parts_of(key, self.manifest["n_parts"])[0], key)
         return self.ids(*slots[["shard", "offset", "n_tokens"]][0].item()) if len(slots) else None
@@ -153,7 +155,9 @@ class TokenStore:
             numbers = numbers[found := numbers >= 0]
         if found.any():
             first, count = int(numbers.min()), int(np.ptp(numbers)) + 1
-            content = _read(f"{self._base}/{name}", table + first * SLOT.itemsize, count * SLOT.itemsize)
+            content = _read(
+                f"{self._base}/{name}", table + first * SLOT.itemsize, count * SLOT.itemsize
+            )
             slots = np.frombuffer(content, SLOT)[numbers - first]
             genuine = slots["fingerprint"] == hash_keys(keys[found], _FINGERPRINT_SEED)
             found[found], slots = genuine, slots[genuine]
@@ -166,7 +170,9 @@ class TokenStore:
 
 
 def _write_shard(
-    base: str, definition: Broadcast[str], end_id: int, id_type: str, slices: Iterator[pa.RecordBatch]
+    base: str, definition: Broadcast[str], end_id: int, id_type: str, slices: Iterator[
+        pa.RecordBatch
+    ]
 ) -> Iterator[Columns]:
     """Write a sorted partition as one shard, and tell where each of its documents lies."""
     if (first := next(slices, None)) is None:
@@ -214,7 +220,9 @@ def _fetch(store: TokenStore, places: pa.RecordBatch) -> Iterator[Columns]:
         stretch = store.ids(shard, first, int((offsets[near] + counts[near]).max()) - first)
         yield {name: places[name][near] for name in ("doc_id", "occurrence", "n_tokens")} | {
             "start": store.manifest["shards"][str(shard)]["start"] + offsets[near],
-            "ids": Ragged.cut(stretch.astype("<u4"), offsets[near] - first, counts[near]).to_binary(),
+            "ids": Ragged.cut(
+                stretch.astype("<u4"), offsets[near] - first, counts[near]
+            ).to_binary(),
         }
 
 

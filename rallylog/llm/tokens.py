@@ -29,12 +29,12 @@ _WIDE_SPACE_ENDINGS = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
 
 def share_tokenizer(spark: SparkSession, path: str | Path) -> Broadcast[str]:
-    """Send the definition in a ``tokenizer.json`` to the executors, which need not have the file."""
+    """Send the content of a ``tokenizer.json`` to the executors, which need not have the file."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> Ragged:
-    """The ids that the tokenizers library gives each text, without special tokens, and ``end_id``."""
+    """The ids that the tokenizers library gives each text, with just ``end_id`` added."""
     ids = _library_encoder(definition)(texts)
     return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 

@@ -53,7 +53,9 @@ def test_gradients_match_finite_differences():
 def test_quality_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = quality_scores(spark, folder).join(corpus.read_labels(spark, folder), "doc_id")
-    recall = judged.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    recall = judged.where("held_out").groupBy("quality").agg(
+        F.expr("avg(int(predicted = quality))")
+    )
     assert all(share > 0.9 for _, share in recall.collect())
 
 
@@ -65,7 +67,9 @@ def test_language_of_held_out_documents(spark, folder):
 def test_held_out_labels_change_no_result(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     lang = F.when(corpus.held_out_for_language(), "xx").otherwise(F.col("lang"))
-    quality = F.when(corpus.held_out_for_quality(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    quality = F.when(
+        corpus.held_out_for_quality(), 1 - F.col("quality")
+    ).otherwise(F.col("quality"))
     docs = corpus.read_documents(spark, folder).withColumns({"lang": lang, "source": F.lit("x")})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = corpus.read_labels(spark, folder).withColumn("quality", quality)
@@ -98,7 +102,9 @@ def test_nothing_to_learn_from(spark):
     assert samples.bag(score_quality(docs, fit_quality(docs, labels)), "score").keys() == {(0.5,)}
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels)).count() == 0
     docs = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert samples.bag(identify_languages(docs, fit_languages(docs)), "lang_pred").keys() == {("und",)}
+    assert samples.bag(
+        identify_languages(docs, fit_languages(docs)), "lang_pred"
+    ).keys() == {("und",)}
     assert identify_languages(docs.limit(0), fit_languages(docs.limit(0))).count() == 0
 
 
@@ -106,7 +112,9 @@ def test_a_rare_language_and_odd_rows(spark):
     rows = [(number, samples.prose(number, 30), "xa") for number in range(300)]
     rows += [(300 + number, "καλημέρα κόσμε " * (number + 1), "xb") for number in range(3)]
     rows += [(doc_id, text, None) for doc_id, text in [*samples.odd_rows(), (400, "12 + 3 😀")]]
-    docs = samples.with_awkward_columns(frame(spark, rows, "doc_id long, text string, lang string"), "score")
+    docs = samples.with_awkward_columns(
+        frame(spark, rows, "doc_id long, text string, lang string"), "score"
+    )
     result = identify_languages(docs, fit_languages(docs, max_rows=40, steps=50))
     samples.assert_awkward_columns_pass(result)
     assert result.where("lang != lang_pred OR score NOT BETWEEN 0 AND 1").count() == 0

@@ -61,7 +61,9 @@ def test_likeness(spark):
         (None, ""): 1.0,
     }
     pairs = frame(spark, cases, "text string, other string")
-    rows = pairs.select(compare_fingerprints("text", copy="other").alias("c")).select("c.*").collect()
+    rows = pairs.select(
+        compare_fingerprints("text", copy="other").alias("c")
+    ).select("c.*").collect()
     assert [row.near_copy for row in rows] == list(cases.values())
     assert all((row.fingerprint == row.copy_fingerprint) == (row.near_copy == 1) for row in rows)
 

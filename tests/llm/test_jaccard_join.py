@@ -86,7 +86,9 @@ def test_exactly_the_threshold_links(spark):
 def test_a_large_group_of_near_copies_costs_about_one_pair_each(spark, monkeypatch):
     compared, verify = [], JaccardJoin._verified
     monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs)
+        JaccardJoin, "_verified", lambda join, pairs: compared.append(
+            pairs.count()
+        ) or verify(join, pairs)
     )
     rows = [(number, f"{samples.prose(0, 100)} page {number}") for number in range(2000)]
     found = JaccardJoin(samples.documents(spark, rows)).components()

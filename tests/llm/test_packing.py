@@ -48,7 +48,9 @@ def test_odd_rows_are_cut_packed_and_assembled(spark):
 
 @pytest.mark.parametrize("measure", ["norm", "dot"])
 def test_every_capacity_holds_however_the_input_is_split(spark, measure):
-    packer = VectorBestFit(100, max_documents=4, max_attention=4000, measure=measure, pool_pieces=200)
+    packer = VectorBestFit(
+        100, max_documents=4, max_attention=4000, measure=measure, pool_pieces=200
+    )
     pieces = spark.range(1000).selectExpr("id", "pmod(hash(id), 60) + 1 AS length")
     rows = sorted(packer.pack(pieces).collect())
     assert len(rows) == 1000

@@ -66,13 +66,17 @@ def test_stored_tokens(spark, folder, rows):
     payloads = [samples.id_bytes(text) for _, text in rows]
     counts = [len(payload) // 4 for payload in payloads]
     columns = [doc_id for doc_id, _ in rows], [0, *accumulate(counts)], counts, map(crc32, payloads)
-    assert sorted(reports.stored_tokens(spark, folder).collect()) == list(zip(*columns, strict=False))
+    assert sorted(
+        reports.stored_tokens(spark, folder).collect()
+    ) == list(zip(*columns, strict=False))
 
 
 def test_each_stage_of_the_pipeline_acts_on_its_own_input(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = corpus.read_documents(spark, folder)
-    rewrapped = docs.select(-1 - F.col("doc_id"), F.translate("text", "\n", " ")).toDF("doc_id", "text")
+    rewrapped = docs.select(
+        -1 - F.col("doc_id"), F.translate("text", "\n", " ")
+    ).toDF("doc_id", "text")
     for more in (rewrapped, samples.documents(spark, samples.odd_rows())):
         docs = docs.unionByName(more, allowMissingColumns=True)
     tables = [stage(samples.with_awkward_columns(docs, "score", "kept_text", "n_removed"))]
@@ -92,9 +96,13 @@ def test_each_stage_of_the_pipeline_acts_on_its_own_input(spark, data_root):
     groups = brute_force_groups(lined, 5, "0.8")
     assert len(single) == len(groups) < len(lined)
     assert {doc_id for doc_id, _ in single} == {least_id(lined, group) for group in groups}
-    untouched = {row for row, mask in zip(single, removal_masks(single, 50), strict=True) if not any(mask)}
+    untouched = {
+        row for row, mask in zip(single, removal_masks(single, 50), strict=True) if not any(mask)
+    }
     assert set(cut) & set(single) == untouched != set(single)
-    assert packed.select(F.sum("length")).first()[0] == sum(len(samples.library_ids(t)) + 1 for _, t in cut)
+    assert packed.select(F.sum("length")).first()[0] == sum(
+        len(samples.library_ids(t)) + 1 for _, t in cut
+    )
 
 
 def test_the_pipeline_over_no_documents(spark, folder, tmp_path):

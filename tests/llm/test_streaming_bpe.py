@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 
 from rallylog.llm import tokens
 from rallylog.llm.corpus import tokenizer_file
-from rallylog.llm.streaming_bpe import Decoder, Encoder, decode_ids, encode_texts, sufficient_lookahead
+from rallylog.llm.streaming_bpe import (
+    Decoder,
+    Encoder,
+    decode_ids,
+    encode_texts,
+    sufficient_lookahead,
+)
 from tests.llm import samples
 from tests.support import frame
 
@@ -52,7 +58,9 @@ def test_any_chunking_gives_the_ids_of_the_library(text, size):
 @pytest.mark.parametrize("alphabet", ["a", "ÃÂ", "etaoinshr", "-=", " \n", "0123456789", "字的一"])
 def test_an_endless_word_needs_constant_memory(alphabet):
     text = alphabet * 300 + "".join(Random(0).choices(alphabet, k=5000))
-    assert in_chunks(machines()[0], text, 97) == machines()[0].encode(text) == samples.library_ids(text)
+    assert in_chunks(
+        machines()[0], text, 97
+    ) == machines()[0].encode(text) == samples.library_ids(text)
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -102,19 +110,25 @@ def test_the_word_cache_stays_small(monkeypatch):
 def test_other_tokenizers_see_whole_texts():
     other = tokenizer_file().with_name("word_bpe_49k.json").read_text(encoding="utf-8")
     expected = Tokenizer.from_str(other).encode("It's  done, OK", add_special_tokens=False).ids
-    assert tokens.encode_documents(other, pa.array(["It's  done, OK"]), 0).values.tolist() == [*expected, 0]
+    assert tokens.encode_documents(
+        other, pa.array(["It's  done, OK"]), 0
+    ).values.tolist() == [*expected, 0]
     with pytest.raises(ValueError, match="byte-level"):
         Encoder(other)
 
 
 def test_round_trip_of_odd_rows(spark):
-    docs = samples.with_awkward_columns(samples.documents(spark, samples.odd_rows()), "ids", "decoded")
+    docs = samples.with_awkward_columns(
+        samples.documents(spark, samples.odd_rows()), "ids", "decoded"
+    )
     result = decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file())
     samples.assert_awkward_columns_pass(result)
     assert [(row.doc_id, row.ids, row.decoded) for row in result.collect()] == [
         (doc_id, samples.library_ids(text), text or "") for doc_id, text in samples.odd_rows()
     ]
-    assert decode_ids(encode_texts(docs.limit(0), tokenizer_file()), tokenizer_file()).collect() == []
+    assert decode_ids(
+        encode_texts(docs.limit(0), tokenizer_file()), tokenizer_file()
+    ).collect() == []
 
 
 def test_null_and_unknown_ids(spark):

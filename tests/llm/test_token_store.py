@@ -41,7 +41,9 @@ def test_round_trip_in_the_order_of_ids(spark, store):
     rows = read_tokens(spark, str(store)).orderBy("start").collect()
     expected = ((doc_id, samples.id_bytes(text)) for doc_id, text in ROWS + samples.odd_rows())
     assert Counter((row.doc_id, row.ids) for row in rows) == Counter(expected)
-    assert rows == sorted(rows, key=lambda row: (row.doc_id is None, row.doc_id or 0, row.occurrence))
+    assert rows == sorted(
+        rows, key=lambda row: (row.doc_id is None, row.doc_id or 0, row.occurrence)
+    )
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows)][:-1]
     raw = np.concatenate([np.fromfile(path, "<u2") for path in sorted(store.glob("*/*.bin"))])
     assert raw.astype("<u4").tobytes() == b"".join(row.ids for row in rows)
