@@ -41,13 +41,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a string of 50 bytes or more only in the first document that has it."""
-    return _shortened(SubstringDedup(min_bytes=50).remove(_shielded(docs)), "text", "n_removed", docs)
+    cut = SubstringDedup(min_bytes=50).remove(_shielded(docs))
+    return _shortened(cut, "text", "n_removed", docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its ids and its place in a sequence."""
     pieces = cut_pieces(docs, corpus.tokenizer_file(), corpus.SEQUENCE_TOKENS, corpus.END_ID)
-    return VectorBestFit(corpus.SEQUENCE_TOKENS).pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return VectorBestFit(corpus.SEQUENCE_TOKENS).pack(checked)
 
 
 STAGES = [
