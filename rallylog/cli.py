@@ -21,6 +21,7 @@ _HELP = {
     "files_per_batch": "work off a backlog in saved steps of this many files",
     "feed": "the live feed, if it is not in the source folder",
     "log": "the batch log, if it is not in the source folder",
+    "deliveries": "a table with the name, id and time of delivery of each export",
     "rules": "the field rules, if they are not in the source folder",
 }
 

@@ -11,6 +11,7 @@ from rallylog.plans import (
     annotate,
     audits,
     corrections,
+    deliveries,
     discovery,
     loading,
     matches,
@@ -25,7 +26,7 @@ from rallylog.plans import (
     user_log,
     validation,
 )
-from rallylog.streaming import append, monitoring, scoreboard, sequence_state
+from rallylog.streaming import append, compaction, monitoring, scoreboard, sequence_state
 from rallylog.streaming import serves as live_serves
 from rallylog.streaming import validation as live_validation
 
@@ -68,6 +69,8 @@ _ALL = (
     audits.game_score_audit,
     audits.event_type_pivot,
     audits.event_transitions,
+    deliveries.audit_export_deliveries,
+    deliveries.corrected_fields,
     corrections.merge_feed_into_log,
     corrections.refresh_serve_numbers,
     matches.match_state_spans,
@@ -103,6 +106,7 @@ _ALL = (
     styles.player_style_clusters,
     anomalies.suspicious_matches,
     append.stream_land_raw,
+    compaction.compact_raw_lake,
     append.stream_flat_events,
     append.stream_set_score_repair,
     live_validation.stream_enforce_contract,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rallylog.functions.play import is_ace, is_arrival, is_type, serve_after, server_id, stamped
+from rallylog.functions.play import is_ace, is_arrival, is_type, serve_after, server_id
 from rallylog.functions.scores import is_game_over
 from rallylog.functions.times import millis_between, utc_week
 from rallylog.operators.sequences import Sequences

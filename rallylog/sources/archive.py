@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rallylog.files import SharedPath, TemporaryFolder
@@ -14,13 +14,21 @@ from rallylog.files import SharedPath, TemporaryFolder
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each export below ``folder``, with its id and its time of delivery in its path."""
-    spark = archive.sparkSession
     files = archive.select(F.unix_micros("delivered_at").alias("delivered"), "file_id", "csv_text")
-    if mounted := SharedPath(spark, folder).mount_path():
-        _write_side_by_side(files, Path(mounted))
+    _unpack(files, folder, F.format_string("delivered=%d.file_id=%d.csv", "delivered", "file_id"))
+
+
+def unpack_named(archive: DataFrame, folder: str) -> None:
+    """Write each export below ``folder`` under its ``file_name``."""
+    _unpack(archive.select("file_name", "csv_text"), folder, F.col("file_name"))
+
+
+def _unpack(files: DataFrame, folder: str, name: Column) -> None:
+    if mounted := SharedPath(files.sparkSession, folder).mount_path():
+        _write_side_by_side(files.select(name, "csv_text"), Path(mounted))
     else:
         # Spark's writer reaches every file system, but it can name a file only by its folder.
-        files.write.partitionBy("delivered", "file_id").mode("append").text(folder)
+        files.write.partitionBy(files.drop("csv_text").columns).mode("append").text(folder)
 
 
 def _write_side_by_side(files: DataFrame, folder: Path) -> None:
@@ -34,10 +42,10 @@ def _write_side_by_side(files: DataFrame, folder: Path) -> None:
         drafts = folder / made.name
 
         def write(exports: Iterable[Row]) -> None:
-            for delivered, file_id, text in exports:
+            for name, text in exports:
                 draft = drafts / uuid4().hex
                 draft.write_bytes(text.encode())
                 # A task that is run again writes the same file.
-                draft.replace(folder / f"delivered={delivered}.file_id={file_id}.csv")
+                draft.replace(folder / name)
 
         files.foreachPartition(write)

@@ -85,8 +85,21 @@ def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
 
 def listed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of every export in ``folder``. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(_file_id(F.col("path")).alias("file_id"))
+    return _files(spark, folder).select(_file_id(F.col("path")).alias("file_id"))
+
+
+def file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every export that is not empty, and a ``digest`` of its bytes."""
+    digest = F.sha2("content", 256).alias("digest")
+    return _files(spark, folder).where("length > 0").select(
+        file_name("_metadata.file_path"), digest
+    )
+
+
+def file_name(path: str) -> Column:
+    """The name of a file, from ``file_name=<name>`` in its path or else the path's last part."""
+    escaped = F.regexp_extract(path, r"(?:/file_name=|/(?=[^/]*$))([^/]*)", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def as_number(field: str) -> Column:
@@ -124,6 +137,10 @@ def single_log(log: DataFrame) -> DataFrame:
     return log.withColumn("row_id", F.col("row_id")["row_index" if is_sound else "position"])
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     delivered_at = F.coalesce(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rallylog.files import SharedPath, TemporaryFolder
@@ -21,17 +21,17 @@ REPLACED = "_replaced"
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as read from there."""
     table = SharedPath(rows.sparkSession, path)
-    with _drafts(table) as drafts:
+    with drafts_for(table) as drafts:
         rows.write.parquet(str(drafts / "rows"))
-        _exchange(table, drafts / "rows", _shelf(table))
+        _exchange(table, drafts / "rows", shelf_for(table))
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace, one by one, the partitions in which ``rows`` fall, and return the whole table."""
     table = SharedPath(rows.sparkSession, path)
-    with _drafts(table) as drafts:
-        draft, shelf = drafts / "rows", _shelf(table)
+    with drafts_for(table) as drafts:
+        draft, shelf = drafts / "rows", shelf_for(table)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows.hint("rebalance", column).write.partitionBy(column).parquet(str(draft))
         for name in draft.names():
@@ -43,12 +43,32 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch as a folder of its own. One that is replayed after a stop is skipped."""
     table = SharedPath(rows.sparkSession, path)
-    if (table / f"batch={batch_id + 1}").exists():
-        raise ValueError(f"{table} is ahead of the stream; was its progress lost?")
-    if not (folder := table / f"batch={batch_id}").exists():
-        with _drafts(table) as drafts:
-            rows.write.parquet(str(drafts / "rows"))
-            folder.publish_folder(drafts / "rows")
+    _publish_batch(rows.write, table, "batch=", batch_id)
+
+
+def append_partitions(rows: DataFrame, path: str, column: str, batch_id: int) -> None:
+    """Add a micro-batch to the partitions of a table, exactly once.
+
+    The batch is first published whole in a hidden folder, and its files are moved on from there. A
+    replay after a stop finds that folder and moves what is left.
+    """
+    table = SharedPath(rows.sparkSession, path)
+    batch = _publish_batch(rows.write.partitionBy(column), table, "_batches/", batch_id)
+    move_files(data_files(batch), batch, table)
+
+
+def data_files(table: SharedPath) -> dict[str, list[str]]:
+    """The names of the files in each partition folder that has any."""
+    partitions = [name for name in table.names() if "=" in name] if table.exists() else []
+    listed = {folder: (table / folder).names() for folder in partitions}
+    visible = {at: [name for name in names if name[0] not in "._"] for at, names in listed.items()}
+    return {folder: names for folder, names in visible.items() if names}
+
+
+def move_files(files: dict[str, list[str]], source: SharedPath, target: SharedPath) -> None:
+    for folder, names in files.items():
+        for name in names:
+            (source / f"{folder}/{name}").move_to(target / f"{folder}/{name}")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -58,14 +78,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
-def _drafts(table: SharedPath) -> TemporaryFolder:
+def drafts_for(table: SharedPath) -> TemporaryFolder:
     return TemporaryFolder(table.spark, str(table.parent), prefix="_draft")
 
 
-def _shelf(table: SharedPath) -> SharedPath:
+def shelf_for(table: SharedPath) -> SharedPath:
     return table.parent / f"{REPLACED}/{table.name}-{uuid4().hex}"
 
 
+def _publish_batch(
+    rows: DataFrameWriter, table: SharedPath, prefix: str, number: int
+) -> SharedPath:
+    if (table / f"{prefix}{number + 1}").exists():
+        raise ValueError(f"{table} is ahead of the stream; was its progress lost?")
+    if not (folder := table / f"{prefix}{number}").exists():
+        with drafts_for(table) as drafts:
+            rows.parquet(str(drafts / "rows"))
+            folder.publish_folder(drafts / "rows")
+    return folder
+
+
 def _exchange(folder: SharedPath, draft: SharedPath, shelf: SharedPath) -> None:
     if folder.exists():
         folder.move_to(shelf)

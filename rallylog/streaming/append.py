@@ -10,7 +10,9 @@ from rallylog.plans.set_scores import compare_set_scores
 from rallylog.schema import MESSAGE_KEY
 from rallylog.scratch import output_folder
 from rallylog.sources.inputs import Source, stream_feed
-from rallylog.streaming.runner import append_to_files
+from rallylog.streaming.runner import append_to_files, append_to_partitions
+
+LAKE_DAY = "arrival_date"
 
 
 def stream_land_raw(
@@ -21,9 +23,8 @@ def stream_land_raw(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land every delivered record unaltered in ``lake``, one folder per UTC day of arrival."""
-    feed = stream_feed(spark, source, files_per_batch)
-    dated = feed.withColumn("arrival_date", utc_date("arrived_at"))
-    return append_to_files(dated, output_folder(spark, output), "lake", every, "arrival_date")
+    dated = stream_feed(spark, source, files_per_batch).withColumn(LAKE_DAY, utc_date("arrived_at"))
+    return append_to_partitions(dated, output_folder(spark, output), "lake", every, LAKE_DAY)
 
 
 def stream_flat_events(

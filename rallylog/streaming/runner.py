@@ -16,20 +16,32 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rallylog.scratch import scratch_scope, stage
 from rallylog.sources.keyed import KeyedTable
+from rallylog.sources.tables import append_partitions, read_table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def append_to_files(
-    stream: DataFrame, folder: str, table: str, every: str | None, partition_by: str | None = None
-) -> DataFrame:
+def append_to_files(stream: DataFrame, folder: str, table: str, every: str | None) -> DataFrame:
     """Append the stream, exactly once, to Parquet files in ``<folder>/<table>``; return them."""
     spark, path = stream.sparkSession, f"{folder}/{table}"
     writer = stream.writeStream.format("parquet").option("path", path)
-    _run(spark, writer.partitionBy(partition_by) if partition_by else writer, folder, every)
+    _run(spark, writer, folder, every)
     return spark.read.schema(stream.schema).parquet(path)
 
 
+def append_to_partitions(
+    stream: DataFrame, folder: str, table: str, every: str | None, column: str
+) -> DataFrame:
+    """The same for a partitioned table. It has no list of its files, so they can be compacted."""
+    path = f"{folder}/{table}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_partitions(batch, path, column, batch_id)
+
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(append), folder, every)
+    return read_table(stream.sparkSession, path, stream.schema)
+
+
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
