@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+_VALUES_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,13 @@ class Ragged:
 
     @classmethod
     def cut(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
-        """Copies of the given stretches of ``values``."""
-        return cls(values[ranges(starts, lengths)], offsets_of(lengths))
+        """Copies of the given stretches of ``values``, made in steps to keep the index small."""
+        offsets = offsets_of(lengths)
+        copies = np.empty((offsets[-1], *values.shape[1:]), values.dtype)
+        for first, end in pairwise(run_offsets(offsets[:-1] // _VALUES_PER_STEP)):
+            places = ranges(starts[first:end], lengths[first:end])
+            copies[offsets[first] : offsets[end]] = values[places]
+        return cls(copies, offsets)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

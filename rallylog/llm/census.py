@@ -1,14 +1,19 @@
 """Telling every block which of its hashes also occur in another document, and how often.
 
-All occurrences in the corpus are counted. A hash travels as 32 bits within one of as many shards as
-there are blocks, so the chance that two are taken for one stays the same at every corpus size.
-Such a mix-up only ever adds up their counts, and does so for every block alike.
+All occurrences in the corpus are counted, by about as many *stations* as there are blocks. Of a
+hash, only its station and 32 more bits are used, so the chance that two are taken for one is the
+same at every corpus size. That only ever adds up their counts, and does so for every block alike.
+
+Nobody sends to more than a few thousand stations. Where there are more, reports travel in hops,
+each of which fixes one digit of the station's number, and the answers return the same way. Parcels
+therefore stay large, and a hash that is in every block is added up along the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -20,76 +25,127 @@ from rallylog.llm.arrays import Ragged, run_offsets
 from rallylog.llm.blocks import Block, Blocks
 from rallylog.llm.tasks import Columns, map_groups, parcels, unpack
 
-_ANSWERS = "shard int, block int, keys array<int>, labels array<int>, counts array<int>"
-_REPORTS = f"{_ANSWERS}, shared array<boolean>"
+FAN_OUT = 8192
 _MAX_COUNT = np.iinfo(np.int32).max
 
 
 class Occurrences(NamedTuple):
+    """Hashes in a block, the row of each, and any 32-bit label of which the smallest is wanted."""
+
     hashes: np.ndarray
     rows: np.ndarray
     labels: np.ndarray
 
 
-class Shared(NamedTuple):
-    """Which of the hashes asked about are shared; for those, their count and smallest label."""
+class Tally(NamedTuple):
+    """For each key: its number of occurrences, their smallest label, and if they span documents."""
 
-    found: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
     labels: np.ndarray
+    shared: np.ndarray
+
+    def merged(self, senders: np.ndarray) -> tuple[Tally, np.ndarray]:
+        """One entry per key, and for each present entry the number of the one that it went into."""
+        order = np.argsort(self.keys)
+        keys, counts, labels, shared, senders = (column[order] for column in (*self, senders))
+        offsets = run_offsets(keys)
+        firsts, entries = offsets[:-1], np.empty_like(order)
+        entries[order] = Ragged(keys, offsets).owners()
+        several = np.minimum.reduceat(senders, firsts) < np.maximum.reduceat(senders, firsts)
+        totals = np.add.reduceat(counts, firsts, dtype=np.int64).clip(max=_MAX_COUNT)
+        least = np.minimum.reduceat(labels, firsts)
+        return Tally(keys[firsts], totals, least, several | shared[firsts]), entries
 
 
-@dataclass(frozen=True)
 class Census:
-    shards: int
+    """The routes for a corpus of so many ``blocks``."""
+
+    def __init__(self, blocks: int):
+        self._hops = max(ceil(log(blocks, FAN_OUT)), 1)
+        self._radix = ceil(blocks ** (1 / self._hops))
+        self._stations = self._radix**self._hops
 
     def take(self, blocks: Blocks, occurrences: Callable[[Block], Occurrences]) -> DataFrame:
         """The answers for all blocks, to be read with :meth:`look_up`."""
-        reports = blocks.map(lambda block: self._report(block, occurrences(block)), _REPORTS)
-        return map_groups(_answer, _ANSWERS, reports, key="shard", groups=self.shards)
-
-    def look_up(self, hashes: np.ndarray, answers: pa.Table) -> Shared:
-        keys = Ragged.of_lists(answers["keys"])
-        shards = np.repeat(answers["shard"].to_numpy().astype(np.uint64), keys.lengths)
-        known = shards << 32 | keys.values.view(np.uint32)
-        places = pc.index_in(self._keys(hashes), pa.array(known))
-        counts, labels = unpack(answers, "counts", "labels")
-        hits = places.drop_null().to_numpy()
-        return Shared(places.is_valid().to_numpy(False), counts[hits], labels[hits])
+
+        def report(block: Block) -> Columns:
+            hashes, rows, labels = occurrences(block)
+            ones = np.ones(len(rows), np.int32)
+            tally, _ = Tally(self._keys(hashes), ones, labels, ones == 0).merged(rows)
+            return self._send(0, block.number, tally)
+
+        return self._settle(0, blocks.map(report, self._layout(0))).withColumnRenamed("to", "block")
+
+    def look_up(
+        self, hashes: np.ndarray, answers: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of a block's hashes are shared; for those, their count and smallest label."""
+        return self._read(0, self._keys(hashes), answers)
+
+    def _settle(self, hop: int, reports: DataFrame) -> DataFrame:
+        """The answers to the reports of one hop."""
+        at_stations = partial(map_groups, key="to", groups=self._stations)
+        if hop == self._hops - 1:
+            return at_stations(_answer, self._layout(hop), reports)
+        forwarded = at_stations(partial(self._forward, hop + 1), self._layout(hop + 1), reports)
+        answers = self._settle(hop + 1, forwarded)
+        return at_stations(partial(self._pass_back, hop + 1), self._layout(hop), reports, answers)
+
+    def _layout(self, hop: int) -> str:
+        key = "int" if hop == self._hops - 1 else "long"
+        lists = f"keys array<{key}>, counts array<int>, labels array<int>, shared array<boolean>"
+        return f"to int, sender int, {lists}"
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard in the upper half and the key within it in the lower."""
-        return hashes % np.uint64(self.shards << 32)
+        return (hashes % np.uint64(self._stations << 32)).view(np.int64)
+
+    def _digit(self, hop: int, station: int | np.ndarray) -> int | np.ndarray:
+        return station // self._radix**hop % self._radix
+
+    def _send(self, hop: int, sender: int, tally: Tally) -> Columns:
+        """The last digit of a key says where it goes, and is not sent along."""
+        rest, digits = np.divmod(tally.keys, self._radix)
+        stations = sender + (digits - self._digit(hop, sender)) * self._radix**hop
+        sent = tally._replace(keys=rest.astype(np.int32) if hop == self._hops - 1 else rest)
+        return {"sender": sender} | parcels("to", stations, **sent._asdict())
+
+    def _read(
+        self, hop: int, keys: np.ndarray, answers: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tally, stations = _received(answers)
+        rest = tally.keys.view(np.uint32) if hop == self._hops - 1 else tally.keys
+        known = rest * np.int64(self._radix) + self._digit(hop, stations)
+        places = pc.index_in(keys, pa.array(known))
+        hits = places.drop_null().to_numpy()
+        return places.is_valid().to_numpy(False), tally.counts[hits], tally.labels[hits]
 
-    def _report(self, block: Block, found: Occurrences) -> Columns:
-        keys = self._keys(found.hashes)
-        order = np.argsort(keys)
-        keys, rows = keys[order], found.rows[order]
-        offsets = run_offsets(keys)
-        firsts = offsets[:-1]
-        return {"block": block.number} | parcels(
-            "shard",
-            keys[firsts] >> 32,
-            keys=keys[firsts].astype(np.int32),
-            labels=np.minimum.reduceat(found.labels[order], firsts),
-            counts=np.diff(offsets),
-            shared=np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts),
-        )
-
-
-def _answer(shard: int, reports: pa.Table) -> Columns:
-    keys = Ragged.of_lists(reports["keys"])
-    order = np.argsort(keys.values)
-    labels, counts, shared = (each[order] for each in unpack(reports, "labels", "counts", "shared"))
-    offsets = run_offsets(keys.values[order])
-    firsts, senders = offsets[:-1], np.diff(offsets)
-    is_shared = (senders > 1) | shared[firsts]
-    answered = order[np.repeat(is_shared, senders)]
-    key_of = np.repeat(np.flatnonzero(is_shared), senders[is_shared])
-    return {"shard": shard} | parcels(
-        "block",
-        np.repeat(reports["block"].to_numpy(), keys.lengths)[answered],
-        keys=keys.values[answered],
-        labels=np.minimum.reduceat(labels, firsts)[key_of],
-        counts=np.add.reduceat(counts, firsts, dtype=np.int64)[key_of].clip(max=_MAX_COUNT),
-    )
+    def _forward(self, hop: int, station: int, reports: pa.Table) -> Columns:
+        received, senders = _received(reports)
+        return self._send(hop, station, received.merged(senders)[0])
+
+    def _pass_back(self, hop: int, station: int, reports: pa.Table, answers: pa.Table) -> Columns:
+        received, senders = _received(reports)
+        found, counts, labels = self._read(hop, received.keys, answers)
+        return _replies(station, senders[found], received.keys[found], counts, labels)
+
+
+def _received(rows: pa.Table) -> tuple[Tally, np.ndarray]:
+    senders = np.repeat(rows["sender"].to_numpy(), pc.list_value_length(rows["keys"]).to_numpy())
+    return Tally(*unpack(rows, *Tally._fields)), senders
+
+
+def _answer(station: int, reports: pa.Table) -> Columns:
+    received, senders = _received(reports)
+    tally, entries = received.merged(senders)
+    found = tally.shared[entries]
+    counts, labels = tally.counts[entries[found]], tally.labels[entries[found]]
+    return _replies(station, senders[found], received.keys[found], counts, labels)
+
+
+def _replies(
+    station: int, askers: np.ndarray, keys: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> Columns:
+    """Only shared keys are answered."""
+    tally = Tally(keys, counts, labels, np.ones(len(keys), bool))
+    return {"sender": station} | parcels("to", askers, **tally._asdict())

@@ -16,7 +16,7 @@ Hashes only decide where bytes are sent. What is removed is decided on the bytes
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +49,10 @@ from rallylog.llm.tasks import (
 _SEED_BYTES = 8
 _REGION_BYTES = 4096
 _SHARD_BYTES = 1 << 20
+_SENDERS_PER_HOME = 8192
 _WINDOWS_PER_STEP = 1 << 15
 _SPANS = "block int, starts array<int>, ends array<int>"
-_PASSAGES = f"{_SPANS}, home long, doc_id long, passage binary"
+_PASSAGES = f"{_SPANS}, passage binary, doc_id long, home long, rounds_left int"
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,9 @@ class SubstringDedup:
 
     No home can grow large. An anchor with up to ``max_by_region`` occurrences shares its home with
     its neighbours in one of those places, which keeps copied text in long passages. One with up to
-    ``max_by_anchor`` has a home of its own. Beyond that, each of its windows has. These limits and
-    ``block_bytes`` spread the work and have no effect on the result.
+    ``max_by_anchor`` has a home of its own. Passages with a hotter anchor are spread by their own
+    bytes; their windows that survive meet equal ones in two more rounds, first from some shards and
+    then from all. These limits and ``block_bytes`` spread the work and do not affect the result.
     """
 
     min_bytes: int = 50
@@ -96,13 +98,19 @@ class SubstringDedup:
         census = Census(blocks.count)
         answers = census.take(blocks, self._anchor_occurrences)
         cut = blocks.map(lambda block, rows: self._cut(block, census, rows), _PASSAGES, answers)
-        cut = stage_and_free(cut)
-        passages = cut.where(F.col("passage").isNotNull())
-        (size,) = passages.select(F.sum(F.octet_length("passage"))).first()
-        shards = group_count(cut.sparkSession, size, _SHARD_BYTES)
-        passages = passages.withColumn("shard", group_of(shards, "home")).drop("home", "ends")
-        found = map_groups(self._search_shard, _SPANS, passages, key="shard", groups=shards)
-        return found.union(cut.where(F.col("passage").isNull()).select(*found.columns))
+        spans = []
+        while True:
+            cut = stage_and_free(cut)
+            spans.append(cut.where(F.col("passage").isNull()).select("block", "starts", "ends"))
+            (size,) = cut.select(F.sum(F.octet_length("passage"))).first()
+            if not size:
+                return reduce(DataFrame.union, spans)
+            shards = group_count(cut.sparkSession, size, _SHARD_BYTES)
+            if_hot = F.when(F.col("rounds_left").isNotNull(), F.col("passage"))
+            dealt = cut.dropna(subset="passage").withColumn(
+                "shard", group_of(shards, "home", if_hot)
+            )
+            cut = map_groups(self._search_shard, _PASSAGES, dealt, key="shard", groups=shards)
 
     def _anchor_occurrences(self, block: Block) -> Occurrences:
         starts, _, hashes = _anchored_stretches(block.data, self.min_bytes)
@@ -110,81 +118,76 @@ class SubstringDedup:
         return Occurrences(hashes, block.data.rows_at(starts), regions.astype(np.int32))
 
     def _cut(self, block: Block, census: Census, answers: pa.Table) -> Columns:
-        """The block's passages, each once. A row without a passage lists their later copies."""
+        """The block's passages. Stretches with the same home are joined, unless they are hot."""
         starts, windows, hashes = _anchored_stretches(block.data, self.min_bytes)
         found, counts, regions = census.look_up(hashes, answers)
-        starts, windows = starts[found], windows[found]
+        starts, passed, hot = starts[found], offsets_of(windows[found]), counts > self.max_by_anchor
         homes = np.where(counts <= self.max_by_region, regions, hashes[found].view(np.int64))
-        hot = counts > self.max_by_anchor
-        passed = offsets_of(windows[~hot])
-        joined = run_offsets(homes[~hot], starts[~hot] - passed[:-1])
-        firsts, tail = joined[:-1], self.min_bytes - 1
-        long = _Passages.cut(block.data, starts[~hot][firsts], np.diff(passed[joined]) + tail)
-        short = _Passages.cut(block.data, starts[hot], windows[hot] + tail).split(self.min_bytes)
-        own_homes = _span_hashes(words_at(block.data.values), short.starts, self.min_bytes)
-        tables = [
-            *long.first_copies(block, homes[~hot][firsts]),
-            *short.first_copies(block, own_homes.view(np.int64)),
-        ]
-        rows = pa.concat_tables(tables, promote_options="default")
-        return {"block": block.number} | dict(zip(rows.column_names, rows.columns, strict=True))
-
-    def _search_shard(self, _: int, rows: pa.Table) -> Columns:
-        """The spans of a shard's passages whose windows a smaller document has too."""
+        homes[hot] = block.number // _SENDERS_PER_HOME
+        joined = run_offsets(homes, starts - passed[:-1], hot * np.cumsum(hot))
+        firsts, lengths = joined[:-1], np.diff(passed[joined]) + self.min_bytes - 1
+        return _first_copies(block, starts[firsts], lengths, homes[firsts], hot[firsts])
+
+    def _search_shard(self, shard: int, rows: pa.Table) -> Columns:
+        """The spans whose windows a smaller document has too, and the windows that play on."""
         strings, codes = distinct(rows["passage"])
-        text, doc_ids = Ragged.of_bytes(strings), rows["doc_id"].to_numpy()
+        text, length = Ragged.of_bytes(strings), self.min_bytes
+        doc_ids, blocks = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
         holders = np.full(len(text), LAST_ID)
         np.minimum.at(holders, codes, doc_ids)
-        earliest = _earliest_holders(text, holders, self.min_bytes)
-        windows = Ragged.cut(earliest, text.starts[codes], text.lengths[codes] - self.min_bytes + 1)
-        owners = windows.owners()
-        repeated = windows.values < doc_ids[owners]
-        runs = run_offsets(repeated, owners)
+        counts = text.lengths[codes] - length + 1
+        row, within = np.repeat(np.arange(len(codes)), counts), ranges(0, counts)
+        positions = text.starts[codes][row] + within
+        repeated = _earliest_holders(text, holders, length)[positions] < doc_ids[row]
+
+        def places_of(windows: np.ndarray) -> Ragged:
+            places = Ragged.of_lists(rows["starts"]).take(row[windows])
+            return Ragged(places.values + within[windows][places.owners()], places.offsets)
+
+        runs = run_offsets(repeated, row)
         firsts, sizes = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
-        places = Ragged.of_lists(rows["starts"]).take(owners[firsts])
-        run = places.owners()
-        starts = places.values + (firsts - windows.starts[owners[firsts]])[run]
-        blocks = rows["block"].to_numpy()[owners[firsts]][run]
-        return parcels(
-            "block", blocks, starts=starts, ends=starts + sizes[run] + self.min_bytes - 1
+        starts = places_of(firsts)
+        ends = starts.values + sizes[starts.owners()] + length - 1
+        rounds = rows["rounds_left"].fill_null(0).to_numpy()
+        survivors = np.flatnonzero(~repeated & (rounds[row] > 0))
+        rounds_left = rounds[row[survivors]] - 1
+        return _both_kinds(
+            parcels("block", blocks[row[firsts]][starts.owners()], starts=starts.values, ends=ends),
+            block=blocks[row[survivors]],
+            starts=places_of(survivors).to_lists(),
+            passage=Ragged.cut(
+                text.values, positions[survivors], np.full(len(survivors), length)
+            ).to_binary(),
+            doc_id=doc_ids[row[survivors]],
+            home=rounds_left * (shard // _SENDERS_PER_HOME),
+            rounds_left=rounds_left,
         )
 
 
-class _Passages(NamedTuple):
-    """Places in a block, each with the number of the string that stands there."""
-
-    starts: np.ndarray
-    strings: pa.Array
-    codes: np.ndarray
-
-    @classmethod
-    def cut(cls, data: Ragged, starts: np.ndarray, lengths: np.ndarray) -> _Passages:
-        return cls(starts, *distinct(Ragged.cut(data.values, starts, lengths).to_binary()))
-
-    def split(self, length: int) -> _Passages:
-        """Every window of every passage. Only those of distinct passages are copied."""
-        text = Ragged.of_bytes(self.strings)
-        counts = text.lengths - length + 1
-        windows = self.cut(text, ranges(text.starts, counts), np.full(counts.sum(), length))
-        codes = Ragged(windows.codes, offsets_of(counts)).take(self.codes)
-        return _Passages(ranges(self.starts, codes.lengths), windows.strings, codes.values)
-
-    def first_copies(self, block: Block, homes: np.ndarray) -> tuple[pa.Table, pa.Table]:
-        """A row for each string with its places in its first document, and one for all others."""
-        order = np.lexsort((self.starts, self.codes))
-        starts, codes = self.starts[order], self.codes[order]
-        places = Ragged(starts, run_offsets(codes))
-        doc_ids = block.doc_ids[block.data.rows_at(starts)]
-        later = doc_ids > doc_ids[places.starts][codes]
-        ends = starts + pc.binary_length(self.strings).to_numpy()[codes]
-        copy_starts, copy_ends = _merged(block.data, starts[later], ends[later])
-        firsts = {
-            "passage": self.strings,
-            "home": homes[order[places.starts]],
-            "doc_id": doc_ids[places.starts],
-            "starts": places.keep(~later).to_lists(),
-        }
-        return pa.table(firsts), pa.table({"starts": [copy_starts], "ends": [copy_ends]})
+def _first_copies(
+    block: Block, starts: np.ndarray, lengths: np.ndarray, homes: np.ndarray, hot: np.ndarray
+) -> Columns:
+    """Each passage once, with its places in its first document; its later copies as spans."""
+    strings, codes = distinct(Ragged.cut(block.data.values, starts, lengths).to_binary())
+    order = np.argsort(codes, kind="stable")
+    places = Ragged(starts[order], run_offsets(codes[order]))
+    firsts, doc_ids = order[places.starts], block.doc_ids[block.data.rows_at(starts)]
+    later = doc_ids > doc_ids[firsts][codes]
+    copy_starts, copy_ends = _merged(block.data, starts[later], (starts + lengths)[later])
+    return {"block": block.number} | _both_kinds(
+        {"starts": [copy_starts], "ends": [copy_ends]},
+        starts=places.keep(~later[order]).to_lists(),
+        passage=strings,
+        doc_id=doc_ids[firsts],
+        home=homes[firsts],
+        rounds_left=pa.array(np.full(len(firsts), 2), mask=~hot[firsts]),
+    )
+
+
+def _both_kinds(spans: Columns, **passages: object) -> dict[str, pa.ChunkedArray]:
+    """Rows of spans that are known to be repeated, and rows of passages still to be searched."""
+    rows = pa.concat_tables([pa.table(spans), pa.table(passages)], promote_options="permissive")
+    return dict(zip(rows.column_names, rows.columns, strict=True))
 
 
 def _anchored_stretches(data: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

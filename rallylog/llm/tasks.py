@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import Context
 from math import ceil
 from pathlib import Path
 from weakref import WeakSet
@@ -109,7 +110,8 @@ def group_of(groups: int, *columns: Column | str) -> Column:
 
 def parcels(key: str, destinations: np.ndarray, **values: np.ndarray) -> dict[str, object]:
     """One row of lists for each destination, which is far cheaper to shuffle than single values."""
-    order = np.argsort(destinations, kind="stable")
+    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
     offsets = run_offsets(destinations[order])
     lists = {name: Ragged(column[order], offsets).to_lists() for name, column in values.items()}
     return {key: destinations[order[offsets[:-1]]], **lists}
@@ -136,6 +138,15 @@ def stage_and_free(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def staged_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """One row per key, staged to be joined back to rows among which a key can be hot.
+
+    Spark splits a skewed join by itself, but not while one of its sides is still an aggregation.
+    """
+    named = (total.alias(name) for name, total in totals.items())
+    return stage_and_free(rows.groupBy(key).agg(*named))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -174,7 +185,8 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = scratch_folder(spark)
+    # An executor that joins later needs the file too, so it must outlive any scratch scope.
+    folder = Context().run(scratch_folder, spark)
     path = SharedPath(spark, folder) / f"{Path(folder).name}.zip"
     path.publish_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(path))

@@ -75,7 +75,8 @@ def patchwork() -> list[tuple[int, str]]:
     ],
     ids=["default", "all three kinds of home", "short windows, all hot"],
 )
-def test_spans_equal_brute_force(spark, dedup):
+def test_spans_equal_brute_force(spark, monkeypatch, dedup):
+    monkeypatch.setattr("rallylog.llm.census.FAN_OUT", 10)
     rows = patchwork() + samples.odd_rows()
     expected = Counter(
         (
