@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rallylog.files import SharedPath
 from rallylog.llm.arrays import Ragged, join_lines
-from rallylog.llm.blocks import Block, Blocks
+from rallylog.llm.blocks import BLOCK_BYTES, Block, Blocks
 from rallylog.llm.cuckoo import CuckooFilter
 from rallylog.llm.tasks import (
     Columns,
@@ -41,6 +41,7 @@ from rallylog.llm.tasks import (
     group_of,
     map_groups,
     map_partitions,
+    stage_and_free,
 )
 
 _KEY = ["high", "low"]
@@ -51,7 +52,8 @@ _TABLES = {
 }
 _PROBES = "high long, low long, block int"
 _TEXT_BYTES_PER_SHARD = 64 << 20
-_BLOCKS_PER_PROBE = 16
+_BLOCKS_PER_SHARD = _TEXT_BYTES_PER_SHARD // BLOCK_BYTES
+_MOST_ASKERS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -126,14 +128,14 @@ class LineIndex:
         """
         blocks, min_chars = Blocks(docs), self.rule.min_chars
         suspects = self._ask_filters(blocks.map(partial(_probes, min_chars), _PROBES), blocks.count)
-        confirmed = suspects.join(self.repeated_lines(), _KEY).drop("n_docs")
+        confirmed = self._repeated(suspects.join(self._read("counts"), _KEY), "block")
         adds = "kept_text string, n_lines long, n_dropped long"
         return blocks.annotate(partial(_drop_lines, min_chars), adds, confirmed)
 
     def _ask_filters(self, probes: DataFrame, blocks: int) -> DataFrame:
-        """Where the input is large for the index, several tasks each get a copy of a filter."""
+        """Where many blocks ask one shard, several tasks each get a copy of its filter."""
         shards = self._shards or 1
-        copies = blocks // (_BLOCKS_PER_PROBE * shards) + 1
+        copies = blocks // min(_BLOCKS_PER_SHARD * shards, _MOST_ASKERS) + 1
         own_copy = group_of(shards, *_KEY) * copies + F.col("block") % copies
         probes = probes.withColumn("copy", own_copy)
         numbers = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
@@ -149,10 +151,11 @@ class LineIndex:
                 rows.withColumn("version", F.lit(version)).write.parquet(self._path(table, part))
             return self._read(table, [part])
 
-        touched = references = store("references", references)
+        references = store("references", references)
         if earlier:
-            older = self._read("references", earlier)
-            references = older.join(touched, _KEY, "left_semi").unionByName(touched)
+            touched = stage_and_free(references.select(_KEY).distinct())
+            older = self._read("references", earlier).join(touched, _KEY, "left_semi")
+            references = older.unionByName(references)
         counts = store("counts", self._recount(references, self._read("counts", earlier)))
         moves = counts.where("entered != 0").withColumn("shard", group_of(self._shards, *_KEY))
         returns = _TABLES["filters"].removesuffix(", version int")
@@ -179,8 +182,8 @@ class LineIndex:
             .drop("was")
         )
 
-    def _repeated(self, counts: DataFrame) -> DataFrame:
-        latest = _latest(counts, _KEY, "n_docs", "keeper")
+    def _repeated(self, counts: DataFrame, *per: str) -> DataFrame:
+        latest = _latest(counts, [*_KEY, *per], "n_docs", "keeper")
         return latest.where(F.col("n_docs") >= self.rule.min_docs)
 
     def _filters(self, parts: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ from rallylog.llm.arrays import (
     window_hashes,
     word_hashes,
 )
-from rallylog.llm.tasks import Columns, map_columns, stage_and_free
+from rallylog.llm.tasks import Columns, map_columns, stage_and_free, staged_totals
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -86,7 +86,7 @@ class QualityRules:
             .groupBy("host", "hash")
             .count()
             .where(F.col("count") > self.max_line_docs)
-            .join(documents.groupBy("host").agg(limit.alias("limit")), "host")
+            .join(staged_totals(documents, "host", limit=limit), "host")
             .where(F.col("count") > F.col("limit"))
             .select("host", "hash")
         )

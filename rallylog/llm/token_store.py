@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rallylog.files import SharedPath
-from rallylog.llm.arrays import Ragged, offsets_of, ranges, run_offsets
+from rallylog.llm.arrays import Ragged, offsets_of, run_offsets
 from rallylog.llm.perfect_hash import PerfectHash, hash_keys
 from rallylog.llm.tasks import (
     Columns,
@@ -44,11 +44,14 @@ from rallylog.llm.tasks import (
     stage_and_free,
 )
 from rallylog.llm.tokens import encode_documents, share_tokenizer
+from rallylog.operators.sequences import Sequences
+from rallylog.operators.steps import ordinal
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _PART_SEED, _FINGERPRINT_SEED = -1, -2
 _KEY = "doc_id long, occurrence long"
 _PLACE = f"{_KEY}, shard int, offset long, n_tokens long"
+_WRITTEN = "doc_id long, shard int, offset long, n_tokens long, file string"
 _MANIFEST = "manifest.json"
 _TOKENS_PER_READ = 1 << 20
 
@@ -77,11 +80,12 @@ def write_tokens(
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     count, size = rows.select(F.count("*"), F.sum(F.octet_length("text"))).first()
-    order = F.asc_nulls_last("doc_id")
-    rows = rows.repartitionByRange(group_count(spark, size, shard_text_bytes), order)
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    rows = rows.repartitionByRange(group_count(spark, size, shard_text_bytes), *order)
     write = partial(_write_shard, base, definition, end_id, id_type)
-    rows = rows.sortWithinPartitions(order, F.xxhash64("text"))
-    places = stage_and_free(map_partitions(rows, write, f"{_PLACE}, file string"))
+    written = stage_and_free(map_partitions(rows.sortWithinPartitions(*order), write, _WRITTEN))
+    numbered = Sequences.of(written, "doc_id", ["shard", "offset"]).scan(occurrence=ordinal())
+    places = stage_and_free(numbered.with_columns(occurrence=F.col("occurrence") - 1).rows())
     places.select("doc_id", "occurrence").write.parquet(f"{root}/{run}/keys")
 
     parts = group_count(spark, count, keys_per_part)
@@ -177,25 +181,20 @@ def _write_shard(
     """Write a sorted partition as one shard, and tell where each of its documents lies."""
     if (first := next(slices, None)) is None:
         return
-    shard, written, last_key = TaskContext.get().partitionId(), 0, None
+    shard, written = TaskContext.get().partitionId(), 0
     name = f"{shard:07d}-{uuid4().hex}.bin"
     with _create(f"{base}/{name}") as file:
         for rows in chain([first], slices):
-            ids, doc_ids = encode_documents(definition.value, rows["text"], end_id), rows["doc_id"]
+            ids = encode_documents(definition.value, rows["text"], end_id)
             file.write(ids.values.astype(id_type).tobytes())
-            runs = run_offsets(doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(False))
-            occurrences = ranges(0, np.diff(runs))
-            if last_key and last_key[0] == doc_ids[0].as_py():
-                occurrences[: runs[1]] += last_key[1] + 1
             yield {
-                "doc_id": doc_ids,
-                "occurrence": occurrences,
+                "doc_id": rows["doc_id"],
                 "shard": shard,
                 "offset": written + ids.starts,
                 "n_tokens": ids.lengths,
                 "file": pa.repeat(name, len(ids)),
             }
-            written, last_key = written + len(ids.values), (doc_ids[-1].as_py(), occurrences[-1])
+            written += len(ids.values)
 
 
 def _write_part(base: str, part: int, places: pa.Table) -> Columns:
