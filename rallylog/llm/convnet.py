@@ -22,7 +22,7 @@ from rallylog.llm.tasks import map_columns
 
 # UTF-8 has no such byte, so the network can tell where a short text ends.
 _PADDING = 0xFF
-_BYTES_PER_PASS = 1 << 12
+_BYTES_PER_PASS = 1 << 14
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.02
@@ -154,8 +154,8 @@ class ByteConvNet:
         for first in range(0, len(windows), step):
             embedded = self.weights["embedding"].take(windows[first : first + step], axis=0)
             patches = sliding_window_view(embedded, width, axis=1).transpose(1, 0, 3, 2)
-            responses = patches.reshape(-1, len(self._reach)) @ self.weights["filters"]
-            yield responses.reshape(*patches.shape[:2], -1)
+            # A product per place is too small for BLAS to start threads, which would only contend.
+            yield patches.reshape(*patches.shape[:2], -1) @ self.weights["filters"]
 
     def _softmax(self, features: np.ndarray) -> np.ndarray:
         scores = features @ self.weights["head"] + self.weights["bias"]
