@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylog.llm.tasks import stage_and_free
+from rallylog.llm.tasks import stage_and_free, staged_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,13 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's least neighbour."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    least = staged_totals(edges, "node", least=F.min("root")).toDF("root", "least")
+    moved = F.coalesce("least", "root").alias("root")
+    return stage_and_free(edges.join(least, "root", "left").select("node", moved))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all its lower neighbours to the least of those."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = staged_totals(edges, "node", least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
 

@@ -30,7 +30,14 @@ from rallylog.llm.arrays import Ragged, distinct, run_offsets, window_hashes, wo
 from rallylog.llm.blocks import BLOCK_BYTES, Block, Blocks
 from rallylog.llm.census import Census, Occurrences
 from rallylog.llm.components import connected_components
-from rallylog.llm.tasks import Columns, group_count, group_of, map_groups, stage_and_free
+from rallylog.llm.tasks import (
+    Columns,
+    group_count,
+    group_of,
+    map_groups,
+    stage_and_free,
+    staged_totals,
+)
 
 _SETS = "node long, doc_id long, size long, digest binary, ranks array<long>"
 _OVERLAPS = "left long, right long, sizes long, overlap long"
@@ -40,7 +47,7 @@ _SHINGLES_PER_GROUP = 1 << 20
 
 
 class JaccardJoin:
-    """Links documents whose sets of ``shingle_words``-word shingles are ``threshold`` alike or more.
+    """Links documents whose shingles of ``shingle_words`` words are at least ``threshold`` alike.
 
     Words are separated by ASCII white space, and A-Z count as lower case. A text with fewer words
     is a single shingle. One without words, or null, has an empty set and is linked with nothing.
@@ -70,7 +77,7 @@ class JaccardJoin:
         ranked = partial(_ranked_sets, shingle_words, self._threshold, census)
         rows = stage_and_free(self._blocks.map(ranked, _SETS, answers))
         linkable = rows.where(F.col("digest").isNotNull())
-        firsts = linkable.groupBy("digest").agg(F.min("node").alias("set"))
+        firsts = staged_totals(linkable, "digest", set=F.min("node"))
         loners = rows.where(F.col("digest").isNull()).withColumn("set", F.col("node"))
         self._members = stage_and_free(
             linkable.join(firsts, "digest").unionByName(loners).drop("digest", "ranks")
@@ -85,12 +92,13 @@ class JaccardJoin:
         all of these are. Linked documents with equal sets have the same ``set_id``.
         """
         size, same = F.col("size").alias("n_shingles"), F.col("set").alias("set_id")
-        return self._labelled.select("doc_id", size, "component_id", same)
+        least = staged_totals(self._rooted, "root", component_id=F.min("doc_id"))
+        return self._rooted.join(least, "root").select("doc_id", size, "component_id", same)
 
     def survivors(self) -> DataFrame:
         """The input with one row of each component: that with the smallest id."""
-        heads = self._labelled.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        kept = heads.groupBy("root").agg(F.min("node").alias("node"))
+        first = F.min_by("node", F.struct(F.isnull("doc_id"), "doc_id", "node"))
+        kept = self._rooted.groupBy("root").agg(first.alias("node"))
         return self._blocks.select(kept, "node")
 
     def links(self) -> DataFrame:
@@ -106,12 +114,13 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _labelled(self) -> DataFrame:
-        roots = connected_components(self._verified(self._pairs_with_hubs()).select("left", "right"))
+    def _rooted(self) -> DataFrame:
+        """Every row with the ``root`` that its whole component shares."""
+        with_hubs = self._verified(self._pairs_with_hubs())
+        roots = connected_components(with_hubs.select("left", "right"))
         further = self._pairs_across_components(_with_roots(self._postings, "node", roots))
         roots = connected_components(self._verified(further).select("left", "right").union(roots))
-        members = _with_roots(self._members, "set", roots)
-        return members.join(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+        return _with_roots(self._members, "set", roots)
 
     @cached_property
     def _postings(self) -> DataFrame:
@@ -125,10 +134,9 @@ class JaccardJoin:
             "node", "size", shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle")
         ).withColumn("rest", F.col("shared") - F.col("place"))
         peculiar = (F.col("size") - F.col("shared")).alias("peculiar")
-        lists = postings.groupBy("shingle").agg(
-            F.min(F.struct(peculiar, "node", "size", "rest")).alias("hub"),
-            F.min("size").alias("least_size"),
-            F.count("*").alias("holders"),
+        hub = F.min(F.struct(peculiar, "node", "size", "rest"))
+        lists = staged_totals(
+            postings, "shingle", hub=hub, least_size=F.min("size"), holders=F.count("*")
         )
         return stage_and_free(
             postings.join(lists.where(F.col("holders") > 1), "shingle")
@@ -148,7 +156,7 @@ class JaccardJoin:
             F.max(F.struct("sets", "root")).alias("main"), F.sum("sets").alias("sets")
         )
         strays = F.col("sets") - F.col("main.sets")
-        mixed = postings.join(lists.where(strays > 0), "shingle").select(
+        mixed = postings.join(stage_and_free(lists.where(strays > 0)), "shingle").select(
             "shingle",
             F.struct("node", "size", "rest", "root").alias("holder"),
             (F.col("root") != F.col("main.root")).alias("stray"),
@@ -256,13 +264,14 @@ def _ranked_sets(
     ranks = magnitudes << _HASH_BITS | (shared.values >> 64 - _HASH_BITS).astype(np.int64)
     enough = shared.lengths * threshold.denominator >= sets.lengths * threshold.numerator
     linkable = enough & (sets.lengths > 0)
+    ranked = Ragged(ranks, shared.offsets).keep(linkable[shared.owners()])
     digests = [xxhash.xxh3_128_digest(row) for row in sets]
     return {
         "node": block.addresses,
         "doc_id": block.rows["doc_id"],
         "size": sets.lengths,
         "digest": pa.array(digests, mask=~linkable),
-        "ranks": Ragged(ranks, shared.offsets).keep(linkable[shared.owners()]).sort_rows().to_lists(),
+        "ranks": ranked.sort_rows().to_lists(),
     }
 
 
