@@ -7,4 +7,7 @@ Unless its docstring says otherwise:
 - every input row has its own result, also if it repeats another row or only its ``doc_id``;
 - other columns pass through under any name, but one named like a result column is replaced;
 - a text of any length is processed whole. It only has to fit into one task.
+
+Operators that compare documents read their input more than once, so it must give the same rows each
+time. Store it first if it is costly to compute.
 """

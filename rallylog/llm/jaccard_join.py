@@ -26,7 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylog.llm.arrays import Ragged, distinct, run_offsets, window_hashes, word_hashes
+from rallylog.llm.arrays import (
+    Ragged,
+    distinct,
+    offsets_of,
+    run_offsets,
+    window_hashes,
+    word_hashes,
+)
 from rallylog.llm.blocks import BLOCK_BYTES, Block, Blocks
 from rallylog.llm.census import Census, Occurrences
 from rallylog.llm.components import connected_components
@@ -35,14 +42,16 @@ from rallylog.llm.tasks import (
     group_count,
     group_of,
     map_groups,
+    shuffle_partitions,
     stage_and_free,
     staged_totals,
 )
 
-_SETS = "node long, doc_id long, size long, digest binary, ranks array<long>"
+_SETS = "node long, doc_id long, size long, digest binary, ranks array<long>, parity array<long>"
 _OVERLAPS = "left long, right long, sizes long, overlap long"
 _HASH_BITS = 58
 _LAST_RANK = np.iinfo(np.int64).max
+_PARITY_WORDS = 16
 _SHINGLES_PER_GROUP = 1 << 20
 
 
@@ -80,10 +89,12 @@ class JaccardJoin:
         firsts = staged_totals(linkable, "digest", set=F.min("node"))
         loners = rows.where(F.col("digest").isNull()).withColumn("set", F.col("node"))
         self._members = stage_and_free(
-            linkable.join(firsts, "digest").unionByName(loners).drop("digest", "ranks")
+            linkable.join(firsts, "digest").unionByName(loners).select(
+                "node", "doc_id", "size", "set"
+            )
         )
         chosen = firsts.select(F.col("set").alias("node"))
-        self._sets = stage_and_free(linkable.join(chosen, "node").select("node", "size", "ranks"))
+        self._sets = stage_and_free(linkable.join(chosen, "node").drop("doc_id", "digest"))
 
     def components(self) -> DataFrame:
         """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id``.
@@ -128,37 +139,52 @@ class JaccardJoin:
 
         If this is the first shingle that two sets share, neither has more than ``rest`` to share.
         """
-        shared = F.size("ranks")
-        prefix = F.slice("ranks", 1, shared - _least_overlap(self._threshold, F.col("size")) + 1)
-        postings = self._sets.select(
-            "node", "size", shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle")
-        ).withColumn("rest", F.col("shared") - F.col("place"))
-        peculiar = (F.col("size") - F.col("shared")).alias("peculiar")
-        hub = F.min(F.struct(peculiar, "node", "size", "rest"))
+        spare = F.size("ranks") - _least_overlap(self._threshold, F.col("size"))
+        prefix = F.slice("ranks", 1, spare + 1)
+        entries = F.arrays_zip(
+            prefix.alias("shingle"), F.array_prepend(prefix, None).alias("before")
+        )
+        listed = self._sets.select(
+            "node", "size", _peculiar(), F.posexplode(entries).alias("place", "entry")
+        )
+        rest = (F.col("size") - F.col("peculiar") - F.col("place")).alias("rest")
+        postings = listed.select(
+            "node", "size", "peculiar", "entry.*", rest
+        ).dropna(subset="shingle")
+        hub = F.min(F.struct("peculiar", "node", "size", "rest"))
         lists = staged_totals(
             postings, "shingle", hub=hub, least_size=F.min("size"), holders=F.count("*")
         )
         return stage_and_free(
             postings.join(lists.where(F.col("holders") > 1), "shingle")
             .where(self._reaches(F.col("rest"), F.col("size") + F.col("least_size")))
-            .select("shingle", "node", "size", "rest", "hub")
+            .select("shingle", "node", "size", "rest", "before", "hub", "holders")
         )
 
     def _pairs_with_hubs(self) -> DataFrame:
         others = self._postings.where(F.col("node") != F.col("hub.node"))
-        own = F.struct("node", "size", "rest")
-        return self._candidates(others.select("hub", own, F.lit(0)).toDF("a", "b", "tile"))
+        share = F.pmod(F.xxhash64("node"), F.ceil(F.col("holders") / self._tile_sets))
+        own, tile = F.struct("node", "size", "rest"), F.xxhash64("hub.node", share)
+        pairs = others.select("shingle", "hub", own, tile).toDF("shingle", "a", "b", "tile")
+        return self._candidates(pairs)
 
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
-        """Pair the holders of a shingle that are outside its largest component with all others."""
+        """Pair the holders of a shingle that are outside its largest component with all others.
+
+        A long list is cut into square tiles, a task each. Parity bits rule out nearly all pairs
+        that are similar but not enough, such as pages from one template, before any is shuffled.
+        """
         parts = postings.groupBy("shingle", "root").agg(F.count("*").alias("sets"))
         lists = parts.groupBy("shingle").agg(
             F.max(F.struct("sets", "root")).alias("main"), F.sum("sets").alias("sets")
         )
         strays = F.col("sets") - F.col("main.sets")
-        mixed = postings.join(stage_and_free(lists.where(strays > 0)), "shingle").select(
+        mixed = postings.join(stage_and_free(lists.where(strays > 0)), "shingle")
+        mixed = mixed.join(self._sets.select("node", "parity", _peculiar()), "node").select(
             "shingle",
-            F.struct("node", "size", "rest", "root").alias("holder"),
+            F.struct(
+                "node", "size", "rest", "before", "root", "parity", "peculiar"
+            ).alias("holder"),
             (F.col("root") != F.col("main.root")).alias("stray"),
             F.ceil(strays / self._tile_sets).alias("rows"),
             F.ceil(F.col("sets") / self._tile_sets).alias("columns"),
@@ -172,35 +198,47 @@ class JaccardJoin:
 
         left = mixed.where("stray").select("shingle", own("rows"), every("columns"), "holder")
         right = mixed.select("shingle", every("rows"), own("columns"), "holder", "stray")
-        tile = ["shingle", "tile", "column"]
-        pairs = left.toDF(*tile, "a").join(right.toDF(*tile, "b", "stray"), tile)
-        return self._candidates(pairs.where("a.root < b.root OR NOT stray"))
+        tile = ["shingle", "row", "column"]
+        # Tiles are few bytes but much work, so Spark must not merge their partitions.
+        partitions = shuffle_partitions(postings.sparkSession)
+        pairs = left.toDF(*tile, "a").repartition(partitions, *tile)
+        pairs = pairs.join(right.toDF(*tile, "b", "stray").repartition(partitions, *tile), tile)
+        a, b = F.col("a"), F.col("b")
+        flips = (a["parity"][word].bitwiseXOR(b["parity"][word]) for word in range(_PARITY_WORDS))
+        sizes, unshared = a["size"] + b["size"], a["peculiar"] + b["peculiar"]
+        most = (sizes - unshared - sum(map(F.bit_count, flips))) / 2
+        met_earlier = (a["before"] == b["before"]).eqNullSafe(True)
+        new = pairs.where(~met_earlier).where("a.root < b.root OR NOT stray")
+        possible = new.where(self._reaches(most, sizes))
+        return self._candidates(possible.withColumn("tile", F.xxhash64(*tile)))
 
     def _candidates(self, pairs: DataFrame) -> DataFrame:
         sizes = F.col("a.size") + F.col("b.size")
         return (
             pairs.where(self._reaches(F.least("a.rest", "b.rest"), sizes))
             .groupBy(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
-            .agg(F.min(sizes).alias("sizes"), F.min("tile").alias("tile"))
+            .agg(F.min(sizes).alias("sizes"), F.min_by("tile", "shingle").alias("tile"))
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates that are links, with their overlap.
 
-        Pairs are dealt into cells, those of one set mostly together. A task counts one fragment
+        Pairs are dealt into cells, those of one tile all together. A task counts one fragment
         for one cell, and gets that fragment of each set once, however many pairs it is in.
         """
         pairs = stage_and_free(pairs)
-        (work,) = pairs.select(F.sum("sizes")).first()
+        ends = pairs.select("tile", "sizes", F.explode(F.array("left", "right")).alias("node"))
+        needed = ends.groupBy("tile", "node").agg((F.max("sizes") / 2).alias("size"))
+        (work,) = needed.select(F.sum("size")).first()
         if not work:
             return pairs.select("left", "right", "sizes", F.col("sizes").alias("overlap"))
         fragments = self._fragments
         cells = group_count(pairs.sparkSession, work, fragments * _SHINGLES_PER_GROUP)
-        pairs = pairs.withColumn("cell", group_of(cells, "right", "tile"))
+        pairs, ends = (rows.withColumn("cell", group_of(cells, "tile")) for rows in (pairs, ends))
         group = (F.col("cell") * fragments + F.col("fragment")).alias("group")
         wanted = pairs.withColumn("fragment", F.explode(F.lit(list(range(fragments)))))
         segments = (
-            pairs.select("cell", F.explode(F.array("left", "right")).alias("node"))
+            ends.select("cell", "node")
             .distinct()
             .join(self._sets, "node")
             .select("cell", "node", F.posexplode(self._segments).alias("fragment", "segment"))
@@ -236,6 +274,11 @@ class JaccardJoin:
         return overlap.cast("long") * (above + below) >= sizes * above
 
 
+def _peculiar() -> Column:
+    """How many of a set's shingles no other document has."""
+    return (F.col("size") - F.size("ranks")).alias("peculiar")
+
+
 def _least_overlap(threshold: Fraction, size: Column) -> Column:
     return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
 
@@ -272,9 +315,19 @@ def _ranked_sets(
         "size": sets.lengths,
         "digest": pa.array(digests, mask=~linkable),
         "ranks": ranked.sort_rows().to_lists(),
+        "parity": _parity_bits(ranked).to_lists(),
     }
 
 
+def _parity_bits(sets: Ragged) -> Ragged:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits, filled = 64 * _PARITY_WORDS, sets.lengths > 0
+    places = (np.cumsum(filled) - 1)[sets.owners()] * bits + sets.values % bits
+    words = np.zeros(filled.sum() * _PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(words, places // 64, 1 << places % 64)
+    return Ragged(words, offsets_of(filled * _PARITY_WORDS))
+
+
 def _partial_overlaps(_: int, pairs: pa.Table, sets: pa.Table) -> Columns:
     """How many shingles of this fragment each pair has in common."""
     vocabulary, codes = distinct(pc.list_flatten(sets["segment"]))

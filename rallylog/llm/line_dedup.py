@@ -95,7 +95,7 @@ class LineIndex:
             raise ValueError(f"the index in {folder} was built with {self.rule}")
 
     def insert(self, docs: DataFrame) -> None:
-        """Record the lines of ``docs``. Inserting a document again changes nothing."""
+        """Record the lines of ``docs``. Doing so again changes nothing; to revise, delete first."""
         if self._shards is None:
             (size,) = docs.select(F.sum(F.octet_length("text"))).first()
             self._shards = group_count(self._spark, size, _TEXT_BYTES_PER_SHARD)

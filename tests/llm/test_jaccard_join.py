@@ -83,13 +83,34 @@ def test_exactly_the_threshold_links(spark):
     assert dict(found.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
-def test_a_large_group_of_near_copies_costs_about_one_pair_each(spark, monkeypatch):
-    compared, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda join, pairs: compared.append(
-            pairs.count()
-        ) or verify(join, pairs)
-    )
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs had their overlaps counted, in each round."""
+    counts, verify = [], JaccardJoin._verified
+
+    def counting(join, pairs):
+        counts.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_pages_from_one_template_are_not_compared_in_all_pairs(spark, compared):
+    random, rows = Random(0), []
+    for number in range(300):
+        filled = random.sample(range(300), 4)
+        rows.append(
+            (number, " ".join(f"{number}!" if at in filled else str(at) for at in range(300)))
+        )
+    found = JaccardJoin(samples.documents(spark, rows), 4, 0.85, tile_sets=100).components()
+    groups = brute_force_groups(rows, 4, "0.85")
+    assert samples.bag(found, "component_id") == {(min(group),): len(group) for group in groups}
+    assert 1 < len(groups) < 300
+    assert sum(compared) < 1500
+
+
+def test_a_large_group_of_near_copies_costs_about_one_pair_each(spark, compared):
     rows = [(number, f"{samples.prose(0, 100)} page {number}") for number in range(2000)]
     found = JaccardJoin(samples.documents(spark, rows)).components()
     assert samples.bag(found, "component_id") == {(0,): 2000}
