@@ -75,7 +75,8 @@ class Blocks:
 
         Given a table of ``messages`` with a column ``block``, it also gets those for its block.
         """
-        return self._map(self._rows.select("block", "doc_id", "text"), function, returns, *messages)
+        others = self._names.keys() - {"doc_id", "text"}
+        return self._map(self._rows.drop(*others), function, returns, *messages)
 
     def annotate(
         self, function: Callable[[Block, pa.Table], Columns], adds: str, messages: DataFrame
