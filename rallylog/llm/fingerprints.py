@@ -22,6 +22,38 @@ from rallylog.llm.tasks import Columns, map_columns
 # Each prime modulus with its base.
 HASHES = ((2_147_483_647, 1_583_458_089), (2_147_483_629, 1_346_972_273))
 _SLICE_BYTES = 1 << 20
+# So many products of a code point and a power add up within 63 bits.
+_PAGE = 2048
+_PAGES_PER_STEP = 32
+
+
+class _PrefixArray:
+    """The sums of ``(code + 1) * base ** place`` over all prefixes, modulo ``prime``.
+
+    They are kept page by page, which takes one division and four bytes for each code point.
+    """
+
+    def __init__(self, codes: np.ndarray, prime: int, base: int):
+        pages, inverse = len(codes) // _PAGE + 1, pow(base, -1, prime)
+        paged = np.pad(codes, (0, pages * _PAGE - len(codes))).reshape(pages, _PAGE)
+        self._prime, self._within = prime, np.zeros((pages, _PAGE + 1), np.int32)
+        for first in range(0, pages, _PAGES_PER_STEP):
+            step = slice(first, first + _PAGES_PER_STEP)
+            sums = np.cumsum((paged[step] + 1) * _powers(base, prime, _PAGE), axis=1)
+            self._within[step, 1:] = sums - sums // prime * prime
+        self._page_powers = _powers(pow(base, _PAGE, prime), prime, pages)
+        self._before = offsets_of(self._within[:, -1] * self._page_powers % prime)
+        self._back = _powers(inverse, prime, _PAGE)
+        self._pages_back = _powers(pow(inverse, _PAGE, prime), prime, pages)
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each span, shifted back to place 0."""
+        shift = self._pages_back[starts // _PAGE] * self._back[starts % _PAGE] % self._prime
+        return (self._up_to(ends) - self._up_to(starts)) % self._prime * shift % self._prime
+
+    def _up_to(self, places: np.ndarray) -> np.ndarray:
+        page, within = np.divmod(places, _PAGE)
+        return self._before[page] + self._page_powers[page] * self._within[page, within]
 
 
 class PrefixHashes:
@@ -32,21 +64,14 @@ class PrefixHashes:
         strings = [text.decode(errors="replace") for text in encoded]
         self.lengths = np.array([len(text) for text in strings], np.int64)
         self._starts = offsets_of(self.lengths)[:-1]
-        codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4") + np.int64(1)
-        self._size = 1 << len(codes).bit_length()
-        self._sums = []
-        for prime, base in HASHES:
-            terms = codes * _powers(base, prime, self._size)[: len(codes)]
-            self._sums.append(offsets_of(terms - terms // prime * prime))
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+        self._arrays = [_PrefixArray(codes, prime, base) for prime, base in HASHES]
 
     def span(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """The hash of each span. Equal strings have the same wherever they stand."""
-        first, combined = self._starts + starts, 0
-        for sums, (prime, base) in zip(self._sums, HASHES, strict=True):
-            shift_back = _powers(pow(base, -1, prime), prime, self._size)[first]
-            in_place = (sums[first + lengths] - sums[first]) % prime
-            combined = combined << 31 | in_place * shift_back % prime
-        return combined
+        first = self._starts + starts
+        upper, lower = (array.between(first, first + lengths) for array in self._arrays)
+        return upper << 31 | lower
 
     def short_forms(self) -> list[str]:
         pairs = zip(self.lengths.tolist(), self.span(0, self.lengths).tolist(), strict=True)
@@ -139,4 +164,4 @@ def _powers(base: int, prime: int, count: int) -> np.ndarray:
     powers = np.ones(1, np.int64)
     while len(powers) < count:
         powers = np.concatenate([powers, powers * pow(base, len(powers), prime) % prime])
-    return powers.astype(np.int32)
+    return powers[:count]

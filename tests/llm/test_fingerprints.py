@@ -43,6 +43,14 @@ def test_spans_and_extensions_equal_plain_comparison(cases):
     assert ours.extension(here, theirs, there, backward=True).tolist() == behind
 
 
+def test_spans_of_the_highest_code_point_across_pages():
+    text, spans = "\U0010ffff" * 5000 + "a" * 70_000, [
+        (0, 2048), (2047, 2), (100, 74_900), (75_000, 0)
+    ]
+    hashes = PrefixHashes(pa.array([text] * len(spans))).span(*np.array(spans).T)
+    assert hashes.tolist() == [plain_hash(text[start:][:length]) for start, length in spans]
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = samples.with_awkward_columns(samples.documents(spark, samples.odd_rows()))
     found = [value for (value,) in docs.select(fingerprint("text")).collect()]
