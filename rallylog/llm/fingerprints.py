@@ -6,6 +6,8 @@ two texts agree from any pair of places. Its short form is the length and the la
 
 Hashes are taken modulo two primes, for 62 bits. The bases are fixed so that fingerprints can be
 stored; they guard against chance, not against an adversary.
+
+The functions give columns of one row's texts, so ids, repeats and other columns do not matter.
 """
 
 from __future__ import annotations

@@ -61,7 +61,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A-Z count as lower case. A text with fewer words
     is a single shingle. One without words, or null, has an empty set and is linked with nothing.
     Rows are told apart by position, so null and repeated ids are linked by their texts like any
-    others. Shingles are compared by hashes of 58 bits.
+    others. A similarity of exactly ``threshold`` links. Texts of any length count whole, other
+    columns play no part, and no rows give no rows. Shingles are compared by hashes of 58 bits.
 
     ``fragments``, ``tile_sets`` (the most sets of one shingle that a task pairs with as many
     others) and ``block_bytes`` spread the work and have no effect on the result.

@@ -39,7 +39,9 @@ def identify_languages(docs: DataFrame, model: ByteConvNet) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from windows that cover the whole text.
 
     A text that is null or has no letter is ``und`` with score 0. So is every text, though with
-    score 1, if no language was learned. A tie goes to the language that sorts first.
+    score 1, if no language was learned. A tie goes to the language that sorts first. Only the text
+    counts, so repeated rows get the same answer. Other columns pass through, but for those with
+    these two names, and no rows give no rows.
     """
     scored = docs.withColumn("score", model.probabilities("text"))
     best = F.array_max("score")

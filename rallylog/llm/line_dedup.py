@@ -124,7 +124,8 @@ class LineIndex:
         """Add ``kept_text``, without the repeated lines that another id keeps, and count the lines.
 
         ``n_lines`` is their number before, ``n_dropped`` that of those dropped. Lines end at line
-        feeds, so a null or empty text is one empty line. ``docs`` need not be in the index.
+        feeds, so a null or empty text is one empty line. ``docs`` need not be in the index. Other
+        columns pass through, but for those with these three names, and no rows give no rows.
         """
         blocks, min_chars = Blocks(docs), self.rule.min_chars
         suspects = self._ask_filters(blocks.map(partial(_probes, min_chars), _PROBES), blocks.count)

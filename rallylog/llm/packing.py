@@ -32,7 +32,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, max_tokens: int, end_id:
 
     The first piece takes the remainder and the others are full. The columns are ``doc_id``,
     ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit integers; other input
-    columns are left out. A null or empty text is one piece with just ``end_id``.
+    columns are left out. A null or empty text is one piece with just ``end_id``. Rows with a null
+    or repeated id each get their own pieces, and no rows give no rows.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 

@@ -40,6 +40,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
     """Add ``score``, the probability of label 1, from overlapping chunks that cover the whole text.
 
-    A null or empty text is scored as one chunk of padding. Nothing is shuffled.
+    A null or empty text is scored as one chunk of padding. Only the text counts, so repeated rows
+    score alike and other columns may be null. They pass through, but for one named ``score``. No
+    rows give no rows, and nothing is shuffled.
     """
     return docs.withColumn("score", model.probabilities("text")[1])

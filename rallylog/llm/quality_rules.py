@@ -58,8 +58,8 @@ class QualityRules:
 
         These are ``n_boilerplate_lines``, ``n_boilerplate_words``, ``kept_text`` and ``kept``.
         Null hosts form one host. Rows equal in id, host and text are one document, and get the same
-        result. A null or empty text has no words and fails. Texts are shuffled only if a column
-        that holds one is used.
+        result. A null or empty text has no words and fails. Other columns pass through unless a
+        result has their name, and no rows give no rows. Texts are shuffled only if one is used.
         """
         names = [f"column_{place}" for place in range(len(docs.columns))]
         host = F.xxhash64(F.col(self.host).isNull(), self.host)

@@ -4,6 +4,9 @@ A merge list limits how far back text that is still to come can change the token
 der Merwe, "Formalizing BPE tokenization"). The encoder computes that *lookahead* and gives out each
 token once it lies further back, so even an endless word needs only a small buffer. The ids equal
 those of the tokenizers library for byte-level BPE definitions.
+
+Between two words the encoder is back in its initial state, so a task remembers its output for the
+words that it meets most.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Add ``ids``, the tokens of ``text``. Null and empty texts have none.
 
     The text of an added token becomes that token; nothing is put before or after, cut or padded.
+    Every row is encoded whole and on its own. Other columns pass through, but for one named
+    ``ids``, and no rows give no rows.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 

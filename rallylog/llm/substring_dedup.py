@@ -60,7 +60,9 @@ class SubstringDedup:
     """Finds each byte covered by a window that also starts in a document with a smaller id.
 
     Matches never cross documents and are judged on the input. Repeats within a document stay, and
-    rows with the same id take nothing from each other. A null id counts as the largest.
+    rows with the same id take nothing from each other. A null id counts as the largest. Null, empty
+    and short texts have no window and lose nothing; long ones are searched whole. Other columns
+    pass through unless a result has their name, and no rows give no rows.
 
     No home can grow large. An anchor with up to ``max_by_region`` occurrences shares its home with
     its neighbours in one of those places, which keeps copied text in long passages. One with up to
@@ -90,9 +92,8 @@ class SubstringDedup:
         A character goes whole if any of its bytes does, so the text stays valid. Null stays null.
         """
         blocks = Blocks(docs, self.block_bytes)
-        return blocks.annotate(
-            _shortened, "text string, n_removed long", self._repeated_spans(blocks)
-        )
+        spans = self._repeated_spans(blocks)
+        return blocks.annotate(_shortened, "text string, n_removed long", spans)
 
     def _repeated_spans(self, blocks: Blocks) -> DataFrame:
         census = Census(blocks.count)
@@ -107,9 +108,8 @@ class SubstringDedup:
                 return reduce(DataFrame.union, spans)
             shards = group_count(cut.sparkSession, size, _SHARD_BYTES)
             if_hot = F.when(F.col("rounds_left").isNotNull(), F.col("passage"))
-            dealt = cut.dropna(subset="passage").withColumn(
-                "shard", group_of(shards, "home", if_hot)
-            )
+            shard = group_of(shards, "home", if_hot)
+            dealt = cut.dropna(subset="passage").withColumn("shard", shard)
             cut = map_groups(self._search_shard, _PASSAGES, dealt, key="shard", groups=shards)
 
     def _anchor_occurrences(self, block: Block) -> Occurrences:

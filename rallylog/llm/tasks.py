@@ -55,7 +55,7 @@ def map_columns(
             parts.append(part.cast(kind))
         return pa.chunked_array(parts, kind).combine_chunks()
 
-    apply.__name__ = getattr(function, "func", function).__name__
+    apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)(*columns)
 
 
@@ -94,6 +94,7 @@ def map_groups(
         return _as_table(function(number[0].as_py(), *rows), schema)
 
     first, *others = (_grouped(table, key, groups) for table in tables)
+    # Spark passes a group's key only to a function whose signature has room for it.
     if others:
         return first.cogroup(*others).applyInArrow(lambda n, a, b: apply(n, a, b), returns)
     return first.applyInArrow(lambda n, a: apply(n, a), returns)

@@ -67,8 +67,8 @@ def write_tokens(
     """Store the ids of every text, each followed by ``end_id``, in a folder that has no store yet.
 
     A null or empty text is just ``end_id``. Null ids come last, and rows with one id are ordered by
-    a hash of their text. Other columns are not stored. Ids take two bytes if the vocabulary allows,
-    else four. Executors write the files through ``pyarrow.fs``, so that must reach the folder.
+    a hash of their text. Other columns are not stored, and no rows make an empty store. Ids take
+    two bytes if the vocabulary allows, else four. Executors reach the folder by ``pyarrow.fs``.
     """
     spark = docs.sparkSession
     root, run = SharedPath(spark, folder), uuid4().hex

@@ -10,29 +10,10 @@ import pytest
 from rallylog.llm.components import connected_components
 from rallylog.llm.jaccard_join import JaccardJoin
 from tests.llm import samples
+from tests.llm.brute_force import least_id, linked_groups, shingles, similarity
 from tests.support import frame
 
 
-def shingles(text: str | None, width: int) -> frozenset:
-    words = (text or "").encode().lower().split()
-    starts = range(max(len(words) - width + 1, 1) if words else 0)
-    return frozenset(tuple(words[start : start + width]) for start in starts)
-
-
-def similarity(a: frozenset, b: frozenset) -> Fraction:
-    common = len(a & b)
-    return Fraction(common, len(a) + len(b) - common or 1)
-
-
-def brute_force_groups(rows, width: int, threshold: str) -> list[list[int]]:
-    sets = [shingles(text, width) for _, text in rows]
-    labels = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        if labels[a] != labels[b] and similarity(sets[a], sets[b]) >= Fraction(threshold):
-            labels = [labels[a] if label == labels[b] else label for label in labels]
-    return [[row for row, own in enumerate(labels) if own == label] for label in set(labels)]
-
-
 def drifting_copies() -> list[tuple[int, str]]:
     """Each text is an earlier one with a few edits, so that many pairs lie near the threshold."""
     random, footer = Random(0), samples.prose(50, 25)
@@ -46,10 +27,6 @@ def drifting_copies() -> list[tuple[int, str]]:
     return list(zip(random.sample(range(1000), len(texts)), texts, strict=True))
 
 
-def least_id(rows, group):
-    return min((rows[row][0] for row in group if rows[row][0] is not None), default=None)
-
-
 @pytest.mark.parametrize(
     ("width", "threshold", "spread"),
     [(4, "0.85", {}), (5, "0.8", {"fragments": 7, "tile_sets": 3, "block_bytes": 20_000})],
@@ -58,7 +35,7 @@ def test_components_links_and_survivors_equal_brute_force(spark, width, threshol
     rows = drifting_copies() + samples.odd_rows()
     docs = samples.with_awkward_columns(samples.documents(spark, rows))
     join = JaccardJoin(docs, width, float(threshold), **spread)
-    groups = brute_force_groups(rows, width, threshold)
+    groups = linked_groups(rows, width, threshold)
 
     assert samples.bag(join.components(), "doc_id", "n_shingles", "component_id") == Counter(
         (rows[row][0], len(shingles(rows[row][1], width)), least_id(rows, group))
@@ -104,7 +81,7 @@ def test_pages_from_one_template_are_not_compared_in_all_pairs(spark, compared):
             (number, " ".join(f"{number}!" if at in filled else str(at) for at in range(300)))
         )
     found = JaccardJoin(samples.documents(spark, rows), 4, 0.85, tile_sets=100).components()
-    groups = brute_force_groups(rows, 4, "0.85")
+    groups = linked_groups(rows, 4, "0.85")
     assert samples.bag(found, "component_id") == {(min(group),): len(group) for group in groups}
     assert 1 < len(groups) < 300
     assert sum(compared) < 1500

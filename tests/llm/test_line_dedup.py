@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,6 +10,7 @@ from rallylog.llm.arrays import scramble
 from rallylog.llm.cuckoo import CuckooFilter
 from rallylog.llm.line_dedup import LineIndex, LineRule
 from tests.llm import samples
+from tests.llm.brute_force import cleaned_lines
 from tests.support import stop_at_commit
 
 
@@ -29,24 +30,6 @@ def test_a_filter_grows_forgets_and_never_misses():
     assert len(members) == 0
 
 
-def brute_force(rows, indexed) -> Counter:
-    def key(line: str) -> str:
-        return line.encode().strip().lower().decode()
-
-    holders = defaultdict(set)
-    for doc_id, text in indexed:
-        for line in (text or "").split("\n"):
-            if doc_id is not None and len(key(line)) >= 20:
-                holders[key(line)].add(doc_id)
-    keepers = {line: max(ids) for line, ids in holders.items() if len(ids) >= 3}
-    results = Counter()
-    for doc_id, text in rows:
-        lines = (text or "").split("\n")
-        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
-        results[doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
-    return results
-
-
 def pages() -> list[tuple[int, str]]:
     random = Random(0)
     stock = [samples.prose(seed, 4) for seed in range(150)] + ["é" * 19, "é" * 20, "É" * 20, ""] * 3
@@ -65,26 +48,26 @@ def test_odd_rows_and_columns(spark, tmp_path):
     docs = samples.with_awkward_columns(samples.documents(spark, rows), "high", "n_lines")
     index.insert(docs)
     samples.assert_awkward_columns_pass(index.clean(docs))
-    assert cleaned(spark, index, rows) == brute_force(rows, rows)
+    assert cleaned(spark, index, rows) == cleaned_lines(rows, rows)
 
 
 def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path):
     rows, index = pages(), LineIndex(spark, str(tmp_path), shards=3)
     index.insert(samples.documents(spark, rows[:70]))
     index.insert(samples.documents(spark, rows[50:]))
-    assert cleaned(spark, index, rows) == brute_force(rows, rows)
+    assert cleaned(spark, index, rows) == cleaned_lines(rows, rows)
 
     index = LineIndex(spark, str(tmp_path))
     index.delete(samples.documents(spark, [*rows[60:], rows[60], (None, ""), (-1, "")]))
-    assert cleaned(spark, index, rows) == brute_force(rows, rows[:60])
+    assert cleaned(spark, index, rows) == cleaned_lines(rows, rows[:60])
     stored = index._filters(index._parts).collect()
     members = sum(len(CuckooFilter.from_bytes(row.fingerprints, row.buckets)) for row in stored)
     assert members == index.repeated_lines().count()
 
     index.insert(samples.documents(spark, rows[60:90]))
-    assert cleaned(spark, index, rows) == brute_force(rows, rows[:90])
+    assert cleaned(spark, index, rows) == cleaned_lines(rows, rows[:90])
     index.compact(shards=5)
-    assert cleaned(spark, index, rows) == brute_force(rows, rows[:90])
+    assert cleaned(spark, index, rows) == cleaned_lines(rows, rows[:90])
 
 
 def test_an_interrupted_change_leaves_the_index_as_it_was(spark, tmp_path):
@@ -92,13 +75,13 @@ def test_an_interrupted_change_leaves_the_index_as_it_was(spark, tmp_path):
     index.insert(samples.documents(spark, rows[:60]))
     with stop_at_commit(1), pytest.raises(InterruptedError):
         index.insert(samples.documents(spark, rows[60:]))
-    assert cleaned(spark, LineIndex(spark, str(tmp_path)), rows) == brute_force(rows, rows[:60])
+    assert cleaned(spark, LineIndex(spark, str(tmp_path)), rows) == cleaned_lines(rows, rows[:60])
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, str(tmp_path), LineRule(min_docs=2))
 
 
 def test_no_rows(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path))
-    assert cleaned(spark, index, pages()) == brute_force(pages(), [])
+    assert cleaned(spark, index, pages()) == cleaned_lines(pages(), [])
     index.insert(samples.documents(spark, []))
     assert not cleaned(spark, index, [])

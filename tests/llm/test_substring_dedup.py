@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from rallylog.llm.substring_dedup import SubstringDedup
 from rallylog.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm import samples
+from tests.llm.brute_force import removal_masks
 
 
 def assert_arrays_are_right(text: bytes):
@@ -44,20 +45,6 @@ def test_induced_sorting_in_waves(text):
     assert_arrays_are_right(text)
 
 
-def removal_masks(rows, length: int) -> list[bytearray]:
-    texts = [(float("inf") if i is None else i, (text or "").encode()) for i, text in rows]
-    first = {}
-    for doc_id, text in sorted(texts):
-        for start in range(len(text) - length + 1):
-            first.setdefault(text[start : start + length], doc_id)
-    masks = [bytearray(len(text)) for _, text in texts]
-    for mask, (doc_id, text) in zip(masks, texts, strict=True):
-        for start in range(len(text) - length + 1):
-            if first[text[start : start + length]] < doc_id:
-                mask[start : start + length] = b"\1" * length
-    return masks
-
-
 def patchwork() -> list[tuple[int, str]]:
     """Texts sewn from overlapping cuts of one source, many of them about a window long."""
     random, source = Random(0), samples.prose(7, 500)
