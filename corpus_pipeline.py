@@ -1,6 +1,12 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
+extra ones included and untouched, whatever their names. No rows in give no rows out.
+
+Null and empty texts are scored like any other; if they pass, no later stage changes them, and they
+are packed as a lone end token. Rows with a null id are never learned from and lose every repeat to
+a row that has one. Repeated rows share a score and keep the same lines, and then one of them stays.
+A text of any length is handled whole, and nulls in other columns stay as they are.
 """
 
 from __future__ import annotations
