@@ -44,7 +44,7 @@ class Ragged:
     def cut(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """Copies of the given stretches of ``values``, made in steps to keep the index small."""
         offsets = offsets_of(lengths)
-        copies = np.empty((offsets[-1], *values.shape[1:]), values.dtype)
+        copies = np.empty(offsets[-1], values.dtype)
         for first, end in pairwise(run_offsets(offsets[:-1] // _VALUES_PER_STEP)):
             places = ranges(starts[first:end], lengths[first:end])
             copies[offsets[first] : offsets[end]] = values[places]

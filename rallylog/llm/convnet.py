@@ -3,6 +3,7 @@
 A text is covered by overlapping windows of fixed length. Bytes are embedded, filters of several
 widths slide over each window, and each filter's strongest response there is kept. The mean of these
 over the windows feeds a softmax, so every part of a text has the same say however long it is.
+In training, each window has to predict its text's label on its own.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from rallylog.llm.tasks import map_columns
 # UTF-8 has no such byte, so the network can tell where a short text ends.
 _PADDING = 0xFF
 _BYTES_PER_PASS = 1 << 14
-_BATCH_TEXTS = 32
+_BATCH_WINDOWS = 192
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.02
 
@@ -110,17 +111,17 @@ class ByteConvNet:
     def predict(self, texts: Ragged) -> np.ndarray:
         """The probabilities for texts that :meth:`Shape.cover` has cut into windows."""
         peaks = np.concatenate([part.max(axis=0) for part in self._responses(texts.values)])
-        return self._softmax(_means(peaks, texts))
+        totals = np.add.reduceat(peaks, texts.starts, dtype=np.float64)
+        return self._softmax(totals / texts.lengths[:, None])
 
-    def gradients(self, texts: Ragged, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The slopes of the mean cross-entropy. Only a filter's peak in a window contributes."""
         embedding, filters, head = (self.weights[name] for name in ("embedding", "filters", "head"))
-        pooled = [(part.max(axis=0), part.argmax(axis=0)) for part in self._responses(texts.values)]
+        pooled = [(part.max(axis=0), part.argmax(axis=0)) for part in self._responses(windows)]
         peaks, places = map(np.concatenate, zip(*pooled, strict=True))
-        features = _means(peaks, texts)
-        error = (self._softmax(features) - np.eye(len(self.classes))[labels]) / len(labels)
-        at_peak = (error @ head.T / texts.lengths[:, None])[texts.owners()]
-        patches = sliding_window_view(texts.values, max(self.shape.widths), axis=1)
+        error = (self._softmax(peaks) - np.eye(len(self.classes))[labels]) / len(labels)
+        at_peak = error @ head.T
+        patches = sliding_window_view(windows, max(self.shape.widths), axis=1)
         seen = patches[np.arange(len(patches))[:, None], places]
         # For each byte value, filter and place in the filter: the total slope of its peaks there.
         taps = seen[0].size
@@ -130,7 +131,7 @@ class ByteConvNet:
         return {
             "embedding": slopes @ filters.T.reshape(taps, -1),
             "filters": (slopes.T @ embedding).reshape(filters.T.shape).T * self._reach,
-            "head": features.T @ error,
+            "head": peaks.T @ error,
             "bias": error.sum(axis=0),
         }
 
@@ -139,9 +140,10 @@ class ByteConvNet:
         means = {name: np.zeros_like(values) for name, values in self.weights.items()}
         squares = {name: np.zeros_like(values) for name, values in self.weights.items()}
         for step in range(1, steps + 1):
-            batch = random.integers(len(texts), size=_BATCH_TEXTS)
+            batch = random.integers(len(texts), size=_BATCH_WINDOWS)
+            windows = texts.values[texts.starts[batch] + random.integers(texts.lengths[batch])]
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
-            for name, slope in self.gradients(texts.take(batch), labels[batch]).items():
+            for name, slope in self.gradients(windows, labels[batch]).items():
                 means[name] += 0.1 * (slope - means[name])
                 squares[name] += 0.01 * (slope**2 - squares[name])
                 spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-6
@@ -166,7 +168,3 @@ class ByteConvNet:
 def draw(*columns: Column | str) -> Column:
     """A repeatable random number from 0 to below 1, for choosing samples."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
-
-
-def _means(peaks: np.ndarray, texts: Ragged) -> np.ndarray:
-    return np.add.reduceat(peaks, texts.starts, dtype=np.float64) / texts.lengths[:, None]

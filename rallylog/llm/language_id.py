@@ -14,7 +14,7 @@ WINDOWS = Shape(widths=(2, 3, 5), filters=8, window=128, overlap=4)
 def fit_languages(
     docs: DataFrame,
     max_rows: int = 8_000,
-    max_windows: int = 4,
+    max_windows: int = 8,
     steps: int = 600,
     shape: Shape = WINDOWS,
 ) -> ByteConvNet:

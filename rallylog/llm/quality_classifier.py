@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from rallylog.llm.convnet import ByteConvNet, Shape, draw
 
 # A chunk is long enough for ordinary prose to excite most filters, which monotonous text does not.
-CHUNKS = Shape(widths=(5,), filters=32, window=128, overlap=8)
+CHUNKS = Shape(widths=(4,), filters=48, window=128, overlap=8)
 
 
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 8_000,
-    max_chunks: int = 6,
-    steps: int = 800,
+    max_chunks: int = 12,
+    steps: int = 1_000,
     shape: Shape = CHUNKS,
 ) -> ByteConvNet:
     """Learn the column ``quality`` of ``labels``, 0 or 1, from the texts with the same ``doc_id``.

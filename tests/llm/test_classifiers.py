@@ -40,9 +40,9 @@ def test_gradients_match_finite_differences():
     random, model = np.random.default_rng(1), ByteConvNet(SMALL, ["a", "b", "c"])
     model.weights = {name: values.astype(float) for name, values in model.weights.items()}
     model.weights["head"] += random.normal(size=model.weights["head"].shape)
-    texts = SMALL.cover(Ragged.of_bytes(pa.array([samples.prose(0, 8), "ab", samples.prose(1, 4)])))
+    texts = SMALL.cover(Ragged.of_bytes(pa.array(["ten bytes!", "ab", "字 é"])))
     labels = np.array([2, 0, 1])
-    for name, slope in model.gradients(texts, labels).items():
+    for name, slope in model.gradients(texts.values, labels).items():
         start, losses = model.weights[name], []
         step = 1e-7 * random.normal(size=start.shape) * (start != 0 if name == "filters" else 1)
         for model.weights[name] in (start + step, start):
