@@ -31,13 +31,18 @@ _WEIGHT_DECAY = 0.02
 
 @dataclass(frozen=True)
 class Shape:
-    """A network has ``filters`` of each of ``widths``, and reads ``window`` bytes at a time."""
+    """A network has ``filters`` of each of ``widths``, and reads ``window`` bytes at a time.
+
+    Each training step silences the share ``dropout`` of the filters, so that it learns every cue
+    and not just the first that suffices.
+    """
 
     widths: tuple[int, ...]
     filters: int
     window: int
     overlap: int
     embedding: int = 8
+    dropout: float = 0.0
 
     def cover(self, texts: Ragged, most: int | None = None) -> Ragged:
         """Evenly spaced windows from each text's first byte to its last, or ``most`` of them."""
@@ -114,13 +119,15 @@ class ByteConvNet:
         totals = np.add.reduceat(peaks, texts.starts, dtype=np.float64)
         return self._softmax(totals / texts.lengths[:, None])
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(
+        self, windows: np.ndarray, labels: np.ndarray, gains: np.ndarray | float = 1.0
+    ) -> dict[str, np.ndarray]:
         """The slopes of the mean cross-entropy. Only a filter's peak in a window contributes."""
         embedding, filters, head = (self.weights[name] for name in ("embedding", "filters", "head"))
         pooled = [(part.max(axis=0), part.argmax(axis=0)) for part in self._responses(windows)]
         peaks, places = map(np.concatenate, zip(*pooled, strict=True))
-        error = (self._softmax(peaks) - np.eye(len(self.classes))[labels]) / len(labels)
-        at_peak = error @ head.T
+        error = (self._softmax(peaks * gains) - np.eye(len(self.classes))[labels]) / len(labels)
+        at_peak = error @ head.T * gains
         patches = sliding_window_view(windows, max(self.shape.widths), axis=1)
         seen = patches[np.arange(len(patches))[:, None], places]
         # For each byte value, filter and place in the filter: the total slope of its peaks there.
@@ -131,7 +138,7 @@ class ByteConvNet:
         return {
             "embedding": slopes @ filters.T.reshape(taps, -1),
             "filters": (slopes.T @ embedding).reshape(filters.T.shape).T * self._reach,
-            "head": peaks.T @ error,
+            "head": (peaks * gains).T @ error,
             "bias": error.sum(axis=0),
         }
 
@@ -142,8 +149,10 @@ class ByteConvNet:
         for step in range(1, steps + 1):
             batch = random.integers(len(texts), size=_BATCH_WINDOWS)
             windows = texts.values[texts.starts[batch] + random.integers(texts.lengths[batch])]
+            kept = random.random(len(self.weights["head"])) >= self.shape.dropout
+            gains = kept / (1 - self.shape.dropout)
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
-            for name, slope in self.gradients(windows, labels[batch]).items():
+            for name, slope in self.gradients(windows, labels[batch], gains).items():
                 means[name] += 0.1 * (slope - means[name])
                 squares[name] += 0.01 * (slope**2 - squares[name])
                 spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-6
