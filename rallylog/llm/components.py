@@ -1,42 +1,70 @@
-"""Connected components, after Kiveris et al., "Connected components in MapReduce and beyond"."""
+"""Connected components by contracting groups of nodes in turn.
+
+After Park et al., "Partition aware connected component computation in distributed systems". Nodes
+are hashed into groups. A task finds the components among the links that it gets, and tells every
+node's group the least node that it leads to, its *root*. The root's group hears of one node per
+task, so however large a component is, no task gets more than its share of the links.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylog.llm.tasks import stage_and_free, staged_totals
+from rallylog.llm.arrays import scramble
+from rallylog.llm.tasks import Columns, group_count, group_of, map_groups, stage_and_free
+
+_LINKS_PER_GROUP = 1 << 18
+_TREES = "node long, root long, at_home boolean, groups array<int>"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for each linked node but the roots, the least of their components.
 
-    ``links`` has two columns of node numbers. Only minima are aggregated and only plain joins are
-    used, so a node with very many links is split among tasks like any skewed key.
+    ``links`` has two columns of node numbers. The rounds end when all tasks agree on every root,
+    which takes about the logarithm of the longest path.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = edges.where(F.col("node") != F.col("root"))
-    while not _is_forest_of_stars(edges):
-        edges = stage_and_free(_small_star(_large_star(edges)))
-    return edges
+    groups = group_count(links.sparkSession, links.count(), _LINKS_PER_GROUP)
 
+    def contracted(rows: DataFrame) -> DataFrame:
+        contract = partial(_contract, groups)
+        return stage_and_free(map_groups(contract, _TREES, rows, key="group", groups=groups))
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of every edge to that end's least neighbour."""
-    least = staged_totals(edges, "node", least=F.min("root")).toDF("root", "least")
-    moved = F.coalesce("least", "root").alias("root")
-    return stage_and_free(edges.join(least, "root", "left").select("node", moved))
+    # One node may be in most of the given links, so the first round deals them at random.
+    dealt = links.toDF("node", "root").withColumn("group", group_of(groups, "node", "root"))
+    trees = contracted(dealt)
+    while True:
+        told = F.explode(F.array_distinct("groups")).alias("group")
+        trees = contracted(trees.select("node", "root", told))
+        agreed = trees.groupBy("node").agg((F.min("root") == F.max("root")).alias("agreed"))
+        if agreed.where("NOT agreed").count() == 0:
+            return trees.where("at_home AND node != root").select("node", "root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every node and all its lower neighbours to the least of those."""
-    least = staged_totals(edges, "node", least=F.min("root"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+def _contract(groups: int, group: int, links: pa.Table) -> Columns:
+    ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots, homes = _least_reachable(len(nodes), numbers), (scramble(nodes) % groups).astype(int)
+    own, also_told = np.flatnonzero(homes == group), homes.copy()
+    speakers = own[np.unique(roots[own], return_index=True)[1]]
+    also_told[speakers] = homes[roots[speakers]]
+    return {
+        "node": nodes,
+        "root": nodes[roots],
+        "at_home": homes == group,
+        "groups": pa.FixedSizeListArray.from_arrays(np.column_stack([homes, also_told]).ravel(), 2),
+    }
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    roles = edges.select("node", F.lit(1).alias("up")).union(edges.select("root", F.lit(0)))
-    degrees = roles.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("edges"))
-    return degrees.where("up = 1 AND edges > 1").isEmpty()
+def _least_reachable(count: int, links: np.ndarray) -> np.ndarray:
+    """Union-find on all links at once: hook each root to its least neighbour, then flatten."""
+    roots = np.arange(count)
+    while (roots[links[0]] != roots[links[1]]).any():
+        np.minimum.at(roots, roots[links].max(axis=0), roots[links].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -99,7 +99,13 @@ def test_no_rows(spark):
     assert join.components().count() == join.links().count() == join.survivors().count() == 0
 
 
-def test_components_of_a_long_shuffled_path(spark):
-    links = [*pairwise(Random(0).sample(range(60), 60)), (70, 71), (71, 70), (80, 80)]
-    roots = connected_components(frame(spark, links, "a long, b long"))
-    assert sorted(roots.collect()) == [*((node, 0) for node in range(1, 60)), (71, 70)]
+def test_components_of_a_long_shuffled_path_and_a_star(spark, monkeypatch):
+    monkeypatch.setattr("rallylog.llm.components._LINKS_PER_GROUP", 100)
+    path, star = pairwise(Random(0).sample(range(3000), 3000)), [
+        (9999, n) for n in range(5000, 9999)
+    ]
+    roots = connected_components(frame(spark, [*path, *star, star[0], (-1, -1)], "a long, b long"))
+    expected = [(node, 0) for node in range(1, 3000)] + [
+        (node, 5000) for node in range(5001, 10_000)
+    ]
+    assert sorted(roots.collect()) == expected
