@@ -15,7 +15,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from rallylog.llm.arrays import Ragged
 from rallylog.llm.tasks import map_columns
-from rallylog.llm.tokens import WordCache, share_tokenizer, splits_into_words
+from rallylog.llm.tokens import WordCache, encode_each, share_tokenizer, splits_into_words
 
 # The pieces within which byte-level BPE merges, for text whose characters are reduced to ASCII.
 _PIECE = re.compile(
@@ -265,7 +265,8 @@ def _byte_level_settings(definition: str) -> dict:
 @lru_cache(maxsize=1)
 def _cached_encoder(definition: str) -> WordCache:
     encoder = Encoder(definition)
-    return WordCache(lambda words: list(map(encoder.encode, words)), encoder.added)
+    encode = partial(encode_each, lambda words: list(map(encoder.encode, words)))
+    return WordCache(encode, encoder.added)
 
 
 @lru_cache(maxsize=1)

@@ -23,6 +23,7 @@ Encode = Callable[[Sequence[str]], list[list[int]]]
 
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
 _IDS = pa.list_(pa.int32())
 # The last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDINGS = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
@@ -60,7 +61,7 @@ class WordCache:
     before white space that follows something else, and between ASCII letters and punctuation.
     """
 
-    def __init__(self, encode: Encode, added_tokens: Iterable[str]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], added_tokens: Iterable[str]):
         self._encode, self._cuts = encode, _cut_table(added_tokens)
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
         self._uses = np.empty(0, np.int64)
@@ -82,7 +83,7 @@ class WordCache:
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, _encode_each(self._encode, unseen)])
+        self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
         self._uses = np.pad(self._uses, (0, len(unseen)))
         self._uses[places] += 1
         ids = Ragged.of_lists(self._ids.take(places))
@@ -103,14 +104,37 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     def encode(texts: Sequence[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if splits_into_words(settings):
-        return WordCache(encode, [token["content"] for token in settings["added_tokens"]])
-    return lambda texts: Ragged.of_lists(_encode_each(encode, Ragged.of_bytes(texts).to_binary()))
-
-
-def _encode_each(encode: Encode, texts: pa.Array) -> pa.ListArray:
-    decoded = map(partial(bytes.decode, errors="replace"), texts.to_numpy(False))
-    parts = [pa.array(encode(part), _IDS) for part in batched(decoded, _WORDS_PER_CALL)]
+    if not splits_into_words(settings):
+        return lambda texts: Ragged.of_lists(encode_each(encode, texts))
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, token_id in vocabulary.items():
+        widths[token_id] = len(token.encode() if token in added else token)
+    return WordCache(partial(_encode_in_a_row, encode, _cut_table(added), widths), added)
+
+
+def _encode_in_a_row(
+    encode: Encode, cuts: np.ndarray, widths: np.ndarray, words: pa.Array
+) -> pa.ListArray:
+    """Spare most calls by joining words where they could be cut; part the ids by their bytes."""
+    data = Ragged.of_bytes(words)
+    junctions = data.values[data.starts - 1].astype(np.uint16) << 8 | data.values[data.starts]
+    begins = np.append(~cuts[junctions], True)
+    begins[::_WORDS_PER_TEXT] = True
+    joined = Ragged(data.values, data.offsets[begins]).to_binary()
+    ids = Ragged.of_lists(encode_each(encode, joined, _WORDS_PER_CALL // _WORDS_PER_TEXT)).values
+    edges = offsets_of(widths[ids])
+    if edges[-1] != len(data.values):
+        # Damaged UTF-8 was replaced, so the ids no longer line up with the bytes.
+        return encode_each(encode, words)
+    return Ragged(ids, np.searchsorted(edges, data.offsets)).to_lists()
+
+
+def encode_each(encode: Encode, texts: pa.Array, per_call: int = _WORDS_PER_CALL) -> pa.ListArray:
+    raw = Ragged.of_bytes(texts).to_binary().to_numpy(False)
+    decoded = (text.decode(errors="replace") for text in raw)
+    parts = [pa.array(encode(part), _IDS) for part in batched(decoded, per_call)]
     return pa.chunked_array(parts, _IDS).combine_chunks()
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import json
-from functools import cache
+from functools import cache, partial
 from random import Random
 
 import pyarrow as pa
@@ -99,9 +99,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert [row.tolist() for row in ids] == [[*samples.library_ids(text), 7] for text in texts]
 
 
+def test_damaged_bytes_are_encoded_as_replacement_characters():
+    # The broken text is made up for the test.
+    ids = tokens.encode_documents(definition(), pa.array([b"fresh \xff words here"]), end_id=7)
+    assert ids.values.tolist() == [*samples.library_ids("fresh \ufffd words here"), 7]
+
+
 def test_the_word_cache_stays_small(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 2000)
-    encode = tokens.WordCache(lambda words: list(map(samples.library_ids, words)), [])
+    one_by_one = partial(tokens.encode_each, lambda words: list(map(samples.library_ids, words)))
+    encode = tokens.WordCache(one_by_one, [])
     for text in (samples.prose(0, 500), "x" * 5000, samples.prose(1, 500), samples.prose(0, 500)):
         assert encode(pa.array([text])).values.tolist() == samples.library_ids(text)
         assert len(encode._words) < 100
