@@ -180,6 +180,7 @@ class JaccardJoin:
             F.max(F.struct("sets", "root")).alias("main"), F.sum("sets").alias("sets")
         )
         strays = F.col("sets") - F.col("main.sets")
+        side = F.least(strays, F.lit(self._tile_sets))
         mixed = postings.join(stage_and_free(lists.where(strays > 0)), "shingle")
         mixed = mixed.join(self._sets.select("node", "parity", _peculiar()), "node").select(
             "shingle",
@@ -187,8 +188,8 @@ class JaccardJoin:
                 "node", "size", "rest", "before", "root", "parity", "peculiar"
             ).alias("holder"),
             (F.col("root") != F.col("main.root")).alias("stray"),
-            F.ceil(strays / self._tile_sets).alias("rows"),
-            F.ceil(F.col("sets") / self._tile_sets).alias("columns"),
+            F.ceil(strays / side).alias("rows"),
+            F.ceil(F.col("sets") / side).alias("columns"),
         )
 
         def own(tiles: str) -> Column:
