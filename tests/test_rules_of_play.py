@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from rallylog.plans.outcomes import serve_number
@@ -80,8 +82,11 @@ def test_a_set_ends_where_the_list_outgrows_all_before(spark, case):
 
 def test_ordinary_matches_have_each_finished_set_once(spark, data_root):
     folder = str(data_root / "sf0.1")
-    sets = sets_table(spark, folder).where("match_id != 9999").select("match_id", "set_no")
-    assert sets.exceptAll(finished_sets(spark, folder).select(sets.columns)).collect() == []
+    result = ("match_id", "set_no", "games_a", "games_b")
+    sets = sets_table(spark, folder).where("match_id != 9999").select(*result).collect()
+    listed = finished_sets(spark, folder).select(*result[:2]).collect()
+    assert Counter(row[:2] for row in sets) <= Counter(listed)
+    assert sorted(row[1:] for row in sets if row.match_id == 100013) == [(1, 6, 2), (2, 6, 3)]
 
 
 def test_after_one_set_stuck_and_behind_cannot_be_told_apart(spark):
