@@ -4,6 +4,10 @@ A text is covered by overlapping windows of fixed length. Bytes are embedded, fi
 widths slide over each window, and each filter's strongest response there is kept. The mean of these
 over the windows feeds a softmax, so every part of a text has the same say however long it is.
 In training, each window has to predict its text's label on its own.
+
+A window can be max-pooled in several parts. The number of peaks that recur from one part to the
+next is then one more feature. It is high wherever a text repeats itself, whatever it repeats, so
+the network need not have met the repeated word to know such text.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ _BYTES_PER_PASS = 1 << 14
 _BATCH_WINDOWS = 192
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.02
+# Equal bytes give equal responses, but for rounding.
+_SAME_PEAK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Shape:
     """A network has ``filters`` of each of ``widths``, and reads ``window`` bytes at a time.
 
     Each training step silences the share ``dropout`` of the filters, so that it learns every cue
-    and not just the first that suffices.
+    and not just the first that suffices. With several ``parts``, repeats up to their length show.
     """
 
     widths: tuple[int, ...]
@@ -43,6 +49,7 @@ class Shape:
     overlap: int
     embedding: int = 8
     dropout: float = 0.0
+    parts: int = 1
 
     def cover(self, texts: Ragged, most: int | None = None) -> Ragged:
         """Evenly spaced windows from each text's first byte to its last, or ``most`` of them."""
@@ -67,7 +74,7 @@ class ByteConvNet:
         weights = weights or {
             "embedding": random.normal(0, 0.3, (256, shape.embedding)),
             "filters": random.normal(size=self._reach.shape) * self._reach / np.sqrt(inputs),
-            "head": np.zeros((len(inputs), len(classes))),
+            "head": np.zeros((len(inputs) + 1, len(classes))),
             "bias": np.zeros(len(classes)),
         }
         self.weights = {name: np.array(values, np.float32) for name, values in weights.items()}
@@ -115,8 +122,8 @@ class ByteConvNet:
 
     def predict(self, texts: Ragged) -> np.ndarray:
         """The probabilities for texts that :meth:`Shape.cover` has cut into windows."""
-        peaks = np.concatenate([part.max(axis=0) for part in self._responses(texts.values)])
-        totals = np.add.reduceat(peaks, texts.starts, dtype=np.float64)
+        features = np.concatenate([self._pool(*batch) for batch in self._responses(texts.values)])
+        totals = np.add.reduceat(features, texts.starts, dtype=np.float64)
         return self._softmax(totals / texts.lengths[:, None])
 
     def gradients(
@@ -124,10 +131,13 @@ class ByteConvNet:
     ) -> dict[str, np.ndarray]:
         """The slopes of the mean cross-entropy. Only a filter's peak in a window contributes."""
         embedding, filters, head = (self.weights[name] for name in ("embedding", "filters", "head"))
-        pooled = [(part.max(axis=0), part.argmax(axis=0)) for part in self._responses(windows)]
-        peaks, places = map(np.concatenate, zip(*pooled, strict=True))
-        error = (self._softmax(peaks * gains) - np.eye(len(self.classes))[labels]) / len(labels)
-        at_peak = error @ head.T * gains
+        pooled = [
+            (self._pool(batch, responses), responses.argmax(axis=0))
+            for batch, responses in self._responses(windows)
+        ]
+        features, places = map(np.concatenate, zip(*pooled, strict=True))
+        error = (self._softmax(features * gains) - np.eye(len(self.classes))[labels]) / len(labels)
+        at_peak = (error @ head.T * gains)[:, :-1]
         patches = sliding_window_view(windows, max(self.shape.widths), axis=1)
         seen = patches[np.arange(len(patches))[:, None], places]
         # For each byte value, filter and place in the filter: the total slope of its peaks there.
@@ -138,7 +148,7 @@ class ByteConvNet:
         return {
             "embedding": slopes @ filters.T.reshape(taps, -1),
             "filters": (slopes.T @ embedding).reshape(filters.T.shape).T * self._reach,
-            "head": (peaks * gains).T @ error,
+            "head": (features * gains).T @ error,
             "bias": error.sum(axis=0),
         }
 
@@ -149,8 +159,8 @@ class ByteConvNet:
         for step in range(1, steps + 1):
             batch = random.integers(len(texts), size=_BATCH_WINDOWS)
             windows = texts.values[texts.starts[batch] + random.integers(texts.lengths[batch])]
-            kept = random.random(len(self.weights["head"])) >= self.shape.dropout
-            gains = kept / (1 - self.shape.dropout)
+            kept = random.random(self.weights["filters"].shape[1]) >= self.shape.dropout
+            gains = np.append(kept / (1 - self.shape.dropout), 1)
             rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
             for name, slope in self.gradients(windows, labels[batch], gains).items():
                 means[name] += 0.1 * (slope - means[name])
@@ -159,14 +169,22 @@ class ByteConvNet:
                 change = means[name] / (1 - 0.9**step) / spread
                 self.weights[name] -= rate * (change + _WEIGHT_DECAY * self.weights[name])
 
-    def _responses(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """Responses by place, window and filter, for as many windows at a time as fit the cache."""
+    def _responses(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches that fit the cache, each with its responses by place, window and filter."""
         step, width = max(_BYTES_PER_PASS // self.shape.window, 1), max(self.shape.widths)
         for first in range(0, len(windows), step):
-            embedded = self.weights["embedding"].take(windows[first : first + step], axis=0)
+            batch = windows[first : first + step]
+            embedded = self.weights["embedding"].take(batch, axis=0)
             patches = sliding_window_view(embedded, width, axis=1).transpose(1, 0, 3, 2)
             # A product per place is too small for BLAS to start threads, which would only contend.
-            yield patches.reshape(*patches.shape[:2], -1) @ self.weights["filters"]
+            yield batch, patches.reshape(*patches.shape[:2], -1) @ self.weights["filters"]
+
+    def _pool(self, windows: np.ndarray, responses: np.ndarray) -> np.ndarray:
+        """For each window, every filter's peak, and last the number of recurring peaks."""
+        peaks = np.stack([part.max(axis=0) for part in np.array_split(responses, self.shape.parts)])
+        recurring = (np.abs(np.diff(peaks, axis=0)) < _SAME_PEAK).sum(axis=(0, 2), dtype=np.float32)
+        # Padding recurs too, which says nothing about the text.
+        return np.column_stack([peaks.max(axis=0), recurring * (windows[:, -1] != _PADDING)])
 
     def _softmax(self, features: np.ndarray) -> np.ndarray:
         scores = features @ self.weights["head"] + self.weights["bias"]

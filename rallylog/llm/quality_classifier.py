@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rallylog.llm.convnet import ByteConvNet, Shape, draw
 
-# A chunk is long enough for ordinary prose to excite most filters, which monotonous text does not.
-CHUNKS = Shape(widths=(4,), filters=48, window=128, overlap=8, dropout=0.4)
+# A chunk is long enough for ordinary prose to excite most filters, and a part holds a long word.
+CHUNKS = Shape(widths=(4,), filters=48, window=128, overlap=8, dropout=0.4, parts=6)
 
 
 def fit_quality(

@@ -16,7 +16,7 @@ from rallylog.llm.reports import predicted_languages, quality_scores
 from tests.llm import samples
 from tests.support import frame
 
-SMALL = Shape(widths=(2, 3), filters=2, window=10, overlap=3, embedding=4)
+SMALL = Shape(widths=(2, 3), filters=2, window=10, overlap=3, embedding=4, parts=2)
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +40,13 @@ def test_gradients_match_finite_differences():
     random, model = np.random.default_rng(1), ByteConvNet(SMALL, ["a", "b", "c"])
     model.weights = {name: values.astype(float) for name, values in model.weights.items()}
     model.weights["head"] += random.normal(size=model.weights["head"].shape)
-    texts = SMALL.cover(Ragged.of_bytes(pa.array(["ten bytes!", "ab", "字 é"])))
-    labels = np.array([2, 0, 1])
+    texts = SMALL.cover(Ragged.of_bytes(pa.array(["ten bytes!", "ab", "字 é", "xyxyxyxyxy"])))
+    labels = np.array([2, 0, 1, 1])
     for name, slope in model.gradients(texts.values, labels).items():
         start, losses = model.weights[name], []
         step = 1e-7 * random.normal(size=start.shape) * (start != 0 if name == "filters" else 1)
         for model.weights[name] in (start + step, start):
-            losses.append(-np.log(model.predict(texts)[range(3), labels]).mean())
+            losses.append(-np.log(model.predict(texts)[range(4), labels]).mean())
         assert losses[0] - losses[1] == pytest.approx((slope * step).sum(), rel=1e-3)
 
 
@@ -59,6 +59,23 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert all(share > 0.9 for _, share in recall.collect())
 
 
+def test_a_few_hundred_labels_suffice_for_unseen_texts(spark, data_root, folder, quality_model):
+    larger = str(data_root / "sf0.1")
+    docs = corpus.read_documents(spark, larger).join(corpus.read_labels(spark, larger), "doc_id")
+    unseen = docs.join(corpus.read_documents(spark, folder), "text", "left_anti")
+    right = (F.col("score") >= corpus.MIN_QUALITY) == (F.col("quality") == 1)
+    recall = score_quality(unseen, quality_model).groupBy("quality").agg(F.avg(right.cast("int")))
+    assert [share > 0.97 for _, share in recall.collect()] == [True, True]
+
+
+def test_the_repetition_of_an_unknown_word_is_junk(spark, quality_model):
+    # Made-up junk, from words that no training text has.
+    words = ("zebra", "Quokka,", "xy", "καλημέρα", "thermodynamics")
+    docs = samples.documents(spark, [(at, f"{word} " * 200) for at, word in enumerate(words)])
+    scores = [row.score for row in score_quality(docs, quality_model).collect()]
+    assert max(scores) < corpus.MIN_QUALITY
+
+
 def test_language_of_held_out_documents(spark, folder):
     judged = predicted_languages(spark, folder).join(corpus.read_documents(spark, folder), "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
