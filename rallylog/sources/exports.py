@@ -85,15 +85,13 @@ def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
 
 def listed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of every export in ``folder``. No file is opened."""
-    return _files(spark, folder).select(_file_id(F.col("path")).alias("file_id"))
+    return _files(spark, folder).select(_file_id(F.col("_metadata.file_path")).alias("file_id"))
 
 
 def file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every export that is not empty, and a ``digest`` of its bytes."""
-    digest = F.sha2("content", 256).alias("digest")
-    return _files(spark, folder).where("length > 0").select(
-        file_name("_metadata.file_path"), digest
-    )
+    filled = _files(spark, folder).where("length > 0")
+    return filled.select(file_name("_metadata.file_path"), F.sha2("content", 256).alias("digest"))
 
 
 def file_name(path: str) -> Column:

@@ -14,7 +14,7 @@ from rallylog.files import SharedPath
 from rallylog.jobs import JOBS
 from rallylog.plans.loading import read_event_csv, read_event_csv_typed, write_event_csv
 from rallylog.sources.archive import unpack_archive
-from rallylog.sources.exports import as_number, read_exports
+from rallylog.sources.exports import as_number, listed_file_ids, read_exports
 from rallylog.sources.inputs import read_log
 from tests.support import (
     FAULT,
@@ -135,3 +135,10 @@ def test_written_exports_are_never_overwritten(spark, tmp_path):
     write_event_csv(spark, log, tmp_path)
     with pytest.raises(AnalysisException, match="already exists"):
         write_event_csv(spark, log, tmp_path)
+
+
+@pytest.mark.parametrize("name", ["100% export-7.csv", "a+b%41 export-7.csv", "export-7%.csv"])
+def test_listing_and_reading_agree_on_the_id_of_an_oddly_named_file(spark, tmp_path, name):
+    (tmp_path / name).write_text(",match_id,message_id,match_element\n0,1,1,{}\n")
+    for files in (listed_file_ids, read_exports):
+        assert [row.file_id for row in files(spark, str(tmp_path)).collect()] == [7]
