@@ -89,11 +89,8 @@ class JaccardJoin:
         linkable = rows.where(F.col("digest").isNotNull())
         firsts = staged_totals(linkable, "digest", set=F.min("node"))
         loners = rows.where(F.col("digest").isNull()).withColumn("set", F.col("node"))
-        self._members = stage_and_free(
-            linkable.join(firsts, "digest").unionByName(loners).select(
-                "node", "doc_id", "size", "set"
-            )
-        )
+        members = linkable.join(firsts, "digest").unionByName(loners)
+        self._members = stage_and_free(members.select("node", "doc_id", "size", "set"))
         chosen = firsts.select(F.col("set").alias("node"))
         self._sets = stage_and_free(linkable.join(chosen, "node").drop("doc_id", "digest"))
 
@@ -149,9 +146,8 @@ class JaccardJoin:
             "node", "size", _peculiar(), F.posexplode(entries).alias("place", "entry")
         )
         rest = (F.col("size") - F.col("peculiar") - F.col("place")).alias("rest")
-        postings = listed.select(
-            "node", "size", "peculiar", "entry.*", rest
-        ).dropna(subset="shingle")
+        postings = listed.select("node", "size", "peculiar", "entry.*", rest)
+        postings = postings.dropna(subset="shingle")
         hub = F.min(F.struct("peculiar", "node", "size", "rest"))
         lists = staged_totals(
             postings, "shingle", hub=hub, least_size=F.min("size"), holders=F.count("*")
@@ -181,12 +177,11 @@ class JaccardJoin:
         )
         strays = F.col("sets") - F.col("main.sets")
         side = F.least(strays, F.lit(self._tile_sets))
+        holder = F.struct("node", "size", "rest", "before", "root", "parity", "peculiar")
         mixed = postings.join(stage_and_free(lists.where(strays > 0)), "shingle")
         mixed = mixed.join(self._sets.select("node", "parity", _peculiar()), "node").select(
             "shingle",
-            F.struct(
-                "node", "size", "rest", "before", "root", "parity", "peculiar"
-            ).alias("holder"),
+            holder.alias("holder"),
             (F.col("root") != F.col("main.root")).alias("stray"),
             F.ceil(strays / side).alias("rows"),
             F.ceil(F.col("sets") / side).alias("columns"),

@@ -76,12 +76,9 @@ def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """
     reach: dict[str, int] = {}
     for left, right in merges:
-        if left + right in reach or any(
-            len(part) > 1 and part not in reach for part in (left, right)
-        ):
-            raise ValueError(
-                "every token must come from one merge, listed before those that use it"
-            )
+        premature = any(len(part) > 1 and part not in reach for part in (left, right))
+        if premature or left + right in reach:
+            raise ValueError("every token must come from one merge, listed before its uses")
         reach[left] = reach[left + right] = max(reach.get(left, 0), reach.get(right, 0) + len(left))
     return max(reach.values(), default=0)
 

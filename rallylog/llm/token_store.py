@@ -174,9 +174,11 @@ class TokenStore:
 
 
 def _write_shard(
-    base: str, definition: Broadcast[str], end_id: int, id_type: str, slices: Iterator[
-        pa.RecordBatch
-    ]
+    base: str,
+    definition: Broadcast[str],
+    end_id: int,
+    id_type: str,
+    slices: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """Write a sorted partition as one shard, and tell where each of its documents lies."""
     if (first := next(slices, None)) is None:
@@ -217,11 +219,10 @@ def _fetch(store: TokenStore, places: pa.RecordBatch) -> Iterator[Columns]:
     for near in map(slice, cuts, cuts[1:]):
         shard, first = int(shards[near.start]), int(offsets[near.start])
         stretch = store.ids(shard, first, int((offsets[near] + counts[near]).max()) - first)
+        ids = Ragged.cut(stretch.astype("<u4"), offsets[near] - first, counts[near])
         yield {name: places[name][near] for name in ("doc_id", "occurrence", "n_tokens")} | {
             "start": store.manifest["shards"][str(shard)]["start"] + offsets[near],
-            "ids": Ragged.cut(
-                stretch.astype("<u4"), offsets[near] - first, counts[near]
-            ).to_binary(),
+            "ids": ids.to_binary(),
         }
 
 
