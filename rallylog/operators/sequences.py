@@ -94,6 +94,14 @@ class Sequences:
 
         return self._apply(in_place, pre_aggregated)
 
+    def thinned(self, *version: str) -> Sequences:
+        """Drop the rows that :meth:`latest` would, but from the long sequences only.
+
+        After that, the rows that are equal in key and order are few enough for one task.
+        """
+        place = (self.key, *self.order)
+        return self._apply(lambda rows: rows, lambda rows: keep_latest(rows, place, version))
+
     def share_greatest(self, by: str, *columns: str) -> Sequences:
         """Give the rows of a sequence that are equal in ``by`` their greatest of each column."""
 

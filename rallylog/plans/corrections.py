@@ -37,10 +37,13 @@ def merge_feed_into_log(
     """
     events = KeyedTable(spark, f"{output_folder(spark, output)}/events", _TEXTS, MESSAGE_KEY)
     if not events.exists():
-        logged = _latest_texts(read_log(spark, source), "row_id").drop("row_id")
-        events.upsert(_from_the_log(logged).withColumn("outcome", F.lit("kept")))
-    changes = stage(_latest_texts(read_feed(spark, source if feed is None else feed), *FEED_ORDER))
-    events.upsert(_news(events.lookup(changes), changes))
+        log = read_log(spark, source).where(has_ids())
+        copies = events.arrange(_readable_texts(log, "row_id"), log.count())
+        logged = keep_latest(copies, MESSAGE_KEY, ["row_id"]).drop("row_id")
+        events.upsert(_from_the_log(logged).withColumn("outcome", F.lit("kept")), arranged=True)
+    records = read_feed(spark, source if feed is None else feed).where(has_ids())
+    versions = _readable_texts(records, *FEED_ORDER).unionByName(events.lookup(records), True)
+    events.upsert(_news(events.arrange(versions, records.count())), arranged=True)
     return events.read().select(*MESSAGE_KEY, "match_element", "outcome")
 
 
@@ -67,22 +70,25 @@ def refresh_serve_numbers(
     return numbers.read()
 
 
-def _latest_texts(rows: DataFrame, *version: str) -> DataFrame:
-    usable = rows.select(*MESSAGE_KEY, *version, "match_element").where(has_ids())
-    return keep_latest(only_readable(usable, "match_element"), MESSAGE_KEY, version)
+def _readable_texts(rows: DataFrame, *version: str) -> DataFrame:
+    """The readable copies of each message: the latest, and no more others than suit one task."""
+    texts = rows.select(*MESSAGE_KEY, *version, "match_element")
+    matches = Sequences.of(texts, "match_id", ["message_id"])
+    readable = matches.transform(lambda part: only_readable(part, "match_element"))
+    return readable.thinned(*version).rows()
 
 
 def _from_the_log(events: DataFrame) -> DataFrame:
     return events.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in FEED_ORDER})
 
 
-def _news(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that are later than what is stored, each with its ``outcome``."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        version = F.struct(*FEED_ORDER).alias("version")
-        return rows.select(*MESSAGE_KEY, F.struct(version, "match_element").alias(name))
+def _news(versions: DataFrame) -> DataFrame:
+    """Each message's last change, if it is later than what is stored, with its ``outcome``.
 
+    Among ``versions``, the stored rows are those that have an outcome already.
+    """
+    is_stored = F.col("outcome").isNotNull()
+    packed = F.struct(F.struct(*FEED_ORDER).alias("version"), "match_element")
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -90,8 +96,11 @@ def _news(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        packed(changes, "new")
-        .join(packed(stored, "old"), list(MESSAGE_KEY), "left")
+        versions.groupBy(*MESSAGE_KEY)
+        .agg(
+            F.max(F.when(is_stored, packed)).alias("old"),
+            F.max(F.when(~is_stored, packed)).alias("new"),
+        )
         .where(old.isNull() | (new["version"] > old["version"]))
         .select(*MESSAGE_KEY, "new.version.*", "new.match_element", outcome.alias("outcome"))
     )

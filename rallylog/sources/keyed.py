@@ -9,6 +9,7 @@ only with the logarithm of the table. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,10 @@ from rallylog.operators.versions import keep_latest
 _VERSION, _REMOVED = "_version", "_removed"
 _MERGE_FACTOR = 4
 _KEY_RANGES = 32
+# A task sorts this many rows in memory.
+_ROWS_PER_RANGE = 200_000
+# However large a table or a change, no more numbers than this are broadcast.
+_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,14 +66,27 @@ class KeyedTable:
         return _commit_file(self._root, 1).exists()
 
     def read(self) -> DataFrame:
-        return self._current_rows(lambda versions: versions)
+        """All rows. Of the oldest folder, only those near a later change are shuffled."""
+        parts = list(self._current().parts)
+        if len(parts) < 2:
+            return self._current_rows(lambda versions: versions)
+        oldest, newer = self._versions(parts[:1]), self._versions(parts[1:])
+        same_key = [oldest[name].eqNullSafe(newer[name]) for name in self.key]
+        untouched = self._join_buckets(oldest, newer, "left_anti")
+        spared = self._join_buckets(oldest, newer, "left_semi").join(newer, same_key, "left_anti")
+        changed = keep_latest(newer, self.key, [_VERSION]) if len(parts) > 2 else newer
+        latest = untouched.unionByName(spared).unionByName(changed)
+        return latest.where(~F.col(_REMOVED)).select(self._schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows with the key of a row of ``wanted``."""
         keys = wanted.select(self.key).distinct()
-        return self._current_rows(
-            lambda versions: versions.where(in_key_ranges(keys)).join(keys, self.key, "left_semi")
-        )
+
+        def matching(versions: DataFrame) -> DataFrame:
+            near = self._join_buckets(versions.where(in_key_ranges(keys)), wanted, "left_semi")
+            return near.join(keys, self.key, "left_semi")
+
+        return self._current_rows(matching)
 
     def since(self, starts: DataFrame) -> DataFrame:
         """The ends of some sequences, such as matches, in a table with a key of two columns.
@@ -87,12 +105,24 @@ class KeyedTable:
 
         return self._current_rows(ends)
 
+    def arrange(self, rows: DataFrame, count: int) -> DataFrame:
+        """Deal about ``count`` rows into ranges of keys, as they will be stored.
+
+        Grouping the result by key takes no further shuffle, nor does an ``arranged`` upsert.
+        """
+        return rows.repartitionByRange(max(1, math.ceil(count / _ROWS_PER_RANGE)), *self.key)
+
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, outdated: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        outdated: DataFrame | None = None,
+        arranged: bool = False,
     ) -> None:
         """Store ``rows`` under their keys, and remove the other keys of ``outdated``.
 
         A micro-batch that the table holds already is skipped, so a replay after a stop is harmless.
+        Rows that are ``arranged`` (see :meth:`arrange`) are written from where they are.
         """
         current = self._current()
         if batch_id is None:
@@ -106,7 +136,7 @@ class KeyedTable:
             gone = outdated.select(self.key).join(rows, self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), True)
         version = current.version + 1
-        added = self._write(changes.withColumn(_VERSION, F.lit(version)))
+        added = self._write(changes.withColumn(_VERSION, F.lit(version)), arranged)
         parts = self._merged(current.parts | added)
         layout = {"schema": self._schema.jsonValue(), "key": self.key}
         content = {"layout": layout, "commit": asdict(_Commit(version, batch_id, parts))}
@@ -141,10 +171,20 @@ class KeyedTable:
         schema = StructType(list(self._schema)).add(_REMOVED, "boolean").add(_VERSION, "integer")
         return self._spark.read.schema(schema).parquet(*[f"{self._root}/{name}" for name in parts])
 
-    def _write(self, versions: DataFrame) -> dict[str, int]:
+    def _join_buckets(self, versions: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on a hash of the first key column, without shuffling ``versions``.
+
+        The rows that may have the key of one of ``others`` all pass the semi join.
+        """
+        first = F.col(self.key[0]).try_cast(self._schema[self.key[0]].dataType)
+        bucket = F.pmod(F.xxhash64(first), F.lit(_BUCKETS))
+        taken = others.select(bucket.alias("_bucket")).distinct()
+        return versions.join(F.broadcast(taken), bucket == F.col("_bucket"), how)
+
+    def _write(self, versions: DataFrame, arranged: bool = False) -> dict[str, int]:
         folder = self._root / f"changes-{uuid4().hex}"
-        arranged = versions.repartitionByRange(*self.key).sortWithinPartitions(self.key)
-        arranged.write.parquet(str(folder))
+        in_ranges = versions if arranged else versions.repartitionByRange(*self.key)
+        in_ranges.sortWithinPartitions(self.key).write.parquet(str(folder))
         self._made.add(folder.name)
         return {folder.name: folder.size()}
 

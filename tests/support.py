@@ -50,6 +50,20 @@ def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
         return {job: pool.submit(work, job) for job in jobs}
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute ``rows`` and add up what they send through shuffles, before compression."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", False):
+        rows = rows.select("*")
+        rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 @contextmanager
 def stop_at_commit(nth: int):
     """Make a job fail just before the ``nth`` table change that it would publish from now on."""

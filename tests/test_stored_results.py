@@ -6,6 +6,7 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rallylog import schema
@@ -29,6 +30,8 @@ from tests.support import (
     log_of,
     point,
     serve,
+    setting,
+    shuffled_bytes,
     sql_result,
     stop_at_commit,
     write_export,
@@ -104,6 +107,31 @@ def test_the_feed_can_come_in_parts_and_in_any_order(spark, messy_data, tmp_path
     assert_same_rows(result, sql_result(messy_data, job.__name__).select(result.columns))
 
 
+def test_a_merge_shuffles_the_text_of_untouched_matches_once(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda own, path: written.append(own._df) or write(own, path)
+    )
+    wordy = serve(reason="x" * 2000)
+    log = log_of(spark, {match_id: [wordy] * 5 for match_id in range(128, 228)})
+    ends = enumerate((match_id, n) for match_id in (128, 227) for n in range(1, 6))
+    feed = frame(spark, [(n, "s", START, *key, "{}") for n, key in ends], schema.FEED)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        merged = merge_feed_into_log(spark, log, tmp_path, feed=feed)
+        assert 500 * 2000 < sum(map(shuffled_bytes, [*written, merged])) < 1.3 * 500 * 2000
+    assert dict(merged.groupBy("outcome").count().collect()) == {"kept": 490, "updated": 10}
+
+
+def test_a_message_sent_very_often_keeps_its_last_readable_text(spark, short_segments):
+    # The cut-off text is made up for the test.
+    texts = list(enumerate([*(json.dumps({"seqNum": n}) for n in range(400)), '{"seqNum":']))
+    log = frame(spark, [(n, 1, own, text) for own in (1, 2) for n, text in texts], schema.LOG)
+    resent = [(1000 * own + n, "s", START, 1, own, text) for own in (2, 3) for n, text in texts]
+    merged = merge_feed_into_log(spark, log, feed=frame(spark, resent, schema.FEED))
+    outcomes = enumerate(["kept", "unchanged", "inserted"], start=1)
+    assert sorted(merged.collect()) == [(1, n, '{"seqNum": 399}', name) for n, name in outcomes]
+
+
 def test_a_refresh_leaves_other_matches_alone(spark, tmp_path):
     log = log_of(spark, {1: [FAULT, LET, point("TeamA")], 5000: [FAULT]})
     refresh_serve_numbers(spark, log, tmp_path, feed=frame(spark, [], schema.FEED))

@@ -118,6 +118,13 @@ def test_keys_and_the_ends_of_matches_can_be_looked_up(spark, tmp_path):
     assert rows_of(table.since(wanted.select("match_id"))) == rows[1:]
 
 
+def test_keys_of_a_narrower_type_can_be_looked_up(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.upsert(frame(spark, [(1, 1, "a"), (2, 1, "b")], KEYED))
+    wanted = frame(spark, [(2, 1)], "match_id int, message_id int")
+    assert rows_of(table.lookup(wanted)) == [(2, 1, "b")]
+
+
 def test_a_lookup_skips_old_matches_and_the_start_of_a_long_one(spark):
     wanted = frame(spark, [(9999, 70_000, ""), (500_000, 3, ""), (500_010, 2, "")], KEYED)
     others = frame(spark, [(9999, 3, ""), (400_000, 2, "")], KEYED)
