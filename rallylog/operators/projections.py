@@ -15,11 +15,20 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def expand(rows: DataFrame, column: str, parts: Callable[[Column], list[Column]]) -> DataFrame:
-    """Replace ``column`` by the named columns that ``parts`` makes of it, however many."""
+def expand(
+    rows: DataFrame,
+    column: str,
+    parts: Callable[[Column], list[Column]],
+    converted: Column | None = None,
+) -> DataFrame:
+    """Replace ``column`` by the named columns that ``parts`` makes of it, however many.
+
+    If a ``converted`` form of the column is given, ``parts`` gets that, worked out once per row.
+    """
+    whole = quoted(column) if converted is None else converted
     # Spark turns a wide projection into a single method that is too long for the JVM to compile.
     # The output of a generator is written by several short ones.
-    as_struct = F.transform(F.array(quoted(column)), lambda value: F.struct(parts(value)))
+    as_struct = F.transform(F.array(whole), lambda value: F.struct(parts(value)))
     return rows.select(*map(quoted, rows.drop(column).columns), F.inline(as_struct))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Set
+from collections.abc import Callable, Mapping, Set
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,26 @@ def as_variants(rows: DataFrame, column: str) -> DataFrame:
     return root_nodes(rows, column).withColumn(column, F.col("value")).drop(*_NODE_COLUMNS)
 
 
+def pack_variants(rows: DataFrame, column: str) -> DataFrame:
+    """:func:`as_variants`, numbered and in a form that is cheap to stage and to read back."""
+    # Spark stores a bare variant field by field and has to rebuild it on every read. Inside an
+    # array it is stored as it is.
+    packed = {column: F.array(column), "_place": F.monotonically_increasing_id()}
+    return as_variants(rows, column).withColumns(packed)
+
+
+def unpack_variants(staged: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The documents of a staged :func:`pack_variants`, and among them one example of each shape.
+
+    Outside arrays, the examples have all the paths and kinds that the documents have, so their
+    census serves :func:`leaves` and :func:`widen`. Empty and other strings make the same shape.
+    """
+    documents = staged.withColumn(column, F.col(column)[0])
+    firsts = documents.groupBy(F.schema_of_variant(column)).agg(F.min("_place").alias("_place"))
+    examples = documents.join(stage(firsts.select("_place")), "_place", "left_semi")
+    return documents.drop("_place"), examples.drop("_place")
+
+
 def root_nodes(rows: DataFrame, column: str) -> DataFrame:
     """One node for each readable document, given as text or as a variant."""
     is_parsed = rows.schema[column].dataType == VariantType()
@@ -148,8 +168,9 @@ def kind_name(data_type: DataType) -> str:
 def leaves(rows: DataFrame, column: str, census: DataFrame) -> DataFrame:
     """A node for each value that is not an object, as deep as ``census`` found documents to go."""
     roots = root_nodes(rows, column).drop(column)
-    ends = open_nodes(roots, _LEVELS_PER_PLAN)
-    if not census.where(F.size("steps") > _LEVELS_PER_PLAN).isEmpty():
+    depth = census.agg(F.max(F.size("steps"))).first()[0] or 0
+    ends = open_nodes(roots, min(depth, _LEVELS_PER_PLAN))
+    if depth > _LEVELS_PER_PLAN:
         ends = ends.unionByName(_deep_ends(roots, enter_arrays=False))
     return ends.where(F.col("kind") != OBJECT)
 
@@ -163,18 +184,50 @@ def widen(rows: DataFrame, column: str, census: DataFrame) -> DataFrame:
     found = sorted(census.groupBy("steps").agg(F.collect_set("kind")).collect())
     ends = {tuple(steps): set(kinds) for steps, kinds in found if kinds != [OBJECT]}
     parents = {tuple(steps[:length]) for steps, _ in found for length in range(len(steps))}
+    types = {steps: _scalar_type(kinds - {OBJECT, NULL}) for steps, kinds in ends.items()}
+    objects = parents | {steps for steps, kinds in ends.items() if OBJECT in kinds}
+    document = F.col(column)
+    as_struct, field_at = _read_at_once(document, types | dict.fromkeys(objects, OBJECT))
+
+    def leaf(fields: Column, steps: Steps) -> Column:
+        is_read = len(steps) <= _LEVELS_PER_PLAN
+        if steps not in objects:
+            return field_at(fields, steps) if is_read else _descend(document, steps, types[steps])
+        as_object = field_at(fields, steps) if is_read else _descend(document, steps, "struct<>")
+        return F.when(as_object.isNull(), _descend(document, steps, types[steps]))
+
+    def all_leaves(fields: Column) -> list[Column]:
+        names = distinct_names(map(".".join, ends), taken=carried)
+        return [leaf(fields, steps).alias(name) for name, steps in zip(names, ends)]
 
-    def leaf(document: Column, steps: Steps, kinds: Set[str]) -> Column:
-        value = _descend(document, steps, _scalar_type(kinds - {OBJECT, NULL}))
-        if OBJECT in kinds or steps in parents:
-            return F.when(_descend(document, steps, "struct<>").isNull(), value)
-        return value
+    return expand(as_variants(rows, column), column, all_leaves, as_struct)
 
-    def all_leaves(document: Column) -> list[Column]:
-        names = distinct_names(map(".".join, ends), taken=carried)
-        return [leaf(document, *end).alias(name) for name, end in zip(names, ends.items())]
 
-    return expand(as_variants(rows, column), column, all_leaves)
+def _read_at_once(
+    document: Column, kinds: Mapping[Steps, str]
+) -> tuple[Column, Callable[[Column, Steps], Column]]:
+    """The upper levels of a variant as a struct, and a function that finds a path in that struct.
+
+    One cast visits just the fields that a document has, where a search per path pays for all.
+    """
+    members: dict[Steps, list[Steps]] = defaultdict(list)
+    for steps in sorted(kinds):
+        if 0 < len(steps) <= _LEVELS_PER_PLAN:
+            members[steps[:-1]].append(steps)
+    scalars = {kind: DataType.fromDDL(kind) for kind in set(kinds.values()) - {OBJECT}}
+    # The cast matches names exactly, but selecting a field ignores case, so fields get numbers.
+    labels = {steps: f"f{n}" for below in members.values() for n, steps in enumerate(below)}
+
+    def type_at(steps: Steps, name: Callable[[Steps], str]) -> DataType:
+        if kinds.get(steps) in scalars:
+            return scalars[kinds[steps]]
+        return StructType([StructField(name(own), type_at(own, name)) for own in members[steps]])
+
+    def field_at(fields: Column, steps: Steps) -> Column:
+        return field_at(fields, steps[:-1])[labels[steps]] if steps else fields
+
+    named = document.try_cast(type_at((), lambda steps: steps[-1]))
+    return named.cast(type_at((), labels.get)), field_at
 
 
 def _goes_on(depth: int, enter_arrays: bool) -> Column:

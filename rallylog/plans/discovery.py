@@ -69,8 +69,9 @@ def flatten_seen_fields(
     Returns one row per document and non-null leaf. The wide form, with one column per dotted
     path, is stored as the table ``wide_events``. Arrays are not entered.
     """
-    log = stage(shapes.as_variants(read_log(spark, source), "match_element"))
-    census = shapes.take_census(log, "match_element")
+    parsed = stage(shapes.pack_variants(read_log(spark, source), "match_element"))
+    log, examples = shapes.unpack_variants(parsed, "match_element")
+    census = shapes.take_census(examples, "match_element")
     wide = shapes.widen(log, "match_element", census)
     replace_table(wide, f"{output_folder(spark, output)}/wide_events")
     leaves = shapes.leaves(log, "match_element", census).where(F.col("kind") != NULL)

@@ -127,3 +127,30 @@ def test_the_wide_form_has_a_column_for_every_path_seen(spark, tmp_path):
         "server.team": ["TeamA", None],
         "sets": ["[1,null]", None],
     }
+
+
+def test_flattening_finds_its_paths_in_one_document_per_shape(spark, tmp_path, monkeypatch):
+    sizes, take_census = [], shapes.take_census
+    monkeypatch.setattr(
+        shapes, "take_census", lambda rows, at: sizes.append(rows.count()) or take_census(rows, at)
+    )
+    rare = [{"a: BIGINT, b": 1}, {"a": 1, "b": "two"}, {"a": {"c": True}, "b": 2}]
+    log = log_of_documents(spark, *({"a": n, "b": n} for n in range(500)), *rare)
+    assert flatten_seen_fields(spark, log, tmp_path).count() == 1000 + 5
+    assert sizes == [4]
+    assert spark.read.parquet(f"{tmp_path}/wide_events").dtypes[3:] == [
+        ("a", "bigint"),
+        ("a.c", "boolean"),
+        ("a: BIGINT, b", "bigint"),
+        ("b", "string"),
+    ]
+
+
+def test_the_wide_form_tells_values_from_objects_at_any_depth(spark, tmp_path):
+    depths = range(1, 10)
+    nested = [reduce(lambda inner, _: {"d": inner}, range(depth), depth) for depth in depths]
+    flatten_seen_fields(spark, log_of_documents(spark, *nested), tmp_path)
+    wide = spark.read.parquet(f"{tmp_path}/wide_events").orderBy("row_id").drop(*schema.LOG_IDS)
+    assert wide.toArrow().to_pydict() == {
+        ".".join("d" * depth): [n if n == depth else None for n in depths] for depth in depths
+    }
