@@ -19,6 +19,7 @@ _HELP = {
     "output": "folder for the job's stored tables and progress (default: scratch space)",
     "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"',
     "files_per_batch": "work off a backlog in saved steps of this many files",
+    "compression": 'codec of the written files, or "none" (default: %(default)s)',
     "feed": "the live feed, if it is not in the source folder",
     "log": "the batch log, if it is not in the source folder",
     "deliveries": "a table with the name, id and time of delivery of each export",

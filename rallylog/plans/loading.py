@@ -72,15 +72,20 @@ def read_event_csv_typed(
 
 
 def write_event_csv(
-    spark: SparkSession, source: Source, output: str | None = None, rows_per_file: int = 200_000
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    rows_per_file: int = 200_000,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Hand the log on as CSV exports in the new folder ``exports``; return their records.
 
     An export cannot be split when it is read, so the log is cut into files of a size that suits
-    one task. The format cannot tell empty text from null.
+    one task. The format cannot tell empty text from null. Plain CSV is about ten times the size of
+    the stored log, so the files are ``.csv.gz`` unless ``compression`` is ``none``.
     """
     folder = f"{output_folder(spark, output)}/exports"
-    write_exports(read_log(spark, source), folder, rows_per_file)
+    write_exports(read_log(spark, source), folder, rows_per_file, compression)
     return read_event_csv(spark, folder)
 
 

@@ -68,10 +68,14 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
+def write_exports(
+    log: DataFrame, folder: str, rows_per_file: int, compression: str = "gzip"
+) -> None:
     """Write the log into the new ``folder`` as exports of about ``rows_per_file`` records each.
 
     File ids, and the index within a file, follow ``row_id``, so the order of receipt survives.
+    ``compression`` is a codec of Spark's CSV writer, or ``none``. An export is read by one task in
+    any case, so compressing it costs no parallelism.
     """
     files = max(1, math.ceil(log.count() / rows_per_file))
     ordered = log.repartitionByRange(files, "row_id").sortWithinPartitions("row_id")
@@ -80,7 +84,8 @@ def write_exports(log: DataFrame, folder: str, rows_per_file: int) -> None:
         (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias(""),
         *FIELDS[1:],
     )
-    records.write.partitionBy("file_id").options(**_WRITE_OPTIONS).csv(folder)
+    writer = records.write.partitionBy("file_id").options(**_WRITE_OPTIONS)
+    writer.csv(folder, compression=compression)
 
 
 def listed_file_ids(spark: SparkSession, folder: str) -> DataFrame:

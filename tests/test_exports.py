@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import timedelta
 
 import pytest
@@ -113,10 +114,10 @@ def test_written_exports_hold_the_log_in_its_order(spark, messy_data, tmp_path):
     log = read_log(spark, messy_data).orderBy("row_id").drop("row_id")
     expected = [["" if value is None else str(value) for value in row] for row in log.collect()]
 
-    files = sorted(tmp_path.glob("exports/*/*.csv"))
+    files = sorted(tmp_path.glob("exports/*/*.csv.gz"))
     found = []
     for path in files:
-        with path.open(newline="", encoding="utf-8") as file:
+        with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert ",".join(header) == HEADER
         assert [int(line[0]) for line in lines] == list(range(len(lines)))
@@ -130,6 +131,16 @@ def test_written_exports_hold_the_log_in_its_order(spark, messy_data, tmp_path):
     assert_same_rows(serves, sql_result(messy_data, "serves_table"))
 
 
+def test_written_exports_are_compressed_unless_plain_ones_are_asked_for(spark, tmp_path):
+    log = log_of(spark, {1: [serve(), FAULT, point("TeamA")] * 200})
+    records = write_event_csv(spark, log, tmp_path / "usual")
+    (packed,) = tmp_path.glob("usual/exports/*/part-*")
+    assert packed.stat().st_size < sum(len(row.match_element) for row in log.collect()) / 4
+    assert_same_rows(write_event_csv(spark, log, tmp_path / "plain", compression="none"), records)
+    (plain,) = tmp_path.glob("plain/exports/*/*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
 def test_written_exports_are_never_overwritten(spark, tmp_path):
     log = log_of(spark, {1: [FAULT]})
     write_event_csv(spark, log, tmp_path)
